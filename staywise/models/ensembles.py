@@ -1,0 +1,121 @@
+"""Random forests and gradient-boosted trees, fitted by Spark ML."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from staywise.functions.sqltext import double_array
+from staywise.models.base import TrainingSet, for_spark_ml
+from staywise.models.trees import TreeEnsemble
+from staywise.operators.background import Background
+from staywise.settings import SEED
+from staywise.sources import files, scratch
+from staywise.sources.releases import Release
+
+# No leaf holds less than this share of the weight, so a model's size is bounded however large the book.
+MIN_LEAF_SHARE = 1 / 8192
+
+# Rows times trees that make a task worth starting.
+_FOREST_WORK_PER_TASK = 500_000
+
+
+@dataclass(frozen=True)
+class SparkTrees:
+    """A fitted Spark ML tree ensemble and, if it was loaded, the path it is stored at."""
+
+    model: RandomForestClassificationModel | GBTClassificationModel
+    path: str | None = None
+
+    @classmethod
+    def load(cls, release: Release) -> "SparkTrees":
+        kind = GBTClassificationModel if release.read_json("classifier")["boosted"] else RandomForestClassificationModel
+        path = release.path("trees")
+        return cls(kind.read().session(release.spark).load(path), path)
+
+    @property
+    def boosted(self) -> bool:
+        return isinstance(self.model, GBTClassificationModel)
+
+    def save(self, release: Release) -> None:
+        self.model.write().save(release.path("trees"))
+        release.write_json("classifier", {"boosted": self.boosted})
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        predicted = self.model.transform(rows.withColumn("vector", array_to_vector("features")))
+        return predicted.select(*rows.columns, vector_to_array("probability")[1].alias("churn_probability"))
+
+    def explain(self, rows: DataFrame, background: Background | None = None) -> DataFrame:
+        """Exact Shapley values: in probability for a forest, in log-odds for boosted trees."""
+        return self.as_ensemble(rows.sparkSession).explain(rows)
+
+    def as_ensemble(self, spark: SparkSession) -> TreeEnsemble:
+        """Read the nodes from the saved model, the only place where Spark ML shows them to Python."""
+        path = self.path or scratch.new_folder(spark, "trees")
+        if self.path is None:
+            self.model.write().save(path)
+        if self.boosted:
+            # Spark's boosted probability is the logistic function of twice the weighted sum of leaves.
+            cover, value = "impurityStats[0]", f"2 * {double_array(self.model.treeWeights)}[treeID] * prediction"
+        else:
+            cover = "(impurityStats[0] + impurityStats[1])"
+            value = f"coalesce(try_divide(impurityStats[1], {cover}), 0)"
+        node = (
+            "struct(greatest(split.featureIndex, 0), coalesce(get(split.leftCategoriesOrThreshold, 0), 0), "
+            f"leftChild, rightChild, {cover}, {value})"
+        )
+        nodes = spark.read.parquet(files.join(path, "data")).select("treeID", "nodeData.*")
+        trees = nodes.groupBy(F.col("treeID").alias("tree_id")).agg(
+            F.expr(f"sort_array(collect_list(struct(id, {node} AS node))).node AS nodes")
+        )
+        return TreeEnsemble.from_table(trees, self.boosted)
+
+
+def fit_forest(
+    training: TrainingSet, trees: int = 500, max_depth: int = 8, min_leaf_rows: int = 10, columns: str | float = "sqrt"
+) -> SparkTrees:
+    """A class-balanced forest on bootstrap samples. ``columns`` is the share tried per split, or 'sqrt'."""
+    rows = for_spark_ml(training.balanced(), training.width, "customer_id")
+    tasks = min(training.sizes.total * trees // _FOREST_WORK_PER_TASK, training.spark.sparkContext.defaultParallelism)
+    if tasks > 1 and tasks > rows.rdd.getNumPartitions():
+        # Bootstrap samples follow row order, which has to be the same when a lost partition is recomputed.
+        rows = rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")
+    estimator = RandomForestClassifier(
+        numTrees=trees, cacheNodeIds=True, maxMemoryInMB=512, **_tree_settings(max_depth, min_leaf_rows, columns)
+    )
+    return SparkTrees(estimator.fit(rows))
+
+
+def fit_boosted(
+    training: TrainingSet,
+    trees: int = 400,
+    max_depth: int = 4,
+    learning_rate: float = 0.05,
+    row_share: float = 0.9,
+    columns: float = 0.8,
+    min_leaf_rows: int = 1,
+) -> SparkTrees:
+    """Boosted trees for log loss, in which the churners together weigh as much as the retained."""
+    estimator = GBTClassifier(
+        maxIter=trees, stepSize=learning_rate, subsamplingRate=row_share, **_tree_settings(max_depth, min_leaf_rows, columns)
+    )
+    return SparkTrees(estimator.fit(for_spark_ml(training.churners_upweighted(), training.width)))
+
+
+def _tree_settings(max_depth: int, min_leaf_rows: int, columns: str | float) -> dict:
+    return {
+        "featuresCol": "vector",
+        "weightCol": "weight",
+        "maxDepth": max_depth,
+        "minInstancesPerNode": min_leaf_rows,
+        "minWeightFractionPerNode": MIN_LEAF_SHARE,
+        "featureSubsetStrategy": columns if isinstance(columns, str) else str(float(columns)),
+        "seed": SEED,
+    }
