@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from staywise.functions.measures import churner_count, customer_count
 from staywise.functions.sqltext import double, quoted
+from staywise.operators.features import engineer_features
 from staywise.operators.splits import ClassSizes
+from staywise.operators.warehouse import Warehouse
 from staywise.schema import EXACT_INPUT, NUMERIC_INPUTS, TEXT_INPUTS
-from staywise.session import in_parallel, local_frame
+from staywise.session import in_parallel, local_frame, spread
 from staywise.sources.releases import Release
-from staywise.sources.scratch import collect_bounded
+from staywise.sources.scratch import collect_bounded, materialize
 
 MAX_TEXT_VALUES = 100_000
 
@@ -122,6 +124,25 @@ class InputSummary:
         return Encoder(tuple(columns))
 
 
+class EncodedBook(NamedTuple):
+    """Rows of ``customer_id``, ``labelled``, ``churn_flag`` and ``features``, their encoder and class sizes."""
+
+    rows: DataFrame
+    encoder: Encoder
+    sizes: ClassSizes
+
+
+def encode_book(warehouse: Warehouse) -> EncodedBook:
+    """Fit an encoder on the labelled subscribers and apply it to all subscribers."""
+    everyone = spread(warehouse.subscribers().join(warehouse["churn_status"], "customer_id", "left"))
+    inputs = materialize(engineer_features(everyone, ("customer_id", "churn_flag")))
+    inputs = inputs.withColumn("labelled", F.col("churn_flag").isNotNull())
+    summary = InputSummary.of(inputs.where("labelled"))
+    encoder = summary.fit_encoder()
+    rows = encoder.encode(inputs).select("customer_id", "labelled", "churn_flag", "features")
+    return EncodedBook(rows, encoder, summary.class_sizes())
+
+
 def _column_named(name: str) -> MatrixColumn:
     if name in NUMERIC_INPUTS:
         return MatrixColumn(name, name)

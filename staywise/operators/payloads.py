@@ -1,7 +1,8 @@
 """Unpacking JSON batch bodies into typed, validated customer entries.
 
 Bodies are parsed as VARIANT, which keeps each value's JSON type. ``from_json`` would turn numbers into
-text silently and let one bad element void its neighbours.
+text silently and let one bad element void its neighbours. Numbers written with an exponent are read as
+doubles, all others as decimals.
 """
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,6 @@ from staywise.session import spread
 ENTRY_KEY = ("batch_id", "entry_no")
 
 _PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_UNROUNDED = "decimal(38,28)"
 _ABSENT = "VOID"
 
 
@@ -75,7 +75,7 @@ def _judge(elements: DataFrame) -> DataFrame:
             mistyped = f"{field}_type != 'STRING'"
         else:
             readable = f"{field}_type != 'STRING' OR {text} RLIKE {quoted(_PLAIN_DECIMAL)}"
-            columns.append(f"IF({readable}, try_cast({text} AS {_UNROUNDED}), NULL) AS {field}")
+            columns.append(f"IF({readable}, {_unrounded(text)}, NULL) AS {field}")
             mistyped = f"try_cast({field} AS {kind}) IS NULL" + (f" OR {field} % 1 != 0" if kind == "int" else "")
         faults[field] = f"{field}_type != '{_ABSENT}' AND ({mistyped}) OR {requests.FAULTS.get(field, 'false')}"
     reasons = (
@@ -89,3 +89,9 @@ def _judge(elements: DataFrame) -> DataFrame:
         .withColumn("reasons", reasons)
         .withColumn("status", F.expr("IF(entry_no = 0, 'bad_batch', IF(size(reasons) = 0, 'valid', 'rejected'))"))
     )
+
+
+def _unrounded(text: str) -> str:
+    """SQL for a number at 28 decimals. One that is too small for that stays non-zero, so the checks see it."""
+    number = f"try_cast({text} AS decimal(38,28))"
+    return f"IF({number} = 0, CAST(signum(try_cast({text} AS double)) * 1e-28 AS decimal(38,28)), {number})"

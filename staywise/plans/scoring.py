@@ -58,7 +58,8 @@ def demo_profiles(spark: SparkSession, source: str, model: str | None = None) ->
     """One real profile for each risk band, drawn at random and without its id, for training agents."""
     decisions = _decide(spark, source, model, Warehouse.read(spark, source).subscribers())
     drawn = first_per_key(decisions, ["risk_level"], [random_bits("customer_id", "demo"), "customer_id"])
-    return drawn.selectExpr("risk_level", "churn_probability", "recommended_action", *PROFILE_TYPES)
+    profile = (f"CAST({field} AS {kind})" for field, kind in PROFILE_TYPES.items())
+    return drawn.selectExpr("risk_level", "churn_probability", "recommended_action", *profile)
 
 
 def validate_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -10,8 +10,8 @@ from staywise.models.knn import NeighbourVote
 from staywise.models.store import save_model
 from staywise.models.study import Study
 from staywise.operators import evaluation
+from staywise.operators.encoding import encode_book
 from staywise.operators.warehouse import Warehouse
-from staywise.plans.preparation import encoded_book
 from staywise.session import in_parallel
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
@@ -19,33 +19,49 @@ from staywise.sources.scratch import materialize
 
 def train_logistic_regression(spark: SparkSession, source: str, output: str | None = None, c: float = 1.0) -> DataFrame:
     """Fit the class-weighted logistic baseline on the whole labelled book and score every subscriber."""
-    matrix, summary = encoded_book(spark, source)
-    matrix, encoder = materialize(matrix), summary.fit_encoder()
-    training = TrainingSet(matrix.where("labelled"), summary.class_sizes(), len(encoder.columns))
+    rows, encoder, sizes = encode_book(Warehouse.read(spark, source))
+    matrix = materialize(rows)
+    training = TrainingSet(matrix.where("labelled"), sizes, len(encoder.columns))
     classifier = LOGISTIC.fit(training, c=c)
     with publish(spark, output) as release:
         save_model(release, ChurnModel(LOGISTIC.name, encoder, classifier), training.rows)
     return classifier.score(matrix).select("customer_id", "churn_probability")
 
 
-def train_random_forest(spark: SparkSession, source: str, output: str | None = None, **settings) -> DataFrame:
-    """Fit the class-weighted forest (500 trees of depth 8) on the training rows; score them and the test rows."""
+def train_random_forest(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    trees: int = 500,
+    max_depth: int = 8,
+    min_leaf_rows: int = 10,
+) -> DataFrame:
+    """Fit the class-weighted forest on the training rows; score them and the test rows."""
+    settings = {"trees": trees, "max_depth": max_depth, "min_leaf_rows": min_leaf_rows}
     return _train_and_test(spark, source, output, FOREST, settings)
 
 
-def train_boosted_trees(spark: SparkSession, source: str, output: str | None = None, **settings) -> DataFrame:
-    """Fit 400 boosted trees, with extra weight on churners, on the training rows; score them and the test rows."""
+def train_boosted_trees(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    trees: int = 400,
+    max_depth: int = 4,
+    learning_rate: float = 0.05,
+) -> DataFrame:
+    """Fit boosted trees, with extra weight on churners, on the training rows; score them and the test rows."""
+    settings = {"trees": trees, "max_depth": max_depth, "learning_rate": learning_rate}
     return _train_and_test(spark, source, output, BOOSTED, settings)
 
 
-def train_kernel_svm(spark: SparkSession, source: str, output: str | None = None, **settings) -> DataFrame:
+def train_kernel_svm(spark: SparkSession, source: str, output: str | None = None, c: float = 1.0) -> DataFrame:
     """Fit the radial-kernel classifier on the training rows; give all rows a margin and a calibrated probability."""
-    return _train_and_test(spark, source, output, SVM, settings)
+    return _train_and_test(spark, source, output, SVM, {"c": c})
 
 
 def knn_churn_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score the customers without a label by the vote of their exact 25 nearest labelled customers."""
-    matrix, _ = encoded_book(spark, source)
+    matrix = encode_book(Warehouse.read(spark, source)).rows
     return NeighbourVote(matrix.where("labelled")).votes(matrix.where("NOT labelled"), "customer_id")
 
 

@@ -10,7 +10,8 @@ from staywise.sources import files, releases, upserts
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
     """Whether ``read_table`` would find the table."""
     release = releases.find_current(spark, source)
-    return files.exists(spark, files.join(release.folder if release else source, f"{name}.parquet"))
+    folders = [release.folder, source] if release else [source]
+    return any(files.exists(spark, files.join(folder, f"{name}.parquet")) for folder in folders)
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -24,15 +25,17 @@ def read_or_empty(spark: SparkSession, source: str, name: str, schema: StructTyp
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
-    """Tables that all come from the same release. Known tables are read under their declared schema."""
+    """Several tables as of one release. Those that the release lacks are looked for in the folder itself."""
     release = releases.find_current(spark, source)
-    if release and upserts.is_upserted(release):
-        return {name: upserts.read_upserted(release, name) for name in names}
-    folder = release.folder if release else source
-    return {
-        name: spark.read.load(files.join(folder, f"{name}.parquet"), "parquet", TABLE_SCHEMAS.get(name))
-        for name in names
-    }
+
+    def read(name: str) -> DataFrame:
+        released = release is not None and release.has(f"{name}.parquet")
+        if released and upserts.is_upserted(release):
+            return upserts.read_upserted(release, name)
+        path = files.join(release.folder if released else source, f"{name}.parquet")
+        return spark.read.load(path, "parquet", TABLE_SCHEMAS.get(name))
+
+    return {name: read(name) for name in names}
 
 
 def stream_table(spark: SparkSession, source: str, name: str, max_bytes_per_batch: int) -> DataFrame:
