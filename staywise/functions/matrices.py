@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 MatrixFunction = Callable[[np.ndarray], np.ndarray]
 
-# Rows worked on at a time, few enough for numpy's temporaries to stay in the processor's cache.
-CACHE_ROWS = 4096
-
 
 def to_matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty column of equally long arrays as a rows-by-entries matrix."""
@@ -28,17 +25,27 @@ def to_arrays(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def in_chunks(function: MatrixFunction, matrix: np.ndarray, rows: int) -> np.ndarray:
+    """Apply a function to ``rows`` rows at a time, for one whose temporaries are much larger than its input."""
+    return np.concatenate([function(matrix[start : start + rows]) for start in range(0, len(matrix), rows)])
+
+
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     """Probabilities from log-odds, without overflow at either end."""
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def distance_factors(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product holds the squared Euclidean distances between the rows of ``left`` and ``right``."""
+    return (
+        np.column_stack([left, np.square(left).sum(axis=1), np.ones(len(left))]),
+        np.vstack([-2 * right.T, np.ones(len(right)), np.square(right).sum(axis=1)]),
+    )
+
+
 def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances between the rows of two small matrices."""
-    products = left @ (-2 * right.T)
-    products += np.square(right).sum(axis=1)
-    products += np.square(left).sum(axis=1)[:, None]
-    return np.maximum(products, 0, out=products)
+    return np.maximum(np.matmul(*distance_factors(left, right)), 0)
 
 
 def over_features(spark: SparkSession, function: MatrixFunction, returns: str) -> Column:
@@ -50,8 +57,7 @@ def over_features(spark: SparkSession, function: MatrixFunction, returns: str) -
     shared = spark.sparkContext.broadcast(_ByValue(function))
 
     def apply(features: pa.Array) -> pa.Array:
-        matrix = to_matrix(features)
-        result = np.concatenate([shared.value(part) for part in np.array_split(matrix, -(-len(matrix) // CACHE_ROWS))])
+        result = shared.value(to_matrix(features))
         return to_arrays(result) if result.ndim == 2 else pa.array(result)
 
     # Otherwise Catalyst copies the call into every filter on its result and runs the model twice.

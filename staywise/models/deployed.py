@@ -49,8 +49,10 @@ def _dictionary(spark: SparkSession, source: str) -> list[Row]:
 
 
 def _forest(trees: DataFrame, features: list[str]) -> ChurnModel:
+    place = f"coalesce(array_position(array({listed(features)}), n.feature), 1)"
+    unknown = "raise_error(concat('The forest splits on a feature that model_features lacks: ', n.feature))"
     node = (
-        f"struct(coalesce(array_position(array({listed(features)}), n.feature) - 1, 0), coalesce(n.threshold, 0), "
+        f"struct(IF({place} > 0, {place} - 1, {unknown}), coalesce(n.threshold, 0), "
         "coalesce(n.left_child, -1), coalesce(n.right_child, -1), n.cover, coalesce(n.churn_share, 0))"
     )
     ensemble = TreeEnsemble.from_table(trees.withColumn("nodes", F.expr(f"transform(nodes, n -> {node})")))

@@ -16,6 +16,7 @@ from staywise.functions.sqltext import double_array
 from staywise.models.base import TrainingSet, for_spark_ml
 from staywise.models.trees import TreeEnsemble
 from staywise.operators.background import Background
+from staywise.session import cores
 from staywise.settings import SEED
 from staywise.sources import files, scratch
 from staywise.sources.releases import Release
@@ -83,7 +84,7 @@ def fit_forest(
 ) -> SparkTrees:
     """A class-balanced forest on bootstrap samples. ``columns`` is the share tried per split, or 'sqrt'."""
     rows = for_spark_ml(training.balanced(), training.width, "customer_id")
-    tasks = min(training.sizes.total * trees // _FOREST_WORK_PER_TASK, training.spark.sparkContext.defaultParallelism)
+    tasks = min(training.sizes.total * trees // _FOREST_WORK_PER_TASK, cores(training.spark))
     if tasks > 1 and tasks > rows.rdd.getNumPartitions():
         # Bootstrap samples follow row order, which has to be the same when a lost partition is recomputed.
         rows = rows.repartition(tasks, "customer_id").sortWithinPartitions("customer_id")

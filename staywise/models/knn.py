@@ -26,7 +26,7 @@ class NeighbourVote:
 
     @classmethod
     def load(cls, release: Release) -> "NeighbourVote":
-        return cls(release.spark.read.parquet(release.path("voters.parquet")), **release.read_json("classifier"))
+        return cls(release.read_table("voters"), **release.read_json("classifier"))
 
     def save(self, release: Release) -> None:
         release.write_table("voters", self.voters.select("customer_id", "churn_flag", "features"))

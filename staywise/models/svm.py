@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.matrices import over_features, sigmoid, squared_distances
+from staywise.functions.matrices import in_chunks, over_features, sigmoid, squared_distances
 from staywise.models.base import TrainingSet, for_spark_ml
 from staywise.operators.background import Background, sample_points
 from staywise.operators.shapley import explain_in_tasks
@@ -48,8 +48,9 @@ class KernelSvm:
         release.write_json("classifier", {name: np.asarray(value).tolist() for name, value in asdict(self).items()})
 
     def margins(self, matrix: np.ndarray) -> np.ndarray:
+        sums = in_chunks(lambda rows: _similarities(rows, self.landmarks, self.gamma) @ self.coefficients, matrix, 512)
         # The last bits of a matrix product depend on a row's place in its batch; equal rows must score equally.
-        return (_similarities(matrix, self.landmarks, self.gamma) @ self.coefficients + self.intercept).round(9)
+        return (sums + self.intercept).round(9)
 
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
         return sigmoid(self.link_slope * self.margins(matrix) + self.link_offset)

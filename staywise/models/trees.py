@@ -1,6 +1,7 @@
 """Scoring and explaining with a tree ensemble that is stored as a table with one row per tree."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,77 +15,63 @@ MAX_NODES = 20_000_000
 
 _LEAF = -1
 
+# Gauss-Legendre points and weights by their number; n of them suffice for a path with 2n features.
+_QUADRATURE = {count: np.polynomial.legendre.leggauss(count) for count in range(1, 33)}
 
-@dataclass(frozen=True)
-class Tree:
-    """Arrays indexed by node, the root being 0. A row goes left if its value is at most the threshold."""
+
+class Tree(NamedTuple):
+    """Arrays indexed by node, the root being 0. A row goes left if its value is at most the threshold.
+
+    The methods take a batch as ``columns``, matrix columns by rows, and visit each node once for all rows.
+    """
 
     slot: np.ndarray
     threshold: np.ndarray
-    children: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
     cover: np.ndarray
     value: np.ndarray
-    depth: int
 
-    @classmethod
-    def from_nodes(cls, nodes: pa.StructArray) -> "Tree":
-        slot, threshold, left, right, cover, value = (field.to_numpy(zero_copy_only=False) for field in nodes.flatten())
-        # A leaf is its own child, so rows that arrive early can stay while the others descend.
-        children = np.where(left == _LEAF, np.arange(len(nodes)), [left, right]).T.copy()
-        depth, level = 0, np.array([0])
-        while (level := children[level[left[level] != _LEAF]].ravel()).size:
-            depth += 1
-        return cls(slot.astype(np.intp), threshold, children, cover, value, depth)
-
-    def branches(self, node: int) -> list[tuple[int, float]]:
-        """A node's children, each with the share of the training weight that went to it; none for a leaf."""
-        children = self.children[node]
-        return [] if children[0] == node else list(zip(children, self.cover[children] / self.cover[children].sum()))
-
-    def expected(self, node: int = 0) -> float:
-        """The cover-weighted mean of the leaves below a node."""
-        branches = self.branches(node)
-        return sum(share * self.expected(child) for child, share in branches) if branches else self.value[node]
-
-    def predict(self, matrix: np.ndarray) -> np.ndarray:
+    def expected(self) -> float:
+        """The cover-weighted mean of the leaves."""
+        leaves = self.left == _LEAF
+        return np.average(self.value[leaves], weights=self.cover[leaves])
+
+    def predict(self, columns: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
-        row_starts = np.arange(len(matrix)) * matrix.shape[1]
-        node = np.zeros(len(matrix), np.intp)
-        for _ in range(self.depth):
-            goes_right = matrix.take(row_starts + self.slot.take(node)) > self.threshold.take(node)
-            node = self.children.take(2 * node + goes_right)
-        return self.value.take(node)
+        narrow = np.min_scalar_type(-len(self.value)).type
+
+        def leaf_below(node: int) -> np.ndarray:
+            if self.left[node] == _LEAF:
+                return narrow(node)
+            left, right = leaf_below(self.left[node]), leaf_below(self.right[node])
+            return left + (right - left) * (columns[self.slot[node]] > self.threshold[node]).view(np.int8)
+
+        return self.value.take(np.broadcast_to(leaf_below(0), columns.shape[1]))
 
     def add_shapley_values(self, columns: np.ndarray, impacts: np.ndarray) -> None:
-        """Add this tree's exact path-dependent Shapley values; both arrays are matrix columns by rows.
+        """Add this tree's exact path-dependent Shapley values (Lundberg et al., 2020) to ``impacts``.
 
-        Let each feature be known with probability t. A path then weighs a feature with
-        ``(1 - t) * share + t * follows``, where ``share`` is the part of the cover that passes the
-        feature's splits and ``follows`` is 1 if the row does. A Shapley value is the integral over t of
-        the tree's slope in that feature (Owen, 1972). The slope is a polynomial of degree below the
-        depth, so a few Gauss-Legendre points integrate it exactly in one walk over the nodes.
+        What a leaf contributes depends only on which of its path's features a row follows. That is kept as
+        one bit per feature, so each leaf's values are worked out per bit pattern and then looked up.
         """
-        points, weights = np.polynomial.legendre.leggauss(max(1, (self.depth + 1) // 2))
-        known, weights = (points[:, None] + 1) / 2, weights / 2
-
-        def walk(node: int, reach: np.ndarray | float, path: dict) -> np.ndarray:
-            branches = self.branches(node)
-            if not branches:
-                return self.value[node] * reach
-            slot = self.slot[node]
-            share, follows, factor, slope = path.get(slot, (1.0, True, 1.0, 0.0))
-            goes_left = columns[slot] <= self.threshold[node]
-            others, worth = reach / factor, 0.0
-            for (child, part), side in zip(branches, (goes_left, ~goes_left)):
-                gain = (follows & side) - share * part
-                new_factor = known * gain + share * part
-                new_slope = gain / new_factor
-                below = walk(child, others * new_factor, path | {slot: (share * part, follows & side, new_factor, new_slope)})
-                impacts[slot] += weights @ (below * (new_slope - slope))
-                worth = worth + below
-            return worth
-
-        walk(0, 1.0, {})
+        pending = [(0, {}, np.zeros(columns.shape[1], np.intp))]
+        while pending:
+            node, shares, strays = pending.pop()
+            if self.left[node] != _LEAF:
+                slot = self.slot[node]
+                bit = 1 << [*shares, slot].index(slot)
+                goes_right = (columns[slot] > self.threshold[node]) * bit
+                for child, missed in ((self.left[node], goes_right), (self.right[node], bit - goes_right)):
+                    share = shares.get(slot, 1.0) * self.cover[child] / self.cover[node]
+                    pending.append((child, shares | {slot: share}, strays | missed))
+            elif shares:
+                if 1 << len(shares) <= len(strays):
+                    patterns, pattern_of = np.arange(1 << len(shares)), strays
+                else:
+                    patterns, pattern_of = np.unique(strays, return_inverse=True)
+                for slot, table in zip(shares, self.value[node] * _leaf_shapley(list(shares.values()), patterns)):
+                    impacts[slot] += table.take(pattern_of, mode="wrap")
 
 
 @dataclass(frozen=True)
@@ -103,15 +90,16 @@ class TreeEnsemble:
         nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
         if not 0 < nodes <= MAX_NODES:
             raise ValueError(f"An ensemble is sent to every executor and needs 1 to {MAX_NODES:,} nodes, not {nodes:,}.")
-        table = trees.toArrow().sort_by("tree_id")
-        return cls(tuple(Tree.from_nodes(tree.values) for tree in table["nodes"]), boosted)
+        stored = trees.toArrow().sort_by("tree_id")["nodes"]
+        return cls(tuple(Tree(*(field.to_numpy() for field in tree.values.flatten())) for tree in stored), boosted)
 
     @property
     def _divisor(self) -> int:
         return 1 if self.boosted else len(self.trees)
 
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
-        total = sum(tree.predict(matrix) for tree in self.trees) / self._divisor
+        columns = np.ascontiguousarray(matrix.T)
+        total = sum(tree.predict(columns) for tree in self.trees) / self._divisor
         return sigmoid(total) if self.boosted else total
 
     def shapley_values(self, matrix: np.ndarray) -> np.ndarray:
@@ -134,3 +122,17 @@ class TreeEnsemble:
                 "base_value": F.lit(float(sum(tree.expected() for tree in self.trees)) / self._divisor),
             }
         )
+
+
+def _leaf_shapley(shares: list[float], patterns: np.ndarray) -> np.ndarray:
+    """Features by patterns: the Shapley values of reaching one leaf. A set bit means the row strays there.
+
+    If each feature is known with probability t, it lets ``(1 - t) * share + t * follows`` of the weight
+    through. A Shapley value is the product's slope in that feature, integrated over t (Owen, 1972), and
+    as the slope is a polynomial, quadrature gives the integral exactly.
+    """
+    points, weights = _QUADRATURE[(len(shares) + 1) // 2]
+    share = np.array(shares)[:, None]
+    gain = 1 - (patterns >> np.arange(len(shares))[:, None] & 1) - share
+    passed = share + (points[:, None, None] + 1) / 2 * gain
+    return gain * (weights[:, None, None] / 2 * passed.prod(axis=1, keepdims=True) / passed).sum(axis=0)

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from staywise.functions.measures import churner_count, customer_count
 from staywise.functions.sqltext import double, quoted
-from staywise.operators.features import engineer_features
+from staywise.operators.features import engineer_features, exact_input
 from staywise.operators.splits import ClassSizes
 from staywise.operators.warehouse import Warehouse
-from staywise.schema import EXACT_INPUT, NUMERIC_INPUTS, TEXT_INPUTS
-from staywise.session import in_parallel, local_frame, spread
+from staywise.schema import NUMERIC_INPUTS, TEXT_INPUTS
+from staywise.session import in_parallel, local_frame
 from staywise.sources.releases import Release
 from staywise.sources.scratch import collect_bounded, materialize
 
@@ -90,7 +90,7 @@ class InputSummary:
     def of(cls, inputs: DataFrame) -> "InputSummary":
         """Summarise labelled model inputs; without a ``fold`` column they count as one fold."""
         rows = inputs if "fold" in inputs.columns else inputs.withColumn("fold", F.lit(1))
-        exact = [f"CAST({name} AS {EXACT_INPUT})" for name in NUMERIC_INPUTS]
+        exact = [exact_input(name) for name in NUMERIC_INPUTS]
         sums = rows.groupBy("fold").agg(
             customer_count().alias("size"),
             churner_count().alias("churners"),
@@ -134,7 +134,8 @@ class EncodedBook(NamedTuple):
 
 def encode_book(warehouse: Warehouse) -> EncodedBook:
     """Fit an encoder on the labelled subscribers and apply it to all subscribers."""
-    everyone = spread(warehouse.subscribers().join(warehouse["churn_status"], "customer_id", "left"))
+    warehouse = warehouse.spread()
+    everyone = warehouse.subscribers().join(warehouse["churn_status"], "customer_id", "left")
     inputs = materialize(engineer_features(everyone, ("customer_id", "churn_flag")))
     inputs = inputs.withColumn("labelled", F.col("churn_flag").isNotNull())
     summary = InputSummary.of(inputs.where("labelled"))

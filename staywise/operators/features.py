@@ -64,6 +64,11 @@ def engineer_features(profiles: DataFrame, carry: Sequence[str] = ("customer_id"
     return profiles.selectExpr(*carry, *inputs)
 
 
+def exact_input(value: str) -> str:
+    """SQL for a numeric input as the decimal it stands for. It is much faster than casting a double."""
+    return f"CAST(CAST(rint({value} * 1e4) AS bigint) * 0.0001 AS decimal(14,4))"
+
+
 def verified(features: DataFrame) -> DataFrame:
     """The same rows, failing on a label column, a null input or an impossible add-on count.
 

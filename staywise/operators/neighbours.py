@@ -2,27 +2,27 @@
 
 The points are cut into cells of a few thousand rows, level by level, and each cell's bounding box is
 recorded. A query first meets its home cell, which gives it a radius that must contain its k nearest.
-It is then sent only to the cells whose boxes reach into that radius. Cells, boxes and queries all stay
-in DataFrames, and no task sees more than one cell and one block of queries.
+It is then sent only to those other cells whose boxes reach into that radius. Cells, boxes and queries
+all stay in DataFrames, and no task holds more than one cell and one block of queries.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
-from staywise.functions.hashing import random_below
-from staywise.functions.matrices import squared_distances, to_matrix
+from staywise.functions.hashing import random_below, random_bits
+from staywise.operators import cells
 from staywise.operators.ordering import first_per_key
 from staywise.sources.scratch import broadcast_if_small, materialize
 
+# Cells are cut to about CELL_ROWS points; another level is added while any has CELL_TOLERANCE times that.
 CELL_ROWS = 4096
 CELL_TOLERANCE = 4
 FANOUT = 256
@@ -32,10 +32,6 @@ TIE_DECIMALS = 6
 # With this slack a returned neighbour is at most a quarter farther away than the true one of its rank.
 APPROXIMATE = 0.25
 
-# Candidates are found with matrix products and then measured exactly; the margin covers the difference.
-_MARGIN = 1e-3
-_QUERIES_AT_ONCE = 128
-
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 
@@ -50,20 +46,19 @@ class NeighbourIndex:
     @classmethod
     def build(cls, rows: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> "NeighbourIndex":
         """Index rows of ``customer_id`` and ``features``; further columns come back with each neighbour."""
-        # Ties go to the lower id, so of identical rows only the first k + 1 can ever be anyone's neighbour.
-        reachable = first_per_key(rows, ["features"], ["customer_id"], k + 1)
-        points = materialize(reachable.withColumnRenamed("customer_id", "neighbour_id").selectExpr("*", "0L AS cell"))
+        points = _reachable(rows, k).withColumnRenamed("customer_id", "neighbour_id")
+        points = materialize(points.selectExpr("*", "0L AS cell"))
         largest = points.count()
         sized, levels = points.withColumn("size", F.lit(largest)), []
         cell_rows = max(cell_rows, 2 * (k + 1))
         while largest > CELL_TOLERANCE * cell_rows:
-            sample = sized.where(random_below(F.col("size"), "neighbour_id", f"cells {len(levels)}") < BLOCK_ROWS)
-            split = partial(_split_cell, cell_rows=cell_rows)
+            if levels:
+                sized = points.join(broadcast_if_small(levels[-1].selectExpr("child AS cell", "size")), "cell")
+            sample = sized.where(random_below(F.col("size"), "neighbour_id", f"level {len(levels)}") < BLOCK_ROWS)
+            split = partial(cells.split, cell_rows=cell_rows, fanout=FANOUT)
             points = materialize(_by_cell(points, sample, split, points.schema, at_root=not levels))
-            boxes = materialize(_bounding_boxes(points))
-            levels.append(boxes)
-            largest = boxes.agg(F.max("size")).first()[0]
-            sized = points.join(boxes.selectExpr("child AS cell", "size"), "cell")
+            levels.append(materialize(_bounding_boxes(points)))
+            largest = levels[-1].agg(F.max("size")).first()[0]
         return cls(points, levels, k)
 
     def search(
@@ -82,33 +77,50 @@ class NeighbourIndex:
         Euclidean and 1 for Manhattan distance.
         """
         wanted = self.k + skip_self
+        route = partial(cells.route, k=wanted, norm=norm)
+        match = partial(self._match, kernel=partial(cells.match, k=wanted, norm=norm, tie_decimals=tie_decimals))
         queries = rows.selectExpr(key, "features", "0L AS cell", "CAST('Infinity' AS double) AS radius")
         if self.levels:
-            at_home = self._descend(queries, partial(_route, reach=0.0, k=wanted, norm=norm))
-            bounded = _by_cell(at_home, self.points, partial(_set_radius, k=wanted, norm=norm), queries.schema)
-            restarted = bounded.withColumn("cell", F.lit(0).cast("bigint"))
-            queries = self._descend(restarted, partial(_route, reach=1 / (1 + slack), k=wanted, norm=norm))
-        schema = StructType([rows.schema[key], *self.points.drop("features", "cell").schema]).add("distance", "double")
-        match = partial(_nearest, key=key, k=wanted, norm=norm, tie_decimals=tie_decimals)
-        found = _by_cell(queries, self.points, match, schema, at_root=not self.levels)
+            at_home = materialize(match(self._descend(queries, partial(route, reach=0)), queries.columns))
+            bounded = at_home.selectExpr(key, "features", "0L AS cell", "radius", "cell AS home")
+            nearby = self._descend(bounded, partial(route, reach=1 / (1 + slack))).where("cell != home")
+            matched = at_home.select(key, "neighbours").union(match(nearby, [key]))
+        else:
+            matched = match(queries, [key])
+        found = matched.selectExpr(key, "inline(neighbours)")
         if skip_self:
             found = found.where(F.col(key) != F.col("neighbour_id"))
         nearest_first = Window.partitionBy(key).orderBy(F.rint(F.col("distance") * 10**tie_decimals), "neighbour_id")
-        return found.withColumn("neighbour_rank", F.row_number().over(nearest_first)).where(f"neighbour_rank <= {self.k}")
+        ranked = found.withColumn("neighbour_rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("neighbour_rank") <= self.k)
 
     def _descend(self, queries: DataFrame, route: Kernel) -> DataFrame:
         for depth, boxes in enumerate(self.levels):
-            queries = materialize(_by_cell(queries, boxes, route, queries.schema, at_root=depth == 0))
+            queries = _by_cell(materialize(queries) if depth else queries, boxes, route, queries.schema, depth == 0)
         return queries
 
+    def _match(self, queries: DataFrame, keep: list[str], kernel: Callable[..., pa.Table]) -> DataFrame:
+        neighbour = StructType([*self.points.drop("features", "cell").schema]).add("distance", "double")
+        schema = StructType([*queries.select(keep).schema, StructField("neighbours", ArrayType(neighbour))])
+        routed = materialize(queries) if self.levels else queries
+        return _by_cell(routed, self.points, partial(kernel, keep=keep), schema, at_root=not self.levels)
+
+
+def _reachable(rows: DataFrame, k: int) -> DataFrame:
+    """Ties go to the lower id, so of identical rows only the first k + 1 can ever be anyone's neighbour.
+
+    Rows are told apart by a 128-bit fingerprint, which sorts far faster than the arrays do.
+    """
+    fingerprint = {half: random_bits("features", half) for half in ("_upper", "_lower")}
+    return first_per_key(rows.withColumns(fingerprint), list(fingerprint), ["customer_id"], k + 1).drop(*fingerprint)
+
 
-def _by_cell(
-    rows: DataFrame, partners: DataFrame, kernel: Kernel, schema: StructType, at_root: bool = False
-) -> DataFrame:
-    """Run ``kernel`` on every block of a cell's rows together with that cell's partners, which are few.
+def _by_cell(rows: DataFrame, partners: DataFrame, kernel: Kernel, schema: StructType, at_root: bool) -> DataFrame:
+    """Run ``kernel`` on every block of a cell's rows together with that cell's partners.
 
-    A cell gets as many blocks as its rows need, so a popular cell is spread over many tasks. At the root
-    there is a single cell, whose partners are broadcast to save the shuffle.
+    Partners are bounded: a sample of about ``BLOCK_ROWS``, ``FANOUT`` boxes, or the points of a final cell.
+    A cell gets as many blocks as its rows need, by a hash of their first column, so a popular cell is spread
+    over many tasks. At the root there is a single cell, whose partners are broadcast to save the shuffle.
     """
     if at_root:
         shared = rows.sparkSession.sparkContext.broadcast(partners.toArrow())
@@ -120,107 +132,25 @@ def _by_cell(
 
         return rows.mapInArrow(against_root, schema.toNullable())
 
+    def against_cell(block: pa.Table, cell: pa.Table) -> pa.Table:
+        return kernel(block.drop_columns("block"), cell.drop_columns("block"))
+
     blocks = broadcast_if_small(rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")))
-    columns = rows.columns
-    blocked = rows.join(blocks, "cell").select(*columns, random_below(F.col("blocks"), columns[0], "block").alias("block"))
+    block_of_row = random_below(F.col("blocks"), rows.columns[0], "block").alias("block")
+    blocked = rows.join(blocks, "cell").select(*rows.columns, block_of_row)
     copied = partners.join(blocks, "cell").selectExpr(*partners.columns, "explode(sequence(0, blocks - 1)) AS block")
+    # A sample descends from the rows it is grouped with; toDF gives its columns identities of their own.
     groups = blocked.groupBy("cell", "block").cogroup(copied.toDF(*copied.columns).groupBy("cell", "block"))
-    return groups.applyInArrow(
-        lambda block, cell: kernel(block.drop_columns("block"), cell.drop_columns("block")), schema.toNullable()
-    )
+    return groups.applyInArrow(against_cell, schema.toNullable())
 
 
 def _bounding_boxes(points: DataFrame) -> DataFrame:
     box = Summarizer.metrics("min", "max", "count").summary(array_to_vector("features"))
-    cells = points.groupBy(F.col("cell").alias("child")).agg(box.alias("box"))
-    return cells.select(
+    children = points.groupBy(F.col("cell").alias("child")).agg(box.alias("box"))
+    return children.select(
         F.expr(f"child DIV {FANOUT} AS cell"),
         "child",
         F.col("box.count").alias("size"),
         vector_to_array("box.min").alias("low"),
         vector_to_array("box.max").alias("high"),
     )
-
-
-def _split_cell(block: pa.Table, sample: pa.Table, cell_rows: int) -> pa.Table:
-    """Move a block's rows to child cells. The cuts depend on the cell's sample alone, so all blocks agree."""
-    drawn, rows = to_matrix(sample.sort_by("neighbour_id")["features"]), to_matrix(block["features"])
-    drawn_child, row_child = np.zeros(len(drawn), np.int64), np.zeros(len(rows), np.int64)
-    small_enough = len(drawn) * cell_rows / sample["size"][0].as_py()
-    for child in range(1, FANOUT):
-        fullest = np.bincount(drawn_child).argmax()
-        members = drawn[drawn_child == fullest]
-        if len(members) <= max(small_enough, 1):
-            break
-        axis, cut = _best_cut(members)
-        drawn_child[(drawn_child == fullest) & (drawn[:, axis] > cut)] = child
-        row_child[(row_child == fullest) & (rows[:, axis] > cut)] = child
-    return _replace(block, "cell", block["cell"].to_numpy() * FANOUT + row_child)
-
-
-def _best_cut(members: np.ndarray) -> tuple[int, float]:
-    """The column whose cut at the mean separates the two halves most, over all columns together."""
-    mean = members.mean(axis=0)
-    above = (members > mean).astype(float)
-    balance = above.sum(axis=0) * (len(members) - above.sum(axis=0))
-    separation = np.square(above.T @ (members - mean)).sum(axis=1) / np.maximum(balance, 1)
-    axis = np.where(balance > 0, separation, -1).argmax()
-    return axis, mean[axis]
-
-
-def _route(queries: pa.Table, boxes: pa.Table, reach: float, k: int, norm: int) -> pa.Table:
-    """Send each query to its nearest child that has k points, and to all within ``reach`` times its radius."""
-    boxes = boxes.sort_by("child")
-    rows = to_matrix(queries["features"])
-    corners = zip(to_matrix(boxes["low"]), to_matrix(boxes["high"]))
-    gaps = np.column_stack([_lengths(rows - rows.clip(low, high), norm) for low, high in corners])
-    visits = gaps <= reach * queries["radius"].to_numpy()[:, None] if reach else np.zeros(gaps.shape, bool)
-    too_small = boxes["size"].to_numpy() < k
-    visits[np.arange(len(rows)), (gaps + too_small * (gaps.max() + 1)).argmin(axis=1)] = True
-    query, box = visits.nonzero()
-    return _replace(queries.take(query), "cell", boxes["child"].to_numpy()[box])
-
-
-def _set_radius(queries: pa.Table, cell: pa.Table, k: int, norm: int) -> pa.Table:
-    """Shrink each query's radius to its k-th nearest point in this cell."""
-    return _replace(queries, "radius", np.concatenate([radius for _, _, radius in _scan(queries, cell, k, norm)]))
-
-
-def _nearest(queries: pa.Table, cell: pa.Table, key: str, k: int, norm: int, tie_decimals: int) -> pa.Table:
-    """Each query's k nearest points in this cell, as far as they lie within its radius."""
-    cell = cell.sort_by("neighbour_id")
-    rows, points = to_matrix(queries["features"]), to_matrix(cell["features"])
-    found = []
-    for start, powers, radius in _scan(queries, cell, k, norm):
-        query, point = np.divmod(np.flatnonzero(powers <= radius[:, None] ** norm), len(points))
-        distance = _lengths(rows[start + query] - points[point], norm)
-        order = np.lexsort((point, np.rint(distance * 10**tie_decimals), query))
-        kept = order[np.arange(len(query)) - query.searchsorted(query) < k]
-        found.append((start + query[kept], point[kept], distance[kept]))
-    query, point, distance = map(np.concatenate, zip(*found))
-    neighbours = cell.drop_columns(["features", "cell"]).take(point)
-    return neighbours.add_column(0, key, queries[key].take(query)).append_column("distance", pa.array(distance))
-
-
-def _scan(queries: pa.Table, cell: pa.Table, k: int, norm: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For a few queries at a time: their offset, their distances to the power ``norm``, and tightened radii."""
-    rows, points, radii = to_matrix(queries["features"]), to_matrix(cell["features"]), queries["radius"].to_numpy()
-    # Between 0 and 1 the absolute and the squared difference agree, so only other columns need a loop.
-    graded = ~np.isin(np.vstack([rows, points]), (0, 1)).all(axis=0) if norm == 1 else np.zeros(rows.shape[1], bool)
-    plain_rows, plain_points = rows[:, ~graded], points[:, ~graded]
-    for start in range(0, len(rows), _QUERIES_AT_ONCE):
-        part = slice(start, start + _QUERIES_AT_ONCE)
-        powers, radius = squared_distances(plain_rows[part], plain_points), radii[part]
-        for axis in np.flatnonzero(graded):
-            powers += np.abs(rows[part, axis, None] - points[:, axis])
-        if len(points) >= k:
-            radius = np.minimum(radius, np.partition(powers, k - 1)[:, k - 1] ** (1 / norm) + _MARGIN)
-        yield start, powers, radius
-
-
-def _lengths(differences: np.ndarray, norm: int) -> np.ndarray:
-    return np.abs(differences).sum(axis=1) if norm == 1 else np.sqrt(np.einsum("ij,ij->i", differences, differences))
-
-
-def _replace(table: pa.Table, name: str, values: np.ndarray) -> pa.Table:
-    return table.set_column(table.schema.get_field_index(name), name, pa.array(values))

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from staywise.functions.ratios import round_double
 from staywise.functions.sqltext import listed
 from staywise.operators.encoding import Encoder, MatrixColumn
+from staywise.operators.features import exact_input
 from staywise.operators.wording import Wording
-from staywise.schema import EXACT_INPUT, FLAG_INPUTS
+from staywise.schema import FLAG_INPUTS
 
 FACTORS_PER_DIRECTION = 3
 STRONGEST = 15
@@ -35,23 +36,31 @@ def with_factors(explained: DataFrame, encoder: Encoder, wording: Sequence[Wordi
     Indicators and flags that are off are left out, as nobody can act on a product the customer doesn't
     have. Of the columns that state the same fact, only the strongest is told, whatever its sign.
     """
-    by_name = sorted(range(len(wording)), key=encoder.names.__getitem__)
+    # A column's key is one integer that orders by strength and then by name, so sorting needs no structs.
+    width = len(wording)
+    tie_order = sorted(range(width), key=encoder.names.__getitem__, reverse=True)
     concepts = defaultdict(list)
-    for place, slot in enumerate(by_name):
+    for place, slot in enumerate(tie_order):
+        strength = f"CAST(least(rint(abs(impacts[{slot}]) * 1e12), {2**62 // width}D) AS bigint)"
         concept = wording[slot].concept
-        concepts[slot if concept is None else concept].append(_candidate(encoder.columns[slot], slot, place))
-    winners = (rivals[0] if len(rivals) == 1 else f"least({', '.join(rivals)})" for rivals in concepts.values())
+        concepts[slot if concept is None else concept].append(
+            f"IF({_is_on(encoder.columns[slot], slot)}, {strength} * {width} + {place}, 0)"
+        )
+    winners = ", ".join(f"greatest({', '.join(rivals)}, 0)" for rivals in concepts.values())
+    slot_of_key = f"array({', '.join(map(str, tie_order))})[key % {width}]"
+    numbers = " ".join(f"WHEN {slot} THEN {column.source}" for slot, column in enumerate(encoder.columns) if column.is_numeric)
+    number = exact_input(f"(CASE slot {numbers} END)") if numbers else "NULL"
     factor = (
-        f"named_struct('feature', array({listed(encoder.columns[slot].name for slot in by_name)})[f.place], "
-        f"'label', array({listed(wording[slot].label for slot in by_name)})[f.place], 'impact', round(f.impact, 4), "
-        f"'value', coalesce(CAST(bround(CAST(f.value AS {EXACT_INPUT}), 2) AS string), 'yes'))"
+        f"named_struct('feature', array({listed(encoder.names)})[slot], "
+        f"'label', array({listed(entry.label for entry in wording)})[slot], "
+        "'impact', rint(impacts[slot] * 1e4) / 1e4 + 0D, "
+        f"'value', coalesce(CAST(bround({number}, 2) AS string), 'yes'))"
     )
-    lists = (
-        f"transform(slice(filter(ranked, f -> f.impact {sign} 0), 1, {FACTORS_PER_DIRECTION}), f -> {factor}) AS {name}"
-        for name, sign in zip(FACTOR_COLUMNS, "><")
-    )
-    ranked = explained.selectExpr("*", f"sort_array(array({', '.join(winners)})) AS ranked")
-    return ranked.selectExpr("*", *lists).drop("ranked")
+    lists = {}
+    for name, sign in zip(FACTOR_COLUMNS, (">", "<")):
+        keys = f"slice(filter(keys, key -> key >= {width} AND impacts[{slot_of_key}] {sign} 0), 1, {FACTORS_PER_DIRECTION})"
+        lists[name] = F.expr(f"transform(transform({keys}, key -> {slot_of_key}), slot -> {factor})")
+    return explained.selectExpr("*", f"reverse(sort_array(array({winners}))) AS keys").withColumns(lists).drop("keys")
 
 
 def without_factors(scored: DataFrame) -> DataFrame:
@@ -121,11 +130,8 @@ def _strongest(means: DataFrame, name: str, rank: str, top: int) -> DataFrame:
     return means.withColumn(rank, F.row_number().over(order)).where(F.col(rank) <= top)
 
 
-def _candidate(column: MatrixColumn, slot: int, place: int) -> str:
-    """SQL for a struct that sorts by strength, then by name; null if the column can't be told."""
-    value = f"CAST({column.source if column.is_numeric else 'NULL'} AS double)"
-    candidate = f"struct(-abs(impacts[{slot}]) AS weakness, {place} AS place, impacts[{slot}] AS impact, {value} AS value)"
-    if column.is_numeric and column.source not in FLAG_INPUTS:
-        return candidate
-    switch = column.source if column.is_numeric else f"features[{slot}]"
-    return f"IF({switch} != 0, {candidate}, NULL)"
+def _is_on(column: MatrixColumn, slot: int) -> str:
+    """SQL for whether the column can be told. A flag is judged by its input, since scaling moves its 0."""
+    if column.is_numeric:
+        return f"{column.source} != 0" if column.source in FLAG_INPUTS else "true"
+    return f"features[{slot}] != 0"

@@ -13,14 +13,17 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from staywise.functions.matrices import MatrixFunction, over_features, squared_distances
+from staywise.functions.matrices import MatrixFunction, in_chunks, over_features, squared_distances
 from staywise.operators.background import Background, sample_points
 from staywise.session import local_frame
 from staywise.settings import SEED
 from staywise.sources.scratch import materialize
 
 CANDIDATE_ROWS = 1_000
-REPRESENTATIVES = 8
+REPRESENTATIVES = 6
+
+# A walk has up to as many stops as there are columns; this many entries of stops are held at a time.
+_ENTRIES_AT_ONCE = 8_000_000
 
 
 def representatives(sample: np.ndarray, predict: MatrixFunction, count: int = REPRESENTATIVES) -> Background:
@@ -41,7 +44,8 @@ def representatives(sample: np.ndarray, predict: MatrixFunction, count: int = RE
 
 def explain_in_tasks(rows: DataFrame, predict: MatrixFunction, background: Background) -> DataFrame:
     """Add ``impacts`` and ``base_value`` for a model that is a function from matrix rows to scores."""
-    impacts = partial(_walk, predict=predict, background=background)
+    walk = partial(_walk, predict=predict, background=background)
+    impacts = partial(in_chunks, walk, rows=max(_ENTRIES_AT_ONCE // background.points.shape[1] ** 2, 1))
     return rows.withColumns(
         {
             "impacts": over_features(rows.sparkSession, impacts, "array<double>"),
@@ -114,15 +118,20 @@ def _walks(background: Background) -> Iterator[tuple[float, np.ndarray, np.ndarr
 
 
 def _walk(matrix: np.ndarray, predict: MatrixFunction, background: Background) -> np.ndarray:
-    impacts = np.zeros_like(matrix)
+    columns = np.ascontiguousarray(matrix.T)
+    impacts = np.zeros_like(columns)
     for weight, start, order in _walks(background):
-        mixed = np.tile(start, (len(matrix), 1))
-        score = np.repeat(predict(start[None]), len(matrix))
-        for slot in order:
-            moved = np.flatnonzero(matrix[:, slot] != start[slot])
-            if len(moved):
-                mixed[moved, slot] = matrix[moved, slot]
-                new_score = predict(mixed[moved])
-                impacts[moved, slot] += weight * (new_score - score[moved])
-                score[moved] = new_score
-    return impacts
+        # All stops of the walk are scored in one call, after the starting row itself.
+        steps, movers = np.nonzero(columns[order] != start[order, None])
+        first_stop = steps.searchsorted(np.arange(len(order) + 1))
+        stops = np.empty((len(start), len(movers) + 1))
+        for slot, first in zip(order, first_stop):
+            stops[slot, : first + 1] = start[slot]
+            columns[slot].take(movers[first:], out=stops[slot, first + 1 :], mode="wrap")
+        scores = predict(stops.T)
+        reached = np.full(len(matrix), scores[0])
+        for slot, first, end in zip(order, first_stop, first_stop[1:]):
+            moved, now = movers[first:end], scores[first + 1 : end + 1]
+            impacts[slot, moved] += weight * (now - reached[moved])
+            reached[moved] = now
+    return impacts.T

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from staywise.functions.ratios import half_up
 from staywise.schema import VIEW_COLUMNS, WAREHOUSE_COLUMNS
-from staywise.sources.scratch import stage
+from staywise.session import cores, has_few_files
+from staywise.sources.scratch import broadcast_if_small, stage
 from staywise.sources.tables import read_tables
 
+PROFILE_TABLES = ("customers", "accounts", "services")
 CHILD_TABLES = ("accounts", "services", "churn_status")
 
 
@@ -19,7 +21,7 @@ class Warehouse:
     """``customers``, ``accounts``, ``services`` and ``churn_status``, each keyed by ``customer_id``."""
 
     tables: dict[str, DataFrame]
-    outer_join: DataFrame | None = None
+    prejoined: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, source: str) -> "Warehouse":
@@ -36,19 +38,33 @@ class Warehouse:
 
     def join(self, *names: str) -> DataFrame:
         """The customers present in every named table, with those tables' columns."""
-        if self.outer_join is None:
+        if self.prejoined is None or "churn_status" not in names:
             return reduce(lambda left, right: left.join(right, "customer_id"), (self[name] for name in names))
         columns = [column for name in names for column in WAREHOUSE_COLUMNS[name][1:]]
-        return self.outer_join.where(" AND ".join(f"in_{name}" for name in names)).selectExpr("customer_id", *columns)
+        return self.prejoined.where(" AND ".join(f"in_{name}" for name in names)).selectExpr("customer_id", *columns)
+
+    def restricted_to(self, customers: DataFrame) -> "Warehouse":
+        """Only the given customers' rows. If they are few, the tables are filtered as they are scanned."""
+        ids = broadcast_if_small(customers.select("customer_id").distinct())
+        return Warehouse({name: rows.join(ids, "customer_id", "left_semi") for name, rows in self.tables.items()})
 
     def joined_once(self) -> "Warehouse":
-        """For a run of many questions: join the tables now, so that each ``join`` is a scan without a shuffle."""
-        marked = (rows.withColumn(f"in_{name}", F.lit(True)) for name, rows in self.tables.items())
-        return Warehouse(self.tables, stage(reduce(lambda left, right: left.join(right, "customer_id", "full"), marked)))
+        """For a run of many questions: join now, so that each ``join`` with the labels is just a scan."""
+        wide = self["churn_status"].withColumn("in_churn_status", F.lit(True))
+        for name in PROFILE_TABLES:
+            wide = wide.join(self[name].withColumn(f"in_{name}", F.lit(True)), "customer_id", "left")
+        return Warehouse(self.tables, stage(wide))
+
+    def spread(self) -> "Warehouse":
+        """Ahead of costly per-row work: have a warehouse of few files joined on all cores, not in one task."""
+        if not has_few_files(self["customers"]):
+            return self
+        tasks = cores(self["customers"].sparkSession)
+        return Warehouse({name: self[name].repartition(tasks, "customer_id").hint("merge") for name in self.tables})
 
     def subscribers(self) -> DataFrame:
         """Everyone with a full profile, labelled or not."""
-        return self.join("customers", "accounts", "services")
+        return self.join(*PROFILE_TABLES)
 
     def customer_360(self) -> DataFrame:
         """Everyone with a full profile and a label: the 22-column view."""

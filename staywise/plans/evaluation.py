@@ -12,7 +12,6 @@ from staywise.operators import evaluation, thresholds
 from staywise.operators.features import engineer_features
 from staywise.operators.splits import split_of_fold
 from staywise.operators.warehouse import Warehouse
-from staywise.session import spread
 from staywise.settings import TEST_FOLD
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
@@ -74,7 +73,7 @@ def model_comparison(spark: SparkSession, source: str, output: str | None = None
 def evaluate_deployed_model(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Score the labelled book with the model in service and check it against the recall and ROC-AUC targets."""
     served = serving_model(spark, source, model, explained=False)
-    inputs = engineer_features(spread(Warehouse.read(spark, source).customer_360()), ["churn_flag"])
+    inputs = engineer_features(Warehouse.read(spark, source).spread().customer_360(), ["churn_flag"])
     scores = served.decide(inputs).withColumns({"model_name": F.lit(served.name), "score": F.col("churn_probability")})
     return thresholds.check_targets(scores, served.threshold_pct)
 

@@ -28,8 +28,8 @@ _DOCUMENT_TABLES = ("churn_by_category", "churn_by_addon_count", "target_correla
 
 def eda_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Profile the book: publish ``eda_stats.json`` and the tables behind the charts; return the headline row."""
-    book = stage(_book(spark, source).drop("customer_id"))
-    shared = [profiling.overview(book), profiling.correlations(book)]
+    book = stage(_spread_book(spark, source).drop("customer_id"))
+    shared = [profiling.overview(profiling.segment_cells(book)), profiling.correlations(book)]
     overview, pairs = in_parallel(spark, [partial(materialize, rows) for rows in shared])
     with publish(spark, output) as release:
         tables = release.write_tables(
@@ -55,13 +55,13 @@ def eda_report(spark: SparkSession, source: str, output: str | None = None) -> D
 
 def dashboard_feed(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Publish ``dashboard_feed.json``: six headline figures, churn by contract and the model's top factors."""
-    book = _book(spark, source)
+    cells = materialize(profiling.segment_cells(_book(spark, source)))
     kpis = ", ".join(f"'{name}', coalesce(CAST({name} AS double), 0)" for name in DASHBOARD_KPIS)
     strongest = global_importance(spark, source, model).where(F.col("importance_rank") <= DASHBOARD_FACTORS)
     feed = (
-        profiling.overview(book)
+        profiling.overview(cells)
         .selectExpr("'kpi' AS section", f"stack({len(DASHBOARD_KPIS)}, {kpis}) AS (item, value)")
-        .union(profiling.churn_by(book, "contract").selectExpr("'contract'", "contract", "churn_rate_pct"))
+        .union(profiling.contract_rates(cells).selectExpr("'contract'", "contract", "churn_rate_pct"))
         .union(strongest.selectExpr("'driver'", "label", "mean_abs_impact"))
     )
     with publish(spark, output) as release:
@@ -100,17 +100,17 @@ def revenue_lost_by_contract(spark: SparkSession, source: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
     """Pearson's r for all 225 ordered pairs of the numeric inputs and the label; null for a constant."""
-    return profiling.full_matrix(profiling.correlations(_book(spark, source)))
+    return profiling.full_matrix(profiling.correlations(_spread_book(spark, source)))
 
 
 def collinear_pairs(spark: SparkSession, source: str) -> DataFrame:
     """The pairs of numeric inputs whose correlation exceeds 0.8 in absolute value."""
-    return profiling.collinear_pairs(profiling.correlations(_book(spark, source)))
+    return profiling.collinear_pairs(profiling.correlations(_spread_book(spark, source)))
 
 
 def feature_class_separation(spark: SparkSession, source: str) -> DataFrame:
     """The numeric inputs ranked by their correlation with churn, with their means in both classes."""
-    return profiling.class_separation(_book(spark, source))
+    return profiling.class_separation(_spread_book(spark, source))
 
 
 def risk_flag_lift(spark: SparkSession, source: str) -> DataFrame:
@@ -125,3 +125,7 @@ def contract_tenure_pivot(spark: SparkSession, source: str) -> DataFrame:
 
 def _book(spark: SparkSession, source: str) -> DataFrame:
     return profiling.labelled_book(Warehouse.read(spark, source).customer_360())
+
+
+def _spread_book(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.labelled_book(Warehouse.read(spark, source).spread().customer_360())

@@ -18,7 +18,6 @@ from staywise.operators.reasons import FACTOR_COLUMNS
 from staywise.operators.scoring import DECISION_COLUMNS
 from staywise.operators.warehouse import Warehouse
 from staywise.schema import ADDONS, PROFILE_TYPES
-from staywise.session import spread
 from staywise.sources.deliveries import read_batches
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
@@ -27,7 +26,7 @@ from staywise.sources.tables import read_table
 
 def score_book(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Publish every subscriber's churn probability, risk band, revenue at risk and recommended action."""
-    decisions = _decide(spark, source, model, Warehouse.read(spark, source).subscribers())
+    decisions = _decide(spark, source, model, Warehouse.read(spark, source).spread().subscribers())
     with publish(spark, output) as release:
         return release.write_table("scored_book", decisions.selectExpr("customer_id", *DECISION_COLUMNS))
 
@@ -56,7 +55,7 @@ def outreach_value_by_action(spark: SparkSession, source: str, model: str | None
 
 def demo_profiles(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """One real profile for each risk band, drawn at random and without its id, for training agents."""
-    decisions = _decide(spark, source, model, Warehouse.read(spark, source).subscribers())
+    decisions = _decide(spark, source, model, Warehouse.read(spark, source).spread().subscribers())
     drawn = first_per_key(decisions, ["risk_level"], [random_bits("customer_id", "demo"), "customer_id"])
     profile = (f"CAST({field} AS {kind})" for field, kind in PROFILE_TYPES.items())
     return drawn.selectExpr("risk_level", "churn_probability", "recommended_action", *profile)
@@ -117,11 +116,11 @@ def nightly_batch_scoring(
 
 
 def _decide(spark: SparkSession, source: str, model: str | None, subscribers: DataFrame) -> DataFrame:
-    return serving_model(spark, source, model, explained=False).decide(engineer_features(spread(subscribers)))
+    return serving_model(spark, source, model, explained=False).decide(engineer_features(subscribers))
 
 
 def _flagged(spark: SparkSession, source: str, model: str | None) -> DataFrame:
-    warehouse = Warehouse.read(spark, source)
+    warehouse = Warehouse.read(spark, source).spread()
     still_here = warehouse.subscribers().join(warehouse["churn_status"].where(is_churner()), "customer_id", "left_anti")
     return _decide(spark, source, model, still_here).where(F.col("flagged_for_outreach"))
 

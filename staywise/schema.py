@@ -84,9 +84,6 @@ TEXT_INPUTS = (
 )
 MODEL_INPUTS = NUMERIC_INPUTS + TEXT_INPUTS
 
-# Holds every numeric input without loss, so that sums do not depend on the order of rows.
-EXACT_INPUT = "decimal(14,4)"
-
 
 def _ddl(columns: Iterable[str]) -> str:
     return ", ".join(f"{column} {VIEW_TYPES[column]}" for column in columns)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 16
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -23,6 +23,18 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# These also apply to a session that the caller has built, unless the caller has set them.
+RUNTIME_DEFAULTS = {
+    # Code generated for wide subscriber rows can pass the size that the JVM compiles, and then runs
+    # interpreted. Beyond this size Spark generates it in small pieces instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streams remember request ids for ever, since a repeat may come any time. RocksDB keeps them off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
@@ -30,6 +42,13 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_runtime_defaults(spark: SparkSession) -> None:
+    """Set those ``RUNTIME_DEFAULTS`` that the session leaves open."""
+    for key, value in RUNTIME_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
@@ -44,14 +63,14 @@ def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T
         pool.shutdown(cancel_futures=True)
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that come from fewer files than there are cores over all cores.
+def cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
 
-    Worth it ahead of costly per-row work. Inputs of many files are returned as they are.
-    """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = len(rows._jdf.inputFiles())
-    return rows.repartition(cores) if 0 < files < cores else rows
+
+def has_few_files(rows: DataFrame) -> bool:
+    """Whether the rows come from too few files to keep every core busy without being dealt out."""
+    return 0 < len(rows._jdf.inputFiles()) < cores(rows.sparkSession)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

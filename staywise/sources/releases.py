@@ -14,9 +14,11 @@ from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from staywise.session import in_parallel
 from staywise.sources import files, scratch
+from staywise.sources.buckets import read_bucketed, write_bucketed
 
 MAX_DOCUMENT_ROWS = 10_000
 
@@ -43,17 +45,31 @@ class Release:
     def has(self, item: str) -> bool:
         return files.exists(self.spark, self.path(item))
 
-    def write_table(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write a Parquet table and return it as read back, so that later steps don't recompute it."""
-        path = self.path(f"{name}.parquet")
-        rows.write.parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+    def write_table(self, name: str, rows: DataFrame, buckets: int = 0) -> DataFrame:
+        """Write a Parquet table and return it as read back, so that later steps don't recompute it.
 
-    def write_tables(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        With ``buckets``, the table is bucketed by its first column.
+        """
+        path = self.path(f"{name}.parquet")
+        if buckets:
+            layout = {"key": rows.columns[0], "buckets": buckets}
+            write_bucketed(rows, path, **layout)
+            self.write_json(f"{name}.buckets", layout)
+        else:
+            rows.write.parquet(path)
+        return self.read_table(name, rows.schema)
+
+    def write_tables(self, tables: dict[str, DataFrame], buckets: int = 0) -> dict[str, DataFrame]:
         """Write several tables side by side and return them as read back."""
-        written = in_parallel(self.spark, [partial(self.write_table, *table) for table in tables.items()])
+        written = in_parallel(self.spark, [partial(self.write_table, *table, buckets) for table in tables.items()])
         return dict(zip(tables, written))
 
+    def read_table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        path = self.path(f"{name}.parquet")
+        if self.has(f"{name}.buckets.json"):
+            return read_bucketed(self.spark, path, **self.read_json(f"{name}.buckets"))
+        return self.spark.read.load(path, "parquet", schema)
+
     def write_csv(self, name: str, rows: DataFrame) -> None:
         """Write CSV with a header and RFC 4180 quoting, leaving the text as it is."""
         rows.write.csv(

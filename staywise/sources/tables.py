@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staywise.schema import TABLE_SCHEMAS
-from staywise.sources import files, releases, upserts
+from staywise.session import apply_runtime_defaults
+from staywise.sources import files, releases
+from staywise.sources.upserts import is_upserted, read_upserted
 
 
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
@@ -26,20 +28,21 @@ def read_or_empty(spark: SparkSession, source: str, name: str, schema: StructTyp
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
     """Several tables as of one release. Those that the release lacks are looked for in the folder itself."""
+    apply_runtime_defaults(spark)
     release = releases.find_current(spark, source)
 
     def read(name: str) -> DataFrame:
-        released = release is not None and release.has(f"{name}.parquet")
-        if released and upserts.is_upserted(release):
-            return upserts.read_upserted(release, name)
-        path = files.join(release.folder if released else source, f"{name}.parquet")
-        return spark.read.load(path, "parquet", TABLE_SCHEMAS.get(name))
+        schema = TABLE_SCHEMAS.get(name)
+        if release is None or not release.has(f"{name}.parquet"):
+            return spark.read.load(files.join(source, f"{name}.parquet"), "parquet", schema)
+        return read_upserted(release, name) if is_upserted(release) else release.read_table(name, schema)
 
     return {name: read(name) for name in names}
 
 
 def stream_table(spark: SparkSession, source: str, name: str, max_bytes_per_batch: int) -> DataFrame:
     """A table whose files keep landing in ``source``, as a stream under its declared schema."""
+    apply_runtime_defaults(spark)
     # Spark streams only from folders unless the path is a glob; the braces admit a single file too.
     path = files.join(source, f"{{{name}.parquet}}")
     return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)

@@ -5,6 +5,7 @@ comes. Called again with the same ``output``, each job resumes where it stopped.
 ``every``.
 """
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +36,10 @@ def stream_score_requests(
     scored, rejected = _judged(spark, source, model, bytes_per_batch)
     # The file sink logs what it has committed, so a batch that is replayed after a stop is not added twice.
     writers = {
-        name: rows.dropDuplicates(["request_id"])
-        .writeStream.format("parquet")
-        .option("path", files.join(output, f"{name}.parquet"))
+        name: _each_once(rows).writeStream.format("parquet").option("path", files.join(output, f"{name}.parquet"))
         for name, rows in {"scored_requests": scored, "quarantine": rejected}.items()
     }
-    run(spark, output, writers, every)
+    run(output, writers, every)
     return spark.read.schema(scored.schema).parquet(files.join(output, "scored_requests.parquet"))
 
 
@@ -58,7 +57,7 @@ def stream_latest_risk(
     named = scored.where("customer_id != ''").selectExpr(*_REQUEST, "churn_probability", "risk_level")
     # Both aggregates are combined before the shuffle, so the account that agents experiment on is no hot key.
     customers = (
-        named.dropDuplicates(["request_id"])
+        _each_once(named)
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("requests"),
@@ -72,7 +71,7 @@ def stream_latest_risk(
         # A customer's row changes only when their count grows, so the count tells which row is newer.
         upsert(changed.sparkSession, output, {"latest_risk": scratch.materialize(changed)}, "customer_id", ["requests"])
 
-    run(spark, output, {"latest_risk": customers.writeStream.outputMode("update").foreachBatch(store)}, every)
+    run(output, {"latest_risk": customers.writeStream.outputMode("update").foreachBatch(store)}, every)
     return read_or_empty(spark, output, "latest_risk", customers.schema)
 
 
@@ -91,13 +90,13 @@ def stream_daily_summary(
     outcomes = scored.selectExpr("request_id", utc_day, "risk_level", "revenue_at_risk_annual").unionByName(
         rejected.selectExpr("request_id", utc_day), allowMissingColumns=True
     )
-    days = outcomes.dropDuplicates(["request_id"]).groupBy("request_day").agg(*band_summary("risk_level IS NULL"))
+    days = _each_once(outcomes).groupBy("request_day").agg(*band_summary("risk_level IS NULL"))
 
     def store(all_days: DataFrame, _batch_id: int) -> None:
         with publish(all_days.sparkSession, output) as release:
             release.write_table("daily_summary", all_days)
 
-    run(spark, output, {"daily_summary": days.writeStream.outputMode("complete").foreachBatch(store)}, every)
+    run(output, {"daily_summary": days.writeStream.outputMode("complete").foreachBatch(store)}, every)
     return read_or_empty(spark, output, "daily_summary", days.schema)
 
 
@@ -108,3 +107,17 @@ def _judged(spark: SparkSession, source: str, model: str | None, bytes_per_batch
         raise ValueError("A neighbour vote scores by joining with the book and can only run in batch jobs.")
     accepted, rejected = split_accepted(stream_table(spark, source, "score_requests", bytes_per_batch))
     return served.decide(engineer_features(accepted, _REQUEST)).selectExpr(*_REQUEST, *DECISION_COLUMNS), rejected
+
+
+def _each_once(requests: DataFrame) -> DataFrame:
+    """Drop copies of a request, however much later they come.
+
+    Streaming deduplication sends all copies of an id to one task. Copies within an Arrow batch are
+    dropped before that, so a client that resends a request endlessly does not swamp the task.
+    """
+
+    def is_copy(ids: pd.Series) -> pd.Series:
+        return ids.duplicated()
+
+    copy = F.pandas_udf(is_copy, "boolean").asNondeterministic()("request_id")
+    return requests.where(~copy).dropDuplicates(["request_id"])

@@ -1,48 +1,28 @@
 """Starting streams so that they can be stopped and resumed."""
 
-import threading
+from contextlib import ExitStack
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from staywise.sources import files
 
 BYTES_PER_BATCH = 64 * 2**30
 
-# Request ids are remembered for ever, since a repeat may come any time. RocksDB keeps them off the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_POLL_SECONDS = 1
 
-_start_lock = threading.Lock()
 
-
-def run(spark: SparkSession, output: str, writers: dict[str, DataStreamWriter], every: str | None) -> None:
+def run(output: str, writers: dict[str, DataStreamWriter], every: str | None) -> None:
     """Run the named streams, each resuming from its progress in ``output/_progress``.
 
     Without ``every`` they process what has landed and end. With an interval such as '1 minute' they keep
-    running until one is stopped or fails.
+    running until one is stopped. If one fails, the others are stopped too.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries = []
-    try:
-        with _start_lock:
-            unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
-            try:
-                for key, value in unset.items():
-                    spark.conf.set(key, value)
-                for name, writer in writers.items():
-                    progress = files.join(output, "_progress", name)
-                    queries.append(writer.option("checkpointLocation", progress).trigger(**trigger).start())
-            finally:
-                for key in unset:
-                    spark.conf.unset(key)
-        ended = any if every else all
-        while not ended([query.awaitTermination(1) for query in queries]):
+    with ExitStack() as cleanup:
+        queries = []
+        for name, writer in writers.items():
+            queries.append(writer.trigger(**trigger).start(checkpointLocation=files.join(output, "_progress", name)))
+            cleanup.callback(queries[-1].stop)
+        finished = any if every else all
+        while not finished([query.awaitTermination(_POLL_SECONDS) for query in queries]):
             pass
-    finally:
-        for query in queries:
-            query.stop()

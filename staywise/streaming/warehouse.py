@@ -48,7 +48,7 @@ def stream_load_extract(
         "warehouse": deliveries.writeStream.foreachBatch(load),
         "quarantine": quarantine.option("path", files.join(output, "quarantine.parquet")),
     }
-    run(spark, output, writers, every)
+    run(output, writers, every)
     if find_current(spark, output) is None:
         load(local_frame(spark, [], TABLE_SCHEMAS["subscriber_extract"]), 0)
     stored = read_tables(spark, output, *WAREHOUSE_COLUMNS)
@@ -77,10 +77,11 @@ def stream_churn_by_contract(
     ledger = files.join(output, "differences")
 
     def apply(updates: DataFrame, _batch_id: int) -> None:
+        touched = static.restricted_to(updates)
         relabelled = (
-            deciding_updates(updates, static["customers"])
-            .join(static["accounts"], "customer_id")
-            .join(static["churn_status"].selectExpr("customer_id", "churn_flag AS old_flag"), "customer_id", "left")
+            deciding_updates(updates, touched["customers"])
+            .join(touched["accounts"], "customer_id")
+            .join(touched["churn_status"].selectExpr("customer_id", "churn_flag AS old_flag"), "customer_id", "left")
         )
         changes = _with_differences(relabelled).selectExpr("customer_id", "contract", *_FIGURES, *UPDATE_ORDER)
         upsert(spark, ledger, {"differences": scratch.materialize(changes)}, "customer_id", UPDATE_ORDER)
@@ -96,7 +97,7 @@ def stream_churn_by_contract(
             release.write_table("churn_by_contract", figures)
 
     feed = stream_table(spark, source, "status_updates", bytes_per_batch)
-    run(spark, output, {"churn_by_contract": feed.writeStream.foreachBatch(apply)}, every)
+    run(output, {"churn_by_contract": feed.writeStream.foreachBatch(apply)}, every)
     if find_current(spark, output) is None:
         apply(local_frame(spark, [], TABLE_SCHEMAS["status_updates"]), 0)
     return read_table(spark, output, "churn_by_contract")

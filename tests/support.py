@@ -3,8 +3,10 @@
 import csv
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -96,6 +98,12 @@ def keyed(frame: DataFrame, key: str) -> dict:
     return {row[key]: row for row in rows}
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def csv_rows(release: Release, name: str) -> list[dict]:
     parts = sorted(Path(release.path(f"{name}.csv")).glob("part-*"))
     return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]

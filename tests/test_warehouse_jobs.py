@@ -10,6 +10,7 @@ from staywise.functions.playbook import PLAYBOOK
 from staywise.operators import maintenance
 from staywise.plans import business, evaluation, profiling, scoring, warehouse, warehouse_sql
 from staywise.schema import EXTRACT_FIELDS, WAREHOUSE_COLUMNS
+from staywise.sources.buckets import buckets_for
 from staywise.sources.releases import current, find_current
 from staywise.sources.tables import read_table
 from tests.support import (
@@ -21,6 +22,7 @@ from tests.support import (
     land,
     land_deployed_model,
     land_warehouse,
+    plan_of,
     rows_of,
     subscriber,
     update,
@@ -44,6 +46,16 @@ def test_a_load_replaces_the_earlier_one_and_names_broken_rules(spark, small, tm
     assert (blanks["blank_totals"], blanks["all_tenure_zero"]) == (1, True)
 
 
+def test_a_bucketed_warehouse_is_joined_without_a_shuffle(spark, small, tmp_path, like_a_cluster):
+    output = str(tmp_path / "it's bucketed")
+    warehouse.load_warehouse(spark, small, output, buckets=4)
+    view = warehouse.customer_360(spark, output)
+    assert "Exchange" not in plan_of(view)
+    assert_matches_sql(view, warehouse_sql.LOAD_WAREHOUSE, small)
+    assert spark.catalog.listTables() == []
+    assert [buckets_for(rows) for rows in (0, 10**6, 10**9, 10**13)] == [0, 0, 256, 65_536]
+
+
 def test_csv_files_load_in_order_of_delivery(spark, tmp_path):
     # Made-up files; two of the lines are damaged on purpose.
     inbox, output, header = tmp_path / "inbox", str(tmp_path / "warehouse"), ",".join(EXTRACT_FIELDS.values())
