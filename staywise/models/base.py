@@ -80,13 +80,14 @@ class ChurnModel:
 
     def decide(self, inputs: DataFrame) -> DataFrame:
         """Add the rounded probability, risk band, revenue at risk and recommended action."""
-        return decide(self.score(inputs), self.threshold_pct)
+        return decide(self.score(inputs), self.name, self.threshold_pct)
 
     def decide_with_reasons(self, inputs: DataFrame) -> DataFrame:
         """Like ``decide``, with the factor lists. A model without wording still scores, with empty lists."""
         if self.wording is None:
             return reasons.without_factors(self.decide(inputs))
-        return decide(reasons.with_factors(self.explain(inputs), self.encoder, self.wording), self.threshold_pct)
+        explained = reasons.with_factors(self.explain(inputs), self.encoder, self.wording)
+        return decide(explained, self.name, self.threshold_pct)
 
 
 def for_spark_ml(weighted: DataFrame, width: int, *keep: str) -> DataFrame:

@@ -105,7 +105,10 @@ def fit_boosted(
 ) -> SparkTrees:
     """Boosted trees for log loss, in which the churners together weigh as much as the retained."""
     estimator = GBTClassifier(
-        maxIter=trees, stepSize=learning_rate, subsamplingRate=row_share, **_tree_settings(max_depth, min_leaf_rows, columns)
+        maxIter=trees,
+        stepSize=learning_rate,
+        subsamplingRate=row_share,
+        **_tree_settings(max_depth, min_leaf_rows, columns),
     )
     return SparkTrees(estimator.fit(for_spark_ml(training.churners_upweighted(), training.width)))
 

@@ -14,7 +14,6 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from staywise.functions.matrices import sigmoid, to_arrays, to_matrix
 from staywise.functions.sqltext import double, double_array
@@ -53,7 +52,8 @@ class LinearModel:
         terms = enumerate(zip(self.coefficients, background.mean))
         impacts = (f"{double(weight)} * (features[{slot}] - {double(mean)})" for slot, (weight, mean) in terms)
         base_value = double(self.intercept + self.coefficients @ background.mean)
-        return self.score(rows).selectExpr("*", f"array({', '.join(impacts)}) AS impacts", f"{base_value} AS base_value")
+        added = (f"array({', '.join(impacts)}) AS impacts", f"{base_value} AS base_value")
+        return self.score(rows).selectExpr("*", *added)
 
 
 def fit_logistic(training: TrainingSet, c: float = 1.0) -> LinearModel:

@@ -45,8 +45,7 @@ def serving_model(spark: SparkSession, source: str, location: str | None, explai
     ``location`` is the output of a training job, or another folder with the deployed model's tables.
     """
     location = location or source
-    release = find_current(spark, location)
-    if release and release.has("model.json"):
+    if release := find_current(spark, location, "model.json"):
         model = load_model(spark, release.folder)
         return model if explained else replace(model, wording=None)
     return deployed.load_explainable_forest(spark, location) if explained else deployed.load_forest(spark, location)

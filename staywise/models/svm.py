@@ -79,11 +79,14 @@ def fit_svm(training: TrainingSet, c: float = 1.0, gamma: float | None = None, c
     independent = strengths > 1e-8 * strengths.max()
     whitening = directions[:, independent] / np.sqrt(strengths[independent])
 
-    lift = over_features(training.spark, lambda rows: _similarities(rows, landmarks, gamma) @ whitening, "array<double>")
+    def describe(rows: np.ndarray) -> np.ndarray:
+        return _similarities(rows, landmarks, gamma) @ whitening
+
+    lift = over_features(training.spark, describe, "array<double>")
     lifted = materialize(for_spark_ml(training.balanced().withColumn("features", lift), whitening.shape[1], "fold"))
     fold_weights = dict(lifted.groupBy("fold").sum("weight").collect()) if calibrate else {}
     total = training.sizes.total
-    inner_fits = [partial(_held_out_margins, lifted, fold, c * (total - weight)) for fold, weight in fold_weights.items()]
+    inner_fits = [partial(_held_out_margins, lifted, fold, c * (total - held)) for fold, held in fold_weights.items()]
     fitted, *margins = in_parallel(training.spark, [partial(_fit_linear, lifted, c * total), *inner_fits])
     svm = KernelSvm(landmarks, gamma, whitening @ fitted.coefficients.toArray(), fitted.intercept)
     return _calibrated(svm, reduce(DataFrame.union, margins), total) if calibrate else svm

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -89,7 +88,7 @@ class TreeEnsemble:
         """
         nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
         if not 0 < nodes <= MAX_NODES:
-            raise ValueError(f"An ensemble is sent to every executor and needs 1 to {MAX_NODES:,} nodes, not {nodes:,}.")
+            raise ValueError(f"An ensemble is broadcast and must have 1 to {MAX_NODES:,} nodes, not {nodes:,}.")
         stored = trees.toArrow().sort_by("tree_id")["nodes"]
         return cls(tuple(Tree(*(field.to_numpy() for field in tree.values.flatten())) for tree in stored), boosted)
 

@@ -91,7 +91,8 @@ def churn_by_payment_method(warehouse: Warehouse) -> DataFrame:
 def riskiest_payment_segments(warehouse: Warehouse, top: int = 5) -> DataFrame:
     """The sizeable contract and payment method segments that churn hardest."""
     keys = ["contract", "payment_method"]
-    segments = warehouse.join("accounts", "churn_status").groupBy(*keys).agg(_customers(), _churn_rate(), _mrr_at_risk())
+    groups = warehouse.join("accounts", "churn_status").groupBy(*keys)
+    segments = groups.agg(_customers(), _churn_rate(), _mrr_at_risk())
     return segments.where(F.col("customers") >= MIN_SEGMENT_SIZE).orderBy(F.desc("churn_rate_pct"), *keys).limit(top)
 
 

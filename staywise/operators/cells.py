@@ -40,7 +40,7 @@ def route(queries: pa.Table, boxes: pa.Table, reach: float, k: int, norm: int) -
     return _replace(queries.take(query), "cell", boxes["child"].to_numpy()[box])
 
 
-def match(queries: pa.Table, cell: pa.Table, keep: list[str], k: int, norm: int, tie_decimals: int) -> pa.Table:
+def match(queries: pa.Table, cell: pa.Table, keep: list[str], k: int, norm: int, resolution: float) -> pa.Table:
     """Give each query the ``neighbours`` within its radius, the k nearest at most, and shrink the radius to them."""
     cell = cell.sort_by("neighbour_id")
     rows, points = to_matrix(queries["features"]), to_matrix(cell["features"])
@@ -59,7 +59,7 @@ def match(queries: pa.Table, cell: pa.Table, keep: list[str], k: int, norm: int,
             radius[part] = np.minimum(radius[part], kth + _MARGIN)
         query, point = np.divmod(np.flatnonzero(powers <= radius[part, None] ** norm), len(points))
         distance = np.linalg.norm(rows[start + query] - points[point], norm, axis=1)
-        order = np.lexsort((np.rint(distance * 10**tie_decimals), query))
+        order = np.lexsort((np.rint(distance * resolution), query))
         kept = order[np.arange(len(query)) - query.searchsorted(query) < k]
         found.append((start + query[kept], point[kept], distance[kept]))
     query, point, distance = map(np.concatenate, zip(*found))

@@ -42,8 +42,10 @@ def engineer_features(profiles: DataFrame, carry: Sequence[str] = ("customer_id"
     # Money is divided in whole ten-thousandths of a dollar: doubles hold those exactly, so rint rounds exactly.
     counted = {
         "protection_services": _held(PROTECTION_ADDONS),
-        "tenure_group_ord": "CASE WHEN tenure <= 12 THEN 0 WHEN tenure <= 24 THEN 1 WHEN tenure <= 48 THEN 2 ELSE 3 END",
-        "usual_bill": "rint(CAST(IF(tenure = 0, monthly_charges, total_charges) * 10000 AS bigint) / greatest(tenure, 1))",
+        "tenure_group_ord": "CASE WHEN tenure > 48 THEN 3 WHEN tenure > 24 THEN 2 WHEN tenure > 12 THEN 1 ELSE 0 END",
+        "usual_bill": (
+            "rint(CAST(IF(tenure = 0, monthly_charges, total_charges) * 10000 AS bigint) / greatest(tenure, 1))"
+        ),
     }
     derived = {
         "monthly_charges": "CAST(monthly_charges AS double)",

@@ -38,7 +38,7 @@ def classify_changes(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
 
 def deciding_updates(updates: DataFrame, customers: DataFrame) -> DataFrame:
     """Each known customer's latest label or revocation. ``churn`` and ``churn_flag`` are null if revoked."""
-    counting = updates.where("customer_id IS NOT NULL AND (kind = 'revoke' OR kind = 'label' AND churn IN ('Yes', 'No'))")
+    counting = updates.where("kind = 'revoke' OR (kind = 'label' AND churn IN ('Yes', 'No'))")
     latest = first_per_key(counting, ["customer_id"], [F.desc(column) for column in UPDATE_ORDER])
     return latest.join(customers, "customer_id", "left_semi").selectExpr(
         "customer_id",

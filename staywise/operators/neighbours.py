@@ -27,7 +27,10 @@ CELL_ROWS = 4096
 CELL_TOLERANCE = 4
 FANOUT = 256
 BLOCK_ROWS = 8192
-TIE_DECIMALS = 6
+
+# Steps per unit of distance in which neighbours are ordered: 6 decimals, or finer than a double can tell.
+SIX_DECIMALS = 1e6
+UNROUNDED = 2.0**100
 
 # With this slack a returned neighbour is at most a quarter farther away than the true one of its rank.
 APPROXIMATE = 0.25
@@ -68,17 +71,17 @@ class NeighbourIndex:
         skip_self: bool = False,
         slack: float = 0.0,
         norm: int = 2,
-        tie_decimals: int = TIE_DECIMALS,
+        resolution: float = SIX_DECIMALS,
     ) -> DataFrame:
         """Each row's k nearest points, with ``distance`` and ``neighbour_rank``.
 
-        Distances that agree to ``tie_decimals`` tie, and the lower id goes first. The search is exact unless
+        Distances that are equal at ``resolution`` tie, and the lower id goes first. The search is exact unless
         ``slack`` lets it skip cells that could bring only slightly nearer points. ``norm`` is 2 for
         Euclidean and 1 for Manhattan distance.
         """
         wanted = self.k + skip_self
         route = partial(cells.route, k=wanted, norm=norm)
-        match = partial(self._match, kernel=partial(cells.match, k=wanted, norm=norm, tie_decimals=tie_decimals))
+        match = partial(self._match, kernel=partial(cells.match, k=wanted, norm=norm, resolution=resolution))
         queries = rows.selectExpr(key, "features", "0L AS cell", "CAST('Infinity' AS double) AS radius")
         if self.levels:
             at_home = materialize(match(self._descend(queries, partial(route, reach=0)), queries.columns))
@@ -90,7 +93,7 @@ class NeighbourIndex:
         found = matched.selectExpr(key, "inline(neighbours)")
         if skip_self:
             found = found.where(F.col(key) != F.col("neighbour_id"))
-        nearest_first = Window.partitionBy(key).orderBy(F.rint(F.col("distance") * 10**tie_decimals), "neighbour_id")
+        nearest_first = Window.partitionBy(key).orderBy(F.rint(F.col("distance") * resolution), "neighbour_id")
         ranked = found.withColumn("neighbour_rank", F.row_number().over(nearest_first))
         return ranked.where(F.col("neighbour_rank") <= self.k)
 

@@ -65,7 +65,7 @@ def _accumulate(
     offsets = per_slice.select(
         *by,
         "_slice",
-        *((F.sum(amount).over(group.orderBy("_slice")) - F.col(amount)).alias(f"running_{amount}") for amount in amounts),
+        *((F.sum(name).over(group.orderBy("_slice")) - F.col(name)).alias(f"running_{name}") for name in amounts),
         *(F.sum(amount).over(group).alias(f"total_{amount}") for amount in amounts),
     )
     so_far = Window.partitionBy(*by, "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)

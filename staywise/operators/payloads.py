@@ -50,7 +50,7 @@ def _elements(batches: DataFrame) -> DataFrame:
     batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The parser ignores text after the first value. Enclosing the body in an array that ends with its own
     # hash exposes such text: only a body that is exactly one JSON value leaves the hash in second place.
-    sealed = batches.selectExpr("batch_id", "body", "try_parse_json(concat('[', body, ',', xxhash64(body), ']')) AS json")
+    sealed = batches.withColumn("json", F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"))
     parsed = sealed.selectExpr(
         "batch_id",
         "body",
@@ -59,9 +59,12 @@ def _elements(batches: DataFrame) -> DataFrame:
     )
     usable = "well_formed AND array_size(customers) > 0"
     elements = parsed.selectExpr(
-        "batch_id", "well_formed", f"IF({usable}, NULL, body) AS bad_body", f"IF({usable}, customers, NULL) AS customers"
+        "batch_id",
+        "well_formed",
+        f"IF({usable}, NULL, body) AS bad_body",
+        f"IF({usable}, customers, NULL) AS customers",
     )
-    exploded = elements.selectExpr("batch_id", "well_formed", "bad_body", "posexplode_outer(customers) AS (place, element)")
+    exploded = elements.selectExpr("*", "posexplode_outer(customers) AS (place, element)").drop("customers")
     return exploded.withColumn("entry_no", F.expr("coalesce(place + 1, 0)")).drop("place")
 
 

@@ -36,31 +36,15 @@ def with_factors(explained: DataFrame, encoder: Encoder, wording: Sequence[Wordi
     Indicators and flags that are off are left out, as nobody can act on a product the customer doesn't
     have. Of the columns that state the same fact, only the strongest is told, whatever its sign.
     """
-    # A column's key is one integer that orders by strength and then by name, so sorting needs no structs.
-    width = len(wording)
+    width = len(encoder.columns)
     tie_order = sorted(range(width), key=encoder.names.__getitem__, reverse=True)
-    concepts = defaultdict(list)
-    for place, slot in enumerate(tie_order):
-        strength = f"CAST(least(rint(abs(impacts[{slot}]) * 1e12), {2**62 // width}D) AS bigint)"
-        concept = wording[slot].concept
-        concepts[slot if concept is None else concept].append(
-            f"IF({_is_on(encoder.columns[slot], slot)}, {strength} * {width} + {place}, 0)"
-        )
-    winners = ", ".join(f"greatest({', '.join(rivals)}, 0)" for rivals in concepts.values())
     slot_of_key = f"array({', '.join(map(str, tie_order))})[key % {width}]"
-    numbers = " ".join(f"WHEN {slot} THEN {column.source}" for slot, column in enumerate(encoder.columns) if column.is_numeric)
-    number = exact_input(f"(CASE slot {numbers} END)") if numbers else "NULL"
-    factor = (
-        f"named_struct('feature', array({listed(encoder.names)})[slot], "
-        f"'label', array({listed(entry.label for entry in wording)})[slot], "
-        "'impact', rint(impacts[slot] * 1e4) / 1e4 + 0D, "
-        f"'value', coalesce(CAST(bround({number}, 2) AS string), 'yes'))"
-    )
     lists = {}
     for name, sign in zip(FACTOR_COLUMNS, (">", "<")):
-        keys = f"slice(filter(keys, key -> key >= {width} AND impacts[{slot_of_key}] {sign} 0), 1, {FACTORS_PER_DIRECTION})"
-        lists[name] = F.expr(f"transform(transform({keys}, key -> {slot_of_key}), slot -> {factor})")
-    return explained.selectExpr("*", f"reverse(sort_array(array({winners}))) AS keys").withColumns(lists).drop("keys")
+        in_direction = f"filter(keys, key -> key >= {width} AND impacts[{slot_of_key}] {sign} 0)"
+        slots = f"transform(slice({in_direction}, 1, {FACTORS_PER_DIRECTION}), key -> {slot_of_key})"
+        lists[name] = F.expr(f"transform({slots}, slot -> {_factor_at_slot(encoder, wording)})")
+    return explained.withColumn("keys", _concept_winners(encoder, wording, tie_order)).withColumns(lists).drop("keys")
 
 
 def without_factors(scored: DataFrame) -> DataFrame:
@@ -83,7 +67,11 @@ def factor_rows(customers: DataFrame) -> DataFrame:
         "stack(2, 'risk', risk_factors, 'protective', protective_factors) AS (direction, factors)",
     )
     return directions.selectExpr("*", "posexplode(factors) AS (place, factor)").selectExpr(
-        "customer_id", "direction", "place + 1 AS factor_rank", "factor.*", "abs(factor.impact) / full_bar * 100 AS bar_pct"
+        "customer_id",
+        "direction",
+        "place + 1 AS factor_rank",
+        "factor.*",
+        "abs(factor.impact) / full_bar * 100 AS bar_pct",
     )
 
 
@@ -130,6 +118,34 @@ def _strongest(means: DataFrame, name: str, rank: str, top: int) -> DataFrame:
     return means.withColumn(rank, F.row_number().over(order)).where(F.col(rank) <= top)
 
 
+def _concept_winners(encoder: Encoder, wording: Sequence[Wording], tie_order: list[int]) -> Column:
+    """The key of each concept's strongest column, in descending order.
+
+    A key is ``strength * width + place in tie_order``, with the strength in units of 1e-12. One integer
+    thus orders by strength and then by name, and sorting it is several times faster than sorting structs.
+    """
+    width = len(tie_order)
+    rivals = defaultdict(list)
+    for place, slot in enumerate(tie_order):
+        strength = f"CAST(least(rint(abs(impacts[{slot}]) * 1e12), {2**62 // width}D) AS bigint)"
+        key = f"IF({_is_on(encoder.columns[slot], slot)}, {strength} * {width} + {place}, 0)"
+        concept = wording[slot].concept
+        rivals[slot if concept is None else concept].append(key)
+    winners = ", ".join(f"greatest({', '.join(keys)}, 0)" for keys in rivals.values())
+    return F.expr(f"reverse(sort_array(array({winners})))")
+
+
+def _factor_at_slot(encoder: Encoder, wording: Sequence[Wording]) -> str:
+    """SQL for the factor of the matrix column ``slot``. Its value is the unscaled input, or 'yes' for an indicator."""
+    numeric = [f"WHEN {slot} THEN {column.source}" for slot, column in enumerate(encoder.columns) if column.is_numeric]
+    number = exact_input(f"(CASE slot {' '.join(numeric)} END)") if numeric else "NULL"
+    return f"""named_struct(
+        'feature', array({listed(encoder.names)})[slot],
+        'label', array({listed(entry.label for entry in wording)})[slot],
+        'impact', rint(impacts[slot] * 1e4) / 1e4 + 0D,
+        'value', coalesce(CAST(bround({number}, 2) AS string), 'yes'))"""
+
+
 def _is_on(column: MatrixColumn, slot: int) -> str:
     """SQL for whether the column can be told. A flag is judged by its input, since scaling moves its 0."""
     if column.is_numeric:

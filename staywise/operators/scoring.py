@@ -23,7 +23,7 @@ _EXACT_PROBABILITY = "CAST(churn_probability AS decimal(5,4))"
 _EXACT_REVENUE = "CAST(revenue_at_risk_annual AS decimal(13,2))"
 
 
-def decide(scored: DataFrame, threshold_pct: int) -> DataFrame:
+def decide(scored: DataFrame, model_name: str, threshold_pct: int) -> DataFrame:
     """Add the decision columns to scored model inputs.
 
     They follow from the probability rounded to 4 decimals, so that the band always agrees with the
@@ -38,6 +38,7 @@ def decide(scored: DataFrame, threshold_pct: int) -> DataFrame:
             "revenue_at_risk_annual": annual_revenue().cast("double"),
             "recommended_action": recommended_action(),
             "decision_threshold": F.lit(threshold_pct / 100),
+            "model_name": F.lit(model_name),
         }
     )
 

@@ -70,6 +70,11 @@ class Warehouse:
         """Everyone with a full profile and a label: the 22-column view."""
         return self.join(*WAREHOUSE_COLUMNS).selectExpr(*VIEW_COLUMNS)
 
+    def create_views(self) -> None:
+        """Make the four tables and ``customer_360`` available to ``spark.sql``."""
+        for name, rows in (self.tables | {"customer_360": self.customer_360()}).items():
+            rows.createOrReplaceTempView(name)
+
 
 def integrity_report(warehouse: Warehouse) -> DataFrame:
     """One row of row counts, repeated keys, orphaned child rows, missing totals and the churn rate."""

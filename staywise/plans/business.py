@@ -49,7 +49,7 @@ def business_report(spark: SparkSession, source: str, output: str | None = None)
     warehouse = Warehouse.read(spark, source).joined_once()
     with publish(spark, output) as release:
         sections = in_parallel(spark, [partial(_publish_answer, release, warehouse, key) for key in QUESTIONS])
-        release.write_text("report.md", "\n\n".join(["# Churn business report", *(text for _, text in sections)]) + "\n")
+        release.write_text("report.md", "# Churn business report\n" + "".join(f"\n{text}\n" for _, text in sections))
         entries = [
             (key, question.answer.__name__, question.owner, row_count)
             for (key, question), (row_count, _) in zip(QUESTIONS.items(), sections)

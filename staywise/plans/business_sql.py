@@ -103,6 +103,7 @@ _SECTIONS = (
 )
 
 BUSINESS_REPORT = " UNION ALL ".join(
-    f"SELECT 'Q{number:02d}' AS query_id, '{name}' AS query_name, '{owner}' AS owner, count(*) AS n_rows FROM ({answer})"
+    f"""SELECT 'Q{number:02d}' AS query_id, '{name}' AS query_name, '{owner}' AS owner, count(*) AS n_rows
+        FROM ({answer})"""
     for number, (name, owner, answer) in enumerate(_SECTIONS, 1)
 )

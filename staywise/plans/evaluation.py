@@ -26,7 +26,8 @@ def threshold_metrics(spark: SparkSession, source: str) -> DataFrame:
 def ranking_metrics(spark: SparkSession, source: str) -> DataFrame:
     """Exact ROC-AUC and average precision of each model, on its training and on its test rows."""
     scores = _backtest(spark, source).withColumn("split", split_of_fold())
-    return evaluation.metrics(scores, ["model_name", "split"]).select("model_name", "split", "scored", "roc_auc", "pr_auc")
+    keys = ["model_name", "split"]
+    return evaluation.metrics(scores, keys).select(*keys, "scored", "roc_auc", "pr_auc")
 
 
 def approximate_roc_auc(spark: SparkSession, source: str) -> DataFrame:
@@ -74,7 +75,7 @@ def evaluate_deployed_model(spark: SparkSession, source: str, model: str | None
     """Score the labelled book with the model in service and check it against the recall and ROC-AUC targets."""
     served = serving_model(spark, source, model, explained=False)
     inputs = engineer_features(Warehouse.read(spark, source).spread().customer_360(), ["churn_flag"])
-    scores = served.decide(inputs).withColumns({"model_name": F.lit(served.name), "score": F.col("churn_probability")})
+    scores = served.decide(inputs).withColumnRenamed("churn_probability", "score")
     return thresholds.check_targets(scores, served.threshold_pct)
 
 

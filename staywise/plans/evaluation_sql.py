@@ -14,7 +14,8 @@ _TERMS = {
     "recall": ("tp", "tp + fn"),
     "f1": ("tp + tp", "tp + tp + fp + fn"),
 }
-_ROUNDED_RATES = ", ".join(f'coalesce({rounded(*terms, 4, even=True)}, 0) AS "{name}"' for name, terms in _TERMS.items())
+_ROUNDED_RATES = ", ".join(f'coalesce({rounded(*_TERMS[name], 4, even=True)}, 0) AS "{name}"' for name in _TERMS)
+_FOLD_METRICS = ("roc_auc", "recall", "precision", "f1")
 
 
 def _rates(*names: str) -> str:
@@ -43,7 +44,8 @@ RANKING_METRICS = "SELECT * FROM " + _ranking(
 
 ROC_CURVE = f"""
 WITH steps AS (
-    SELECT model_name, score, {CHURNED} AS hits, count(*) - {CHURNED} AS misses FROM {_SCORES} WHERE fold = 0 GROUP BY 1, 2
+    SELECT model_name, score, {CHURNED} AS hits, count(*) - {CHURNED} AS misses
+    FROM {_SCORES} WHERE fold = 0 GROUP BY 1, 2
     UNION ALL
     SELECT DISTINCT model_name, NULL, 0, 0 FROM {_SCORES} WHERE fold = 0)
 SELECT model_name, row_number() OVER falling - 1 AS point_no, score AS threshold,
@@ -65,7 +67,8 @@ QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY expected_profit DESC
 
 COMPARE_THRESHOLDS = f"""
 WITH points AS (
-    SELECT model_name, unnest(['default', 'business']) AS operating_point, unnest([0.5, decision_threshold]) AS threshold
+    SELECT model_name, unnest(['default', 'business']) AS operating_point,
+           unnest([0.5, decision_threshold]) AS threshold
     FROM ({PICK_THRESHOLD}))
 SELECT * EXCLUDE (profit), {_ROUNDED_RATES}, {rounded("profit", "1", 2, even=True)} AS annual_value,
        {rounded("profit * 500000", "tn + fp + fn + tp", 2, even=True)} AS projected_value
@@ -86,7 +89,7 @@ WITH folds AS (
     FROM ({THRESHOLD_METRICS}) JOIN {_ranking(_SCORES, "model_name, fold")} USING (model_name, fold)),
 models AS (
     SELECT model_name,
-           {", ".join(f'avg("{name}") FILTER (fold <> 0) AS cv_{name}' for name in ("roc_auc", "recall", "precision", "f1"))},
+           {", ".join(f'avg("{name}") FILTER (fold <> 0) AS cv_{name}' for name in _FOLD_METRICS)},
            {", ".join(f'min("{name}") FILTER (fold = 0) AS "{name}"' for name in (*_TERMS, "roc_auc", "pr_auc"))}
     FROM folds GROUP BY 1)
 SELECT *, (row_number() OVER (ORDER BY round(cv_roc_auc, 4) DESC NULLS LAST, model_name))::INT AS cv_rank,

@@ -28,24 +28,27 @@ _DOCUMENT_TABLES = ("churn_by_category", "churn_by_addon_count", "target_correla
 
 def eda_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Profile the book: publish ``eda_stats.json`` and the tables behind the charts; return the headline row."""
-    book = stage(_spread_book(spark, source).drop("customer_id"))
+    book = stage(_spread_book(spark, source))
     shared = [profiling.overview(profiling.segment_cells(book)), profiling.correlations(book)]
     overview, pairs = in_parallel(spark, [partial(materialize, rows) for rows in shared])
     with publish(spark, output) as release:
         tables = release.write_tables(
             {
                 "churn_by_category": profiling.churn_by_category(book),
-                "churn_by_addon_count": profiling.churn_by(book, "total_services").sortWithinPartitions("total_services"),
+                "churn_by_addon_count": profiling.churn_by(book, "total_services").orderBy("total_services"),
                 "target_correlation": profiling.class_separation(book),
                 "collinear_pairs": profiling.collinear_pairs(pairs),
                 "correlation_matrix": profiling.full_matrix(pairs),
+                "class_balance": profiling.class_balance(book),
                 "histograms": profiling.histograms(book),
                 "segment_pivot": profiling.contract_tenure_pivot(book),
                 "revenue_lost_by_contract": profiling.revenue_lost_by_contract(book),
             }
         )
         figures = overview.first().asDict()
-        quality = {"rows": figures["customers"]} | {name: figures.pop(name) for name in _QUALITY_FIGURES}
+        repeated = figures["customers"] - book.select("customer_id").distinct().count()
+        quality = {"rows": figures["customers"], "duplicate_ids": repeated}
+        quality |= {name: figures.pop(name) for name in _QUALITY_FIGURES}
         worst = {name.removeprefix("worst_"): figures.pop(name) for name in list(figures) if name.startswith("worst_")}
         sections = in_parallel(spark, [partial(embedded, tables[name], name) for name in _DOCUMENT_TABLES])
         document = {"data_quality": quality, "overall": figures, "worst_segment": worst}

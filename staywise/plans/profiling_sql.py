@@ -92,7 +92,8 @@ WHERE abs(matrix.r) > 0.8 AND list_position({NUMERIC_INPUTS}, feature_a) < list_
 FEATURE_CLASS_SEPARATION = f"""
 WITH measured AS (
     SELECT feature, {_mean("value", "churn_flag = 1", 3)} AS churned_mean,
-           {_mean("value", "churn_flag <> 1", 3)} AS retained_mean, round({_r("value", "churn_flag")}, 3) AS r_with_churn
+           {_mean("value", "churn_flag <> 1", 3)} AS retained_mean,
+           round({_r("value", "churn_flag")}, 3) AS r_with_churn
     FROM {_VALUES} GROUP BY 1)
 SELECT *, (row_number() OVER (ORDER BY abs(r_with_churn) DESC NULLS LAST, feature))::INT AS strength_rank
 FROM (SELECT unnest({NUMERIC_INPUTS}) AS feature) LEFT JOIN measured USING (feature)"""

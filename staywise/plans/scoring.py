@@ -23,12 +23,15 @@ from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
 from staywise.sources.tables import read_table
 
+_PROVENANCE = ("model_name", "decision_threshold")
+
 
 def score_book(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Publish every subscriber's churn probability, risk band, revenue at risk and recommended action."""
     decisions = _decide(spark, source, model, Warehouse.read(spark, source).spread().subscribers())
     with publish(spark, output) as release:
-        return release.write_table("scored_book", decisions.selectExpr("customer_id", *DECISION_COLUMNS))
+        book = release.write_table("scored_book", decisions.selectExpr("customer_id", *DECISION_COLUMNS, *_PROVENANCE))
+    return book.drop(*_PROVENANCE)
 
 
 def retention_actions(spark: SparkSession, source: str) -> DataFrame:
@@ -108,7 +111,8 @@ def nightly_batch_scoring(
     entries = _entries(spark, source)
     columns = (*ENTRY_KEY, "customer_id", *DECISION_COLUMNS, "decision_threshold", *FACTOR_COLUMNS)
     with publish(spark, output) as release:
-        scored = release.write_table("scored_entries", served.decide_with_reasons(_entry_inputs(entries)).selectExpr(*columns))
+        decisions = served.decide_with_reasons(_entry_inputs(entries))
+        scored = release.write_table("scored_entries", decisions.selectExpr(*columns))
         release.write_tables(
             {"batch_summary": scoring.batch_summary(entries, scored), "quarantine": payloads.quarantined(entries)}
         )

@@ -47,8 +47,10 @@ ACCEPTED_REQUESTS = f"""
 SELECT * REPLACE (
            coalesce(gender, 'Female') AS gender, coalesce(senior_citizen, 0) AS senior_citizen,
            coalesce(phone_service, 'Yes') AS phone_service, coalesce(paperless_billing, 'Yes') AS paperless_billing,
-           {", ".join(f"coalesce({field}, 'No') AS {field}" for field in ("partner", "dependents", "multiple_lines", *ADDONS))},
-           coalesce(internet_service, 'Fiber optic') AS internet_service, coalesce(contract, 'Month-to-month') AS contract,
+           coalesce(partner, 'No') AS partner, coalesce(dependents, 'No') AS dependents,
+           {", ".join(f"coalesce({field}, 'No') AS {field}" for field in ("multiple_lines", *ADDONS))},
+           coalesce(internet_service, 'Fiber optic') AS internet_service,
+           coalesce(contract, 'Month-to-month') AS contract,
            coalesce(payment_method, 'Electronic check') AS payment_method,
            coalesce(total_charges, monthly_charges * tenure)::DECIMAL(10, 2) AS total_charges),
        requests.total_charges IS NULL AS total_estimated
@@ -58,7 +60,10 @@ COMPLETE_REQUESTS = f"SELECT * EXCLUDE (requested_at) FROM ({ACCEPTED_REQUESTS})
 
 _REPAIRS = {
     "multiple_lines": "if(r.phone_service = 'No', 'No phone service', r.multiple_lines)",
-    **{name: f"if(r.internet_service = 'No', 'No internet service', if(r.{name} = 'Yes', 'Yes', 'No'))" for name in ADDONS},
+    **{
+        addon: f"if(r.internet_service = 'No', 'No internet service', if(r.{addon} = 'Yes', 'Yes', 'No'))"
+        for addon in ADDONS
+    },
 }
 
 REPAIR_REQUEST_SERVICES = f"""

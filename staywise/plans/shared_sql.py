@@ -20,7 +20,8 @@ TEXT_INPUTS = (
 ).split(", ")
 
 SUBSCRIBERS = "(SELECT * FROM customers JOIN accounts USING (customer_id) JOIN services USING (customer_id))"
-LABELLED = f"(SELECT customer_id, {PROFILE}, churn, churn_flag FROM {SUBSCRIBERS} JOIN churn_status USING (customer_id))"
+LABELLED = f"""(
+    SELECT customer_id, {PROFILE}, churn, churn_flag FROM {SUBSCRIBERS} JOIN churn_status USING (customer_id))"""
 
 CHURNED = "count(*) FILTER (churn_flag = 1)"
 CHURNER_BILLS = "sum(CASE WHEN churn_flag = 1 THEN monthly_charges ELSE 0 END)"
@@ -66,7 +67,8 @@ def feature_values(inputs: str, key: str) -> str:
     """Rows of key, feature and value: the numeric inputs and the indicators that are on."""
     names = [f"'{name}'" for name in NUMERIC_INPUTS] + [f"'{name}_' || {name}" for name in TEXT_INPUTS]
     values = [f"{name}::DOUBLE" for name in NUMERIC_INPUTS] + ["1"] * len(TEXT_INPUTS)
-    return f"(SELECT {key}, unnest([{', '.join(names)}]) AS feature, unnest([{', '.join(values)}]) AS value FROM {inputs})"
+    return f"""(
+    SELECT {key}, unnest([{", ".join(names)}]) AS feature, unnest([{", ".join(values)}]) AS value FROM {inputs})"""
 
 
 ACTION = """CASE WHEN contract = 'Month-to-month' AND tenure < 12 THEN 'contract_offer'
@@ -93,7 +95,8 @@ def decisions(profiles: str, key: str) -> str:
         FROM walk JOIN nodes USING (tree_id, node) LEFT JOIN known USING ({key}, feature)
         WHERE left_child IS NOT NULL),
     votes AS (
-        SELECT {key}, round(avg(churn_share) * 10000)::INT AS points FROM walk JOIN nodes USING (tree_id, node) GROUP BY 1)
+        SELECT {key}, round(avg(churn_share) * 10000)::INT AS points
+        FROM walk JOIN nodes USING (tree_id, node) GROUP BY 1)
     SELECT *, points / 10000 AS churn_probability,
            CASE WHEN points >= 3100 THEN 'High' WHEN points >= 1860 THEN 'Medium' ELSE 'Low' END AS risk_level,
            {rounded("points", "100", 0, even=True)}::INT AS risk_score,

@@ -16,7 +16,10 @@ def _amount(field: str) -> str:
 
 _ACCEPTS = {
     "gender": "gender IN ('Male', 'Female')",
-    **{field: f"{field} IN ('Yes', 'No')" for field in ("partner", "dependents", "phoneservice", "paperlessbilling", "churn")},
+    **{
+        field: f"{field} IN ('Yes', 'No')"
+        for field in ("partner", "dependents", "phoneservice", "paperlessbilling", "churn")
+    },
     "internetservice": "internetservice IN ('DSL', 'Fiber optic', 'No')",
     "contract": "contract IN ('Month-to-month', 'One year', 'Two year')",
     "seniorcitizen": "trim(seniorcitizen, ' ') IN ('0', '1')",
@@ -24,7 +27,10 @@ _ACCEPTS = {
     "monthlycharges": f"coalesce({_amount('monthlycharges')} >= 0, false)",
     "totalcharges": f"coalesce({_amount('totalcharges')} >= 0, true)",
 }
-_MISSING = {field: f"coalesce({field}, '') = ''" for field in _FIELDS} | {"totalcharges": f"{_amount('totalcharges')} IS NULL"}
+_MISSING = {
+    **{field: f"coalesce({field}, '') = ''" for field in _FIELDS},
+    "totalcharges": f"{_amount('totalcharges')} IS NULL",
+}
 _TYPED = {
     "seniorcitizen": "trim(seniorcitizen, ' ')::INT",
     "tenure": "trim(tenure, ' ')::INT",
@@ -36,7 +42,8 @@ NEWEST_VALID_ROWS = f"""
 SELECT {", ".join(f"{_TYPED.get(field, field)} AS {column}" for field, column in zip(_FIELDS, _COLUMNS))},
        (churn = 'Yes')::INT AS churn_flag, row_id, delivered_at
 FROM subscriber_extract
-WHERE {" AND ".join(f"{field} <> ''" for field in _FIELDS if field != "totalcharges")} AND {" AND ".join(_ACCEPTS.values())}
+WHERE {" AND ".join(f"{field} <> ''" for field in _FIELDS if field != "totalcharges")}
+  AND {" AND ".join(_ACCEPTS.values())}
 QUALIFY row_number() OVER (PARTITION BY customerid ORDER BY delivered_at DESC, row_id DESC) = 1"""
 
 LOAD_WAREHOUSE = f"SELECT * EXCLUDE (row_id, delivered_at) FROM ({NEWEST_VALID_ROWS})"
@@ -61,18 +68,21 @@ FROM subscriber_extract WHERE customerid <> '' GROUP BY 1 HAVING count(*) > 1"""
 
 _RECORD = ",".join(['("(?:[^"]|"")*"|[^",]*)'] * len(_FIELDS))
 _CELLS = ", ".join(f"found.{field}" for field in _FIELDS)
+_RECORD_FIELDS = [
+    f"if(status = 'record', nullif(cells[{place}], ''), NULL) AS {field}" for place, field in enumerate(_FIELDS, 1)
+]
 
 PARSE_EXTRACT_LINES = f"""
 WITH stripped AS (
     SELECT *, regexp_replace(regexp_replace(line, '^\\x{{FEFF}}', ''), '\\r$', '') AS body FROM extract_lines),
 matched AS (SELECT *, regexp_extract(body, '^{_RECORD}$', {_FIELDS}) AS found FROM stripped),
 unquoted AS (
-    SELECT *, [CASE WHEN cell[1] = '"' THEN replace(cell[2:-2], '""', '"') ELSE cell END FOR cell IN [{_CELLS}]] AS cells
+    SELECT *, [if(cell[1] = '"', replace(cell[2:-2], '""', '"'), cell) FOR cell IN [{_CELLS}]] AS cells
     FROM matched)
 SELECT line_id, file_name,
        CASE WHEN body = '' THEN 'blank' WHEN NOT regexp_full_match(body, '{_RECORD}') THEN 'malformed'
             WHEN cells[1] = 'customerID' THEN 'header' ELSE 'record' END AS status,
-       {", ".join(f"CASE WHEN status = 'record' THEN nullif(cells[{at}], '') END AS {name}" for at, name in enumerate(_FIELDS, 1))}
+       {", ".join(_RECORD_FIELDS)}
 FROM unquoted"""
 
 CUSTOMER_360 = f"SELECT * FROM {LABELLED}"
@@ -81,7 +91,9 @@ VERIFY_WAREHOUSE = f"""
 SELECT {", ".join(f"(SELECT count(*) FROM {table}) AS {table}_rows" for table in _TABLES)},
        (SELECT count(*) FROM {LABELLED}) AS view_rows,
        (SELECT count(*) - count(DISTINCT customer_id) FROM customers) AS duplicate_ids,
-       {", ".join(f"(SELECT count(*) FROM {t} ANTI JOIN customers USING (customer_id)) AS orphan_{t}" for t in _TABLES[1:])},
+       (SELECT count(*) FROM accounts ANTI JOIN customers USING (customer_id)) AS orphan_accounts,
+       (SELECT count(*) FROM services ANTI JOIN customers USING (customer_id)) AS orphan_services,
+       (SELECT count(*) FROM churn_status ANTI JOIN customers USING (customer_id)) AS orphan_churn_status,
        (SELECT count(*) FROM accounts WHERE total_charges IS NULL) AS null_total_charges,
        (SELECT {churn_pct()} FROM churn_status) AS churn_rate_pct"""
 
@@ -103,7 +115,8 @@ SELECT customer_id, churn, churn_flag, NULL::BIGINT AS update_id FROM churn_stat
 UNION ALL
 SELECT customer_id, churn, (churn = 'Yes')::INT, update_id FROM winners WHERE kind = 'label'"""
 
-_ERASED = "customer_id IN (SELECT customer_id FROM status_updates JOIN customers USING (customer_id) WHERE kind = 'erase')"
+_ERASED = """customer_id IN (
+    SELECT customer_id FROM status_updates JOIN customers USING (customer_id) WHERE kind = 'erase')"""
 
 ERASE_CUSTOMERS = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS rows_before, count(*) FILTER (erased) AS rows_deleted,

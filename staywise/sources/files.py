@@ -21,9 +21,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in ``folder`` that match a glob pattern; none if the folder is missing."""
+    """The sorted names in ``folder`` that match a glob, or that hold a match if the glob has several levels."""
     system, location = _resolve(spark, join(folder, pattern))
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
+    paths = (status.getPath().toString() for status in system.globStatus(location) or ())
+    return sorted(path.split("/")[-1 - pattern.count("/")] for path in paths)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -46,6 +47,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this run has made removed when the application ends."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

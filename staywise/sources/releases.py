@@ -10,6 +10,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
+from fnmatch import fnmatch
 from functools import partial
 from typing import Any
 
@@ -23,6 +24,7 @@ from staywise.sources.buckets import read_bucketed, write_bucketed
 MAX_DOCUMENT_ROWS = 10_000
 
 _PREFIX = "release-"
+_NAME_PATTERN = _PREFIX + "[0-9]" * 8
 _STARTED = "_STARTED"
 _COMPLETE = "_COMPLETE"
 
@@ -110,11 +112,16 @@ def publish(spark: SparkSession, location: str | None, resume: bool = False) ->
     release.write_text(_COMPLETE, "")
 
 
-def find_current(spark: SparkSession, location: str) -> Release | None:
-    """The newest complete release at ``location``, or the release that ``location`` itself names."""
+def find_current(spark: SparkSession, location: str, holding: str = _COMPLETE) -> Release | None:
+    """The newest complete release at ``location`` that holds the named item.
+
+    A release's own folder stands for its location as it was when that release was published.
+    """
     parent, _, name = str(location).rstrip("/").rpartition("/")
-    pinned = name.startswith(_PREFIX) and name.removeprefix(_PREFIX).isdigit()
-    candidates = [Release(spark, parent or ".", name)] if pinned else _newest_first(spark, location)
+    if fnmatch(name, _NAME_PATTERN):
+        candidates = (release for release in _newest_first(spark, parent or ".", holding) if release.name <= name)
+    else:
+        candidates = _newest_first(spark, location, holding)
     return next((release for release in candidates if release.has(_COMPLETE)), None)
 
 
@@ -138,8 +145,8 @@ def embedded(rows: DataFrame, table: str) -> list[dict] | dict:
     return {"see_table": table} if inline is None else inline
 
 
-def _newest_first(spark: SparkSession, location: str) -> Iterator[Release]:
-    names = files.names_matching(spark, location, _PREFIX + "[0-9]" * 8)
+def _newest_first(spark: SparkSession, location: str, *holding: str) -> Iterator[Release]:
+    names = files.names_matching(spark, location, files.join(_NAME_PATTERN, *holding))
     return (Release(spark, location, name) for name in reversed(names))
 
 

@@ -41,6 +41,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into Parquet: better than a checkpoint when readers need few of its columns."""
     path = new_folder(rows.sparkSession, "stage")
     rows.write.parquet(path)
+    files.remove_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

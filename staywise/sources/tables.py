@@ -5,15 +5,15 @@ from pyspark.sql.types import StructType
 
 from staywise.schema import TABLE_SCHEMAS
 from staywise.session import apply_runtime_defaults
-from staywise.sources import files, releases
+from staywise.sources import files
+from staywise.sources.releases import find_current
 from staywise.sources.upserts import is_upserted, read_upserted
 
 
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
     """Whether ``read_table`` would find the table."""
-    release = releases.find_current(spark, source)
-    folders = [release.folder, source] if release else [source]
-    return any(files.exists(spark, files.join(folder, f"{name}.parquet")) for folder in folders)
+    item = f"{name}.parquet"
+    return files.exists(spark, files.join(source, item)) or find_current(spark, source, item) is not None
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -27,14 +27,15 @@ def read_or_empty(spark: SparkSession, source: str, name: str, schema: StructTyp
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
-    """Several tables as of one release. Those that the release lacks are looked for in the folder itself."""
+    """Several tables as of one moment, each from the newest release that wrote it or else from the folder itself."""
     apply_runtime_defaults(spark)
-    release = releases.find_current(spark, source)
+    now = find_current(spark, source)
 
     def read(name: str) -> DataFrame:
-        schema = TABLE_SCHEMAS.get(name)
-        if release is None or not release.has(f"{name}.parquet"):
-            return spark.read.load(files.join(source, f"{name}.parquet"), "parquet", schema)
+        item, schema = f"{name}.parquet", TABLE_SCHEMAS.get(name)
+        release = now and find_current(spark, now.folder, item)
+        if release is None:
+            return spark.read.load(files.join(source, item), "parquet", schema)
         return read_upserted(release, name) if is_upserted(release) else release.read_table(name, schema)
 
     return {name: read(name) for name in names}

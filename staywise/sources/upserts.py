@@ -29,6 +29,8 @@ def upsert(
     changes or applying them out of order does no harm. The rows are read twice; pass them materialised.
     """
     previous = find_current(spark, location)
+    if previous and not is_upserted(previous):
+        raise ValueError(f"{location} holds another job's output; upserts need a location of their own.")
     arriving = next(iter(changes.values())).count()
     if previous and not arriving:
         return

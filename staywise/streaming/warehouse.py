@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staywise.functions.ratios import half_up
 from staywise.operators.extract import VERSION_COLUMNS, newest_versions, split_valid
 from staywise.operators.maintenance import UPDATE_ORDER, deciding_updates
-from staywise.operators.warehouse import Warehouse
+from staywise.operators.warehouse import CHILD_TABLES, Warehouse
 from staywise.schema import TABLE_SCHEMAS, VIEW_COLUMNS, WAREHOUSE_COLUMNS
 from staywise.session import local_frame
 from staywise.sources import files, scratch
@@ -52,7 +52,7 @@ def stream_load_extract(
     if find_current(spark, output) is None:
         load(local_frame(spark, [], TABLE_SCHEMAS["subscriber_extract"]), 0)
     stored = read_tables(spark, output, *WAREHOUSE_COLUMNS)
-    versioned_once = {name: rows if name == "customers" else rows.drop(*VERSION_COLUMNS) for name, rows in stored.items()}
+    versioned_once = stored | {name: stored[name].drop(*VERSION_COLUMNS) for name in CHILD_TABLES}
     return Warehouse(versioned_once).join(*WAREHOUSE_COLUMNS).selectExpr(*VIEW_COLUMNS, "row_id", "delivered_at")
 
 

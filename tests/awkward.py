@@ -7,7 +7,10 @@ from pathlib import Path
 from staywise.schema import ADDONS, EXTRACT_FIELDS, KNOWN_VALUES, PROFILE_TYPES, WAREHOUSE_COLUMNS
 from tests.support import extract_row, land, land_deployed_model, land_warehouse, request, subscriber, update
 
-ODD_TEXT = ["", " ", " Yes", "Yes\u00a0", "\u3000Yes\t", "yes", "it's", "a\\b", "${spark.master}", "\U0001f4de", "\uff39es"]
+ODD_TEXT = [
+    *("", " ", " Yes", "Yes\N{NO-BREAK SPACE}", "\N{IDEOGRAPHIC SPACE}Yes\t", "yes", "it's", "a\\b"),
+    *("${spark.master}", "\N{TELEPHONE RECEIVER}", "\N{FULLWIDTH LATIN CAPITAL LETTER Y}es"),
+]
 ODD_NUMBERS = [
     *(None, "", " ", "0", "-0", "-0.01", "1", " 1 ", "\t1", "1\n", "007", "+1", "1.", ".5", "1e2", "\u0661", "n/a"),
     *("1.005", "1.004999", "2.50", "9999999.995", "10000000", "999999999", "1000000000", "1,5", "1 2", "1.2.3"),
@@ -43,7 +46,8 @@ def _profile(draw: random.Random) -> dict:
     text = {field: draw.choice(KNOWN_VALUES[field]) for field in PROFILE_TYPES if field in KNOWN_VALUES}
     if draw.random() < 0.3:
         text[draw.choice([*ADDONS, "payment_method", "multiple_lines", "contract"])] = draw.choice(ODD_TEXT)
-    numbers = {"tenure": TENURES, "senior_citizen": [0, 0, 0, 0, 0, 0, 1, 2], "monthly_charges": BILLS, "total_charges": TOTALS}
+    seniority = [0, 0, 0, 0, 0, 0, 1, 2]
+    numbers = {"tenure": TENURES, "senior_citizen": seniority, "monthly_charges": BILLS, "total_charges": TOTALS}
     return text | {field: draw.choice(values) for field, values in numbers.items()}
 
 

@@ -32,7 +32,8 @@ LIMITS = {"tenure": 120, "senior_citizen": 1, "monthly_charges": 500, "total_cha
 FINE = '{"tenure": 3, "monthly_charges": 20}'
 VALUES = [
     *("0", "1", "-0.0", "9.0", "9.5", "120", "121", "500", "500.004", "-0.004", "1.005", "2.675", "1e2", "12E-1"),
-    *("1e400", "1e-400", "1e-30", "-1e-30", "99999999.994", "99999999.995", "1" + "0" * 45, "0.30000000000000004", "4294967299"),
+    *("1e400", "1e-400", "1e-30", "-1e-30", "99999999.994", "99999999.995"),
+    *("1" + "0" * 45, "0.30000000000000004", "4294967299"),
     *("true", "false", "null", "[]", "[1]", "{}", '""', '"7"', '"007"', '"7.0"', '"-0"', '" 7"', '"7\\n"', '"1e1"'),
     *('"7."', '"NaN"', '"Male"', '"M\\u0061le"', '"male"', '"null"'),
 ]
@@ -73,7 +74,9 @@ def read_entry(element) -> dict | None:
         else:
             if isinstance(value, str) and re.fullmatch(r"-?[0-9]+(\.[0-9]+)?", value):
                 value = Decimal(value)
-            if not isinstance(value, Decimal) or not 0 <= value <= LIMITS[field] or kind == "int" and value != int(value):
+            if not isinstance(value, Decimal) or not 0 <= value <= LIMITS[field]:
+                return None
+            if kind == "int" and value != int(value):
                 return None
             value = int(value) if kind == "int" else abs(value).quantize(Decimal("0.01"), ROUND_HALF_UP)
         entry[field] = value
@@ -166,4 +169,5 @@ def test_json_files_are_scored_once_even_without_a_dictionary(spark, small, tmp_
     assert entry["risk_factors"] == entry["protective_factors"] == []
     quarantine = keyed(read_table(spark, output, "quarantine"), "status")
     assert quarantine["rejected"]["reasons"] == ["gender", "monthly_charges", "tenure"]
-    assert (quarantine["bad_batch"]["reasons"], quarantine["bad_batch"]["raw"]) == (["malformed JSON"], '{"customers": [')
+    assert quarantine["bad_batch"]["reasons"] == ["malformed JSON"]
+    assert quarantine["bad_batch"]["raw"] == '{"customers": ['

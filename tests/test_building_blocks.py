@@ -37,7 +37,8 @@ def test_literals_survive_the_sql_parser(spark):
 
 
 def test_running_totals_cross_slices_and_restart_in_each_group(spark, like_a_cluster):
-    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 'hot', CAST(id % 40 AS string)) AS key", "id % 7 AS amount")
+    key = "IF(id % 3 = 0, 'hot', CAST(id % 40 AS string)) AS key"
+    rows = spark.range(3000).selectExpr("id", key, "id % 7 AS amount")
     result = running_totals(rows, ["key"], [F.desc("id")], ["amount"]).toPandas().sort_values("id", ascending=False)
     assert len(result) == 3000
     assert (result.running_amount == result.groupby("key").amount.cumsum()).all()
@@ -68,7 +69,7 @@ def test_sketched_auc_holds_its_bound_on_bunched_and_tied_scores(spark):
         "constant": np.zeros(len(labels)),
     }
     table = pa.concat_tables(
-        pa.table({"model": [name] * len(labels), "score": scores, "churn_flag": labels}) for name, scores in models.items()
+        pa.table({"model": [name] * len(labels), "score": models[name], "churn_flag": labels}) for name in models
     )
     estimates = keyed(evaluation.sketched_roc_auc(spark.createDataFrame(table).repartition(16), ["model"]), "model")
     for name, scores in models.items():
@@ -76,7 +77,8 @@ def test_sketched_auc_holds_its_bound_on_bunched_and_tied_scores(spark):
 
 
 def test_approximate_auc_of_the_backtest(spark, medium):
-    usable = [row for row in stored_rows(medium, "backtest_scores") if row["score"] is not None and 0 <= row["score"] <= 1]
+    backtest = stored_rows(medium, "backtest_scores")
+    usable = [row for row in backtest if row["score"] is not None and 0 <= row["score"] <= 1]
     estimates = keyed(approximate_roc_auc(spark, medium), "model_name")
     assert set(estimates) == {row["model_name"] for row in usable}
     for name, estimate in estimates.items():

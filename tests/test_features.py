@@ -26,7 +26,10 @@ EXAMPLES = {
     "price rise": ({"monthly_charges": "72.00"}, {"avg_monthly_spend_ratio": 50.0, "charge_trend_delta": 22.0}),
     "tie to even, down": ({"tenure": 8, "total_charges": "0.01"}, {"avg_monthly_spend_ratio": 0.0012}),
     "tie to even, up": ({"tenure": 8, "total_charges": "0.03"}, {"avg_monthly_spend_ratio": 0.0038}),
-    "all add-ons": (dict.fromkeys(ADDONS, "Yes"), {"total_services": 6, "protection_services": 4, "no_protection_flag": 0}),
+    "all add-ons": (
+        dict.fromkeys(ADDONS, "Yes"),
+        {"total_services": 6, "protection_services": 4, "no_protection_flag": 0},
+    ),
     "padded add-on": (
         {"streaming_tv": "\N{NO-BREAK SPACE}Yes\t", "online_backup": "yes"},
         {"total_services": 1, "protection_services": 0, "no_protection_flag": 1},
@@ -40,7 +43,10 @@ EXAMPLES = {
     "bound": (NEWCOMER | {"contract": "Two year"}, {"new_customer_risk_flag": 0, "contract_ord": 2}),
     "supported": (NEWCOMER | {"tech_support": "Yes"}, {"new_customer_risk_flag": 0}),
     "end of year one": ({"tenure": 12}, {"tenure_group": "0-12", "tenure_group_ord": 0}),
-    "negative tenure": ({"tenure": -2}, {"tenure_group": "nan", "tenure_group_ord": 0, "avg_monthly_spend_ratio": 1000.0}),
+    "negative tenure": (
+        {"tenure": -2},
+        {"tenure_group": "nan", "tenure_group_ord": 0, "avg_monthly_spend_ratio": 1000.0},
+    ),
 }
 
 
@@ -86,9 +92,10 @@ def test_audit_describes_every_input(spark, small):
 @pytest.mark.parametrize(("churners", "retained"), [(0, 0), (1, 0), (0, 7), (3, 4), (13, 8), (40_003, 130_001)])
 def test_split_and_folds_are_exactly_stratified(spark, churners, retained):
     total = churners + retained
-    rows = spark.range(total).selectExpr("CAST(id AS string) AS customer_id", f"IF(id < {churners}, 1, 0) AS churn_flag")
+    rows = spark.range(total).selectExpr("string(id) AS customer_id", f"IF(id < {churners}, 1, 0) AS churn_flag")
     assigned = splits.assign_folds(rows, splits.count_classes(rows))
-    sizes = Counter({(fold, flag): size for fold, flag, size in assigned.groupBy("fold", "churn_flag").count().collect()})
+    counted = assigned.groupBy("fold", "churn_flag").count().collect()
+    sizes = Counter({(fold, flag): size for fold, flag, size in counted})
     assert sizes.total() == total
     assert sizes[0, 0] + sizes[0, 1] == math.ceil(total / 5)
     assert abs(sizes[0, 1] - math.ceil(total / 5) * churners / max(total, 1)) <= 0.5

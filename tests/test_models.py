@@ -55,7 +55,11 @@ def test_training_on_one_class_fails_clearly(spark, tmp_path, job):
 
 @pytest.mark.parametrize(
     ("job", "settings"),
-    [(training.train_random_forest, {"trees": 40}), (training.train_boosted_trees, {"trees": 25}), (training.train_kernel_svm, {})],
+    [
+        (training.train_random_forest, {"trees": 40}),
+        (training.train_boosted_trees, {"trees": 25}),
+        (training.train_kernel_svm, {}),
+    ],
 )
 def test_held_out_accuracy_and_reloading(spark, medium, tmp_path, job, settings):
     scores = job(spark, medium, str(tmp_path), **settings).toPandas().set_index("customer_id")
@@ -90,5 +94,6 @@ def test_every_family_can_be_saved_served_and_explained(spark, small, study, tmp
     for risks, protections in zip(explained.risk_factors, explained.protective_factors):
         labels = [factor["label"] for factor in (*risks, *protections)]
         assert labels and len(set(labels)) == len(labels) and not any("_" in label for label in labels)
-    served = dict(scoring.score_book(spark, small, model=str(tmp_path)).select("customer_id", "churn_probability").collect())
+    book = scoring.score_book(spark, small, model=str(tmp_path))
+    served = dict(book.select("customer_id", "churn_probability").collect())
     assert np.allclose(before.index.map(served), before, atol=5.01e-5)

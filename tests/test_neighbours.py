@@ -40,7 +40,8 @@ def assert_exact(found, expected) -> None:
     assert_same_rows(
         rows_of(found),
         [
-            {"customer_id": f"{query:06d}", "neighbour_id": f"{point:06d}", "distance": float(gap), "neighbour_rank": rank}
+            {"customer_id": f"{query:06d}", "neighbour_id": f"{point:06d}"}
+            | {"distance": float(gap), "neighbour_rank": rank}
             for query, nearest in enumerate(expected)
             for rank, (point, gap) in enumerate(zip(*nearest), 1)
         ],
@@ -94,7 +95,9 @@ def test_approximate_neighbours_of_the_book(spark, small):
     own, other = found.customer_id.map(place), found.neighbour_id.map(place)
     assert (own != other).all() and not found.duplicated(["customer_id", "neighbour_id"]).any()
     assert np.allclose(found.distance, np.linalg.norm(matrix[own] - matrix[other], axis=1))
-    assert np.allclose(found.distance, np.concatenate([gaps for _, gaps in brute_force(matrix, matrix, 25, skip_self=True)]))
+    true_distances = [gaps for _, gaps in brute_force(matrix, matrix, 25, skip_self=True)]
+    assert np.allclose(found.distance, np.concatenate(true_distances))
+    assert found.groupby("customer_id").distance.is_monotonic_increasing.all()
 
 
 def test_a_tiny_book_returns_all_others(spark, tmp_path):
@@ -138,7 +141,8 @@ def test_synthetic_rows_fill_the_minority_from_its_five_nearest(spark, small):
     made = preparation.oversample_minority(spark, small).toPandas()
     base, far = made.base_id.map(place), made.neighbour_id.map(place)
     assert sorted(made.synthetic_no) == list(range(1, (book.churn_flag == 0).sum() - len(churners) + 1))
-    assert np.allclose(np.stack(made.features), points[base] + made.gap.to_numpy()[:, None] * (points[far] - points[base]))
+    between = points[base] + made.gap.to_numpy()[:, None] * (points[far] - points[base])
+    assert np.allclose(np.stack(made.features), between)
     five = [list(nearest) for nearest, _ in brute_force(points, points, 5, skip_self=True)]
     ranks = np.bincount([five[start].index(end) for start, end in zip(base, far)])
     assert ranks.min() > 0.14 * len(made)

@@ -93,7 +93,8 @@ def test_every_family_can_be_searched(spark, small):
     study = Study.of(Warehouse.read(spark, small).customer_360())
     trials = study.search([family.resized(0.01) for family in FAMILIES.values()], trials=2)
     assert sorted(trial.model_name for trial in trials) == sorted([*FAMILIES] * 2)
-    assert all(trial.cv_roc_auc == pytest.approx(np.mean(trial.fold_roc_aucs)) and trial.cv_roc_auc > 0.7 for trial in trials)
+    for trial in trials:
+        assert trial.cv_roc_auc == pytest.approx(np.mean(trial.fold_roc_aucs)) and trial.cv_roc_auc > 0.7
 
 
 def test_the_two_best_families_are_tuned(spark, small):
@@ -107,7 +108,8 @@ def test_selection_publishes_a_winner_with_its_most_profitable_threshold(spark,
     result = by_customer(selection.train_and_select_model(spark, medium, output, **QUICK))
     assert result[folds.columns].equals(folds)
     train, test = result[result.split == "train"], result[result.split == "test"]
-    bills = train.index.map({row["customer_id"]: float(row["monthly_charges"]) for row in stored_rows(medium, "accounts")})
+    accounts = stored_rows(medium, "accounts")
+    bills = train.index.map({row["customer_id"]: float(row["monthly_charges"]) for row in accounts})
     gains = 3.6 * train.churn_flag * bills - 35
     best = max(range(5, 96), key=lambda pct: round(gains[train.churn_probability >= pct / 100].sum(), 6)) / 100
     assert set(result.decision_threshold) == {best} and (result.flagged == (result.churn_probability >= best)).all()
@@ -141,8 +143,10 @@ def test_the_chain_resumes_after_a_stop_without_the_extract(spark, small, tmp_pa
     loaded = run_sql(warehouse_sql.LOAD_WAREHOUSE, small).to_pandas().set_index("customer_id").sort_index()
     assert book.churn_flag.equals(loaded.churn_flag)
     assert book.split.equals(by_customer(preparation.stratified_folds(spark, f"{output}/warehouse")).split)
-    assert book.recommended_action.equals(by_customer(scoring.retention_actions(spark, f"{output}/warehouse")).recommended_action)
+    playbook = by_customer(scoring.retention_actions(spark, f"{output}/warehouse"))
+    assert book.recommended_action.equals(playbook.recommended_action)
     assert ((book.risk_level == "High") == (book.churn_probability >= book.decision_threshold)).all()
     model = load_model(spark, f"{output}/model")
     impacts = by_customer(model.explain(preparation.engineer_features(spark, f"{output}/warehouse"))).impacts
-    assert list(book.top_risk_feature) == [model.encoder.names[np.argmax(row)] if max(row) > 0 else None for row in impacts]
+    strongest = [model.encoder.names[np.argmax(row)] if max(row) > 0 else None for row in impacts]
+    assert list(book.top_risk_feature) == strongest

@@ -48,10 +48,13 @@ def test_a_document_points_to_a_table_that_is_too_long_for_it(spark, monkeypatch
 
 def test_small_upserts_write_only_their_rows_until_a_compaction(spark, tmp_path):
     location, expected = str(tmp_path), {}
-    batches = [[(key, 5) for key in range(40)], [(1, 6), (2, 4)], [(1, 6), (2, 4)], [], [(key, 7) for key in range(35, 45)]]
+    newer_and_older = [(1, 6), (2, 4)]
+    first, last = [(key, 5) for key in range(40)], [(key, 7) for key in range(35, 45)]
+    batches = [first, newer_and_older, newer_and_older, [], last]
     written = []
     for batch in batches:
-        upserts.upsert(spark, location, {"things": local_frame(spark, batch, "key int, version int")}, "key", ["version"])
+        changes = local_frame(spark, batch, "key int, version int")
+        upserts.upsert(spark, location, {"things": changes}, "key", ["version"])
         expected |= {key: max(version, expected.get(key, 0)) for key, version in batch}
         assert sorted(map(tuple, read_table(spark, location, "things").collect())) == sorted(expected.items())
         written.append(spark.read.parquet(current(spark, location).path("things.parquet")).count())

@@ -62,7 +62,8 @@ def test_resuming_over_shuffled_pieces(spark, whole, tmp_path, configured, job,
     assert_matches_sql(job(spark, source, output), statement, whole)
     if job in QUARANTINES_LIKE:
         QUARANTINES_LIKE[job](spark, whole, str(tmp_path / "batch"))
-        streamed, batched = (rows_of(read_table(spark, path, "quarantine")) for path in (output, str(tmp_path / "batch")))
+        streamed = rows_of(read_table(spark, output, "quarantine"))
+        batched = rows_of(read_table(spark, str(tmp_path / "batch"), "quarantine"))
         assert_same_rows(streamed, batched)
 
 

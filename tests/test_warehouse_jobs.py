@@ -8,6 +8,7 @@ import pytest
 
 from staywise.functions.playbook import PLAYBOOK
 from staywise.operators import maintenance
+from staywise.operators.warehouse import Warehouse
 from staywise.plans import business, evaluation, profiling, scoring, warehouse, warehouse_sql
 from staywise.schema import EXTRACT_FIELDS, WAREHOUSE_COLUMNS
 from staywise.sources.buckets import buckets_for
@@ -38,7 +39,10 @@ def test_a_load_replaces_the_earlier_one_and_names_broken_rules(spark, small, tm
     output = str(tmp_path / "warehouse")
     warehouse.load_warehouse(spark, small, output)
     assert_matches_sql(warehouse.customer_360(spark, output), warehouse_sql.LOAD_WAREHOUSE, small)
-    rows = [extract_row(1, "a", tenure="0", totalcharges=" "), extract_row(2, "a", 9, gender="", monthlycharges="59,90")]
+    rows = [
+        extract_row(1, "a", tenure="0", totalcharges=" "),
+        extract_row(2, "a", hours=9, gender="", monthlycharges="59,90"),
+    ]
     warehouse.load_warehouse(spark, land(tmp_path, "subscriber_extract", rows), output)
     assert [(row.customer_id, row.tenure) for row in warehouse.customer_360(spark, output).collect()] == [("a", 0)]
     assert read_table(spark, output, "quarantine").first().broken_rules == ["gender missing", "monthlycharges invalid"]
@@ -52,7 +56,7 @@ def test_a_bucketed_warehouse_is_joined_without_a_shuffle(spark, small, tmp_path
     view = warehouse.customer_360(spark, output)
     assert "Exchange" not in plan_of(view)
     assert_matches_sql(view, warehouse_sql.LOAD_WAREHOUSE, small)
-    assert spark.catalog.listTables() == []
+    assert all(table.isTemporary for table in spark.catalog.listTables())
     assert [buckets_for(rows) for rows in (0, 10**6, 10**9, 10**13)] == [0, 0, 256, 65_536]
 
 
@@ -61,7 +65,8 @@ def test_csv_files_load_in_order_of_delivery(spark, tmp_path):
     inbox, output, header = tmp_path / "inbox", str(tmp_path / "warehouse"), ",".join(EXTRACT_FIELDS.values())
     inbox.mkdir()
     older = [header, csv_line("a", tenure="1"), csv_line("b", tenure="1"), csv_line("b", tenure="2"), "c,Male"]
-    newer = [header, csv_line("a", tenure="3", paymentmethod='"Gift, ""boxed"""', totalcharges=" "), csv_line("d") + ",x"]
+    quoted = csv_line("a", tenure="3", paymentmethod='"Gift, ""boxed"""', totalcharges=" ")
+    newer = [header, quoted, csv_line("d") + ",x"]
     (inbox / "z.csv").write_text("\n".join(older))
     os.utime(inbox / "z.csv", (1e9, 1e9))
     (inbox / "a.csv").write_text("\r\n".join(newer), encoding="utf-8-sig")
@@ -100,16 +105,30 @@ def test_unusable_updates_are_quarantined_once(spark, tmp_path):
     source, output = land_warehouse(tmp_path / "source", [subscriber("a")]), str(tmp_path / "labels")
     updates = [update(1, "a", 0, "label", "Yes"), update(2, "a", 1, "label", "yes"), update(3, None, 2, None)]
     land(source, "status_updates", [*updates, update(4, "A", 0, "revoke"), update(5, "a", 3, "erase")] * 2)
-    assert [tuple(row) for row in warehouse.relabel_churn_status(spark, source, output).collect()] == [("a", "Yes", 1, 1)]
-    assert {key: row["reasons"] for key, row in keyed(read_table(spark, output, "quarantine"), "update_id").items()} == {
+    assert warehouse.relabel_churn_status(spark, source, output).collect() == [("a", "Yes", 1, 1)]
+    quarantine = keyed(read_table(spark, output, "quarantine"), "update_id")
+    assert {key: row["reasons"] for key, row in quarantine.items()} == {
         2: ["unknown label"],
         3: ["unknown customer", "unknown kind"],
         4: ["unknown customer"],
     }
 
 
+def test_relabelling_in_place_leaves_the_other_tables_and_can_be_repeated(spark, tmp_path):
+    location = str(tmp_path / "warehouse")
+    source = land(tmp_path / "feed", "subscriber_extract", [extract_row(1, "a"), extract_row(2, "b")])
+    land(source, "status_updates", [update(1, "a", 0, "label", "Yes"), update(2, "b", 0, "revoke")])
+    warehouse.load_warehouse(spark, source, location)
+    for _ in range(2):
+        warehouse.relabel_churn_status(spark, source, location, warehouse=location)
+        Warehouse.read(spark, location).create_views()
+        assert dict(spark.sql("SELECT customer_id, churn FROM customer_360").collect()) == {"a": "Yes"}
+        assert spark.table("accounts").count() == 2
+
+
 def test_erasure_cascades_and_is_not_published_if_it_missed_a_row(spark, tmp_path, monkeypatch):
-    source = land_warehouse(tmp_path / "source", [subscriber("a"), subscriber("b"), subscriber("c", absent_from=["customers"])])
+    orphan = subscriber("c", absent_from=["customers"])
+    source = land_warehouse(tmp_path / "source", [subscriber("a"), subscriber("b"), orphan])
     land(source, "status_updates", [update(1, "a", 0, "erase"), update(2, "c", 0, "erase")])
     warehouse.erase_customers(spark, source, str(tmp_path / "erased"))
     assert set(keyed(read_table(spark, str(tmp_path / "erased"), "accounts"), "customer_id")) == {"b", "c"}
@@ -173,7 +192,8 @@ def test_the_statistics_document(spark, small, tmp_path):
     }
     for name, query in sections.items():
         assert_same_rows(document[name], rows_of(query(spark, small)))
-    for name, query in {"histograms": profiling.numeric_histograms, "segment_pivot": profiling.contract_tenure_pivot}.items():
+    tables = {"histograms": profiling.numeric_histograms, "segment_pivot": profiling.contract_tenure_pivot}
+    for name, query in tables.items():
         assert_same_rows(rows_of(read_table(spark, str(tmp_path), name)), rows_of(query(spark, small)))
 
 
@@ -184,7 +204,8 @@ def test_the_comparison_sheet_has_four_decimals_and_the_best_model_first(spark,
 
 
 def test_playbook_evidence_counts_the_labelled_customers_of_each_action(spark, small):
-    actions = scoring.retention_actions(spark, small).join(warehouse.customer_360(spark, small), "customer_id").toPandas()
+    labelled = warehouse.customer_360(spark, small)
+    actions = scoring.retention_actions(spark, small).join(labelled, "customer_id").toPandas()
     evidence = keyed(scoring.playbook_evidence(spark, small), "recommended_action")
     for play in PLAYBOOK:
         flags, row = actions.churn_flag[actions.recommended_action == play.action], evidence[play.action]
@@ -196,4 +217,5 @@ def test_demo_profiles_score_as_advertised(spark, small, tmp_path):
     assert set(profiles) == {"High", "Medium", "Low"}
     land_warehouse(tmp_path, [subscriber(level, **profile) for level, profile in profiles.items()])
     for row in scoring.score_book(spark, land_deployed_model(tmp_path, small)).collect():
-        assert (row.risk_level, row.churn_probability) == (row.customer_id, profiles[row.customer_id]["churn_probability"])
+        assert row.risk_level == row.customer_id
+        assert row.churn_probability == profiles[row.risk_level]["churn_probability"]
