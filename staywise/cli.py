@@ -49,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job; print the first rows of its result, or save all of them."""
     options = vars(_parser().parse_args(arguments))
     job, shown, result_path = JOBS[options.pop("job")], options.pop("show"), options.pop("save")
-    result = job(build_session(options.pop("master")), **options)
+    settings = dict(setting.split("=", 1) for setting in options.pop("conf"))
+    result = job(build_session(options.pop("master"), settings), **options)
     if result_path:
         result.write.parquet(result_path)
     else:
@@ -68,6 +69,7 @@ def _parser() -> argparse.ArgumentParser:
             if parameter.default is not parameter.empty:
                 _add_option(command, f"--{parameter.name.replace('_', '-')}", parameter.default)
         command.add_argument("--master", help="the Spark master, unless spark-submit has set it")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         command.add_argument("--save", metavar="PATH", help="write the whole result to this new Parquet folder")
     return parser
