@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staywise.functions.sqltext import names_where, quoted
 from staywise.operators import requests
 from staywise.schema import REQUEST_TYPES
-from staywise.session import cores, has_few_files
+from staywise.session import shuffle_tasks
 
 ENTRY_KEY = ("batch_id", "entry_no")
 
@@ -27,8 +27,7 @@ def unpack(batches: DataFrame) -> DataFrame:
     fields and keep their JSON in ``raw``.
     """
     # Batches differ in size without limit; by entry, a huge one is shared among all tasks.
-    tasks = [cores(batches.sparkSession)] if has_few_files(batches) else []
-    judged = _judge(_elements(batches).repartition(*tasks, *ENTRY_KEY))
+    judged = _judge(_elements(batches).repartition(shuffle_tasks(batches.sparkSession), *ENTRY_KEY))
     valid = F.col("status") == "valid"
     typed = judged.withColumns({field: F.when(valid, F.col(field).cast(kind)) for field, kind in REQUEST_TYPES.items()})
     return requests.complete(typed).selectExpr(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.matrices import MatrixFunction, in_chunks, over_features, squared_distances
 from staywise.operators.background import Background, sample_points
-from staywise.session import local_frame
+from staywise.session import local_frame, on_all_cores
 from staywise.settings import SEED
 from staywise.sources.scratch import materialize
 
@@ -99,7 +99,7 @@ def explain_population(matrix: DataFrame, predict: MatrixFunction, width: int) -
     """
     sample = sample_points(matrix, CANDIDATE_ROWS, "background")
     starts = representatives(sample if len(sample) else np.zeros((1, width)), predict)
-    explained = materialize(explain_in_tasks(matrix, predict, starts))
+    explained = materialize(explain_in_tasks(on_all_cores(matrix), predict, starts))
     bias = explained.selectExpr(f"array({', '.join(f'avg(impacts[{slot}])' for slot in range(width))})").scalar()
     corrected = {
         "impacts": F.expr("zip_with(impacts, bias, (impact, error) -> impact - error)"),

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from staywise.functions.ratios import half_up
 from staywise.schema import VIEW_COLUMNS, WAREHOUSE_COLUMNS
-from staywise.session import cores, has_few_files
 from staywise.sources.scratch import broadcast_if_small, stage
 from staywise.sources.tables import read_tables
 
@@ -56,11 +55,11 @@ class Warehouse:
         return Warehouse(self.tables, stage(wide))
 
     def spread(self) -> "Warehouse":
-        """Ahead of costly per-row work: have a warehouse of few files joined on all cores, not in one task."""
-        if not has_few_files(self["customers"]):
-            return self
-        tasks = cores(self["customers"].sparkSession)
-        return Warehouse({name: self[name].repartition(tasks, "customer_id").hint("merge") for name in self.tables})
+        """Ahead of costly per-row work: join as a large book would be joined, which uses all cores.
+
+        A small book would otherwise be joined by broadcast, leaving all the work to the task that reads a file.
+        """
+        return Warehouse({name: rows.hint("merge") for name, rows in self.tables.items()})
 
     def subscribers(self) -> DataFrame:
         """Everyone with a full profile, labelled or not."""

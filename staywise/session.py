@@ -43,8 +43,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set those ``RUNTIME_DEFAULTS`` that the session leaves open."""
-    for key, value in RUNTIME_DEFAULTS.items():
+    """Set those ``RUNTIME_DEFAULTS`` that the session leaves open.
+
+    A local session also gets one shuffle partition per core: streams open a state store for each.
+    """
+    local = {"spark.sql.shuffle.partitions": str(cores(spark))} if is_local(spark) else {}
+    for key, value in (RUNTIME_DEFAULTS | local).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -68,9 +72,20 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def has_few_files(rows: DataFrame) -> bool:
-    """Whether the rows come from too few files to keep every core busy without being dealt out."""
-    return 0 < len(rows._jdf.inputFiles()) < cores(rows.sparkSession)
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """A partition count for rows that are small but costly, which adaptive execution would merge by their size."""
+    return cores(spark) if is_local(spark) else max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal out materialised rows whose few partitions would leave half of the cores idle."""
+    tasks = cores(rows.sparkSession)
+    return rows.repartition(tasks) if rows.rdd.getNumPartitions() <= tasks // 2 else rows
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:

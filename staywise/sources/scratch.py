@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from staywise.session import is_local
 from staywise.sources import files
 
 MAX_BROADCAST_ROWS = 100_000
@@ -20,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _setup_lock:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if context.getCheckpointDir() is None:
-            if not configured and context.master.split("[")[0] != "local":
+            if not configured and not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="staywise-"))
         return configured or context.getCheckpointDir()

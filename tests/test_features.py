@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from staywise.operators import features, splits
 from staywise.operators.encoding import Encoder
 from staywise.plans import preparation
-from staywise.schema import ADDONS, MODEL_INPUTS, NUMERIC_INPUTS
+from staywise.schema import ADDONS, MODEL_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from staywise.sources.releases import current
 from staywise.sources.tables import read_table
 from tests.support import assert_same_rows, csv_rows, keyed, land_warehouse, rows_of, subscriber
@@ -132,6 +132,14 @@ def test_a_value_seen_only_in_test_rows_sets_no_indicator(spark, tmp_path):
         assert sum(row.features) == (16 if row.split == "train" else 15)
 
 
+def test_free_text_with_many_values_keeps_them_all(spark, tmp_path):
+    book = [subscriber(f"c{number}", payment_method=f"note {number:04d}") for number in range(1000)]
+    matrix = preparation.encode_model_matrix(spark, land_warehouse(tmp_path, book))
+    first_note = len(NUMERIC_INPUTS) + TEXT_INPUTS.index("payment_method")
+    for row in rows_of(matrix):
+        assert list(np.flatnonzero(row["features"][first_note:-2])) == [int(row["customer_id"][1:])]
+
+
 def test_background_sample_is_repeatable_and_representative(spark, medium, request):
     sample = preparation.background_sample(spark, medium).toPandas()
     book = preparation.engineer_features(spark, medium).toPandas().set_index("customer_id")

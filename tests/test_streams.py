@@ -1,6 +1,8 @@
 """A stream's final tables must not depend on how its input is cut, ordered, repeated or interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -8,12 +10,20 @@ import pytest
 from staywise.plans import scoring, warehouse
 from staywise.plans.warehouse_sql import LOAD_WAREHOUSE
 from staywise.schema import WAREHOUSE_COLUMNS
-from staywise.sources.tables import read_table
+from staywise.sources.tables import has_table, read_table
 from staywise.streaming import requests as request_streams
 from staywise.streaming import requests_sql, warehouse_sql
 from staywise.streaming import warehouse as warehouse_streams
 from tests import awkward
-from tests.support import assert_matches_sql, assert_same_rows, land, land_deployed_model, rows_of, stored_rows
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    extract_row,
+    land,
+    land_deployed_model,
+    rows_of,
+    stored_rows,
+)
 
 STREAMS = [
     (request_streams.stream_score_requests, "score_requests", requests_sql.STREAM_SCORE_REQUESTS),
@@ -72,3 +82,28 @@ def test_batch_jobs_can_read_a_streamed_warehouse(spark, small, tmp_path):
     for piece in (rows[:-20], rows[-20:]):
         warehouse_streams.stream_load_extract(spark, land(tmp_path / "source", "subscriber_extract", piece), output)
     assert_matches_sql(warehouse.customer_360(spark, output), LOAD_WAREHOUSE, small)
+
+
+def test_a_continuous_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
+    source, output = land(tmp_path / "source", "subscriber_extract", [extract_row(1, "a")]), str(tmp_path / "output")
+
+    def wait_for(customers: int) -> None:
+        deadline = time.monotonic() + 120
+        while not has_table(spark, output, "customers") or read_table(spark, output, "customers").count() != customers:
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.2)
+
+    with ThreadPoolExecutor(1) as background:
+        job = background.submit(warehouse_streams.stream_load_extract, spark, source, output, every="1 second")
+        try:
+            wait_for(1)
+            land(tmp_path / "late", "subscriber_extract", [extract_row(2, "b")])
+            (late,) = (tmp_path / "late").glob("*/part-*")
+            late.rename(Path(source) / "subscriber_extract.parquet" / "late.parquet")
+            wait_for(2)
+        finally:
+            for query in spark.streams.active[:1]:
+                query.processAllAvailable()
+                query.stop()
+        assert job.result().count() == 2
+    assert not spark.streams.active
