@@ -45,14 +45,9 @@ def eda_report(spark: SparkSession, source: str, output: str | None = None) -> D
                 "revenue_lost_by_contract": profiling.revenue_lost_by_contract(book),
             }
         )
-        figures = overview.first().asDict()
-        repeated = figures["customers"] - book.select("customer_id").distinct().count()
-        quality = {"rows": figures["customers"], "duplicate_ids": repeated}
-        quality |= {name: figures.pop(name) for name in _QUALITY_FIGURES}
-        worst = {name.removeprefix("worst_"): figures.pop(name) for name in list(figures) if name.startswith("worst_")}
+        headlines = _headline_sections(overview.first().asDict(), book.select("customer_id").distinct().count())
         sections = in_parallel(spark, [partial(embedded, tables[name], name) for name in _DOCUMENT_TABLES])
-        document = {"data_quality": quality, "overall": figures, "worst_segment": worst}
-        release.write_json("eda_stats", document | dict(zip(_DOCUMENT_TABLES, sections)))
+        release.write_json("eda_stats", headlines | dict(zip(_DOCUMENT_TABLES, sections)))
     return overview
 
 
@@ -126,6 +121,20 @@ def contract_tenure_pivot(spark: SparkSession, source: str) -> DataFrame:
     return profiling.contract_tenure_pivot(_book(spark, source))
 
 
+def _headline_sections(figures: dict, distinct_ids: int) -> dict:
+    """Sort the flat headline figures into the document's three sections."""
+    quality = {"rows": figures["customers"], "duplicate_ids": figures["customers"] - distinct_ids}
+    overall, worst = {}, {}
+    for name, value in figures.items():
+        if name in _QUALITY_FIGURES:
+            quality[name] = value
+        elif name.startswith("worst_"):
+            worst[name.removeprefix("worst_")] = value
+        else:
+            overall[name] = value
+    return {"data_quality": quality, "overall": overall, "worst_segment": worst}
+
+
 def _book(spark: SparkSession, source: str) -> DataFrame:
     return profiling.labelled_book(Warehouse.read(spark, source).customer_360())
 
