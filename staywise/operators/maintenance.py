@@ -21,7 +21,10 @@ def without_customers(warehouse: Warehouse, customers: DataFrame) -> Warehouse:
 
 def merge(warehouse: Warehouse, incoming: DataFrame) -> Warehouse:
     """Replace or insert, in all four tables, the customers of ``incoming`` (wide rows, one per customer)."""
-    kept, added = without_customers(warehouse, incoming), Warehouse.from_view(incoming)
+    if dict(incoming.dtypes)["row_id"] != "bigint":
+        # A record's place in a CSV file is no version that a stream could compare with.
+        incoming = incoming.withColumn("row_id", F.lit(None).cast("bigint"))
+    kept, added = without_customers(warehouse, incoming), Warehouse.from_view(incoming, warehouse.versions)
     return Warehouse({name: kept[name].unionByName(added[name]) for name in WAREHOUSE_COLUMNS})
 
 
@@ -48,10 +51,15 @@ def deciding_updates(updates: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def relabel(labels: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The label table after the deciding updates, with the ``update_id`` behind each changed row."""
-    untouched = labels.join(deciding, "customer_id", "left_anti")
+def relabel(warehouse: Warehouse, deciding: DataFrame) -> DataFrame:
+    """The label table after the deciding updates, with the ``update_id`` behind each changed row.
+
+    In a versioned warehouse a new label takes its customer's version, so that no older delivery overwrites it.
+    """
+    untouched = warehouse["churn_status"].join(deciding, "customer_id", "left_anti")
     relabelled = deciding.where(F.col("churn").isNotNull()).drop("recorded_at")
+    if warehouse.versions:
+        relabelled = relabelled.join(warehouse["customers"].select("customer_id", *warehouse.versions), "customer_id")
     return untouched.unionByName(relabelled, allowMissingColumns=True)
 
 
@@ -76,3 +84,9 @@ def customers_to_erase(updates: DataFrame, customers: DataFrame) -> DataFrame:
     """The known customers for whom erasure has ever been requested."""
     requested = updates.where(F.col("kind") == "erase").select("customer_id").distinct()
     return customers.select("customer_id").join(requested, "customer_id", "left_semi")
+
+
+def without_mentions(rows: DataFrame, id_column: str, customers: DataFrame) -> DataFrame:
+    """Rows as they were delivered, without those that name one of the customers, even padded or in another case."""
+    erased = customers.select(F.upper(F.trim("customer_id")).alias("erased_id"))
+    return rows.join(erased, F.upper(F.trim(id_column)) == F.col("erased_id"), "left_anti")

@@ -1,5 +1,6 @@
 """The four subscriber tables, the views over them and their integrity checks."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -7,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.ratios import half_up
+from staywise.operators.extract import VERSION_COLUMNS
 from staywise.schema import VIEW_COLUMNS, WAREHOUSE_COLUMNS
-from staywise.sources.scratch import broadcast_if_small, stage
+from staywise.sources.scratch import stage
 from staywise.sources.tables import read_tables
 
 PROFILE_TABLES = ("customers", "accounts", "services")
@@ -23,18 +25,26 @@ class Warehouse:
     prejoined: DataFrame | None = None
 
     @classmethod
-    def read(cls, spark: SparkSession, source: str) -> "Warehouse":
-        tables = read_tables(spark, source, *WAREHOUSE_COLUMNS)
-        return cls({name: tables[name].selectExpr(*columns) for name, columns in WAREHOUSE_COLUMNS.items()})
+    def read(cls, spark: SparkSession, source: str, with_versions: bool = False) -> "Warehouse":
+        """With ``with_versions``, a warehouse that a stream has loaded keeps the columns that tell its rows' age."""
+        tables = read_tables(spark, source, *WAREHOUSE_COLUMNS, declared=not with_versions)
+        versions = cls(tables).versions if with_versions else ()
+        return cls({name: tables[name].selectExpr(*columns, *versions) for name, columns in WAREHOUSE_COLUMNS.items()})
 
     @classmethod
-    def from_view(cls, view: DataFrame) -> "Warehouse":
-        """Normalise wide subscriber rows into the four tables."""
-        return cls({name: view.selectExpr(*columns) for name, columns in WAREHOUSE_COLUMNS.items()})
+    def from_view(cls, view: DataFrame, versions: Sequence[str] = ()) -> "Warehouse":
+        """Normalise wide subscriber rows into the four tables, each of which also gets the ``versions`` columns."""
+        return cls({name: view.selectExpr(*columns, *versions) for name, columns in WAREHOUSE_COLUMNS.items()})
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
 
+    @property
+    def versions(self) -> tuple[str, ...]:
+        """The version columns, if all tables have them."""
+        versioned = all(set(VERSION_COLUMNS) <= set(rows.columns) for rows in self.tables.values())
+        return VERSION_COLUMNS if versioned else ()
+
     def join(self, *names: str) -> DataFrame:
         """The customers present in every named table, with those tables' columns."""
         if self.prejoined is None or "churn_status" not in names:
@@ -42,9 +52,8 @@ class Warehouse:
         columns = [column for name in names for column in WAREHOUSE_COLUMNS[name][1:]]
         return self.prejoined.where(" AND ".join(f"in_{name}" for name in names)).selectExpr("customer_id", *columns)
 
-    def restricted_to(self, customers: DataFrame) -> "Warehouse":
-        """Only the given customers' rows. If they are few, the tables are filtered as they are scanned."""
-        ids = broadcast_if_small(customers.select("customer_id").distinct())
+    def restricted_to(self, ids: DataFrame) -> "Warehouse":
+        """Only the rows of the customers in ``ids``."""
         return Warehouse({name: rows.join(ids, "customer_id", "left_semi") for name, rows in self.tables.items()})
 
     def joined_once(self) -> "Warehouse":

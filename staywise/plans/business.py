@@ -1,7 +1,8 @@
 """The business questions, one at a time or together as a published report."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from staywise.operators import business
 from staywise.operators import warehouse as checks
 from staywise.operators.warehouse import Warehouse
 from staywise.session import in_parallel, local_frame
-from staywise.sources.releases import Release, publish, records
+from staywise.sources.releases import Release, publish
 from staywise.sources.scratch import materialize
 
 
@@ -49,7 +50,7 @@ def business_report(spark: SparkSession, source: str, output: str | None = None)
     warehouse = Warehouse.read(spark, source).joined_once()
     with publish(spark, output) as release:
         sections = in_parallel(spark, [partial(_publish_answer, release, warehouse, key) for key in QUESTIONS])
-        release.write_text("report.md", "# Churn business report\n" + "".join(f"\n{text}\n" for _, text in sections))
+        release.write_text("report.md", chain(["# Churn business report\n"], *(lines for _, lines in sections)))
         entries = [
             (key, question.answer.__name__, question.owner, row_count)
             for (key, question), (row_count, _) in zip(QUESTIONS.items(), sections)
@@ -133,20 +134,17 @@ def data_quality_gate(spark: SparkSession, source: str) -> DataFrame:
     return checks.data_quality_gate(Warehouse.read(spark, source))
 
 
-def _publish_answer(release: Release, warehouse: Warehouse, key: str) -> tuple[int, str]:
-    """Write one question's table; return its row count and its section of the report."""
+def _publish_answer(release: Release, warehouse: Warehouse, key: str) -> tuple[int, Iterator[str]]:
+    """Write one question's table; return its row count and the lines of its section, to be streamed."""
     question = QUESTIONS[key]
     name = question.answer.__name__
     answer = materialize(question.answer(warehouse))
-    table = release.write_table(name, answer)
-    heading = f"## {key}: {question.text}\n\nOwner: {question.owner}. Table: `{name}`.\n"
-    rows = records(answer)
-    if rows is None:
-        return table.count(), f"{heading}\nThe result is too long to print here; the table holds all of it."
-    lines = [answer.columns, ["---"] * len(answer.columns), *(row.values() for row in rows)]
-    return len(rows), "\n".join([heading, *map(_table_line, lines)])
+    row_count = release.write_table(name, answer).count()
+    heading = f"\n## {key}: {question.text}\n\nOwner: {question.owner}. Table: `{name}`.\n\n"
+    rows = chain([answer.columns, ["---"] * len(answer.columns)], answer.toLocalIterator())
+    return row_count, chain([heading], map(_table_line, rows))
 
 
 def _table_line(cells: Iterable) -> str:
     texts = ("" if cell is None else " ".join(str(cell).splitlines()).replace("|", "\\|") for cell in cells)
-    return f"| {' | '.join(texts)} |"
+    return f"| {' | '.join(texts)} |\n"

@@ -9,9 +9,10 @@ from staywise.operators import profiling
 from staywise.operators.warehouse import Warehouse
 from staywise.plans.explanations import global_importance
 from staywise.session import in_parallel
-from staywise.sources.releases import embedded, publish
+from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize, stage
 
+DASHBOARD = "dashboard_feed"
 DASHBOARD_KPIS = (
     "churn_rate_pct",
     "customers",
@@ -27,10 +28,14 @@ _DOCUMENT_TABLES = ("churn_by_category", "churn_by_addon_count", "target_correla
 
 
 def eda_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """Profile the book: publish ``eda_stats.json`` and the tables behind the charts; return the headline row."""
+    """Profile the book: publish ``eda_stats.json`` and the tables behind the charts; return the headline row.
+
+    Repeated ids are the business of ``data_quality_gate``; the warehouse's keys are unique.
+    """
     book = stage(_spread_book(spark, source))
-    shared = [profiling.overview(profiling.segment_cells(book)), profiling.correlations(book)]
-    overview, pairs = in_parallel(spark, [partial(materialize, rows) for rows in shared])
+    shared = [profiling.segment_cells(book), profiling.correlations(book)]
+    cells, pairs = in_parallel(spark, [partial(materialize, rows) for rows in shared])
+    overview = profiling.overview(cells)
     with publish(spark, output) as release:
         tables = release.write_tables(
             {
@@ -39,21 +44,20 @@ def eda_report(spark: SparkSession, source: str, output: str | None = None) -> D
                 "target_correlation": profiling.class_separation(book),
                 "collinear_pairs": profiling.collinear_pairs(pairs),
                 "correlation_matrix": profiling.full_matrix(pairs),
-                "class_balance": profiling.class_balance(book),
+                "class_balance": profiling.class_balance(cells),
                 "histograms": profiling.histograms(book),
-                "segment_pivot": profiling.contract_tenure_pivot(book),
-                "revenue_lost_by_contract": profiling.revenue_lost_by_contract(book),
+                "segment_pivot": profiling.contract_tenure_pivot(cells),
+                "revenue_lost_by_contract": profiling.revenue_lost_by_contract(cells),
             }
         )
-        headlines = _headline_sections(overview.first().asDict(), book.select("customer_id").distinct().count())
-        sections = in_parallel(spark, [partial(embedded, tables[name], name) for name in _DOCUMENT_TABLES])
-        release.write_json("eda_stats", headlines | dict(zip(_DOCUMENT_TABLES, sections)))
+        headlines = _headline_sections(overview.first().asDict())
+        release.write_document("eda_stats", headlines | {name: tables[name] for name in _DOCUMENT_TABLES})
     return overview
 
 
 def dashboard_feed(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Publish ``dashboard_feed.json``: six headline figures, churn by contract and the model's top factors."""
-    cells = materialize(profiling.segment_cells(_book(spark, source)))
+    cells = materialize(_cells(spark, source))
     kpis = ", ".join(f"'{name}', coalesce(CAST({name} AS double), 0)" for name in DASHBOARD_KPIS)
     strongest = global_importance(spark, source, model).where(F.col("importance_rank") <= DASHBOARD_FACTORS)
     feed = (
@@ -64,13 +68,13 @@ def dashboard_feed(spark: SparkSession, source: str, output: str | None = None,
     )
     with publish(spark, output) as release:
         feed = release.write_table("dashboard_feed", feed)
-        release.write_json("dashboard_feed", {"feed": embedded(feed, "dashboard_feed")})
+        release.update_document(DASHBOARD, feed=feed)
     return feed
 
 
 def class_balance(spark: SparkSession, source: str) -> DataFrame:
     """Each class's size, share and training weights. The retained share is the accuracy of guessing 'stays'."""
-    return profiling.class_balance(Warehouse.read(spark, source).customer_360())
+    return profiling.class_balance(_cells(spark, source))
 
 
 def numeric_histograms(spark: SparkSession, source: str) -> DataFrame:
@@ -93,7 +97,7 @@ def churn_by_product_depth(spark: SparkSession, source: str) -> DataFrame:
 
 def revenue_lost_by_contract(spark: SparkSession, source: str) -> DataFrame:
     """The monthly revenue that left with each contract type's churners, greatest first."""
-    return profiling.revenue_lost_by_contract(Warehouse.read(spark, source).customer_360())
+    return profiling.revenue_lost_by_contract(_cells(spark, source))
 
 
 def correlation_matrix(spark: SparkSession, source: str) -> DataFrame:
@@ -118,12 +122,12 @@ def risk_flag_lift(spark: SparkSession, source: str) -> DataFrame:
 
 def contract_tenure_pivot(spark: SparkSession, source: str) -> DataFrame:
     """A cross table of churn rate and size by contract and tenure group."""
-    return profiling.contract_tenure_pivot(_book(spark, source))
+    return profiling.contract_tenure_pivot(_cells(spark, source))
 
 
-def _headline_sections(figures: dict, distinct_ids: int) -> dict:
+def _headline_sections(figures: dict) -> dict:
     """Sort the flat headline figures into the document's three sections."""
-    quality = {"rows": figures["customers"], "duplicate_ids": figures["customers"] - distinct_ids}
+    quality = {"rows": figures["customers"]}
     overall, worst = {}, {}
     for name, value in figures.items():
         if name in _QUALITY_FIGURES:
@@ -139,5 +143,9 @@ def _book(spark: SparkSession, source: str) -> DataFrame:
     return profiling.labelled_book(Warehouse.read(spark, source).customer_360())
 
 
+def _cells(spark: SparkSession, source: str) -> DataFrame:
+    return profiling.segment_cells(_book(spark, source))
+
+
 def _spread_book(spark: SparkSession, source: str) -> DataFrame:
     return profiling.labelled_book(Warehouse.read(spark, source).spread().customer_360())

@@ -91,6 +91,8 @@ def _ddl(columns: Iterable[str]) -> str:
 
 EXTRACT_RECORD = ", ".join(f"{field} string" for field in EXTRACT_FIELDS.values())
 
+_OUTCOME = f"struct<tn bigint, fp bigint, fn bigint, tp bigint, annual_value {MONEY}>"
+
 TABLE_SCHEMAS = {
     **{table: _ddl(columns) for table, columns in WAREHOUSE_COLUMNS.items()},
     "subscriber_extract": f"row_id bigint, delivered_at timestamp, {EXTRACT_RECORD}",
@@ -102,6 +104,11 @@ TABLE_SCHEMAS = {
         f"customer_id string, model_name string, fold int, score double, churn_flag int, monthly_charges {MONEY}"
     ),
     "model_features": "feature string, weight double, phrase string, concept string",
+    "model_metadata": (
+        "model_name string, deployed boolean, decision_threshold double, intercept double, settings string, "
+        f"trained_rows bigint, test_rows bigint, roc_auc double, pr_auc double, at_threshold {_OUTCOME}, "
+        f"at_default {_OUTCOME}, economics struct<offer_cost {MONEY}, save_rate double, horizon_months int>"
+    ),
     "model_trees": (
         "tree_id bigint, nodes array<struct<feature string, threshold double, left_child int, right_child int, "
         "cover double, churn_share double>>"

@@ -1,7 +1,12 @@
 """Small files and folder listings on any file system that Spark can reach."""
 
+import itertools
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
+_PIECES_PER_WRITE = 1000
+
 
 def join(folder: str, *names: str) -> str:
     """A path or URI below ``folder``."""
@@ -37,12 +42,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a UTF-8 file and its parent folders; fails if the file exists."""
+def write_text(spark: SparkSession, path: str, text: str | Iterable[str]) -> None:
+    """Create a UTF-8 file and its parent folders; fails if the file exists. Pieces are written as they come."""
     system, location = _resolve(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        for pieces in itertools.batched([text] if isinstance(text, str) else text, _PIECES_PER_WRITE):
+            stream.write("".join(pieces).encode())
     finally:
         stream.close()
 

@@ -6,7 +6,7 @@ location it publishes to, and nothing is ever deleted.
 """
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from decimal import Decimal
@@ -21,8 +21,6 @@ from staywise.session import in_parallel
 from staywise.sources import files, scratch
 from staywise.sources.buckets import read_bucketed, write_bucketed
 
-MAX_DOCUMENT_ROWS = 10_000
-
 _PREFIX = "release-"
 _NAME_PATTERN = _PREFIX + "[0-9]" * 8
 _STARTED = "_STARTED"
@@ -82,11 +80,20 @@ class Release:
             ignoreTrailingWhiteSpace=False,
         )
 
-    def write_text(self, item: str, text: str) -> None:
+    def write_text(self, item: str, text: str | Iterable[str]) -> None:
         files.write_text(self.spark, self.path(item), text)
 
     def write_json(self, name: str, document: Any) -> None:
-        self.write_text(f"{name}.json", json.dumps(document, indent=2, ensure_ascii=False, default=_plain))
+        self.write_text(f"{name}.json", _as_json(document, indent=2))
+
+    def write_document(self, name: str, sections: dict[str, Any]) -> None:
+        """Write a JSON object. A section that is a DataFrame becomes the list of all its rows, streamed in order."""
+        self.write_text(f"{name}.json", _document_pieces(sections))
+
+    def update_document(self, name: str, **sections: Any) -> None:
+        """Write the location's document again with these sections replaced, or with just them if there is none."""
+        earlier = find_current(self.spark, self.location, f"{name}.json")
+        self.write_document(name, (earlier.read_json(name) if earlier else {}) | sections)
 
     def read_json(self, name: str) -> Any:
         return json.loads(files.read_text(self.spark, self.path(f"{name}.json")))
@@ -117,14 +124,28 @@ def find_current(spark: SparkSession, location: str, holding: str = _COMPLETE) -
 
     A release's own folder stands for its location as it was when that release was published.
     """
-    parent, _, name = str(location).rstrip("/").rpartition("/")
-    if fnmatch(name, _NAME_PATTERN):
-        candidates = (release for release in _newest_first(spark, parent or ".", holding) if release.name <= name)
-    else:
-        candidates = _newest_first(spark, location, holding)
+    location, as_of = split_release(location)
+    candidates = (release for release in _newest_first(spark, location, holding) if not as_of or release.name <= as_of)
     return next((release for release in candidates if release.has(_COMPLETE)), None)
 
 
+def split_release(path: str) -> tuple[str, str | None]:
+    """The location of a path, and the name of the release if the path is a release's own folder."""
+    parent, _, name = str(path).rstrip("/").rpartition("/")
+    return (parent or ".", name) if fnmatch(name, _NAME_PATTERN) else (path, None)
+
+
+def as_it_is_now(spark: SparkSession, location: str) -> str:
+    """A path that will always read as ``location`` does now, whatever is published there later."""
+    release = find_current(spark, location)
+    return release.folder if release else files.join(split_release(location)[0], f"{_PREFIX}{0:08d}")
+
+
+def earlier_releases(release: Release) -> list[Release]:
+    """The releases before this one at its location, complete or not, newest first."""
+    return [other for other in _newest_first(release.spark, release.location) if other.name < release.name]
+
+
 def current(spark: SparkSession, location: str) -> Release:
     """Like ``find_current``, for a location that must have been published to."""
     release = find_current(spark, location)
@@ -133,16 +154,26 @@ def current(spark: SparkSession, location: str) -> Release:
     return release
 
 
-def records(rows: DataFrame) -> list[dict] | None:
-    """The rows in a form that a document can embed, or None if there are too many for a document."""
-    head = rows.take(MAX_DOCUMENT_ROWS + 1)
-    return [row.asDict(recursive=True) for row in head] if len(head) <= MAX_DOCUMENT_ROWS else None
+def records(rows: DataFrame) -> Iterator[dict]:
+    """All rows in a form that a document can embed, fetched a partition at a time."""
+    return (row.asDict(recursive=True) for row in rows.toLocalIterator())
+
+
+def _document_pieces(sections: dict[str, Any]) -> Iterator[str]:
+    yield "{"
+    for place, (name, section) in enumerate(sections.items()):
+        yield f"{',' if place else ''}\n  {_as_json(name)}: "
+        if isinstance(section, DataFrame):
+            yield "["
+            yield from (f"{',' if number else ''}\n    {_as_json(row)}" for number, row in enumerate(records(section)))
+            yield "\n  ]"
+        else:
+            yield _as_json(section)
+    yield "\n}\n"
 
 
-def embedded(rows: DataFrame, table: str) -> list[dict] | dict:
-    """A document's section for a published table: its rows, or a pointer to it if they are too many."""
-    inline = records(rows)
-    return {"see_table": table} if inline is None else inline
+def _as_json(value: Any, indent: int | None = None) -> str:
+    return json.dumps(value, indent=indent, ensure_ascii=False, default=_plain)
 
 
 def _newest_first(spark: SparkSession, location: str, *holding: str) -> Iterator[Release]:

@@ -3,6 +3,8 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +25,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             if not configured and not is_local(spark):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="staywise-"))
+            context.setCheckpointDir(configured or _own_folder(spark))
         return configured or context.getCheckpointDir()
 
 
@@ -46,9 +48,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a block. Unlike a checkpoint, this leaves nothing behind in a stream."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Count a join's narrow side and have it broadcast if it is small; a large one is shuffled."""
-    rows = materialize(rows)
+    """Count a join's narrow, materialised side and have it broadcast if it is small; a large one is shuffled."""
     return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
 
 
@@ -58,3 +68,9 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     if len(collected) > limit:
         raise ValueError(f"There are more than {limit:,} {what}.")
     return collected
+
+
+def _own_folder(spark: SparkSession) -> str:
+    folder = tempfile.mkdtemp(prefix="staywise-")
+    files.remove_at_exit(spark, folder)
+    return folder

@@ -6,14 +6,20 @@ from pyspark.sql.types import StructType
 from staywise.schema import TABLE_SCHEMAS
 from staywise.session import apply_runtime_defaults
 from staywise.sources import files
-from staywise.sources.releases import find_current
+from staywise.sources.releases import find_current, split_release
 from staywise.sources.upserts import is_upserted, read_upserted
 
 
 def has_table(spark: SparkSession, source: str, name: str) -> bool:
     """Whether ``read_table`` would find the table."""
-    item = f"{name}.parquet"
-    return files.exists(spark, files.join(source, item)) or find_current(spark, source, item) is not None
+    item, (folder, _) = f"{name}.parquet", split_release(source)
+    return files.exists(spark, files.join(folder, item)) or find_current(spark, source, item) is not None
+
+
+def stored_buckets(spark: SparkSession, source: str, name: str) -> int:
+    """The number of buckets of a table as it is stored, or 0 if it has none."""
+    release = find_current(spark, source, f"{name}.parquet")
+    return release.read_json(f"{name}.buckets")["buckets"] if release and release.has(f"{name}.buckets.json") else 0
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -26,8 +32,16 @@ def read_or_empty(spark: SparkSession, source: str, name: str, schema: StructTyp
     return read_table(spark, source, name) if has_table(spark, source, name) else spark.createDataFrame([], schema)
 
 
-def read_tables(spark: SparkSession, source: str, *names: str) -> dict[str, DataFrame]:
-    """Several tables as of one moment, each from the newest release that wrote it or else from the folder itself."""
+def read_if_present(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A declared table that ``source`` may lack; it is then empty."""
+    return read_or_empty(spark, source, name, StructType.fromDDL(TABLE_SCHEMAS[name]))
+
+
+def read_tables(spark: SparkSession, source: str, *names: str, declared: bool = True) -> dict[str, DataFrame]:
+    """Several tables as of one moment, each from the newest release that wrote it or else from the folder itself.
+
+    Unless ``declared``, a published table comes with all the columns that it was written with.
+    """
     apply_runtime_defaults(spark)
     now = find_current(spark, source)
 
@@ -35,8 +49,10 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> dict[str, Data
         item, schema = f"{name}.parquet", TABLE_SCHEMAS.get(name)
         release = now and find_current(spark, now.folder, item)
         if release is None:
-            return spark.read.load(files.join(source, item), "parquet", schema)
-        return read_upserted(release, name) if is_upserted(release) else release.read_table(name, schema)
+            return spark.read.load(files.join(split_release(source)[0], item), "parquet", schema)
+        if is_upserted(release):
+            return read_upserted(release, name)
+        return release.read_table(name, schema if declared else None)
 
     return {name: read(name) for name in names}
 

@@ -2,10 +2,10 @@
 
 An upsert publishes just its own rows, as a release that lists the earlier releases it lies on top of.
 Reading keeps each key's newest row. Once the changes weigh enough, the next upsert publishes the
-merged tables instead, which stand alone again.
+merged tables instead, which stand alone again. So does the first upsert after another job has published.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,37 +18,35 @@ MAX_LAYERS = 32
 MAX_CHANGED_SHARE = 0.25
 
 _MANIFEST = "layers"
+_NO_LAYERS = {"layers": [], "base_rows": 0, "changed_rows": 0}
 
 
 def upsert(
-    spark: SparkSession, location: str, changes: dict[str, DataFrame], key: str, newest_by: Sequence[str]
+    spark: SparkSession, location: str, changes: dict[str, DataFrame], keys: Mapping[str, str], newest_by: Sequence[str]
 ) -> None:
-    """Upsert rows, at most one per key, into each of the named tables; they all change together.
+    """Upsert rows, at most one per value of their table's key, into the named tables; they all change together.
 
-    A row replaces the stored one only if it is greater in the ``newest_by`` columns, so replaying
-    changes or applying them out of order does no harm. The rows are read twice; pass them materialised.
+    A row replaces the stored one only if it is greater in the ``newest_by`` columns, or if the stored one lacks
+    them. So replaying changes or applying them out of order does no harm. The rows are read twice; pass them cached.
     """
-    previous = find_current(spark, location)
-    if previous and not is_upserted(previous):
-        raise ValueError(f"{location} holds another job's output; upserts need a location of their own.")
-    arriving = next(iter(changes.values())).count()
+
+    def rows_in(tables: dict[str, DataFrame]) -> int:
+        return sum(rows.count() for rows in {keys[name]: rows for name, rows in tables.items()}.values())
+
+    previous, arriving = find_current(spark, location), rows_in(changes)
     if previous and not arriving:
         return
-    manifest = previous.read_json(_MANIFEST) if previous else {"layers": [], "base_rows": 0, "changed_rows": 0}
-    manifest |= {"key": key, "newest_by": list(newest_by), "changed_rows": manifest["changed_rows"] + arriving}
+    manifest = previous.read_json(_MANIFEST) if previous and is_upserted(previous) else dict(_NO_LAYERS)
+    manifest |= {"keys": dict(keys), "newest_by": list(newest_by), "changed_rows": manifest["changed_rows"] + arriving}
     compact = (
         manifest["changed_rows"] >= MAX_CHANGED_SHARE * manifest["base_rows"] or len(manifest["layers"]) >= MAX_LAYERS
     )
     if compact and previous:
-        changes = {
-            name: _newest(_layers(previous, manifest, name).unionByName(rows), manifest)
-            for name, rows in changes.items()
-        }
+        changes = _with_stored(previous, manifest, changes)
     with publish(spark, location) as release:
         written = release.write_tables(changes)
         if compact:
-            base_rows = next(iter(written.values())).count() if previous else arriving
-            manifest |= {"layers": [], "base_rows": base_rows, "changed_rows": 0}
+            manifest |= _NO_LAYERS | {"base_rows": rows_in(written) if previous else arriving}
         release.write_json(_MANIFEST, manifest | {"layers": [*manifest["layers"], release.name]})
 
 
@@ -59,15 +57,26 @@ def is_upserted(release: Release) -> bool:
 
 def read_upserted(release: Release, name: str) -> DataFrame:
     """An upserted table as of ``release``, with one row per key."""
-    manifest = release.read_json(_MANIFEST)
-    rows = _layers(release, manifest, name)
-    return rows if len(manifest["layers"]) == 1 else _newest(rows, manifest)
+    manifest, rows = release.read_json(_MANIFEST), _all_versions(release, name)
+    return rows if len(manifest["layers"]) == 1 else _newest(rows, manifest, name)
+
+
+def _with_stored(previous: Release, manifest: dict, changes: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    holders = {name: find_current(previous.spark, previous.folder, f"{name}.parquet") for name in changes}
+    if not any(holders.values()):
+        raise ValueError(f"{previous.location} holds another job's output; upserts need a location of their own.")
+    merged = {}
+    for name, rows in changes.items():
+        if holders[name]:
+            rows = rows.unionByName(_all_versions(holders[name], name), allowMissingColumns=True).select(*rows.columns)
+        merged[name] = _newest(rows, manifest, name)
+    return merged
 
 
-def _layers(release: Release, manifest: dict, name: str) -> DataFrame:
-    paths = [files.join(release.location, layer, f"{name}.parquet") for layer in manifest["layers"]]
-    return release.spark.read.parquet(*paths)
+def _all_versions(release: Release, name: str) -> DataFrame:
+    layers = release.read_json(_MANIFEST)["layers"] if is_upserted(release) else [release.name]
+    return release.spark.read.parquet(*(files.join(release.location, layer, f"{name}.parquet") for layer in layers))
 
 
-def _newest(rows: DataFrame, manifest: dict) -> DataFrame:
-    return first_per_key(rows, [manifest["key"]], [F.desc(column) for column in manifest["newest_by"]])
+def _newest(rows: DataFrame, manifest: dict, name: str) -> DataFrame:
+    return first_per_key(rows, [manifest["keys"][name]], [F.desc(column) for column in manifest["newest_by"]])

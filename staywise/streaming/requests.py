@@ -5,15 +5,16 @@ comes. Called again with the same ``output``, each job resumes where it stopped.
 ``every``.
 """
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.models.knn import NeighbourVote
 from staywise.models.store import serving_model
 from staywise.operators.features import engineer_features
-from staywise.operators.requests import split_accepted
+from staywise.operators.requests import complete, validate
 from staywise.operators.scoring import DECISION_COLUMNS, band_summary
+from staywise.schema import PROFILE_TYPES
+from staywise.session import shuffle_tasks
 from staywise.sources import files, scratch
 from staywise.sources.releases import publish
 from staywise.sources.tables import read_or_empty, stream_table
@@ -31,16 +32,19 @@ def stream_score_requests(
     every: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Append each accepted request's decision to ``scored_requests``, and each rejected one to ``quarantine``."""
+    """Append each request to the table ``requests``, which is partitioned by ``outcome``.
+
+    In 'scored' are the accepted requests with their decisions. In 'quarantine' are the rejected ones, with their
+    ``errors`` and the profile ``as_sent``.
+    """
     output = output or scratch.new_folder(spark, "output")
-    scored, rejected = _judged(spark, source, model, bytes_per_batch)
+    outcome = "IF(accepted, 'scored', 'quarantine') AS outcome"
+    judged = _judged(spark, source, model, bytes_per_batch).selectExpr("*", outcome).drop("accepted")
     # The file sink logs what it has committed, so a batch that is replayed after a stop is not added twice.
-    writers = {
-        name: _each_once(rows).writeStream.format("parquet").option("path", files.join(output, f"{name}.parquet"))
-        for name, rows in {"scored_requests": scored, "quarantine": rejected}.items()
-    }
-    run(output, writers, every)
-    return spark.read.schema(scored.schema).parquet(files.join(output, "scored_requests.parquet"))
+    table = files.join(output, "requests.parquet")
+    run(output, "requests", judged.writeStream.format("parquet").partitionBy("outcome").option("path", table), every)
+    written = spark.read.schema(judged.schema).parquet(table)
+    return written.where("outcome = 'scored'").select(*_REQUEST, *DECISION_COLUMNS)
 
 
 def stream_latest_risk(
@@ -53,12 +57,10 @@ def stream_latest_risk(
 ) -> DataFrame:
     """Keep ``latest_risk`` current: per customer, the number of accepted requests and the latest one's score."""
     output = output or scratch.new_folder(spark, "output")
-    scored, _ = _judged(spark, source, model, bytes_per_batch)
-    named = scored.where("customer_id != ''").selectExpr(*_REQUEST, "churn_probability", "risk_level")
+    named = _judged(spark, source, model, bytes_per_batch, wanted="accepted AND customer_id != ''")
     # Both aggregates are combined before the shuffle, so the account that agents experiment on is no hot key.
     customers = (
-        _each_once(named)
-        .groupBy("customer_id")
+        named.groupBy("customer_id")
         .agg(
             F.count("*").alias("requests"),
             F.expr("max(struct(requested_at, request_id, churn_probability, risk_level)) AS latest"),
@@ -69,9 +71,11 @@ def stream_latest_risk(
 
     def store(changed: DataFrame, _batch_id: int) -> None:
         # A customer's row changes only when their count grows, so the count tells which row is newer.
-        upsert(changed.sparkSession, output, {"latest_risk": scratch.materialize(changed)}, "customer_id", ["requests"])
+        # Spark cannot cache a batch that still claims the order of its state; coalescing drops that claim.
+        with scratch.cached(changed.coalesce(shuffle_tasks(spark))) as rows:
+            upsert(rows.sparkSession, output, {"latest_risk": rows}, {"latest_risk": "customer_id"}, ["requests"])
 
-    run(output, {"latest_risk": customers.writeStream.outputMode("update").foreachBatch(store)}, every)
+    run(output, "latest_risk", customers.writeStream.outputMode("update").foreachBatch(store), every)
     return read_or_empty(spark, output, "latest_risk", customers.schema)
 
 
@@ -85,39 +89,30 @@ def stream_daily_summary(
 ) -> DataFrame:
     """Keep ``daily_summary`` current: per UTC day, requests by risk band, rejects and revenue at risk."""
     output = output or scratch.new_folder(spark, "output")
-    scored, rejected = _judged(spark, source, model, bytes_per_batch)
     utc_day = "date_from_unix_date(CAST(floor(unix_seconds(requested_at) / 86400) AS int)) AS request_day"
-    outcomes = scored.selectExpr("request_id", utc_day, "risk_level", "revenue_at_risk_annual").unionByName(
-        rejected.selectExpr("request_id", utc_day), allowMissingColumns=True
-    )
-    days = _each_once(outcomes).groupBy("request_day").agg(*band_summary("risk_level IS NULL"))
+    judged = _judged(spark, source, model, bytes_per_batch)
+    days = judged.groupBy(F.expr(utc_day)).agg(*band_summary("NOT accepted"))
 
     def store(all_days: DataFrame, _batch_id: int) -> None:
         with publish(all_days.sparkSession, output) as release:
             release.write_table("daily_summary", all_days)
 
-    run(output, {"daily_summary": days.writeStream.outputMode("complete").foreachBatch(store)}, every)
+    run(output, "daily_summary", days.writeStream.outputMode("complete").foreachBatch(store), every)
     return read_or_empty(spark, output, "daily_summary", days.schema)
 
 
-def _judged(spark: SparkSession, source: str, model: str | None, bytes_per_batch: int) -> tuple[DataFrame, DataFrame]:
-    """The stream of decisions on accepted requests and the stream of rejected ones, copies still included."""
+def _judged(
+    spark: SparkSession, source: str, model: str | None, bytes_per_batch: int, wanted: str = "true"
+) -> DataFrame:
+    """Each ``wanted`` request once, from one scan: with its decision if ``accepted``, else with its ``errors``."""
     served = serving_model(spark, source, model, explained=False)
     if isinstance(served.classifier, NeighbourVote):
         raise ValueError("A neighbour vote scores by joining with the book and can only run in batch jobs.")
-    accepted, rejected = split_accepted(stream_table(spark, source, "score_requests", bytes_per_batch))
-    return served.decide(engineer_features(accepted, _REQUEST)).selectExpr(*_REQUEST, *DECISION_COLUMNS), rejected
-
-
-def _each_once(requests: DataFrame) -> DataFrame:
-    """Drop copies of a request, however much later they come.
-
-    Streaming deduplication sends all copies of an id to one task. Copies within an Arrow batch are
-    dropped before that, so a client that resends a request endlessly does not swamp the task.
-    """
-
-    def is_copy(ids: pd.Series) -> pd.Series:
-        return ids.duplicated()
-
-    copy = F.pandas_udf(is_copy, "boolean").asNondeterministic()("request_id")
-    return requests.where(~copy).dropDuplicates(["request_id"])
+    landed = validate(stream_table(spark, source, "score_requests", bytes_per_batch))
+    requests = landed.where(wanted).dropDuplicates(["request_id"])
+    # A rejected request passes the model as a blank profile, so that the stream need not branch and be read twice.
+    blanked = {field: F.when(F.col("accepted"), F.col(field)) for field in PROFILE_TYPES}
+    sent = {"as_sent": F.when(~F.col("accepted"), F.struct(*PROFILE_TYPES))}
+    kept = (*_REQUEST, "accepted", "errors", "as_sent")
+    decided = served.decide(engineer_features(complete(requests.withColumns(sent | blanked)), kept))
+    return decided.selectExpr(*kept, *(f"IF(accepted, {name}, NULL) AS {name}" for name in DECISION_COLUMNS))

@@ -1,28 +1,21 @@
 """Starting streams so that they can be stopped and resumed."""
 
-from contextlib import ExitStack
-
 from pyspark.sql.streaming import DataStreamWriter
 
 from staywise.sources import files
 
 BYTES_PER_BATCH = 64 * 2**30
 
-_POLL_SECONDS = 1
-
 
-def run(output: str, writers: dict[str, DataStreamWriter], every: str | None) -> None:
-    """Run the named streams, each resuming from its progress in ``output/_progress``.
+def run(output: str, name: str, writer: DataStreamWriter, every: str | None) -> None:
+    """Run a stream, resuming from its progress in ``output/_progress/name``.
 
-    Without ``every`` they process what has landed and end. With an interval such as '1 minute' they keep
-    running until one is stopped. If one fails, the others are stopped too.
+    Without ``every`` it processes what has landed and ends. With an interval such as '1 minute' it keeps
+    running until it is stopped.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with ExitStack() as cleanup:
-        queries = []
-        for name, writer in writers.items():
-            queries.append(writer.trigger(**trigger).start(checkpointLocation=files.join(output, "_progress", name)))
-            cleanup.callback(queries[-1].stop)
-        finished = any if every else all
-        while not finished([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-            pass
+    query = writer.trigger(**trigger).start(checkpointLocation=files.join(output, "_progress", name))
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from staywise.functions.ratios import half_up
 from staywise.operators.extract import VERSION_COLUMNS, newest_versions, split_valid
 from staywise.operators.maintenance import UPDATE_ORDER, deciding_updates
+from staywise.operators.ordering import first_per_key
 from staywise.operators.warehouse import CHILD_TABLES, Warehouse
 from staywise.schema import TABLE_SCHEMAS, VIEW_COLUMNS, WAREHOUSE_COLUMNS
 from staywise.session import local_frame
 from staywise.sources import files, scratch
-from staywise.sources.releases import find_current, publish
+from staywise.sources.releases import as_it_is_now, find_current, publish
+from staywise.sources.scratch import broadcast_if_small, cached
 from staywise.sources.tables import read_table, read_tables, stream_table
 from staywise.sources.upserts import upsert
 from staywise.streaming.runner import BYTES_PER_BATCH, run
@@ -30,25 +32,23 @@ def stream_load_extract(
     every: str | None = None,
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
-    """Upsert each delivery's valid rows into the warehouse at ``output``, and append the others to ``quarantine``.
+    """Upsert each delivery's valid rows into the warehouse at ``output``, and the others into ``quarantine``.
 
-    The four tables change together, and every other job can use ``output`` as its source. Returns the view,
-    with the ``row_id`` and ``delivered_at`` of each customer's winning row.
+    The tables change together. Every other job can use ``output`` as its source and, while the stream is
+    stopped, merge, relabel or erase in place; a revoked label or erased customer returns if delivered again.
+    Returns the view, with the ``row_id`` and ``delivered_at`` of each customer's winning row.
     """
     output = output or scratch.new_folder(spark, "output")
     deliveries = stream_table(spark, source, "subscriber_extract", bytes_per_batch)
 
     def load(landed: DataFrame, _batch_id: int) -> None:
-        newest = scratch.materialize(newest_versions(split_valid(landed)[0]))
-        tables = {name: newest.selectExpr(*columns, *VERSION_COLUMNS) for name, columns in WAREHOUSE_COLUMNS.items()}
-        upsert(landed.sparkSession, output, tables, "customer_id", VERSION_COLUMNS)
-
-    quarantine = split_valid(deliveries)[1].writeStream.format("parquet")
-    writers = {
-        "warehouse": deliveries.writeStream.foreachBatch(load),
-        "quarantine": quarantine.option("path", files.join(output, "quarantine.parquet")),
-    }
-    run(output, writers, every)
+        valid, invalid = split_valid(landed)
+        with cached(landed), cached(newest_versions(valid)) as newest:
+            tables = Warehouse.from_view(newest, VERSION_COLUMNS).tables
+            keys = dict.fromkeys(tables, "customer_id") | {"quarantine": "row_id"}
+            upsert(landed.sparkSession, output, tables | {"quarantine": invalid}, keys, VERSION_COLUMNS)
+
+    run(output, "warehouse", deliveries.writeStream.foreachBatch(load), every)
     if find_current(spark, output) is None:
         load(local_frame(spark, [], TABLE_SCHEMAS["subscriber_extract"]), 0)
     stored = read_tables(spark, output, *WAREHOUSE_COLUMNS)
@@ -66,27 +66,18 @@ def stream_churn_by_contract(
 ) -> DataFrame:
     """Keep ``churn_by_contract`` current as ``status_updates`` sets, corrects and withdraws labels.
 
-    The static warehouse (by default in ``source``) is totalled once. For each updated customer the stream
-    keeps how their latest label differs from the stored one, so a correction replaces the earlier
-    difference, and the current figures are the totals plus those differences.
+    The warehouse (by default in ``source``) is read as it was when the stream first started, whatever is
+    published to it later. For each updated customer the stream keeps how their latest label differs from the
+    stored one. A batch moves the totals by what it changes in those differences, and stores both together.
     """
     output = output or scratch.new_folder(spark, "output")
-    static = Warehouse.read(spark, warehouse or source)
-    stored = static.join("accounts", "churn_status").withColumn("old_flag", F.lit(None).cast("int"))
-    totals = scratch.materialize(_summed(_with_differences(stored)))
+    static = Warehouse.read(spark, _first_seen(spark, warehouse or source, output))
     ledger = files.join(output, "differences")
 
     def apply(updates: DataFrame, _batch_id: int) -> None:
-        touched = static.restricted_to(updates)
-        relabelled = (
-            deciding_updates(updates, touched["customers"])
-            .join(touched["accounts"], "customer_id")
-            .join(touched["churn_status"].selectExpr("customer_id", "churn_flag AS old_flag"), "customer_id", "left")
-        )
-        changes = _with_differences(relabelled).selectExpr("customer_id", "contract", *_FIGURES, *UPDATE_ORDER)
-        upsert(spark, ledger, {"differences": scratch.materialize(changes)}, "customer_id", UPDATE_ORDER)
-        now = _summed(totals.union(read_table(spark, ledger, "differences").select(*totals.columns)))
-        figures = now.where("customers > 0").select(
+        with cached(updates), cached(updates.select("customer_id").distinct()) as ids:
+            _record(static, updates, broadcast_if_small(ids), ledger)
+        figures = read_table(spark, ledger, "totals").where("customers > 0").select(
             "contract",
             "customers",
             "churned",
@@ -97,12 +88,47 @@ def stream_churn_by_contract(
             release.write_table("churn_by_contract", figures)
 
     feed = stream_table(spark, source, "status_updates", bytes_per_batch)
-    run(output, {"churn_by_contract": feed.writeStream.foreachBatch(apply)}, every)
+    run(output, "churn_by_contract", feed.writeStream.foreachBatch(apply), every)
     if find_current(spark, output) is None:
         apply(local_frame(spark, [], TABLE_SCHEMAS["status_updates"]), 0)
     return read_table(spark, output, "churn_by_contract")
 
 
+def _first_seen(spark: SparkSession, warehouse: str, output: str) -> str:
+    """The warehouse as it was at the stream's first start, which is noted beside the stream's progress."""
+    note = files.join(output, "_progress", "warehouse")
+    if find_current(spark, note) is None:
+        with publish(spark, note) as release:
+            release.write_json("warehouse", files.qualified(spark, as_it_is_now(spark, warehouse)))
+    return find_current(spark, note).read_json("warehouse")
+
+
+def _record(static: Warehouse, updates: DataFrame, ids: DataFrame, ledger: str) -> None:
+    """Upsert the differences of the updates that are newer than the ledger's, and the totals that they lead to."""
+    spark, touched = updates.sparkSession, static.restricted_to(ids)
+    relabelled = (
+        deciding_updates(updates, touched["customers"])
+        .join(touched["accounts"], "customer_id")
+        .join(touched["churn_status"].selectExpr("customer_id", "churn_flag AS old_flag"), "customer_id", "left")
+    )
+    arriving = _with_differences(relabelled).select("customer_id", "contract", *_FIGURES, *UPDATE_ORDER)
+    if previous := find_current(spark, ledger):
+        known, totals = read_tables(spark, ledger, "differences", "totals").values()
+    else:
+        labelled = static.join("accounts", "churn_status").withColumn("old_flag", F.lit(None).cast("int"))
+        known, totals = arriving.limit(0), _with_differences(labelled)
+
+    replaced = known.join(ids, "customer_id", "left_semi").select(*arriving.columns)
+    with cached(first_per_key(replaced.union(arriving), ["customer_id"], list(map(F.desc, UPDATE_ORDER)))) as latest:
+        taken_back = replaced.select("contract", *(-F.col(figure) for figure in _FIGURES))
+        moved = totals.select("contract", *_FIGURES).union(taken_back).union(latest.select("contract", *_FIGURES))
+        # The names of releases rise, so the one that rows were computed from orders them.
+        based_on = F.lit(previous.name if previous else "")
+        tables = {"differences": latest, "totals": _summed(moved)}
+        stamped = {name: rows.withColumn("based_on", based_on) for name, rows in tables.items()}
+        upsert(spark, ledger, stamped, {"differences": "customer_id", "totals": "contract"}, ["based_on"])
+
+
 def _with_differences(accounts: DataFrame) -> DataFrame:
     """What each account adds to the figures by going from ``old_flag`` to ``churn_flag``; null is no label."""
     churned = "IF(churn_flag = 1, 1L, 0L) - IF(old_flag = 1, 1L, 0L)"
@@ -115,4 +141,5 @@ def _with_differences(accounts: DataFrame) -> DataFrame:
 
 
 def _summed(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("contract").agg(*(F.sum(figure).alias(figure) for figure in _FIGURES))
+    sums = rows.groupBy("contract").agg(*(F.sum(figure).alias(figure) for figure in _FIGURES))
+    return sums.withColumn("mrr_at_risk", F.col("mrr_at_risk").cast("decimal(24,2)"))

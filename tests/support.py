@@ -84,8 +84,9 @@ def stored_rows(source: str, name: str) -> list[dict]:
 
 
 def land_deployed_model(folder: Path, source: str) -> str:
-    land(folder, "model_features", stored_rows(source, "model_features"))
-    return land(folder, "model_trees", stored_rows(source, "model_trees"))
+    for name in ("model_features", "model_trees", "model_metadata"):
+        land(folder, name, stored_rows(source, name))
+    return str(folder)
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from staywise.session import local_frame
-from staywise.sources import releases, scratch, upserts
+from staywise.sources import scratch, upserts
 from staywise.sources.releases import current, find_current, publish
 from staywise.sources.tables import read_table
 
@@ -40,10 +40,10 @@ def test_a_missing_release_is_reported(spark, tmp_path):
         current(spark, str(tmp_path / "nowhere"))
 
 
-def test_a_document_points_to_a_table_that_is_too_long_for_it(spark, monkeypatch):
-    monkeypatch.setattr(releases, "MAX_DOCUMENT_ROWS", 2)
-    assert releases.embedded(spark.range(2), "numbers") == [{"id": 0}, {"id": 1}]
-    assert releases.embedded(spark.range(3), "numbers") == {"see_table": "numbers"}
+def test_a_document_holds_all_rows_in_order(spark, tmp_path):
+    with publish(spark, str(tmp_path)) as release:
+        release.write_document("numbers", {"many": spark.range(12_000), "none": spark.range(0), "note": {"é": 1}})
+    assert release.read_json("numbers") == {"many": [{"id": n} for n in range(12_000)], "none": [], "note": {"é": 1}}
 
 
 def test_small_upserts_write_only_their_rows_until_a_compaction(spark, tmp_path):
@@ -54,7 +54,7 @@ def test_small_upserts_write_only_their_rows_until_a_compaction(spark, tmp_path)
     written = []
     for batch in batches:
         changes = local_frame(spark, batch, "key int, version int")
-        upserts.upsert(spark, location, {"things": changes}, "key", ["version"])
+        upserts.upsert(spark, location, {"things": changes}, {"things": "key"}, ["version"])
         expected |= {key: max(version, expected.get(key, 0)) for key, version in batch}
         assert sorted(map(tuple, read_table(spark, location, "things").collect())) == sorted(expected.items())
         written.append(spark.read.parquet(current(spark, location).path("things.parquet")).count())

@@ -1,6 +1,7 @@
 """A stream's final tables must not depend on how its input is cut, ordered, repeated or interrupted."""
 
 import random
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -10,6 +11,7 @@ import pytest
 from staywise.plans import scoring, warehouse
 from staywise.plans.warehouse_sql import LOAD_WAREHOUSE
 from staywise.schema import WAREHOUSE_COLUMNS
+from staywise.sources.releases import current
 from staywise.sources.tables import has_table, read_table
 from staywise.streaming import requests as request_streams
 from staywise.streaming import requests_sql, warehouse_sql
@@ -19,10 +21,15 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     extract_row,
+    keyed,
     land,
     land_deployed_model,
+    land_warehouse,
+    plan_of,
     rows_of,
     stored_rows,
+    subscriber,
+    update,
 )
 
 STREAMS = [
@@ -51,6 +58,12 @@ def forget_last_commit(output: str) -> None:
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
+def quarantine_of(spark, output: str):
+    if has_table(spark, output, "requests"):
+        return read_table(spark, output, "requests").where("outcome = 'quarantine'").select("*", "as_sent.*")
+    return read_table(spark, output, "quarantine")
+
+
 @pytest.mark.parametrize(("job", "table", "statement"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
 def test_resuming_over_shuffled_pieces(spark, whole, tmp_path, configured, job, table, statement):
     configured({"spark.sql.session.timeZone": "Pacific/Auckland", "spark.sql.shuffle.partitions": "3"})
@@ -59,6 +72,8 @@ def test_resuming_over_shuffled_pieces(spark, whole, tmp_path, configured, job,
         land(source, name, stored_rows(whole, name))
     rows = stored_rows(whole, table)
     random.Random(1).shuffle(rows)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    checkpoints = set(scratch.glob("*/rdd-*"))
 
     job(spark, source, output).collect()
     for piece in (rows[:500], rows[500:-60]):
@@ -70,11 +85,11 @@ def test_resuming_over_shuffled_pieces(spark, whole, tmp_path, configured, job,
     job(spark, source, output, bytes_per_batch=1)
 
     assert_matches_sql(job(spark, source, output), statement, whole)
+    assert set(scratch.glob("*/rdd-*")) <= checkpoints
     if job in QUARANTINES_LIKE:
         QUARANTINES_LIKE[job](spark, whole, str(tmp_path / "batch"))
-        streamed = rows_of(read_table(spark, output, "quarantine"))
-        batched = rows_of(read_table(spark, str(tmp_path / "batch"), "quarantine"))
-        assert_same_rows(streamed, batched)
+        batched = read_table(spark, str(tmp_path / "batch"), "quarantine")
+        assert_same_rows(rows_of(quarantine_of(spark, output).select(*batched.columns)), rows_of(batched))
 
 
 def test_batch_jobs_can_read_a_streamed_warehouse(spark, small, tmp_path):
@@ -84,6 +99,44 @@ def test_batch_jobs_can_read_a_streamed_warehouse(spark, small, tmp_path):
     assert_matches_sql(warehouse.customer_360(spark, output), LOAD_WAREHOUSE, small)
 
 
+def test_a_streamed_warehouse_can_be_maintained_in_place_and_streamed_on(spark, tmp_path):
+    feed, location = str(tmp_path / "feed"), str(tmp_path / "warehouse")
+    first = [extract_row(number, name, 5) for number, name in enumerate("abc")]
+    first += [extract_row(3, " A", tenure="n/a"), extract_row(4, None)]
+    warehouse_streams.stream_load_extract(spark, land(feed, "subscriber_extract", first), location)
+    land(feed, "status_updates", [update(1, "a", 6, "erase"), update(2, "b", 6, "label", "Yes")])
+    for job in (warehouse.relabel_churn_status, warehouse.erase_customers):
+        job(spark, feed, location, warehouse=location)
+    assert len(current(spark, location).read_json("releases_to_expire")) == 2
+
+    late = [extract_row(5, "b", 1, tenure="1"), extract_row(6, "d", 7), extract_row(7, None)]
+    warehouse_streams.stream_load_extract(spark, land(feed, "subscriber_extract", late), location)
+    assert set(keyed(read_table(spark, location, "quarantine"), "row_id")) == {4, 7}
+    delivery = land(tmp_path / "delivery", "subscriber_extract", [extract_row(8, "c", 9, tenure="9")])
+    warehouse.merge_extract(spark, delivery, location, warehouse=location)
+
+    last = [extract_row(9, "c", 8, tenure="8"), extract_row(10, "d", 8, tenure="8")]
+    view = warehouse_streams.stream_load_extract(spark, land(feed, "subscriber_extract", last), location)
+    found = sorted(view.select("customer_id", "tenure", "churn").collect())
+    assert found == [("b", 20, "Yes"), ("c", 9, "No"), ("d", 8, "No")]
+
+
+def test_relabelling_the_warehouse_meanwhile_does_not_double_the_figures(spark, tmp_path):
+    source, output = land_warehouse(tmp_path / "source", [subscriber("a"), subscriber("b")]), str(tmp_path / "output")
+    land(source, "status_updates", [update(1, "a", 0, "label", "Yes")])
+    warehouse_streams.stream_churn_by_contract(spark, source, output)
+    warehouse.relabel_churn_status(spark, source, source)
+    land(source, "status_updates", [update(2, "b", 0, "label", "No")])
+    assert warehouse_streams.stream_churn_by_contract(spark, source, output).collect() == [("One year", 2, 1, 50, 50)]
+
+
+def test_requests_are_read_once_and_deduplicated_before_they_are_scored(spark, small):
+    judged = request_streams._judged(spark, small, None, 1 << 30)
+    steps = re.findall(r"^\(\d+\) (\w+)", plan_of(judged), re.MULTILINE)
+    assert steps.count("StreamingRelation") == steps.count("ArrowEvalPython") == 1
+    assert steps.index("StreamingDeduplicate") < steps.index("ArrowEvalPython")
+
+
 def test_a_continuous_stream_picks_up_new_files_until_it_is_stopped(spark, tmp_path):
     source, output = land(tmp_path / "source", "subscriber_extract", [extract_row(1, "a")]), str(tmp_path / "output")
 

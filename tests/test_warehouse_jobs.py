@@ -60,13 +60,28 @@ def test_a_bucketed_warehouse_is_joined_without_a_shuffle(spark, small, tmp_path
     assert [buckets_for(rows) for rows in (0, 10**6, 10**9, 10**13)] == [0, 0, 256, 65_536]
 
 
+def test_maintenance_keeps_the_buckets(spark, small, tmp_path, like_a_cluster):
+    warehouse.load_warehouse(spark, small, str(tmp_path), buckets=4)
+    for job in (warehouse.relabel_churn_status, warehouse.merge_extract, warehouse.erase_customers):
+        job(spark, small, str(tmp_path), warehouse=str(tmp_path))
+        assert "Exchange" not in plan_of(warehouse.customer_360(spark, str(tmp_path)))
+
+
+@pytest.mark.parametrize("first_line", ["swapped header", "record"])
+def test_a_csv_file_is_refused_unless_its_header_names_the_fields_in_order(spark, tmp_path, first_line):
+    swapped = ",".join(EXTRACT_FIELDS.values()).replace("partner,dependents", "dependents,partner")
+    (tmp_path / "B.CSV").write_text(f"{swapped if first_line == 'swapped header' else csv_line('a')}\n{csv_line('b')}")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        warehouse.load_warehouse(spark, str(tmp_path))
+
+
 def test_csv_files_load_in_order_of_delivery(spark, tmp_path):
     # Made-up files; two of the lines are damaged on purpose.
     inbox, output, header = tmp_path / "inbox", str(tmp_path / "warehouse"), ",".join(EXTRACT_FIELDS.values())
     inbox.mkdir()
     older = [header, csv_line("a", tenure="1"), csv_line("b", tenure="1"), csv_line("b", tenure="2"), "c,Male"]
     quoted = csv_line("a", tenure="3", paymentmethod='"Gift, ""boxed"""', totalcharges=" ")
-    newer = [header, quoted, csv_line("d") + ",x"]
+    newer = [header.replace("customerid", "customerID"), quoted, csv_line("d") + ",x"]
     (inbox / "z.csv").write_text("\n".join(older))
     os.utime(inbox / "z.csv", (1e9, 1e9))
     (inbox / "a.csv").write_text("\r\n".join(newer), encoding="utf-8-sig")
@@ -106,7 +121,7 @@ def test_unusable_updates_are_quarantined_once(spark, tmp_path):
     updates = [update(1, "a", 0, "label", "Yes"), update(2, "a", 1, "label", "yes"), update(3, None, 2, None)]
     land(source, "status_updates", [*updates, update(4, "A", 0, "revoke"), update(5, "a", 3, "erase")] * 2)
     assert warehouse.relabel_churn_status(spark, source, output).collect() == [("a", "Yes", 1, 1)]
-    quarantine = keyed(read_table(spark, output, "quarantine"), "update_id")
+    quarantine = keyed(read_table(spark, output, "quarantined_updates"), "update_id")
     assert {key: row["reasons"] for key, row in quarantine.items()} == {
         2: ["unknown label"],
         3: ["unknown customer", "unknown kind"],
