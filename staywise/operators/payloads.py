@@ -1,22 +1,19 @@
-"""Unpacking JSON batch bodies into typed, validated customer entries.
-
-Bodies are parsed as VARIANT, which keeps each value's JSON type. ``from_json`` would turn numbers into
-text silently and let one bad element void its neighbours. Numbers written with an exponent are read as
-doubles, all others as decimals.
-"""
+"""Unpacking JSON batch bodies into typed, validated customer entries."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.sqltext import names_where, quoted
+from staywise.functions.sqltext import names_where
 from staywise.operators import requests
+from staywise.operators.batch_json import NUMBER_TYPE, read_elements
 from staywise.schema import REQUEST_TYPES
 from staywise.session import shuffle_tasks
 
 ENTRY_KEY = ("batch_id", "entry_no")
 
-_PLAIN_DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?\z"
-_ABSENT = "VOID"
+_ELEMENTS = "array<struct<raw: string, fields: array<string>, mistyped: array<string>>>"
+_ELEMENT = pa.struct({"raw": pa.string(), "fields": pa.list_(pa.string()), "mistyped": pa.list_(pa.string())})
 
 
 def unpack(batches: DataFrame) -> DataFrame:
@@ -35,7 +32,7 @@ def unpack(batches: DataFrame) -> DataFrame:
         "status",
         *(f"IF(status = 'valid', {field}, NULL) AS {field}" for field in REQUEST_TYPES),
         "reasons",
-        "CASE status WHEN 'bad_batch' THEN bad_body WHEN 'rejected' THEN to_json(element) END AS raw",
+        "CASE status WHEN 'bad_batch' THEN bad_body WHEN 'rejected' THEN element.raw END AS raw",
     )
 
 
@@ -45,46 +42,36 @@ def quarantined(entries: DataFrame) -> DataFrame:
 
 
 def _elements(batches: DataFrame) -> DataFrame:
-    # Of repeated names the last counts, as in most JSON readers; by default Spark rejects the document.
-    batches.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores text after the first value. Enclosing the body in an array that ends with its own
-    # hash exposes such text: only a body that is exactly one JSON value leaves the hash in second place.
-    sealed = batches.withColumn("json", F.expr("try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"))
-    parsed = sealed.selectExpr(
-        "batch_id",
-        "body",
-        "try_variant_get(json, '$[1]', 'bigint') <=> xxhash64(body) AS well_formed",
-        "try_variant_get(json, '$[0].customers', 'array<variant>') AS customers",
-    )
-    usable = "well_formed AND array_size(customers) > 0"
-    elements = parsed.selectExpr(
+    def read(bodies: pa.Array) -> pa.Array:
+        return pa.concat_arrays([pa.array([read_elements(body.as_py())], pa.list_(_ELEMENT)) for body in bodies])
+
+    # Otherwise Catalyst copies the call into every use of its result.
+    customers = F.arrow_udf(read, _ELEMENTS).asNondeterministic()(F.make_valid_utf8("body"))
+    parsed = batches.withColumn("customers", customers).selectExpr(
         "batch_id",
-        "well_formed",
-        f"IF({usable}, NULL, body) AS bad_body",
-        f"IF({usable}, customers, NULL) AS customers",
+        "customers",
+        "customers IS NOT NULL AS well_formed",
+        "IF(array_size(customers) > 0, NULL, body) AS bad_body",
     )
-    exploded = elements.selectExpr("*", "posexplode_outer(customers) AS (place, element)").drop("customers")
+    exploded = parsed.selectExpr("*", "posexplode_outer(customers) AS (place, element)").drop("customers")
     return exploded.withColumn("entry_no", F.expr("coalesce(place + 1, 0)")).drop("place")
 
 
 def _judge(elements: DataFrame) -> DataFrame:
     """Read each field under its declared type, numbers still unrounded, and give the row its status."""
     columns, faults = [], {}
-    for field, kind in REQUEST_TYPES.items():
-        text = f"try_variant_get(element, '$.{field}', 'string')"
-        columns.append(f"coalesce(schema_of_variant(variant_get(element, '$.{field}')), '{_ABSENT}') AS {field}_type")
-        if kind == "string":
-            columns.append(f"{text} AS {field}")
-            mistyped = f"{field}_type != 'STRING'"
-        else:
-            readable = f"{field}_type != 'STRING' OR {text} RLIKE {quoted(_PLAIN_DECIMAL)}"
-            columns.append(f"IF({readable}, {_unrounded(text)}, NULL) AS {field}")
-            mistyped = f"try_cast({field} AS {kind}) IS NULL" + (f" OR {field} % 1 != 0" if kind == "int" else "")
-        faults[field] = f"{field}_type != '{_ABSENT}' AND ({mistyped}) OR {requests.FAULTS.get(field, 'false')}"
+    for place, (field, kind) in enumerate(REQUEST_TYPES.items()):
+        columns.append(f"CAST(element.fields[{place}] AS {kind if kind == 'string' else NUMBER_TYPE}) AS {field}")
+        tests = [f"array_contains(element.mistyped, '{field}')", requests.FAULTS.get(field, "false")]
+        if kind != "string":
+            tests.append(f"{field} IS NOT NULL AND try_cast({field} AS {kind}) IS NULL")
+        if kind == "int":
+            tests.append(f"{field} % 1 != 0")
+        faults[field] = " OR ".join(tests)
     reasons = (
         F.when(~F.col("well_formed"), F.lit(["malformed JSON"]))
         .when(F.col("entry_no") == 0, F.lit(["no customers"]))
-        .when(F.expr("try_variant_get(element, '$', 'map<string,variant>') IS NULL"), F.lit(["not an object"]))
+        .when(F.col("element.fields").isNull(), F.lit(["not an object"]))
         .otherwise(names_where(faults))
     )
     return (
@@ -92,9 +79,3 @@ def _judge(elements: DataFrame) -> DataFrame:
         .withColumn("reasons", reasons)
         .withColumn("status", F.expr("IF(entry_no = 0, 'bad_batch', IF(size(reasons) = 0, 'valid', 'rejected'))"))
     )
-
-
-def _unrounded(text: str) -> str:
-    """SQL for a number at 28 decimals. One that is too small for that stays non-zero, so the checks see it."""
-    number = f"try_cast({text} AS decimal(38,28))"
-    return f"IF({number} = 0, CAST(signum(try_cast({text} AS double)) * 1e-28 AS decimal(38,28)), {number})"

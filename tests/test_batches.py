@@ -33,7 +33,7 @@ FINE = '{"tenure": 3, "monthly_charges": 20}'
 VALUES = [
     *("0", "1", "-0.0", "9.0", "9.5", "120", "121", "500", "500.004", "-0.004", "1.005", "2.675", "1e2", "12E-1"),
     *("1e400", "1e-400", "1e-30", "-1e-30", "99999999.994", "99999999.995"),
-    *("1" + "0" * 45, "0.30000000000000004", "4294967299"),
+    *("1" + "0" * 45, "0.30000000000000004", "4294967299", "9" * 1100, "500." + "0" * 28 + "1"),
     *("true", "false", "null", "[]", "[1]", "{}", '""', '"7"', '"007"', '"7.0"', '"-0"', '" 7"', '"7\\n"', '"1e1"'),
     *('"7."', '"NaN"', '"Male"', '"M\\u0061le"', '"male"', '"null"'),
 ]
@@ -55,11 +55,6 @@ BODIES = [
 ]
 
 
-def read_number(text: str) -> Decimal:
-    """Plain decimals are exact; a number with an exponent is a double."""
-    return Decimal(repr(float(text)) if "e" in text.lower() else text)
-
-
 def read_entry(element) -> dict | None:
     if not isinstance(element, dict) or element.get("tenure") is None or element.get("monthly_charges") is None:
         return None
@@ -89,7 +84,7 @@ def read_batches(source: str) -> list[dict]:
     rows = []
     for batch_id, body in {row["batch_id"]: row["body"] for row in stored_rows(source, "batch_payloads")}.items():
         try:
-            elements = json.loads(body, parse_float=read_number, parse_int=Decimal, parse_constant=int)["customers"]
+            elements = json.loads(body, parse_float=Decimal, parse_int=Decimal, parse_constant=int)["customers"]
         except (ValueError, TypeError, KeyError):
             elements = None
         if not isinstance(elements, list) or not elements:
@@ -122,6 +117,15 @@ def test_entries_are_read_as_a_strict_json_reader_would(spark, source, tmp_path)
     assert all(row["reasons"] for row in quarantine)
 
 
+def test_deep_nesting_affects_only_its_own_element(spark, tmp_path):
+    deep = '[{"a": "]", "b":' * 50_000 + "0" + "}]" * 50_000
+    sound = f'{{"customers": [{FINE[:-1]}, "x": {deep}}}, {FINE[:-1]}, "gender": {deep}}}, {FINE}]}}'
+    bodies = enumerate([sound, sound.replace('"b":0', '"b":'), sound.replace("0}]", "0", 1)])
+    source = land(tmp_path, "batch_payloads", [{"batch_id": number, "body": body} for number, body in bodies])
+    statuses = [row.status for row in sorted(scoring.parse_batch_payloads(spark, source).collect())]
+    assert statuses == ["valid", "rejected", "valid", "bad_batch", "bad_batch"]
+
+
 def test_entries_score_like_subscribers_with_the_same_fields(spark, source, tmp_path):
     valid = {f"{row['batch_id']}/{row['entry_no']}": row for row in read_batches(source) if row["status"] == "valid"}
     book = land_warehouse(tmp_path, [subscriber(key) | entry | {"customer_id": key} for key, entry in valid.items()])
@@ -159,7 +163,8 @@ def test_summaries_add_up_their_batch(spark, source, tmp_path):
 def test_json_files_are_scored_once_even_without_a_dictionary(spark, small, tmp_path):
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     inbox.mkdir()
-    (inbox / "17.json").write_text(f'{{\n"customers": [\n{FINE},\n{{"tenure": -1, "gender": 5}}]}}\n')
+    (inbox / "2.json").touch()
+    (inbox / "17.JSON").write_text(f'{{\n"customers": [\n{FINE},\n{{"tenure": -1, "gender": 5}}]}}\n')
     (inbox / "cut off.json").write_text('{"customers": [')
     model = land(tmp_path / "model", "model_trees", stored_rows(small, "model_trees"))
     for _ in range(2):
@@ -167,7 +172,8 @@ def test_json_files_are_scored_once_even_without_a_dictionary(spark, small, tmp_
     (entry,) = rows_of(read_table(spark, output, "scored_entries"))
     assert (entry["batch_id"], entry["risk_level"], entry["recommended_action"]) == (17, "High", "contract_offer")
     assert entry["risk_factors"] == entry["protective_factors"] == []
-    quarantine = keyed(read_table(spark, output, "quarantine"), "status")
+    assert read_table(spark, output, "quarantine").where("batch_id = 2").first().status == "bad_batch"
+    quarantine = keyed(read_table(spark, output, "quarantine").where("batch_id != 2"), "status")
     assert quarantine["rejected"]["reasons"] == ["gender", "monthly_charges", "tenure"]
     assert quarantine["bad_batch"]["reasons"] == ["malformed JSON"]
     assert quarantine["bad_batch"]["raw"] == '{"customers": ['
