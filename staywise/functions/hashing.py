@@ -4,6 +4,7 @@ Unlike ``rand`` and ``sample`` it ignores partitioning and row order, so a retri
 cluster draws the same values. Each ``purpose`` is an independent sequence.
 """
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,3 +24,10 @@ def random_below(bound: Column | int, key: Column | str, purpose: str, seed: int
 def random_fraction(key: Column | str, purpose: str, seed: int = SEED) -> Column:
     """A uniformly distributed double in [0, 1)."""
     return F.shiftrightunsigned(random_bits(key, purpose, seed), 11) / float(2**53)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Within a task, scramble unsigned 64-bit integers one to one. The constants are those of SplitMix64."""
+    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
+    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
+    return values ^ (values >> 31)

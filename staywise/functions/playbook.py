@@ -20,12 +20,12 @@ PLAYBOOK = (
     Play(
         "contract_offer",
         "contract = 'Month-to-month' AND tenure < 12",
-        "Propose a one-year term and discount its first two bills.",
+        "Propose a 12-month contract and discount its first two months.",
     ),
     Play(
         "free_tech_support",
         "tech_support = 'No' AND internet_service != 'No'",
-        "Give half a year of tech support at no charge.",
+        "Give six months of tech support for free.",
     ),
     Play("autopay_credit", "manual_payment_flag = 1", "Grant a small credit for switching to automatic payment."),
     Play(

@@ -18,7 +18,7 @@ from staywise.settings import DEFAULT_THRESHOLD_PCT
 
 
 class Classifier(Protocol):
-    """A fitted model of rows that have the array ``features``."""
+    """A fitted model of rows that ``Encoder.encode`` has encoded."""
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``churn_probability``."""
@@ -29,7 +29,7 @@ class Classifier(Protocol):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded rows to fit on (``customer_id``, ``churn_flag``, ``features``), with their class sizes."""
+    """Encoded rows to fit on (``customer_id``, ``churn_flag``, ``features``, ``sparse``), with their class sizes."""
 
     rows: DataFrame
     sizes: ClassSizes
@@ -48,13 +48,7 @@ class TrainingSet:
 
     def balanced(self) -> DataFrame:
         """The rows with ``label`` and a ``weight`` that gives each class half of the total."""
-        return self._weighted(*(self.sizes.total / (2 * size) for size in self.sizes))
-
-    def churners_upweighted(self) -> DataFrame:
-        """The rows with ``label`` and ``weight``: 1, but for churners the number of retained per churner."""
-        return self._weighted(self.sizes.retained / self.sizes.churners, 1.0)
-
-    def _weighted(self, churner: float, retained: float) -> DataFrame:
+        churner, retained = (self.sizes.total / (2 * size) for size in self.sizes)
         weight = F.when(is_churner(), churner).otherwise(retained)
         return self.rows.withColumns({"label": is_churner().cast("double"), "weight": weight})
 
@@ -83,10 +77,11 @@ class ChurnModel:
         return decide(self.score(inputs), self.name, self.threshold_pct)
 
     def decide_with_reasons(self, inputs: DataFrame) -> DataFrame:
-        """Like ``decide``, with the factor lists. A model without wording still scores, with empty lists."""
+        """Like ``decide``, with factor lists and ``explanations_enabled``. Without wording the lists are empty."""
+        marked = inputs.withColumn("explanations_enabled", F.lit(self.wording is not None))
         if self.wording is None:
-            return reasons.without_factors(self.decide(inputs))
-        explained = reasons.with_factors(self.explain(inputs), self.encoder, self.wording)
+            return reasons.without_factors(self.decide(marked))
+        explained = reasons.with_factors(self.explain(marked), self.encoder, self.wording)
         return decide(explained, self.name, self.threshold_pct)
 
 

@@ -1,51 +1,81 @@
-"""The model in service, stored as the tables ``model_trees`` and ``model_features``."""
+"""The stored models: the tables ``model_trees`` and ``model_features``, which ``model_metadata`` describes."""
 
 from dataclasses import replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.sqltext import listed
 from staywise.models.base import ChurnModel
 from staywise.models.logistic import LinearModel
 from staywise.models.trees import TreeEnsemble
-from staywise.operators.encoding import Encoder
-from staywise.operators.wording import Wording, label_for
+from staywise.operators.background import mean_background
+from staywise.operators.encoding import MAX_TEXT_VALUES, Encoder
+from staywise.operators.wording import Dictionary
 from staywise.schema import NUMERIC_INPUTS
 from staywise.settings import DEPLOYED_THRESHOLD_PCT
 from staywise.sources.scratch import collect_bounded
-from staywise.sources.tables import read_table
+from staywise.sources.tables import read_if_present, read_table
 
-MAX_FEATURES = 10_000
+# The names under which ``model_metadata`` describes the two stored models.
+FOREST, LINEAR = "forest", "logistic"
 
 
 def load_forest(spark: SparkSession, source: str) -> ChurnModel:
     """The deployed forest for scoring alone; it reads just the features that its trees split on."""
     trees = read_table(spark, source, "model_trees")
-    used = trees.selectExpr("explode(nodes.feature) AS feature").dropna().distinct()
-    names = sorted(row.feature for row in collect_bounded(used, MAX_FEATURES, "features in the forest"))
-    return _forest(trees, names or NUMERIC_INPUTS[:1])
+    return _forest(trees, _split_features(trees) or list(NUMERIC_INPUTS[:1]))
 
 
 def load_explainable_forest(spark: SparkSession, source: str) -> ChurnModel:
     """The deployed forest over all features of the dictionary, with their labels and concepts."""
-    dictionary = _dictionary(spark, source)
-    forest = _forest(read_table(spark, source, "model_trees"), [entry.feature for entry in dictionary])
-    wording = (Wording(label_for(entry.feature, entry.phrase), entry.concept) for entry in dictionary)
-    return replace(forest, wording=tuple(wording))
+    dictionary = Dictionary.read(spark, source)
+    if not dictionary.entries:
+        raise ValueError(f"Explanations need the dictionary model_features, which is absent or empty in {source}.")
+    forest = _forest(read_table(spark, source, "model_trees"), list(dictionary.entries))
+    return replace(forest, wording=dictionary.wording(forest.encoder))
+
+
+def load_linear_model(spark: SparkSession, source: str, book: DataFrame, intercept: float = 0.0) -> ChurnModel:
+    """The dictionary's log-odds weights, explained against the mean of ``book``; without any, the intercept alone."""
+    dictionary = Dictionary.read(spark, source)
+    if not dictionary.entries:
+        return ChurnModel(LINEAR, Encoder.unscaled(NUMERIC_INPUTS[:1]), LinearModel(np.zeros(1), intercept))
+    encoder = Encoder.unscaled(dictionary.entries)
+    classifier = LinearModel(np.array([entry.weight for entry in dictionary.entries.values()]), intercept)
+    background = mean_background(encoder.encode(book), len(encoder.columns))
+    return ChurnModel(LINEAR, encoder, classifier, wording=dictionary.wording(encoder), background=background)
 
 
-def load_linear_model(spark: SparkSession, source: str) -> ChurnModel:
-    """The dictionary's log-odds weights. It stores no intercept, so only differences in log-odds mean anything."""
-    dictionary = _dictionary(spark, source)
-    weights = np.array([entry.weight for entry in dictionary])
-    return ChurnModel("linear", Encoder.unscaled(entry.feature for entry in dictionary), LinearModel(weights, 0.0))
+def explainable_models(spark: SparkSession, source: str) -> list[str]:
+    """The stored models that can be explained. The forest needs every feature it splits on to be in the dictionary."""
+    known = Dictionary.read(spark, source).entries.keys()
+    if not known:
+        return []
+    trees = read_if_present(spark, source, "model_trees")
+    return [LINEAR, FOREST] if set(_split_features(trees)) <= known and not trees.isEmpty() else [LINEAR]
 
 
-def _dictionary(spark: SparkSession, source: str) -> list[Row]:
-    entries = collect_bounded(read_table(spark, source, "model_features"), MAX_FEATURES, "model features")
-    return sorted(entries, key=lambda entry: entry.feature)
+def described_models(spark: SparkSession, source: str, book: DataFrame) -> list[tuple[ChurnModel, bool]]:
+    """Each stored model with the name, threshold and intercept of its metadata, and whether it is deployed."""
+    metadata = read_table(spark, source, "model_metadata").where(F.col("model_name").isin(FOREST, LINEAR))
+    described = metadata.select("model_name", "deployed", "decision_threshold", "intercept")
+    models = []
+    for name, deployed, threshold, intercept in sorted(described.dropDuplicates(["model_name"]).collect()):
+        if name == LINEAR:
+            model = load_linear_model(spark, source, book, intercept or 0.0)
+        elif FOREST in explainable_models(spark, source):
+            model = load_explainable_forest(spark, source)
+        else:
+            model = load_forest(spark, source)
+        models.append((replace(model, name=name, threshold_pct=round(100 * threshold)), deployed))
+    return models
+
+
+def _split_features(trees: DataFrame) -> list[str]:
+    used = trees.selectExpr("explode(nodes.feature) AS feature").dropna().distinct()
+    return sorted(row.feature for row in collect_bounded(used, MAX_TEXT_VALUES, "features in the forest"))
 
 
 def _forest(trees: DataFrame, features: list[str]) -> ChurnModel:

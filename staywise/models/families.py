@@ -9,19 +9,18 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 
 from staywise.models.base import Classifier, TrainingSet
-from staywise.models.ensembles import SparkTrees, fit_boosted, fit_forest
+from staywise.models.boosting import fit_boosted, fit_boosted_together
+from staywise.models.forest import fit_forest
 from staywise.models.knn import NeighbourVote, fit_knn
 from staywise.models.logistic import LinearModel, fit_logistic, fit_logistic_path
 from staywise.models.svm import KernelSvm, fit_svm
+from staywise.models.trees import TreeEnsemble
 from staywise.operators.background import Background, clustered_background, sampled_background
 from staywise.settings import SEED
 from staywise.sources.releases import Release
 
 TRIALS = 15
 
-# Spark ML needs a depth limit. At this one it is the leaf size that stops nearly every branch.
-DEEP = 16
-
 
 @dataclass(frozen=True)
 class Family:
@@ -62,11 +61,11 @@ LOGISTIC = Family(
 FOREST = Family(
     "forest",
     fit_forest,
-    SparkTrees.load,
-    candidate={"trees": 400, "max_depth": DEEP, "min_leaf_rows": 3},
+    TreeEnsemble.load,
+    candidate={"trees": 400, "max_depth": None, "min_leaf_rows": 3},
     space={
         "trees": [300, 500],
-        "max_depth": [6, 8, 12, DEEP],
+        "max_depth": [6, 8, 12, None],
         "min_leaf_rows": [1, 3, 5, 10],
         "columns": ["sqrt", 0.4, 0.6],
     },
@@ -74,7 +73,7 @@ FOREST = Family(
 BOOSTED = Family(
     "boosted",
     fit_boosted,
-    SparkTrees.load,
+    TreeEnsemble.load,
     candidate={"trees": 400},
     space={
         "trees": [300, 500, 800],
@@ -82,8 +81,10 @@ BOOSTED = Family(
         "learning_rate": [0.02, 0.05, 0.1],
         "row_share": [0.7, 0.85, 1.0],
         "columns": [0.6, 0.8, 1.0],
-        "min_leaf_rows": [4, 12, 24],
+        "min_child_weight": [1, 3, 6],
+        "leaf_penalty": [0.5, 1.0, 3.0],
     },
+    fit_together=fit_boosted_together,
 )
 SVM = Family(
     "svm",

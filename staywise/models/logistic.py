@@ -2,29 +2,32 @@
 
 The matrix has collinear and rare columns, on which Spark ML's L-BFGS takes hundreds of passes and with
 a weak penalty still stops short of the optimum. Newton's method gets there in about ten, and one pass
-serves every penalty of a search. Tasks sum the derivatives of their rows, and Spark adds up the sums.
+serves every penalty of a search. Rows and Hessians are both sparse: a Hessian has an entry only for columns
+that occur together, so thousands of spellings of one input cost thousands of entries, not millions.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
-from staywise.functions.matrices import sigmoid, to_arrays, to_matrix
+from staywise.functions.matrices import sigmoid, to_matrix
 from staywise.functions.sqltext import double, double_array
-from staywise.models.base import TrainingSet, for_spark_ml
+from staywise.models.base import TrainingSet
+from staywise.models.blocks import cached_blocks, total
 from staywise.operators.background import Background
 from staywise.sources.releases import Release
 
-# A Hessian grows with the square of the width; wider matrices are left to L-BFGS.
-MAX_NEWTON_WIDTH = 512
+BLOCK_ROWS = 1024
 MAX_PASSES = 100
 STEP_TOLERANCE = 1e-3
+SOLVER_TOLERANCE = 1e-7
+
+# Per model a loss, a gradient and the values of a sparse Hessian; then the flat positions of those values.
+Derivatives = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -43,17 +46,17 @@ class LinearModel:
         release.write_json("classifier", {"coefficients": self.coefficients.tolist(), "intercept": self.intercept})
 
     def score(self, rows: DataFrame) -> DataFrame:
-        terms = f"zip_with(features, {double_array(self.coefficients)}, (value, weight) -> value * weight)"
+        weights = double_array(self.coefficients)
+        terms = f"zip_with(sparse.slots, sparse.values, (slot, value) -> value * {weights}[slot])"
         log_odds = f"aggregate({terms}, {double(self.intercept)}, (total, term) -> total + term)"
         return rows.selectExpr("*", f"1 / (1 + exp(-{log_odds})) AS churn_probability")
 
     def explain(self, rows: DataFrame, background: Background) -> DataFrame:
         """A column's Shapley value, in log-odds, is its weight times its distance from the background's mean."""
-        terms = enumerate(zip(self.coefficients, background.mean))
-        impacts = (f"{double(weight)} * (features[{slot}] - {double(mean)})" for slot, (weight, mean) in terms)
+        weights, means = double_array(self.coefficients), double_array(background.mean)
+        impacts = f"transform(features, (value, slot) -> {weights}[slot] * (value - {means}[slot]))"
         base_value = double(self.intercept + self.coefficients @ background.mean)
-        added = (f"array({', '.join(impacts)}) AS impacts", f"{base_value} AS base_value")
-        return self.score(rows).selectExpr("*", *added)
+        return self.score(rows).selectExpr("*", f"{impacts} AS impacts", f"{base_value} AS base_value")
 
 
 def fit_logistic(training: TrainingSet, c: float = 1.0) -> LinearModel:
@@ -63,63 +66,78 @@ def fit_logistic(training: TrainingSet, c: float = 1.0) -> LinearModel:
 
 def fit_logistic_path(training: TrainingSet, settings: Sequence[dict]) -> list[LinearModel]:
     """``fit_logistic`` for several values of ``c``, all in the same passes over the rows."""
-    c_values = np.array([setting["c"] for setting in settings])
-    if training.width > MAX_NEWTON_WIDTH:
-        return [_fit_wide(training, c) for c in c_values]
-    rows = training.balanced().select("features", "label", "weight")
-    penalties = np.append(np.ones(training.width), 0) / c_values[:, None]
+    penalties = np.append(np.ones(training.width), 0) / np.array([[setting["c"]] for setting in settings])
     weights, steps = np.zeros_like(penalties), np.zeros_like(penalties)
-    best = np.full(len(c_values), np.inf)
-    unsettled = np.arange(len(c_values))
-    for _ in range(MAX_PASSES):
-        for model, (loss, gradient, hessian) in zip(unsettled, _derivatives(rows, weights[unsettled])):
-            objective = loss + penalties[model] @ np.square(weights[model]) / 2
-            if objective > best[model] * (1 + 1e-12):
-                steps[model] /= 2
-                weights[model] += steps[model]
-            else:
-                best[model] = objective
-                slope = gradient + penalties[model] * weights[model]
-                steps[model] = np.linalg.solve(hessian + np.diag(penalties[model]), slope)
-                weights[model] -= steps[model]
-        unsettled = unsettled[np.abs(steps[unsettled]).max(axis=1) > STEP_TOLERANCE]
-        if not len(unsettled):
-            return [LinearModel(fitted[:-1], float(fitted[-1])) for fitted in weights]
+    best, unsettled = np.full(len(settings), np.inf), np.arange(len(settings))
+    rows = training.balanced().select("sparse.*", "label", "weight")
+    with cached_blocks(rows, partial(_block, training.width), BLOCK_ROWS) as blocks:
+        for _ in range(MAX_PASSES):
+            now, ridge = weights[unsettled], penalties[unsettled]
+            loss, gradient, hessian, positions = total(blocks, partial(_derivatives, now), _add_derivatives)
+            objective = loss + (ridge * np.square(now)).sum(axis=1) / 2
+            overshot = (objective > best[unsettled] * (1 + 1e-12))[:, None]
+            step = np.where(overshot, steps[unsettled] / 2, _solve(hessian, positions, ridge, gradient + ridge * now))
+            weights[unsettled] += np.where(overshot, step, -step)
+            steps[unsettled], best[unsettled] = step, np.minimum(objective, best[unsettled])
+            unsettled = unsettled[np.abs(step).max(axis=1) > STEP_TOLERANCE]
+            if not len(unsettled):
+                return [LinearModel(fitted[:-1], float(fitted[-1])) for fitted in weights]
     raise RuntimeError(f"The logistic regression has not converged after {MAX_PASSES} passes.")
 
 
-def _derivatives(rows: DataFrame, weights: np.ndarray) -> list[tuple[float, np.ndarray, np.ndarray]]:
-    """One pass: the log loss, its gradient and its Hessian at each row of ``weights``."""
-    size = weights.shape[1]
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(weights), 1 + size + size**2))
-        for batch in batches:
-            matrix = np.column_stack([to_matrix(batch["features"]), np.ones(len(batch))])
-            label, weight = batch["label"].to_numpy(), batch["weight"].to_numpy()
-            for total, log_odds in zip(sums, weights @ matrix.T):
-                chance = sigmoid(log_odds)
-                scaled = matrix * np.sqrt(weight * chance * (1 - chance))[:, None]
-                total[0] += weight @ (np.logaddexp(0, log_odds) - label * log_odds)
-                total[1 : size + 1] += (weight * (chance - label)) @ matrix
-                total[size + 1 :] += (scaled.T @ scaled).ravel()
-        yield pa.record_batch({"model": np.arange(len(weights)), "sums": to_arrays(sums)})
-
-    partial_sums = rows.mapInArrow(sum_partition, "model bigint, sums array<double>")
-    totals = dict(partial_sums.groupBy("model").agg(Summarizer.sum(array_to_vector("sums"))).collect())
-    in_order = (totals[model].toArray() for model in range(len(weights)))
-    return [(total[0], total[1 : size + 1], total[size + 1 :].reshape(size, size)) for total in in_order]
-
-
-def _fit_wide(training: TrainingSet, c: float) -> LinearModel:
-    # Spark averages the loss over the weights, which sum to the number of rows.
-    estimator = LogisticRegression(
-        featuresCol="vector",
-        weightCol="weight",
-        regParam=1 / (c * training.sizes.total),
-        standardization=False,
-        maxIter=2000,
-        tol=1e-10,
-    )
-    fitted = estimator.fit(for_spark_ml(training.balanced(), training.width))
-    return LinearModel(fitted.coefficients.toArray(), fitted.intercept)
+def _block(width: int, batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The columns that the rows use, the intercept's among them; the rows' entries in those; labels and weights."""
+    slots = np.column_stack([to_matrix(batch["slots"]), np.full(len(batch), width)])
+    used, places = np.unique(slots, return_inverse=True)
+    values = np.column_stack([to_matrix(batch["values"]), np.ones(len(batch))])
+    return used, places.astype(np.int32), values, batch["label"].to_numpy(), batch["weight"].to_numpy()
+
+
+def _derivatives(weights: np.ndarray, block: tuple[np.ndarray, ...]) -> Derivatives:
+    used, places, values, label, weight = block
+    matrix = np.zeros((len(label), len(used)))
+    np.put_along_axis(matrix, places, values, axis=1)
+    present = (matrix != 0).astype(np.float32)
+    first, second = np.nonzero(present.T @ present)
+
+    log_odds = weights[:, used] @ matrix.T
+    chances = sigmoid(log_odds)
+    gradient = np.zeros_like(weights)
+    gradient[:, used] = (weight * (chances - label)) @ matrix
+    scaled = (matrix * roots[:, None] for roots in np.sqrt(weight * chances * (1 - chances)))
+    hessian = np.array([(rows.T @ rows)[first, second] for rows in scaled])
+    loss = (np.logaddexp(0, log_odds) - label * log_odds) @ weight
+    return loss, gradient, hessian, used[first] * weights.shape[1] + used[second]
+
+
+def _add_derivatives(these: Derivatives, those: Derivatives) -> Derivatives:
+    positions = np.concatenate([these[3], those[3]])
+    order = np.argsort(positions, kind="stable")
+    heads = np.flatnonzero(np.diff(positions[order], prepend=-1))
+    hessian = np.add.reduceat(np.hstack([these[2], those[2]])[:, order], heads, axis=1)
+    return these[0] + those[0], these[1] + those[1], hessian, positions[order[heads]]
+
+
+def _solve(hessian: np.ndarray, positions: np.ndarray, ridge: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Every model's Newton step, by conjugate gradients scaled with the diagonal."""
+    row, column = np.divmod(positions, slope.shape[1])
+    heads = np.flatnonzero(np.diff(row, prepend=-1))
+    diagonal = ridge.copy()
+    diagonal[:, row[row == column]] += hessian[:, row == column]
+
+    def dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.maximum((left * right).sum(axis=1, keepdims=True), np.finfo(float).tiny)
+
+    step, residual, direction = np.zeros_like(slope), slope.copy(), slope / diagonal
+    size = dot(residual, direction)
+    small_enough = size * SOLVER_TOLERANCE**2
+    for _ in range(20 * slope.shape[1]):
+        if (size <= small_enough + np.finfo(float).tiny).all():
+            break
+        bent = ridge * direction
+        bent[:, row[heads]] += np.add.reduceat(hessian * direction[:, column], heads, axis=1)
+        length = size / dot(direction, bent) * (size > small_enough)
+        step, residual = step + length * direction, residual - length * bent
+        before, size = size, dot(residual, residual / diagonal)
+        direction = residual / diagonal + size / before * direction
+    return step

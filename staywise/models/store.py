@@ -10,16 +10,15 @@ from staywise.models.base import ChurnModel
 from staywise.models.families import FAMILIES
 from staywise.operators.background import Background
 from staywise.operators.encoding import Encoder
-from staywise.operators.wording import default_wording
+from staywise.operators.wording import Dictionary, load_wording, save_with_wording
 from staywise.sources.releases import Release, current, find_current
-from staywise.sources.tables import has_table
 
 
-def save_model(release: Release, model: ChurnModel, training_rows: DataFrame) -> None:
-    """Write classifier, encoder, threshold and the background that the family's explanations need."""
+def save_model(release: Release, model: ChurnModel, training_rows: DataFrame, dictionary: Dictionary) -> None:
+    """Write classifier, encoder and threshold, with the wording and the background that explanations need."""
     summarise = FAMILIES[model.name].background
     background = [part.tolist() for part in summarise(training_rows)] if summarise else None
-    model.encoder.save(release)
+    save_with_wording(release, model.encoder, dictionary)
     model.classifier.save(release)
     release.write_json("model", {"family": model.name, "threshold_pct": model.threshold_pct})
     release.write_json("background", background)
@@ -34,7 +33,7 @@ def load_model(spark: SparkSession, location: str) -> ChurnModel:
         encoder=encoder,
         classifier=FAMILIES[stored["family"]].load(release),
         threshold_pct=stored["threshold_pct"],
-        wording=tuple(map(default_wording, encoder.columns)),
+        wording=load_wording(release),
         background=background and Background(*map(np.array, background)),
     )
 
@@ -52,5 +51,7 @@ def serving_model(spark: SparkSession, source: str, location: str | None, explai
 
 
 def can_explain(spark: SparkSession, location: str) -> bool:
-    """Whether the model at ``location`` has wording; a deployed forest needs its dictionary for that."""
-    return has_table(spark, location, "model_features") or not has_table(spark, location, "model_trees")
+    """Whether the model at ``location`` has wording; a deployed forest needs a complete dictionary for that."""
+    if release := find_current(spark, location, "model.json"):
+        return release.has("wording.json")
+    return deployed.FOREST in deployed.explainable_models(spark, location)

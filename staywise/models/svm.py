@@ -65,16 +65,23 @@ class KernelSvm:
         return explain_in_tasks(self.score(rows), self.probabilities, background)
 
 
-def fit_svm(training: TrainingSet, c: float = 1.0, gamma: float | None = None, calibrate: bool = True) -> KernelSvm:
+def fit_svm(
+    training: TrainingSet,
+    c: float = 1.0,
+    gamma: float | None = None,
+    calibrate: bool = True,
+    landmark_rows: int = LANDMARKS,
+) -> KernelSvm:
     """Fit with balanced weights; without ``gamma``, it is 1 / (columns * variance of all matrix entries).
 
     The link is fitted without weights to margins that are out of fold, by the rows' ``fold`` column
-    (Platt, 1999). A search can skip that with ``calibrate``, since the link changes no ranking.
+    (Platt, 1999). A search can skip that with ``calibrate``, since the link changes no ranking. All rows
+    are fitted; more ``landmark_rows`` approximate their kernel more closely, at proportional cost.
     """
     if gamma is None:
         variance = training.rows.selectExpr("explode(features) AS entry").agg(F.var_pop("entry")).first()[0]
         gamma = 1 / (training.width * variance) if variance else 1.0
-    landmarks = sample_points(training.rows, LANDMARKS, "landmarks")
+    landmarks = sample_points(training.rows, landmark_rows, "landmarks")
     strengths, directions = np.linalg.eigh(_similarities(landmarks, landmarks, gamma))
     independent = strengths > 1e-8 * strengths.max()
     whitening = directions[:, independent] / np.sqrt(strengths[independent])

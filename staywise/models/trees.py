@@ -4,15 +4,16 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staywise.functions.matrices import over_features, sigmoid
 from staywise.operators.background import Background
+from staywise.sources.releases import Release
 
 MAX_NODES = 20_000_000
-
-_LEAF = -1
+LEAF = -1
 
 # Gauss-Legendre points and weights by their number; n of them suffice for a path with 2n features.
 _QUADRATURE = {count: np.polynomial.legendre.leggauss(count) for count in range(1, 33)}
@@ -21,7 +22,7 @@ _QUADRATURE = {count: np.polynomial.legendre.leggauss(count) for count in range(
 class Tree(NamedTuple):
     """Arrays indexed by node, the root being 0. A row goes left if its value is at most the threshold.
 
-    The methods take a batch as ``columns``, matrix columns by rows, and visit each node once for all rows.
+    The methods take a batch as ``columns``, matrix columns by rows, and handle all its rows at once.
     """
 
     slot: np.ndarray
@@ -33,20 +34,19 @@ class Tree(NamedTuple):
 
     def expected(self) -> float:
         """The cover-weighted mean of the leaves."""
-        leaves = self.left == _LEAF
+        leaves = self.left == LEAF
         return np.average(self.value[leaves], weights=self.cover[leaves])
 
     def predict(self, columns: np.ndarray) -> np.ndarray:
         """The value of each row's leaf."""
-        narrow = np.min_scalar_type(-len(self.value)).type
-
-        def leaf_below(node: int) -> np.ndarray:
-            if self.left[node] == _LEAF:
-                return narrow(node)
-            left, right = leaf_below(self.left[node]), leaf_below(self.right[node])
-            return left + (right - left) * (columns[self.slot[node]] > self.threshold[node]).view(np.int8)
-
-        return self.value.take(np.broadcast_to(leaf_below(0), columns.shape[1]))
+        is_leaf, own = self.left == LEAF, np.arange(len(self.left))
+        following = np.column_stack([np.where(is_leaf, own, side) for side in (self.left, self.right)]).ravel()
+        rows, flat = np.arange(columns.shape[1]), columns.ravel()
+        nodes, starts, level = np.zeros_like(rows), self.slot.astype(np.intp) * len(rows), own[:1]
+        while len(level := level[~is_leaf[level]]):
+            nodes = following.take(2 * nodes + (flat.take(starts.take(nodes) + rows) > self.threshold.take(nodes)))
+            level = np.concatenate([self.left[level], self.right[level]])
+        return self.value.take(nodes)
 
     def add_shapley_values(self, columns: np.ndarray, impacts: np.ndarray) -> None:
         """Add this tree's exact path-dependent Shapley values (Lundberg et al., 2020) to ``impacts``.
@@ -57,7 +57,7 @@ class Tree(NamedTuple):
         pending = [(0, {}, np.zeros(columns.shape[1], np.intp))]
         while pending:
             node, shares, strays = pending.pop()
-            if self.left[node] != _LEAF:
+            if self.left[node] != LEAF:
                 slot = self.slot[node]
                 bit = 1 << [*shares, slot].index(slot)
                 goes_right = (columns[slot] > self.threshold[node]) * bit
@@ -92,6 +92,17 @@ class TreeEnsemble:
         stored = trees.toArrow().sort_by("tree_id")["nodes"]
         return cls(tuple(Tree(*(field.to_numpy() for field in tree.values.flatten())) for tree in stored), boosted)
 
+    @classmethod
+    def load(cls, release: Release) -> "TreeEnsemble":
+        return cls.from_table(release.read_table("trees"), release.read_json("classifier")["boosted"])
+
+    def save(self, release: Release) -> None:
+        nodes = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*self.trees))), Tree._fields)
+        offsets = np.cumsum([0, *(len(tree.value) for tree in self.trees)], dtype=np.int32)
+        table = pa.table({"tree_id": np.arange(len(self.trees)), "nodes": pa.ListArray.from_arrays(offsets, nodes)})
+        release.write_table("trees", release.spark.createDataFrame(table))
+        release.write_json("classifier", {"boosted": self.boosted})
+
     @property
     def _divisor(self) -> int:
         return 1 if self.boosted else len(self.trees)
@@ -130,7 +141,8 @@ def _leaf_shapley(shares: list[float], patterns: np.ndarray) -> np.ndarray:
     through. A Shapley value is the product's slope in that feature, integrated over t (Owen, 1972), and
     as the slope is a polynomial, quadrature gives the integral exactly.
     """
-    points, weights = _QUADRATURE[(len(shares) + 1) // 2]
+    count = (len(shares) + 1) // 2
+    points, weights = _QUADRATURE.get(count) or np.polynomial.legendre.leggauss(count)
     share = np.array(shares)[:, None]
     gain = 1 - (patterns >> np.arange(len(shares))[:, None] & 1) - share
     passed = share + (points[:, None, None] + 1) / 2 * gain

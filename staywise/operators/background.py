@@ -9,7 +9,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from staywise.functions.matrices import over_features, squared_distances
+from staywise.functions.matrices import over_features, squared_distances, to_matrix
 from staywise.operators.ordering import draw_sample
 from staywise.settings import SEED
 
@@ -45,7 +45,8 @@ class Cluster(NamedTuple):
 def sample_points(matrix: DataFrame, size: int, purpose: str) -> np.ndarray:
     """The ``features`` of a seeded sample of customers."""
     drawn = draw_sample(matrix.select("customer_id", "features"), "customer_id", size, purpose)
-    return np.array([row.features for row in drawn.collect()])
+    points = drawn.toArrow()["features"]
+    return to_matrix(points) if len(points) else np.empty((0, 0))
 
 
 def sampled_background(matrix: DataFrame) -> Background:

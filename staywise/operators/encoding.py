@@ -1,5 +1,6 @@
 """Turning model inputs into a numeric matrix: standardised numbers, then indicators for text values."""
 
+import itertools
 import math
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -11,16 +12,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.measures import churner_count, customer_count
-from staywise.functions.sqltext import double, quoted
+from staywise.functions.sqltext import double, listed, quoted
 from staywise.operators.features import engineer_features, exact_input
 from staywise.operators.splits import ClassSizes
 from staywise.operators.warehouse import Warehouse
-from staywise.schema import NUMERIC_INPUTS, TEXT_INPUTS
+from staywise.schema import FLAG_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
 from staywise.session import in_parallel, local_frame
 from staywise.sources.releases import Release
 from staywise.sources.scratch import collect_bounded, materialize
 
-MAX_TEXT_VALUES = 100_000
+# Every text value becomes a column of the model, which is broadcast.
+MAX_TEXT_VALUES = 1_000_000
+
+# An input with up to so many values is compared with each of them; one with more is looked up in a join.
+INLINE_VALUES = 64
 
 
 class MatrixColumn(NamedTuple):
@@ -36,12 +41,52 @@ class MatrixColumn(NamedTuple):
     def is_numeric(self) -> bool:
         return self.source in NUMERIC_INPUTS
 
+    @property
+    def is_indicator(self) -> bool:
+        return self.source in TEXT_INPUTS
+
+    @property
+    def shown_at_zero(self) -> bool:
+        """Whether 0 is a fact worth telling an agent. For flags and indicators it only means 'does not apply'."""
+        return self.is_numeric and self.source not in FLAG_INPUTS
+
     def sql(self) -> str:
         if self.is_numeric:
             return f"({self.source} - {double(self.center)}) / {double(self.spread)}"
         return f"CAST({self.source} <=> {quoted(self.level)} AS double)" if self.source else "0D"
 
 
+class _Run(NamedTuple):
+    """The consecutive matrix columns of one input, from slot ``first``. At most one of them is not 0."""
+
+    first: int
+    columns: tuple[MatrixColumn, ...]
+
+    @property
+    def looked_up(self) -> bool:
+        return self.columns[0].is_indicator and len(self.columns) > INLINE_VALUES
+
+    @property
+    def place(self) -> str:
+        """SQL for the position of the row's text value among the columns, or -1."""
+        if self.looked_up:
+            return f"coalesce(place_{self.first}, -1)"
+        levels = listed(column.level for column in self.columns)
+        return f"(int(coalesce(array_position(array({levels}), {self.columns[0].source}), 0)) - 1)"
+
+    @property
+    def entry(self) -> tuple[str, str]:
+        """SQL for the slot and the value of the input's sparse entry."""
+        if self.columns[0].is_indicator:
+            return f"{self.first} + greatest({self.place}, 0)", f"double({self.place} >= 0)"
+        return str(self.first), self.columns[0].sql()
+
+    def join_places(self, rows: DataFrame) -> DataFrame:
+        source, levels = self.columns[0].source, (column.level for column in self.columns)
+        places = local_frame(rows.sparkSession, enumerate(levels), f"place_{self.first} int, {source} string")
+        return rows.join(F.broadcast(places), source, "left")
+
+
 @dataclass(frozen=True)
 class Encoder:
     """The layout and scaling of a model matrix. A text value it does not know sets no indicator."""
@@ -62,8 +107,25 @@ class Encoder:
         return [column.name for column in self.columns]
 
     def encode(self, inputs: DataFrame) -> DataFrame:
-        """Add each row of the matrix as the array ``features``."""
-        return inputs.selectExpr("*", f"array({', '.join(column.sql() for column in self.columns)}) AS features")
+        """Add each row of the matrix twice; Spark computes only the form that is read.
+
+        ``features`` is the dense array. ``sparse`` has ``slots`` and ``values``, one entry per input however many
+        values the input has.
+        """
+        by_source = itertools.groupby(enumerate(self.columns), lambda entry: entry[1].source)
+        runs = [_Run(slots[0], columns) for slots, columns in (zip(*entries) for _, entries in by_source)]
+        rows, parts = inputs, []
+        for looked_up, alike in itertools.groupby(runs, lambda run: run.looked_up):
+            if not looked_up:
+                parts.append(f"array({', '.join(column.sql() for run in alike for column in run.columns)})")
+                continue
+            for run in alike:
+                rows = run.join_places(rows)
+                parts.append(f"transform(array_repeat(0, {len(run.columns)}), (zero, at) -> double(at = {run.place}))")
+        features = parts[0] if len(parts) == 1 else f"concat({', '.join(parts)})"
+        slots, values = (", ".join(terms) for terms in zip(*(run.entry for run in runs)))
+        sparse = f"named_struct('slots', array({slots}), 'values', array({values}))"
+        return rows.selectExpr(*inputs.columns, f"{features} AS features", f"{sparse} AS sparse")
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """One row per matrix column."""
@@ -97,13 +159,16 @@ class InputSummary:
             F.expr(f"array({', '.join(f'sum({value})' for value in exact)}) AS totals"),
             F.expr(f"array({', '.join(f'sum({value} * {value})' for value in exact)}) AS squares"),
         )
-        values = rows.selectExpr("fold", f"posexplode(array({', '.join(TEXT_INPUTS)})) AS (place, level)").distinct()
+        seen = rows.selectExpr("fold", f"posexplode(array({', '.join(TEXT_INPUTS)})) AS (place, level)")
+        values = seen.groupBy("place", "level").agg(F.expr("bit_or(shiftleft(1L, fold)) AS folds"))
         complaint = "different text values, too many to give each a matrix column"
         tasks = [sums.collect, partial(collect_bounded, values.dropna(), MAX_TEXT_VALUES, complaint)]
         return cls(*in_parallel(inputs.sparkSession, tasks))
 
     def without_fold(self, fold: int) -> "InputSummary":
-        return InputSummary(*([row for row in rows if row.fold != fold] for rows in (self.sums, self.values)))
+        sums = [row for row in self.sums if row.fold != fold]
+        remaining = sum(1 << row.fold for row in sums)
+        return InputSummary(sums, [row for row in self.values if row.folds & remaining])
 
     def class_sizes(self) -> ClassSizes:
         churners = sum(row.churners for row in self.sums)
@@ -125,7 +190,7 @@ class InputSummary:
 
 
 class EncodedBook(NamedTuple):
-    """Rows of ``customer_id``, ``labelled``, ``churn_flag`` and ``features``, their encoder and class sizes."""
+    """Encoded rows with ``customer_id``, ``labelled`` and ``churn_flag``; their encoder and class sizes."""
 
     rows: DataFrame
     encoder: Encoder
@@ -140,7 +205,7 @@ def encode_book(warehouse: Warehouse) -> EncodedBook:
     inputs = inputs.withColumn("labelled", F.col("churn_flag").isNotNull())
     summary = InputSummary.of(inputs.where("labelled"))
     encoder = summary.fit_encoder()
-    rows = encoder.encode(inputs).select("customer_id", "labelled", "churn_flag", "features")
+    rows = encoder.encode(inputs).select("customer_id", "labelled", "churn_flag", "features", "sparse")
     return EncodedBook(rows, encoder, summary.class_sizes())
 
 

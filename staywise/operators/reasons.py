@@ -15,7 +15,6 @@ from staywise.functions.sqltext import listed
 from staywise.operators.encoding import Encoder, MatrixColumn
 from staywise.operators.features import exact_input
 from staywise.operators.wording import Wording
-from staywise.schema import FLAG_INPUTS
 
 FACTORS_PER_DIRECTION = 3
 STRONGEST = 15
@@ -149,5 +148,5 @@ def _factor_at_slot(encoder: Encoder, wording: Sequence[Wording]) -> str:
 def _is_on(column: MatrixColumn, slot: int) -> str:
     """SQL for whether the column can be told. A flag is judged by its input, since scaling moves its 0."""
     if column.is_numeric:
-        return f"{column.source} != 0" if column.source in FLAG_INPUTS else "true"
+        return "true" if column.shown_at_zero else f"{column.source} != 0"
     return f"features[{slot}] != 0"

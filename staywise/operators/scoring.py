@@ -30,7 +30,7 @@ def decide(scored: DataFrame, model_name: str, threshold_pct: int) -> DataFrame:
     figure an agent sees.
     """
     probability = F.col("churn_probability")
-    return scored.withColumn("churn_probability", F.round(probability, 4)).withColumns(
+    decided = scored.withColumn("churn_probability", F.round(probability, 4)).withColumns(
         {
             "risk_level": risk_level(probability, F.lit(threshold_pct)),
             "risk_score": F.expr("CAST(rint(rint(churn_probability * 10000) / 100) AS int)"),
@@ -41,6 +41,12 @@ def decide(scored: DataFrame, model_name: str, threshold_pct: int) -> DataFrame:
             "model_name": F.lit(model_name),
         }
     )
+    return with_advice(decided)
+
+
+def with_advice(rows: DataFrame) -> DataFrame:
+    """Add ``advice``, the sentence that tells an agent what the ``recommended_action`` means."""
+    return rows.withColumn("advice", advice_for("recommended_action"))
 
 
 def band_summary(rejected: str) -> list[Column]:
@@ -95,4 +101,4 @@ def playbook_evidence(book: DataFrame) -> DataFrame:
     groups = book.groupBy(recommended_action().alias("recommended_action")).agg(
         customer_count().alias("customers"), churner_count().alias("churned"), churn_rate_pct().alias("churn_rate_pct")
     )
-    return groups.withColumn("advice", advice_for("recommended_action"))
+    return with_advice(groups)

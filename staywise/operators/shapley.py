@@ -4,6 +4,9 @@ A walk starts at a background row and swaps in the customer's values one column
 in score is credited to the column that caused it (Strumbelj and Kononenko, 2014). A walk ends at the
 customer, so the impacts always add up exactly. Every order is also walked backwards, which cancels the
 error from all interactions between two features.
+
+A customer does not start from every background row, but from ``starts`` of them, drawn at equal distances
+along their cumulative weights. The draw depends on the customer's values, so equal customers get equal reasons.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staywise.functions.hashing import mix, random_fraction
 from staywise.functions.matrices import MatrixFunction, in_chunks, over_features, squared_distances
 from staywise.operators.background import Background, sample_points
 from staywise.session import local_frame, on_all_cores
@@ -21,6 +25,7 @@ from staywise.sources.scratch import materialize
 
 CANDIDATE_ROWS = 1_000
 REPRESENTATIVES = 6
+STARTS_PER_CUSTOMER = 4
 
 # A walk has up to as many stops as there are columns; this many entries of stops are held at a time.
 _ENTRIES_AT_ONCE = 8_000_000
@@ -42,34 +47,49 @@ def representatives(sample: np.ndarray, predict: MatrixFunction, count: int = RE
     return Background.evenly(sample[chosen])
 
 
-def explain_in_tasks(rows: DataFrame, predict: MatrixFunction, background: Background) -> DataFrame:
+def explain_in_tasks(
+    rows: DataFrame, predict: MatrixFunction, background: Background, starts: int = STARTS_PER_CUSTOMER
+) -> DataFrame:
     """Add ``impacts`` and ``base_value`` for a model that is a function from matrix rows to scores."""
-    walk = partial(_walk, predict=predict, background=background)
+    walk = partial(_walk, predict=predict, background=background, starts=starts)
+    scores = predict(background.points)
     impacts = partial(in_chunks, walk, rows=max(_ENTRIES_AT_ONCE // background.points.shape[1] ** 2, 1))
+
+    def base_values(matrix: np.ndarray) -> np.ndarray:
+        return _start_shares(matrix, background, starts) @ scores
+
     return rows.withColumns(
         {
             "impacts": over_features(rows.sparkSession, impacts, "array<double>"),
-            "base_value": F.lit(float(background.weights @ predict(background.points))),
+            "base_value": over_features(rows.sparkSession, base_values, "double"),
         }
     )
 
 
-def explain_by_job(rows: DataFrame, score: Callable[[DataFrame], DataFrame], background: Background) -> DataFrame:
+def explain_by_job(
+    rows: DataFrame,
+    score: Callable[[DataFrame], DataFrame],
+    background: Background,
+    starts: int = STARTS_PER_CUSTOMER,
+) -> DataFrame:
     """Add ``impacts`` and ``base_value`` for a model whose scoring is itself a Spark job.
 
     Every stop of every walk becomes a row, ``score`` gives them all a ``churn_probability``, and a window
     over each walk takes the differences. Stops at which nothing changes are not generated.
     """
+    marks = _marks(background, starts).tolist()
     plan = [
-        (number, float(weight), start.tolist(), order.tolist(), order.argsort().tolist())
-        for number, (weight, start, order) in enumerate(_walks(background))
+        (number, marks[point], marks[point + 1], start.tolist(), order.tolist(), order.argsort().tolist())
+        for number, (point, start, order) in enumerate(_walks(background))
     ]
-    schema = "walk int, weight double, start array<double>, slots array<int>, step_of array<int>"
+    schema = "walk int, low double, high double, start array<double>, slots array<int>, step_of array<int>"
     walks = local_frame(rows.sparkSession, plan, schema).selectExpr("collect_list(struct(*))").scalar()
     keyed = materialize(rows.withColumn("explained_row", F.monotonically_increasing_id()))
     stops = (
         keyed.select("explained_row", F.col("features").alias("own"), walks.alias("walks"))
-        .selectExpr("explained_row", "own", "inline(walks)")
+        .select("explained_row", "own", random_fraction("own", "starts").alias("draw"), F.inline("walks"))
+        .withColumn("weight", F.expr(f"(floor(high + draw) - floor(low + draw)) / {2 * starts}"))
+        .where("weight > 0")
         .selectExpr("*", "posexplode(concat(array(-1), slots)) AS (step, slot)")
         .where("step = 0 OR get(own, slot) != get(start, slot)")
         .withColumn("features", F.expr("transform(own, (value, at) -> IF(step_of[at] < step, value, start[at]))"))
@@ -90,16 +110,22 @@ def explain_by_job(rows: DataFrame, score: Callable[[DataFrame], DataFrame], bac
     return keyed.join(credits, "explained_row").selectExpr(*rows.columns, impacts, "credits[-1] AS base_value")
 
 
-def explain_population(matrix: DataFrame, predict: MatrixFunction, width: int) -> DataFrame:
+def explain_population(
+    matrix: DataFrame,
+    predict: MatrixFunction,
+    width: int,
+    starting_rows: int = REPRESENTATIVES,
+    candidate_rows: int = CANDIDATE_ROWS,
+) -> DataFrame:
     """Add ``impacts`` and ``base_value`` with all the rows themselves as the background.
 
     The walks start from a few representative rows. Against the whole population each feature's exact
     impacts average 0, so the mean of the estimates is pure error of those few rows. Moving it into
     ``base_value`` removes it, keeps every row's sum, and leaves ``base_value`` at the exact mean score.
     """
-    sample = sample_points(matrix, CANDIDATE_ROWS, "background")
-    starts = representatives(sample if len(sample) else np.zeros((1, width)), predict)
-    explained = materialize(explain_in_tasks(on_all_cores(matrix), predict, starts))
+    sample = sample_points(matrix, candidate_rows, "background")
+    starts = representatives(sample if len(sample) else np.zeros((1, width)), predict, starting_rows)
+    explained = materialize(explain_in_tasks(on_all_cores(matrix), predict, starts, starting_rows))
     bias = explained.selectExpr(f"array({', '.join(f'avg(impacts[{slot}])' for slot in range(width))})").scalar()
     corrected = {
         "impacts": F.expr("zip_with(impacts, bias, (impact, error) -> impact - error)"),
@@ -108,21 +134,33 @@ def explain_population(matrix: DataFrame, predict: MatrixFunction, width: int) -
     return explained.withColumn("bias", bias).withColumns(corrected).drop("bias")
 
 
-def _walks(background: Background) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-    """Each walk's weight, starting row and order of columns; the same for every customer."""
+def _marks(background: Background, starts: int) -> np.ndarray:
+    """The cumulative weights on a scale on which a customer's draws lie 1 apart."""
+    return (np.append(0, np.cumsum(background.weights)) * starts).round(9)
+
+
+def _start_shares(matrix: np.ndarray, background: Background, starts: int) -> np.ndarray:
+    """Rows by background points: the share of the row's draws that fell on the point."""
+    bits = mix(np.ascontiguousarray(matrix).view(np.uint64) + np.arange(matrix.shape[1], dtype=np.uint64)).sum(axis=1)
+    return np.diff(np.floor(_marks(background, starts) + (bits[:, None] >> 32) / 2**32)) / starts
+
+
+def _walks(background: Background) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each walk's background point, by number and value, and its order of columns; the same for every customer."""
     generator = np.random.default_rng(SEED)
-    for start, weight in zip(*background):
+    for point, start in enumerate(background.points):
         order = generator.permutation(len(start))
-        yield weight / 2, start, order
-        yield weight / 2, start, order[::-1]
+        yield point, start, order
+        yield point, start, order[::-1]
 
 
-def _walk(matrix: np.ndarray, predict: MatrixFunction, background: Background) -> np.ndarray:
+def _walk(matrix: np.ndarray, predict: MatrixFunction, background: Background, starts: int) -> np.ndarray:
     columns = np.ascontiguousarray(matrix.T)
     impacts = np.zeros_like(columns)
-    for weight, start, order in _walks(background):
+    weights = _start_shares(matrix, background, starts).T / 2
+    for point, start, order in _walks(background):
         # All stops of the walk are scored in one call, after the starting row itself.
-        steps, movers = np.nonzero(columns[order] != start[order, None])
+        steps, movers = np.nonzero((columns[order] != start[order, None]) & (weights[point] > 0))
         first_stop = steps.searchsorted(np.arange(len(order) + 1))
         stops = np.empty((len(start), len(movers) + 1))
         for slot, first in zip(order, first_stop):
@@ -132,6 +170,6 @@ def _walk(matrix: np.ndarray, predict: MatrixFunction, background: Background) -
         reached = np.full(len(matrix), scores[0])
         for slot, first, end in zip(order, first_stop, first_stop[1:]):
             moved, now = movers[first:end], scores[first + 1 : end + 1]
-            impacts[slot, moved] += weight * (now - reached[moved])
+            impacts[slot, moved] += weights[point, moved] * (now - reached[moved])
             reached[moved] = now
     return impacts.T

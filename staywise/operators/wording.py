@@ -1,8 +1,15 @@
-"""What agents read instead of matrix column names."""
+"""What agents read instead of matrix column names, as the dictionary ``model_features`` words it."""
 
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from staywise.operators.encoding import MatrixColumn
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from staywise.operators.encoding import MAX_TEXT_VALUES, Encoder
+from staywise.session import local_frame
+from staywise.sources.releases import Release
+from staywise.sources.scratch import collect_bounded
+from staywise.sources.tables import read_if_present
 
 # Name endings and their wording, for columns without a phrase.
 _ENDINGS = {
@@ -12,33 +19,6 @@ _ENDINGS = {
     "_No": "no {}",
 }
 
-# Phrases and concepts for newly trained models, which come without a dictionary table.
-_PHRASES = {
-    "tenure": "length of the relationship",
-    "monthly_charges": "this month's bill",
-    "total_charges": "everything billed so far",
-    "total_services": "add-ons in use",
-    "protection_services": "protective add-ons in use",
-    "avg_monthly_spend_ratio": "typical past bill",
-    "charge_trend_delta": "bill compared with the typical one",
-    "contract_ord": "length of commitment",
-    "tenure_group_ord": "stage of the relationship",
-    "new_customer_risk_flag": "new, uncommitted and without support",
-    "manual_payment_flag": "pays each bill by check",
-    "no_protection_flag": "internet without any protection",
-    "is_fiber": "fiber connection",
-    "internet_service_Fiber optic": "fiber connection",
-}
-_CONCEPTS = {
-    "tenure": ("tenure", "tenure_group", "tenure_group_ord"),
-    "spend": ("monthly_charges", "total_charges", "avg_monthly_spend_ratio", "charge_trend_delta"),
-    "product_depth": ("total_services", "protection_services", "no_protection_flag"),
-    "contract": ("contract", "contract_ord"),
-    "payment_method": ("payment_method", "manual_payment_flag"),
-    "internet_service": ("internet_service", "is_fiber"),
-    "tech_support": ("tech_support",),
-}
-
 
 class Wording(NamedTuple):
     """A matrix column's label, and the business fact it shares with other columns (None if it stands alone)."""
@@ -47,6 +27,40 @@ class Wording(NamedTuple):
     concept: str | None
 
 
+@dataclass(frozen=True)
+class Dictionary:
+    """The rows of ``model_features`` by feature, in code point order. Without that table it is empty."""
+
+    entries: dict[str, Row]
+
+    @classmethod
+    def read(cls, spark: SparkSession, source: str) -> "Dictionary":
+        rows = collect_bounded(read_if_present(spark, source, "model_features"), MAX_TEXT_VALUES, "model features")
+        return cls({row.feature: row for row in sorted(rows, key=lambda row: row.feature)})
+
+    def wording(self, encoder: Encoder) -> tuple[Wording, ...]:
+        """The wording of each column. An unlisted value joins the least concept of its input's listed values."""
+        inherited: dict[str, str] = {}
+        for column, entry in zip(Encoder.unscaled(self.entries).columns, self.entries.values()):
+            if column.is_indicator and entry.concept is not None:
+                inherited[column.source] = min(inherited.get(column.source, entry.concept), entry.concept)
+        return tuple(
+            Wording(label_for(column.name, entry.phrase), entry.concept)
+            if (entry := self.entries.get(column.name))
+            else Wording(label_for(column.name, None), inherited.get(column.source))
+            for column in encoder.columns
+        )
+
+    def describe(self, spark: SparkSession, encoder: Encoder) -> DataFrame:
+        """One row per matrix column: whether it is listed, its wording, and whether it is told when it is 0."""
+        rows = [
+            (slot, column.name, column.name in self.entries, *wording, column.shown_at_zero)
+            for slot, (column, wording) in enumerate(zip(encoder.columns, self.wording(encoder)))
+        ]
+        schema = "slot int, feature string, listed boolean, label string, concept string, shown_at_zero boolean"
+        return local_frame(spark, rows, schema)
+
+
 def label_for(name: str, phrase: str | None) -> str:
     """The phrase if one was written, else readable words made from the column's name."""
     if phrase is not None:
@@ -55,7 +69,12 @@ def label_for(name: str, phrase: str | None) -> str:
     return _ENDINGS.get(ending, "{}").format(name.removesuffix(ending)).replace("_", " ")
 
 
-def default_wording(column: MatrixColumn) -> Wording:
-    """The built-in wording of a matrix column."""
-    concept = next((concept for concept, inputs in _CONCEPTS.items() if column.source in inputs), None)
-    return Wording(label_for(column.name, _PHRASES.get(column.name)), concept)
+def save_with_wording(release: Release, encoder: Encoder, dictionary: Dictionary) -> None:
+    """Write an encoder and the words in which models trained on it are explained."""
+    encoder.save(release)
+    release.write_json("wording", [wording._asdict() for wording in dictionary.wording(encoder)])
+
+
+def load_wording(release: Release) -> tuple[Wording, ...] | None:
+    """What ``save_with_wording`` wrote; None if the release has no wording."""
+    return tuple(Wording(**entry) for entry in release.read_json("wording")) if release.has("wording.json") else None

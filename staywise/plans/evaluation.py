@@ -4,6 +4,9 @@ In a backtest, fold 0 holds the test rows and the other folds hold out-of-fold s
 Scores that are no probabilities are ignored.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,12 @@ from staywise.operators import evaluation, thresholds
 from staywise.operators.features import engineer_features
 from staywise.operators.splits import split_of_fold
 from staywise.operators.warehouse import Warehouse
+from staywise.plans.profiling import DASHBOARD
+from staywise.session import in_parallel
 from staywise.settings import TEST_FOLD
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
-from staywise.sources.tables import read_table
+from staywise.sources.tables import read_if_present, read_table
 
 
 def threshold_metrics(spark: SparkSession, source: str) -> DataFrame:
@@ -37,7 +42,7 @@ def approximate_roc_auc(spark: SparkSession, source: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, source: str) -> DataFrame:
     """All points of each model's ROC curve on the test rows."""
-    return evaluation.roc_curve(_backtest(spark, source).where(F.col("fold") == TEST_FOLD), ["model_name"])
+    return _test_roc_curve(_backtest(spark, source))
 
 
 def threshold_curve(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -71,6 +76,38 @@ def model_comparison(spark: SparkSession, source: str, output: str | None = None
     return comparison
 
 
+def model_report(
+    spark: SparkSession, source: str, output: str | None = None, dashboard: str | None = None
+) -> DataFrame:
+    """Judge all models in one run: publish their comparison, curves and thresholds, and return a row for each.
+
+    The rows, in the order of their test ROC-AUC, also become the section ``model_comparison`` of the dashboard's
+    document at ``dashboard``, by default ``output``. Its other sections stay as they are.
+    """
+    scores = _backtest(spark, source)
+    with publish(spark, output) as release:
+
+        def write(name: str, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            return release.write_table(name, judge(scores))
+
+        judges = {
+            "model_comparison": evaluation.compare_models,
+            "compare_thresholds": thresholds.compare_thresholds,
+            "threshold_curve": thresholds.threshold_curve,
+            "pick_threshold": thresholds.pick_threshold,
+            "roc_curve": _test_roc_curve,
+        }
+        comparison, points, _, chosen, _ = in_parallel(spark, [partial(write, *judge) for judge in judges.items()])
+        metadata = read_if_present(spark, source, "model_metadata")
+        report = release.write_table("model_report", thresholds.model_report(comparison, chosen, points, metadata))
+        if dashboard is None:
+            release.update_document(DASHBOARD, model_comparison=report.orderBy("test_rank"))
+    if dashboard is not None:
+        with publish(spark, dashboard) as release:
+            release.update_document(DASHBOARD, model_comparison=report.orderBy("test_rank"))
+    return report
+
+
 def evaluate_deployed_model(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Score the labelled book with the model in service and check it against the recall and ROC-AUC targets."""
     served = serving_model(spark, source, model, explained=False)
@@ -81,3 +118,7 @@ def evaluate_deployed_model(spark: SparkSession, source: str, model: str | None
 
 def _backtest(spark: SparkSession, source: str) -> DataFrame:
     return evaluation.usable(read_table(spark, source, "backtest_scores"))
+
+
+def _test_roc_curve(scores: DataFrame) -> DataFrame:
+    return evaluation.roc_curve(scores.where(F.col("fold") == TEST_FOLD), ["model_name"])

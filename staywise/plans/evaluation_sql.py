@@ -105,3 +105,16 @@ SELECT operating_point, tn, fp, fn, tp, {_rates("precision", "recall")}, roc_auc
        coalesce(recall >= 0.80 AND roc_auc >= 0.83, false) AS meets_targets
 FROM (SELECT operating_point, {_CELLS}, {_PROFIT}::DOUBLE AS annual_value FROM judged GROUP BY 1)
 JOIN {_ranking("judged", "operating_point")} USING (operating_point)"""
+
+MODEL_REPORT = f"""
+WITH points AS MATERIALIZED ({COMPARE_THRESHOLDS})
+SELECT m.model_name, (row_number() OVER (ORDER BY round(m.roc_auc, 4) DESC NULLS LAST, m.model_name))::INT AS test_rank,
+       m.model_name IN (SELECT model_name FROM model_metadata WHERE deployed) AS deployed,
+       m.shortlisted, m.cv_roc_auc, m.roc_auc, m.recall, m."precision", m.f1, chosen.decision_threshold,
+       business.recall AS business_recall, business."precision" AS business_precision, business.annual_value,
+       business.projected_value, business.tp - usual.tp AS extra_churners_caught,
+       business.fp - usual.fp AS extra_false_alarms
+FROM ({MODEL_COMPARISON}) m
+LEFT JOIN ({PICK_THRESHOLD}) chosen ON chosen.model_name = m.model_name
+LEFT JOIN points business ON business.model_name = m.model_name AND business.operating_point = 'business'
+LEFT JOIN points usual ON usual.model_name = m.model_name AND usual.operating_point = 'default'"""

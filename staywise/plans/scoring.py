@@ -9,29 +9,51 @@ from pyspark.sql import functions as F
 from staywise.functions.hashing import random_bits
 from staywise.functions.measures import is_churner
 from staywise.functions.playbook import recommended_action
+from staywise.models import deployed
 from staywise.models.store import can_explain, serving_model
 from staywise.operators import payloads, requests, scoring
 from staywise.operators.features import engineer_features
 from staywise.operators.ordering import first_per_key
 from staywise.operators.payloads import ENTRY_KEY
-from staywise.operators.reasons import FACTOR_COLUMNS
+from staywise.operators.reasons import FACTOR_COLUMNS, FACTOR_LIST
 from staywise.operators.scoring import DECISION_COLUMNS
 from staywise.operators.warehouse import Warehouse
 from staywise.schema import ADDONS, PROFILE_TYPES
+from staywise.session import local_frame
 from staywise.sources.deliveries import read_batches
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
 from staywise.sources.tables import read_table
 
-_PROVENANCE = ("model_name", "decision_threshold")
+_PUBLISHED_ONLY = ("advice", "model_name", "decision_threshold")
+_BRIEFING = (
+    "model_name string, customer_id string, deployed boolean, decision_threshold double, churn_probability double, "
+    f"risk_level string, explanations_enabled boolean, risk_factors {FACTOR_LIST}, protective_factors {FACTOR_LIST}, "
+    "recommended_action string, advice string"
+)
 
 
 def score_book(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Publish every subscriber's churn probability, risk band, revenue at risk and recommended action."""
     decisions = _decide(spark, source, model, Warehouse.read(spark, source).spread().subscribers())
     with publish(spark, output) as release:
-        book = release.write_table("scored_book", decisions.selectExpr("customer_id", *DECISION_COLUMNS, *_PROVENANCE))
-    return book.drop(*_PROVENANCE)
+        book = release.write_table("scored_book", decisions.select("customer_id", *DECISION_COLUMNS, *_PUBLISHED_ONLY))
+    return book.drop(*_PUBLISHED_ONLY)
+
+
+def agent_briefings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """Publish every subscriber's risk, reasons and advice under each stored model, the forest and the linear one.
+
+    Names, thresholds and the intercept come from ``model_metadata``. If the dictionary is absent, empty or lacks
+    a feature, scores and advice are still delivered, with ``explanations_enabled`` false and no factors.
+    """
+    book = materialize(engineer_features(Warehouse.read(spark, source).spread().subscribers()))
+    briefings = local_frame(spark, [], _BRIEFING)
+    for model, is_deployed in deployed.described_models(spark, source, book):
+        decided = model.decide_with_reasons(book).withColumn("deployed", F.lit(is_deployed))
+        briefings = briefings.union(decided.select(*briefings.columns))
+    with publish(spark, output) as release:
+        return release.write_table("agent_briefings", briefings)
 
 
 def retention_actions(spark: SparkSession, source: str) -> DataFrame:
@@ -47,8 +69,9 @@ def playbook_evidence(spark: SparkSession, source: str) -> DataFrame:
 
 def call_list(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Publish all flagged subscribers who haven't left yet, numbered by expected revenue loss."""
+    calls = scoring.call_list(_flagged(spark, source, model))
     with publish(spark, output) as release:
-        return release.write_table("call_list", scoring.call_list(_flagged(spark, source, model)))
+        return release.write_table("call_list", scoring.with_advice(calls)).drop("advice")
 
 
 def outreach_value_by_action(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
@@ -105,18 +128,19 @@ def nightly_batch_scoring(
     """Score and explain every valid entry of the batches in ``source`` (a table or JSON files).
 
     Publishes ``scored_entries``, ``batch_summary`` and ``quarantine`` together. With ``explain`` off, or
-    if the model's dictionary is missing, scores and actions are delivered with empty factor lists.
+    if the model's dictionary is absent, empty or incomplete, scores and actions are delivered with empty
+    factor lists. The published entries say so in ``explanations_enabled``, and carry the ``advice``.
     """
     served = serving_model(spark, source, model, explained=explain and can_explain(spark, model or source))
     entries = _entries(spark, source)
     columns = (*ENTRY_KEY, "customer_id", *DECISION_COLUMNS, "decision_threshold", *FACTOR_COLUMNS)
     with publish(spark, output) as release:
         decisions = served.decide_with_reasons(_entry_inputs(entries))
-        scored = release.write_table("scored_entries", decisions.selectExpr(*columns))
+        scored = release.write_table("scored_entries", decisions.selectExpr(*columns, "advice", "explanations_enabled"))
         release.write_tables(
             {"batch_summary": scoring.batch_summary(entries, scored), "quarantine": payloads.quarantined(entries)}
         )
-    return scored
+    return scored.selectExpr(*columns)
 
 
 def _decide(spark: SparkSession, source: str, model: str | None, subscribers: DataFrame) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Training single models. Each job publishes its model with the encoder, ready for ``load_model``."""
+"""Training single models. Each job publishes its model with the encoder, ready for ``load_model``.
+
+The model is explained in the words of the source's ``model_features``, if it has that table.
+"""
 
 from functools import partial
 
@@ -9,9 +12,11 @@ from staywise.models.families import BOOSTED, FOREST, LOGISTIC, SVM, Family
 from staywise.models.knn import NeighbourVote
 from staywise.models.store import save_model
 from staywise.models.study import Study
+from staywise.models.svm import LANDMARKS
 from staywise.operators import evaluation
 from staywise.operators.encoding import encode_book
 from staywise.operators.warehouse import Warehouse
+from staywise.operators.wording import Dictionary
 from staywise.session import in_parallel
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
@@ -19,12 +24,11 @@ from staywise.sources.scratch import materialize
 
 def train_logistic_regression(spark: SparkSession, source: str, output: str | None = None, c: float = 1.0) -> DataFrame:
     """Fit the class-weighted logistic baseline on the whole labelled book and score every subscriber."""
-    rows, encoder, sizes = encode_book(Warehouse.read(spark, source))
-    matrix = materialize(rows)
+    matrix, encoder, sizes = encode_book(Warehouse.read(spark, source))
     training = TrainingSet(matrix.where("labelled"), sizes, len(encoder.columns))
-    classifier = LOGISTIC.fit(training, c=c)
+    classifier, dictionary = LOGISTIC.fit(training, c=c), Dictionary.read(spark, source)
     with publish(spark, output) as release:
-        save_model(release, ChurnModel(LOGISTIC.name, encoder, classifier), training.rows)
+        save_model(release, ChurnModel(LOGISTIC.name, encoder, classifier), training.rows, dictionary)
     return classifier.score(matrix).select("customer_id", "churn_probability")
 
 
@@ -54,9 +58,14 @@ def train_boosted_trees(
     return _train_and_test(spark, source, output, BOOSTED, settings)
 
 
-def train_kernel_svm(spark: SparkSession, source: str, output: str | None = None, c: float = 1.0) -> DataFrame:
-    """Fit the radial-kernel classifier on the training rows; give all rows a margin and a calibrated probability."""
-    return _train_and_test(spark, source, output, SVM, {"c": c})
+def train_kernel_svm(
+    spark: SparkSession, source: str, output: str | None = None, c: float = 1.0, landmark_rows: int = LANDMARKS
+) -> DataFrame:
+    """Fit the radial-kernel classifier on the training rows; give all rows a margin and a calibrated probability.
+
+    The kernel is approximated by every row's similarity to ``landmark_rows`` drawn rows.
+    """
+    return _train_and_test(spark, source, output, SVM, {"c": c, "landmark_rows": landmark_rows})
 
 
 def knn_churn_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -71,10 +80,11 @@ def _train_and_test(spark: SparkSession, source: str, output: str | None, family
     model = ChurnModel(family.name, fold.encoder, family.fit(fold.training, **settings))
 
     def score_and_measure() -> DataFrame:
-        scored = materialize(model.classifier.score(fold.matrix).drop("fold", "monthly_charges", "features"))
+        scored = materialize(model.classifier.score(fold.matrix).drop("fold", "monthly_charges", "features", "sparse"))
         test = scored.where("split = 'test'").withColumnRenamed("churn_probability", "score")
         release.write_json("test_metrics", evaluation.metrics(test, ["split"]).first().asDict())
         return scored
 
     with publish(spark, output) as release:
-        return in_parallel(spark, [score_and_measure, partial(save_model, release, model, fold.training.rows)])[0]
+        save = partial(save_model, release, model, fold.training.rows, Dictionary.read(spark, source))
+        return in_parallel(spark, [score_and_measure, save])[0]

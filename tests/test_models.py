@@ -3,12 +3,14 @@
 import numpy as np
 import pytest
 
-from staywise.models import logistic
 from staywise.models.base import ChurnModel
 from staywise.models.families import FAMILIES
 from staywise.models.store import load_model, save_model
 from staywise.models.study import Study
+from staywise.operators.background import clustered_background
+from staywise.operators.shapley import explain_in_tasks
 from staywise.operators.warehouse import Warehouse
+from staywise.operators.wording import Dictionary
 from staywise.plans import preparation, scoring, training
 from staywise.sources.releases import current, publish
 from tests.support import land_warehouse, logistic_optimum, pairwise_auc, stored_rows, subscriber
@@ -34,12 +36,6 @@ def test_logistic_regression_reaches_the_optimum(spark, medium, tmp_path):
     assert np.allclose(reloaded_scores(spark, medium, str(tmp_path))[book.customer_id], expected, rtol=1e-4)
 
 
-def test_both_logistic_solvers_agree(study, monkeypatch):
-    narrow = logistic.fit_logistic(study.final.training)
-    monkeypatch.setattr(logistic, "MAX_NEWTON_WIDTH", 10)
-    assert np.allclose(logistic.fit_logistic(study.final.training).coefficients, narrow.coefficients, atol=0.005)
-
-
 def test_logistic_regression_converges_on_separable_rows_with_an_outlier(spark, tmp_path):
     book = [subscriber(f"c{n}", "Yes" if n < 3 else "No", tenure=n) for n in range(40)]
     book.append(subscriber("outlier", monthly_charges="99999999.99"))
@@ -83,7 +79,7 @@ def test_every_family_can_be_saved_served_and_explained(spark, small, study, tmp
     family, fold = FAMILIES[name].resized(0.02), study.final
     fitted = ChurnModel(name, fold.encoder, family.fit(fold.training, **family.candidate), threshold_pct=40)
     with publish(spark, str(tmp_path)) as release:
-        save_model(release, fitted, fold.training.rows)
+        save_model(release, fitted, fold.training.rows, Dictionary.read(spark, small))
     inputs = study.book.where("split = 'test'").orderBy("customer_id").limit(12)
     before = fitted.score(inputs).toPandas().set_index("customer_id").churn_probability
 
@@ -97,3 +93,15 @@ def test_every_family_can_be_saved_served_and_explained(spark, small, study, tmp
     book = scoring.score_book(spark, small, model=str(tmp_path))
     served = dict(book.select("customer_id", "churn_probability").collect())
     assert np.allclose(before.index.map(served), before, atol=5.01e-5)
+
+
+def test_a_few_starts_per_customer_come_close_to_walking_from_every_centre(study):
+    fold, svm = study.final, FAMILIES["svm"].fit(study.final.training, calibrate=False)
+    centres = clustered_background(fold.training.rows)
+
+    def impacts(**starts) -> np.ndarray:
+        explained = explain_in_tasks(fold.held_out, svm.probabilities, centres, **starts)
+        return np.stack(explained.orderBy("customer_id").toPandas().impacts)
+
+    few, everywhere = impacts(), impacts(starts=10_000)
+    assert np.abs(few - everywhere).sum() / np.abs(everywhere).sum() < 0.35

@@ -1,11 +1,13 @@
 """Cross-validation, search, selection and the whole chain."""
 
+import inspect
 import json
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from staywise.cli import JOBS
 from staywise.models.families import FAMILIES, LOGISTIC
 from staywise.models.store import load_model
 from staywise.models.study import Study
@@ -48,8 +50,14 @@ def test_draws_are_different_repeatable_and_resizable():
     assert FAMILIES["forest"].resized(0.1).space["trees"] == [30, 50]
 
 
+def test_every_job_defaults_to_full_size_ensembles():
+    jobs = [job for job in JOBS.values() if "ensemble_scale" in inspect.signature(job).parameters]
+    assert [inspect.signature(job).parameters["ensemble_scale"].default for job in jobs] == [1] * 5
+    assert all(family.resized(1.0) == family for family in FAMILIES.values())
+
+
 def test_all_candidates_share_the_folds_and_rank_well(spark, medium, folds, tmp_path):
-    scores = by_customer(selection.cross_validate_candidates(spark, medium, str(tmp_path)))
+    scores = by_customer(selection.cross_validate_candidates(spark, medium, str(tmp_path), ensemble_scale=0.03))
     sheet = {row["model_name"]: row for row in csv_rows(current(spark, str(tmp_path)), "model_comparison")}
     assert set(scores.model_name) == set(sheet) == set(FAMILIES)
     for name, rows in scores.groupby("model_name"):
@@ -59,7 +67,7 @@ def test_all_candidates_share_the_folds_and_rank_well(spark, medium, folds, tmp_
 
 
 def test_imbalance_strategies_score_only_real_training_rows(spark, medium, folds, tmp_path):
-    scores = by_customer(selection.compare_imbalance_strategies(spark, medium, str(tmp_path)))
+    scores = by_customer(selection.compare_imbalance_strategies(spark, medium, str(tmp_path), ensemble_scale=0.03))
     report = {row["strategy"] for row in csv_rows(current(spark, str(tmp_path)), "imbalance_trial")}
     assert set(scores.strategy) == report == {"class_weight", "oversampling"}
     for _, rows in scores.groupby("strategy"):
@@ -91,7 +99,7 @@ def test_tuned_logistic_scores_come_from_models_that_never_saw_their_rows(spark,
 
 def test_every_family_can_be_searched(spark, small):
     study = Study.of(Warehouse.read(spark, small).customer_360())
-    trials = study.search([family.resized(0.01) for family in FAMILIES.values()], trials=2)
+    trials = study.search([family.resized(0.01) for family in FAMILIES.values()], trials=2).trials
     assert sorted(trial.model_name for trial in trials) == sorted([*FAMILIES] * 2)
     for trial in trials:
         assert trial.cv_roc_auc == pytest.approx(np.mean(trial.fold_roc_aucs)) and trial.cv_roc_auc > 0.7
@@ -102,6 +110,10 @@ def test_the_two_best_families_are_tuned(spark, small):
     assert list(trials.groupby("model_name").size()) == [2, 2] and set(trials.fold_roc_aucs.map(len)) == {5}
     assert list(trials.trial_rank) == [1, 2, 3, 4] and trials.cv_roc_auc.is_monotonic_decreasing
 
+    scores = selection.cross_validate_candidates(spark, small, ensemble_scale=QUICK["ensemble_scale"]).toPandas()
+    by_fold = {key: auc_of(rows, "train") for key, rows in scores[scores.fold > 0].groupby(["model_name", "fold"])}
+    assert set(trials.model_name) == set(pd.Series(by_fold).groupby(level=0).mean().nlargest(2).index)
+
 
 def test_selection_publishes_a_winner_with_its_most_profitable_threshold(spark, medium, folds, tmp_path):
     output = str(tmp_path)
@@ -150,3 +162,10 @@ def test_the_chain_resumes_after_a_stop_without_the_extract(spark, small, tmp_pa
     impacts = by_customer(model.explain(preparation.engineer_features(spark, f"{output}/warehouse"))).impacts
     strongest = [model.encoder.names[np.argmax(row)] if max(row) > 0 else None for row in impacts]
     assert list(book.top_risk_feature) == strongest
+
+
+def test_the_chain_ranks_well_and_explains_a_winner_that_is_no_tree_or_line(spark, medium, tmp_path):
+    book = by_customer(chain.extract_to_scored_book(spark, medium, str(tmp_path), 0.01, trials=1, families="svm"))
+    assert 0.83 <= auc_of(book, "test") <= 0.95 and book.top_risk_feature.notna().mean() > 0.9
+    phrases = {row["phrase"] for row in stored_rows(medium, "model_features")} - {None}
+    assert phrases <= {wording.label for wording in load_model(spark, f"{tmp_path}/model").wording}
