@@ -1,6 +1,6 @@
 """Intermediate tables, samples and tiles of corpus jobs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staywise.functions.hashing import random_fraction
@@ -8,9 +8,20 @@ from staywise.sources.scratch import stage
 
 MAX_BROADCAST_KEYS = 1_000_000
 
+# Spark sizes its batches for short rows. Thousands of documents at a time would take hundreds of megabytes per
+# task, much of it outside the heap, and neither the JVM nor a Python worker gives such memory back.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m", "spark.sql.parquet.columnarReaderBatchSize": "512"}
+
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Give the session those ``SMALL_BATCHES`` settings that it has not chosen itself."""
+    for key, value in SMALL_BATCHES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared checkpoint folder, and free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf
