@@ -14,7 +14,7 @@ from staywise.llm.near_duplicates import near_duplicates
 from staywise.llm.quality import resample_by_importance
 from staywise.llm.queries import cycling_weights
 from staywise.llm.secret_scan import redact_secrets
-from staywise.llm.staging import as_lookup, settle
+from staywise.llm.staging import as_lookup, settle, use_small_batches
 from staywise.operators.ordering import first_per_key
 from staywise.session import on_all_cores
 from staywise.sources.tables import read_table
@@ -25,6 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Rows that share an id, null included, stay or go together. A null or empty text is neither good nor bad.
     """
+    use_small_batches(spark)
     verdicts = resample_by_importance(docs, read_table(spark, sf_dir, "labels"))
     return _matching(docs, verdicts.where(~F.col("kept")).select("doc_id"), "anti").select("document.*")
 
@@ -34,6 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document without words or id is in no group and stays. Of rows with the same id and text, one stays.
     """
+    use_small_batches(spark)
     by_id = near_duplicates(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     notable = settle(by_id.where(~F.col("kept") | (F.col("rows") > 1)))
     kept, repeated = _matching(docs, notable.select("doc_id"), "anti"), notable.where("kept").select("doc_id")
@@ -45,6 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret, encoded or not, by a placeholder and bring ``n_chars`` up to date. All rows stay."""
+    use_small_batches(spark)
     return docs.withColumn("text", redact_secrets("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
@@ -54,6 +57,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Texts stay whole: the one document at which a source's share ends is taken if at least half of it is due. Rows
     that share an id, null included, are repeated alike.
     """
+    use_small_batches(spark)
     usage = mix_sources(docs, cycling_weights).usage().where("taken > 0")
     copies = usage.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("copies"))
     return _matching(docs, copies, "inner").select(F.inline(F.array_repeat("document", F.col("copies"))))
@@ -61,6 +65,7 @@ def mix_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Turn each row into ``doc_id``, ``source``, ``token_ids`` and ``n_tokens``. A null text has no tokens."""
+    use_small_batches(spark)
     encoded = docs.select("doc_id", "source", bpe.encode("text", bpe.Vocabulary.load()).alias("token_ids"))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
