@@ -32,6 +32,7 @@ from staywise.session import cores
 SUFFIXES_AT_ONCE = 1 << 16
 ROW_OVERHEAD_BYTES = 32
 
+_CODEC = "zstd"
 _CENSUS = "bucket long, keys binary, counts binary, shared binary, block long"
 _REPEATED = "block long, keys binary, frequent binary"
 _EXCERPTS = "bucket long, keys binary, documents binary, runs binary, text binary, held binary, block long"
@@ -154,7 +155,9 @@ class _Steps:
         documents = block.documents_at(found["start"])
         rows = packed_by("bucket", keys >> 32, keys=keys.astype(np.uint32), documents=documents, runs=found)
         by_bucket = Ragged.of(rows["runs"], RUN)
-        text = [block.texts.values[spread(part["start"], self._bytes_of(part))].tobytes() for part in by_bucket]
+        excerpts = (block.texts.values[spread(part["start"], self._bytes_of(part))] for part in by_bucket)
+        # Excerpts are the bulk of this shuffle, and too unrelated for Spark's own codec to shrink them much.
+        text = [pa.compress(part, _CODEC, asbytes=True) for part in excerpts]
         riders = [b"" if row else held.tobytes() for row in range(len(rows))]
         rows = rows.append_column("text", pa.array(text, pa.binary()))
         return block.signed(rows.append_column("held", pa.array(riders, pa.binary())))
@@ -162,10 +165,12 @@ class _Steps:
     def later_windows(self, excerpts: pa.Table) -> pa.Table:
         """Sort a bucket's suffixes, and tell each block which of its windows an earlier document holds too."""
         by_block = Ragged.of(excerpts["runs"], RUN)
-        found, text = by_block.values, Ragged.of(excerpts["text"]).values
+        found, text_offsets = by_block.values, offsets_of(self._bytes_of(by_block.values))
+        packed = zip(excerpts["text"].to_pylist(), np.diff(text_offsets[by_block.offsets]))
+        text = np.concatenate([np.frombuffer(pa.decompress(part, size, _CODEC), np.uint8) for part, size in packed])
         keys = Ragged.of(excerpts["keys"], np.uint32).values.astype(np.int64)
         documents = Ragged.of(excerpts["documents"], np.int64).values
-        later = Ragged(np.zeros(len(text), bool), offsets_of(self._bytes_of(found)))
+        later = Ragged(np.zeros(len(text), bool), text_offsets)
 
         by_key = np.argsort(keys)
         bounds = np.append(np.flatnonzero(changes(keys[by_key])), len(keys))
