@@ -123,13 +123,6 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[changes(values)]
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers one to one. The constants are those of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def slices(offsets: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into stretches of at most ``limit`` values; a longer row makes a stretch of its own."""
     start = 0

@@ -14,7 +14,6 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from staywise.llm.arrays import Ragged, offsets_of, piecewise, spread
 from staywise.llm.pretokenize import word_offsets

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.hashing import random_bits
-from staywise.llm.arrays import Ragged, changes, distinct, mix, offsets_of, packed_by, piecewise, runs, slices, spread
+from staywise.functions.hashing import mix, random_bits
+from staywise.llm.arrays import Ragged, changes, distinct, offsets_of, packed_by, piecewise, runs, slices, spread
 from staywise.llm.components import connected_components
 from staywise.llm.signatures import KEY_CHUNK_MASK, SKETCH, SignatureScheme, shingle_sets, sketch
 from staywise.llm.staging import as_lookup, in_tiles, settle

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staywise.functions.hashing import random_below, random_fraction
-from staywise.llm.arrays import Ragged, mix, pieces, piecewise, structs_of
+from staywise.functions.hashing import mix, random_below, random_fraction
+from staywise.llm.arrays import Ragged, pieces, piecewise, structs_of
 from staywise.llm.staging import labelled_sample, settle
 from staywise.llm.words import hashed_words, kinds_by_script, readable
 from staywise.operators.ordering import number_in_order

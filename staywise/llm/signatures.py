@@ -8,7 +8,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from staywise.llm.arrays import Ragged, distinct, mix, offsets_of, spread, structs_of
+from staywise.functions.hashing import mix
+from staywise.llm.arrays import Ragged, distinct, offsets_of, spread, structs_of
 from staywise.llm.words import hashed_words, kinds_by_space
 from staywise.settings import SEED
 

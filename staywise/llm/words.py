@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from staywise.llm.arrays import Ragged, mix, offsets_of, spread
+from staywise.functions.hashing import mix
+from staywise.llm.arrays import Ragged, offsets_of, spread
 
 SPACE, LETTER, MARK = 0, 1, 2
 

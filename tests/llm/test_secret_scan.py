@@ -21,6 +21,7 @@ from staywise.llm.secret_scan import find_secrets, redact_secrets, scan
 from tests.llm.support import documents, in_any_order, prose, table_rows
 
 SECRET = "password=hunter2+x"
+FRAGMENTS = [*"=:'\" \n%é😀\\", "ToKen", "to\u212aen", "api_key", "AKIA", "0123456789", "abc", "%41"]
 
 
 def b64(data):
@@ -46,7 +47,7 @@ def plain_findings(text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"=:'\" \n%é😀\\", "ToKen", "to\u212aen", "api_key", "AKIA", "0123456789", "abc", "%41"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_plain_findings_follow_the_patterns_and_all_spans_lie_in_the_text(parts):
     text = "".join(parts)
     assert [finding[:3] for finding in scan(text) if not finding.encodings] == plain_findings(text)

@@ -24,7 +24,8 @@ def test_crowded_cells_count_every_link_once(spark, like_a_cluster):
     chance = np.random.default_rng(0)
     centres = chance.normal(size=(3, 32))
     loose, tight = centres[0] + 0.22 * chance.normal(size=(300, 32)), centres[1] + 0.01 * chance.normal(size=(300, 32))
-    matrix = chance.permutation(np.vstack([loose, tight, tight[[0] * 100], 7 * tight[:5], chance.normal(size=(300, 32))]))
+    copies, unrelated = np.vstack([tight[[0] * 100], 7 * tight[:5]]), chance.normal(size=(300, 32))
+    matrix = chance.permutation(np.vstack([loose, tight, copies, unrelated]))
     assert grouped(spark, enumerate(matrix.tolist()), cell_rows=70, recall=1 - 1e-9) == brute_force(matrix)
 
 
@@ -47,7 +48,8 @@ def test_collision_counts_rule_out_unrelated_pairs():
 def test_odd_rows(spark):
     alone = [(1, None), (2, [0.0, 0.0]), (3, [0.0, 0.0]), (4, [None, 1.0]), (5, [math.nan]), (6, [math.inf]), (7, [])]
     linked = [(8, [1e300, 0.0]), (9, [1e-300]), (10, [1.0, -0.0]), (10, [1.0, 0.0])]
-    expected = [(vec_id, 0, vec_id, True) for vec_id, _ in alone] + [(vec_id, 3, 8, vec_id == 8) for vec_id, _ in linked]
+    expected = [(vec_id, 0, vec_id, True) for vec_id, _ in alone]
+    expected += [(vec_id, 3, 8, vec_id == 8) for vec_id, _ in linked]
     found = grouped(spark, [*alone, *linked, (None, [1.0, 0.0])])
     assert found == in_any_order([*expected, (None, 0, None, True)])
 
