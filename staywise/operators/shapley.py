@@ -25,7 +25,7 @@ from staywise.sources.scratch import materialize
 
 CANDIDATE_ROWS = 1_000
 REPRESENTATIVES = 6
-STARTS_PER_CUSTOMER = 4
+STARTS_PER_CUSTOMER = 6
 
 # A walk has up to as many stops as there are columns; this many entries of stops are held at a time.
 _ENTRIES_AT_ONCE = 8_000_000
