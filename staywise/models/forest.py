@@ -1,6 +1,7 @@
 """Class-balanced random forests. One pass over all rows adds a level to a whole grove of trees."""
 
 import math
+import threading
 from functools import partial
 
 import numpy as np
@@ -17,6 +18,9 @@ TREES_PER_GROVE = 100
 # A level whose histogram could have more cells than this takes several passes.
 MAX_CELLS = 4_000_000
 
+# A search fits many forests side by side. This bounds the histograms that are on their way at any time.
+_PASSES_IN_FLIGHT = threading.BoundedSemaphore(8)
+
 # A bootstrap sample holds a row a Poisson-distributed number of times; this is that distribution function.
 _POISSON = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(15)])
 
@@ -56,7 +60,9 @@ def _grow(rows: Binned, grove: Grove, first_tree: int, tried: int, class_weights
         for nodes in np.split(grove.open, range(nodes_per_pass, len(grove.open), nodes_per_pass)):
             columns = chance.random((len(nodes), len(bins)), np.float32).argsort(axis=1)[:, :tried].astype(np.int32)
             count = partial(_count, grove.routes, nodes, grove.tree[nodes], first_tree, columns, bins)
-            splits.append(grove.best_splits(nodes, columns, bins, weighted @ total(rows.blocks, count, _add_counts)))
+            with _PASSES_IN_FLIGHT:
+                histogram = total(rows.blocks, count, _add_counts)
+            splits.append(grove.best_splits(nodes, columns, bins, weighted @ histogram))
         grove.split(*map(np.concatenate, zip(*splits)))
         churners, everyone = grove.sums[:, grove.open]
         grove.open = grove.open[(churners > 0) & (churners < everyone)]
