@@ -1,12 +1,12 @@
 r"""Cutting texts into the words that byte-level BPE encodes one by one.
 
 The cuts are those of the pattern ``'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+``,
-found for a whole batch at once. Letters and numbers are those of Python's Unicode tables.
+found for a whole batch at once. Letters and numbers are those of Unicode 16.0, as in the tokenizers library.
 """
 
 import re
 import unicodedata
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
 
 import numpy as np
 
@@ -16,6 +16,16 @@ CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 
 _SPACE, _LETTER, _NUMBER, _OTHER = range(4)
 
+# The code points that Unicode 15.1 and 16.0 added as letters and as numbers. Python knows them all only from 3.14 on.
+_RECENT_LETTERS = """
+    1C89-1C8A A7CB-A7CD A7DA-A7DC 105C0-105F3 10D4A-10D65 10D6F-10D85 10EC2-10EC4 11380-11389 1138B 1138E
+    11390-113B5 113B7 113D1 113D3 11BC0-11BE0 13460-143FA 16100-1611D 16D40-16D6C 18CFF 1E5D0-1E5ED 1E5F0
+    2EBF0-2EE5D
+"""
+_RECENT_NUMBERS = """
+    10D40-10D49 116D0-116E3 11BF0-11BF9 16130-16139 16D70-16D79 1CCF0-1CCF9 1E5F1-1E5FA
+"""
+
 
 def word_offsets(texts: Ragged, special: Collection[bytes] = ()) -> np.ndarray:
     """Where the words of valid UTF-8 texts start, and where the last ends. A ``special`` string is one word."""
@@ -45,11 +55,20 @@ def word_offsets(texts: Ragged, special: Collection[bytes] = ()) -> np.ndarray:
     return np.flatnonzero(cuts)
 
 
+def _characters(ranges: str) -> Iterator[str]:
+    for ends in (entry.split("-") for entry in ranges.split()):
+        yield from map(chr, range(int(ends[0], 16), int(ends[-1], 16) + 1))
+
+
+_RECENT_KINDS = dict.fromkeys(_characters(_RECENT_LETTERS), _LETTER)
+_RECENT_KINDS |= dict.fromkeys(_characters(_RECENT_NUMBERS), _NUMBER)
+
+
 def _kind(character: str) -> int:
     category = unicodedata.category(character)[0]
     if category == "Z" or character in "\t\n\v\f\r\x85":
         return _SPACE
-    return {"L": _LETTER, "N": _NUMBER}.get(category, _OTHER)
+    return {"L": _LETTER, "N": _NUMBER}.get(category, _RECENT_KINDS.get(character, _OTHER))
 
 
 _ASCII_KINDS = bytes(_kind(chr(byte)) for byte in range(128)).ljust(256, b"\0")

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from staywise.llm import bpe, queries
 from staywise.llm.arrays import Ragged
+from staywise.llm.pretokenize import word_offsets
 from tests.llm.support import documents, frame, in_any_order, prose, table_rows
 
 TRICKY = [*" \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\u200b'stmdA1²é中😀.-_\0\u0301"]
@@ -25,6 +26,15 @@ def test_ids_match_the_tokenizers_library(vocabulary, tokenizer, texts):
     assert vocabulary.decode(ids).to_pylist() == texts
 
 
+def test_every_code_point_is_cut_as_the_library_cuts_it(tokenizer):
+    for plane in (0, 1, 2, 3, 14):
+        points = (point for point in range(plane << 16, plane + 1 << 16) if not 0xD800 <= point < 0xE000)
+        text = "".join(f"a{chr(point)}1" for point in points)
+        words = Ragged.of(pa.array([text]))
+        lengths = Ragged(words.values, word_offsets(words)).lengths
+        assert lengths.tolist() == [len(word) for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+
 def test_odd_rows_and_long_words(spark, vocabulary, tokenizer):
     chance = random.Random(0)
     texts = [None, "", "a" * 63, "a" * 64, "a" * 65, " " * 500, "=" * 1001, "é" * 99, prose(chance, 500_000)]
