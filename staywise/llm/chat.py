@@ -84,10 +84,10 @@ def format_conversations(
 ) -> DataFrame:
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text`` into one sequence per conversation.
 
-    Returns ``conv_id``, ``part``, the ``formatted`` string, its ``input_ids`` and their ``loss_mask``. The mask
-    covers the texts of the trained roles, and with ``loss_on_closer`` the id that ends them. A conversation of more
-    than ``part_bytes`` is continued, between turns, in rows with higher ``part`` numbers, so nothing is cut and no
-    task has to hold it whole.
+    Returns ``conv_id``, ``part``, the ``formatted`` string, its ``input_ids``, their ``loss_mask`` and ``in_parts``.
+    The mask covers the texts of the trained roles, and with ``loss_on_closer`` the id that ends them. A conversation
+    of more than ``part_bytes`` comes ``in_parts``: it is continued, between turns, in rows with higher ``part``
+    numbers, so nothing is cut and no task has to hold it whole.
 
     Turns are ordered by ``turn``, then role and text, each with null last. A null text is empty, a null role has no
     name, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
@@ -97,18 +97,18 @@ def format_conversations(
     ordered = F.struct(F.isnull("turn").alias("no_turn"), "turn", F.isnull("role").alias("no_role"), "role", "text")
     # A struct equals itself in a join even when the id inside is null.
     rows = rows.select(F.struct("conv_id").alias("key"), ordered.alias("turn"))
-    by_part = _in_parts(rows, part_bytes).groupBy("key", "part")
-    gathered = by_part.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    rows = rows.withColumn("size", F.octet_length(F.concat_ws("", "turn.role", "turn.text")) + TURN_OVERHEAD_BYTES)
+    sizes = rows.groupBy("key").agg(F.sum("size").alias("size"))
+    long = as_lookup(sizes.where(F.col("size") > part_bytes).select("key"))
 
-    opening = F.slice(F.array(_segment(template, template.begin)), 1, (F.col("part") == 0).cast("int"))
-    segments = F.concat(opening, F.flatten(F.transform("turns", lambda turn: _segments(turn, template))))
-    parts = gathered.select("key.conv_id", "part", segments.alias("segments"))
-    strings, first_id = F.lit(template.control_strings), len(template.vocabulary)
-    spelled = F.transform("segments", lambda segment: F.concat(strings[segment.id - first_id], segment.text))
-    returns = "input_ids array<int>, loss_mask array<boolean>"
-    tokens = piecewise(lambda rows: _assemble(rows, template.vocabulary, loss_on_closer), returns, "segments")
-    assembled = parts.select("conv_id", "part", F.array_join(spelled, "").alias("formatted"), tokens.alias("tokens"))
-    return assembled.select("conv_id", "part", "formatted", "tokens.*")
+    # Each kind is assembled on its own, so that a filter on ``in_parts`` spares all work on the other.
+    short = rows.join(long, "key", "anti").withColumn("part", F.lit(0).cast("long"))
+    whole = _sequences(short, template, loss_on_closer).withColumn("in_parts", F.lit(False))
+    if long.isEmpty():
+        return whole
+    summed = running_totals(rows.join(long, "key", "semi"), ["key"], ["turn"], ["size"])
+    cut = summed.withColumn("part", F.expr(f"(running_size - size) div {part_bytes}"))
+    return whole.union(_sequences(cut, template, loss_on_closer).withColumn("in_parts", F.lit(True)))
 
 
 def read_back(sequences: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -131,17 +131,18 @@ def read_back(sequences: DataFrame, template: ChatTemplate) -> DataFrame:
     return sequences.withColumn("turns", split).withColumns(read)
 
 
-def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``part``: 0 in most conversations, and in long ones the running size, summed in slices, in parts."""
-    size = F.octet_length(F.concat_ws("", "turn.role", "turn.text")) + TURN_OVERHEAD_BYTES
-    rows = rows.withColumn("size", size)
-    sizes = rows.groupBy("key").agg(F.sum("size").alias("size"))
-    long = as_lookup(sizes.where(F.col("size") > part_bytes).select("key"))
-    whole = rows.join(long, "key", "anti").select("key", F.lit(0).cast("long").alias("part"), "turn")
-    if long.isEmpty():
-        return whole
-    summed = running_totals(rows.join(long, "key", "semi"), ["key"], ["turn"], ["size"])
-    return whole.union(summed.select("key", F.expr(f"(running_size - size) div {part_bytes}"), "turn"))
+def _sequences(rows: DataFrame, template: ChatTemplate, loss_on_closer: bool) -> DataFrame:
+    """One assembled row for the turns of each ``key`` and ``part``."""
+    gathered = rows.groupBy("key", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    opening = F.slice(F.array(_segment(template, template.begin)), 1, (F.col("part") == 0).cast("int"))
+    segments = F.concat(opening, F.flatten(F.transform("turns", lambda turn: _segments(turn, template))))
+    parts = gathered.select("key.conv_id", "part", segments.alias("segments"))
+    strings, first_id = F.lit(template.control_strings), len(template.vocabulary)
+    spelled = F.transform("segments", lambda segment: F.concat(strings[segment.id - first_id], segment.text))
+    returns = "input_ids array<int>, loss_mask array<boolean>"
+    tokens = piecewise(lambda rows: _assemble(rows, template.vocabulary, loss_on_closer), returns, "segments")
+    assembled = parts.select("conv_id", "part", F.array_join(spelled, "").alias("formatted"), tokens.alias("tokens"))
+    return assembled.select("conv_id", "part", "formatted", "tokens.*")
 
 
 def _segment(template: ChatTemplate, control: str, text: Column | str = "", trained: Column | bool = False) -> Column:

@@ -91,16 +91,17 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     The digests cover role and text of all turns, each followed by a line feed, and all text under the loss mask.
     """
     template = ChatTemplate(bpe.Vocabulary.load())
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", F.coalesce(turn.role, F.lit("")), turn.text, F.lit("")))
-    parts = read_back(format_conversations(turns, template), template).select(
-        F.col("conv_id").cast("long"),
-        "part",
-        F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("lines"),
-        "loss_text",
-        F.length("formatted").alias("formatted_chars"),
+    sequences = format_conversations(turns, template)
+    whole = _read_texts(sequences.where("NOT in_parts"), template).select(
+        "conv_id",
+        "n_turns",
+        F.sha2("lines", 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
     )
-    return parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").mapInArrow(_digest_parts, _CHAT_DIGESTS)
+    parts = _read_texts(sequences.where("in_parts"), template).repartition("conv_id")
+    return whole.union(parts.sortWithinPartitions("conv_id", "part").mapInArrow(_digest_parts, _CHAT_DIGESTS))
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
@@ -145,6 +146,18 @@ def _id_digests(ids: pa.Array) -> pa.Array:
     return pa.array([hashlib.sha256(row.astype("<u4")).hexdigest() for row in Ragged.of(ids)], pa.string())
 
 
+def _read_texts(sequences: DataFrame, template: ChatTemplate) -> DataFrame:
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", F.coalesce(turn.role, F.lit("")), turn.text, F.lit("")))
+    return read_back(sequences, template).select(
+        F.col("conv_id").cast("long"),
+        "part",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.array_join(lines, "").alias("lines"),
+        "loss_text",
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A digest has to take a conversation's parts in order, but needs only one of them at a time."""
     parts = (part for piece in pieces(batches, "lines") for part in piece.to_pylist())

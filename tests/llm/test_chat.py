@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from staywise.llm import queries
 from staywise.llm.chat import ChatTemplate, format_conversations, read_back
 from tests.llm.support import documents, frame, in_any_order, prose, table_rows
+from tests.support import plan_of
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -66,6 +67,12 @@ def test_a_long_conversation_continues_in_parts(spark, template, like_a_cluster)
         assert [value for part in parts for value in part[column]] == whole[column]
 
 
+def test_asking_for_whole_conversations_does_no_work_on_the_long_ones(spark, template):
+    rows = [(1, turn, "user", "a long talk") for turn in range(40)] + [(2, 0, "user", "hi")]
+    whole = format_conversations(frame(spark, rows, TURNS), template, part_bytes=1000).where("NOT in_parts")
+    assert "Union" not in plan_of(whole) and [row.conv_id for row in whole.collect()] == [2]
+
+
 def test_no_rows(spark):
     assert queries.chat_digests(frame(spark, [], TURNS)).collect() == []
 
