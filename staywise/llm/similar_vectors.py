@@ -6,6 +6,9 @@ many sorted lines, and collides with the vectors inside. Only pairs that collide
 Counting needs both vectors in one task. So the vectors are dealt into cells of bounded size by the signs of
 further projections, several times over, and a pair is handled in the first dealing that brings it together. The
 number of dealings and the collisions required both follow from the recall that is asked for.
+
+What is dealt is a sketch with one byte per line. A vector itself travels only to the cells in which its sketch has
+collided often enough with a new partner, so the cost of a dealing does not grow with the vectors' width.
 """
 
 import math
@@ -18,8 +21,8 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from staywise.functions.hashing import random_below
-from staywise.functions.matrices import to_arrays, to_matrix
-from staywise.llm.arrays import piecewise
+from staywise.functions.matrices import to_arrays
+from staywise.llm.arrays import Ragged, piecewise, structs_of
 from staywise.llm.components import connected_components, merge_labels
 from staywise.llm.staging import as_lookup, in_tiles, settle
 from staywise.llm.vectors import directions, is_finite, padded_matrix, widest
@@ -30,6 +33,13 @@ from staywise.settings import SEED
 WINDOW_DEVIATIONS = 2.0
 QUERIES_AT_ONCE = 128
 
+# A place on a line is one byte: so many steps per unit, which covers four standard deviations to either side.
+STEPS_PER_UNIT = 32
+
+_SUSPECTS = "node long, dealing int"
+
+Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class CollisionPlan:
@@ -55,33 +65,52 @@ class CollisionPlan:
         dealings = math.ceil(math.log1p(-each_step) / math.log1p(-together)) if bits else 1
         return cls(min_cosine, projections, min_collisions, bits, dealings)
 
-    def cells_of(self, vectors: pa.Array) -> pa.Array:
-        """Each vector's cell in each dealing."""
+    def sketch(self, vectors: pa.Array) -> pa.Array:
+        """Each vector's ``cells``, one per dealing, and its ``places`` on the lines."""
         unit = directions(padded_matrix(vectors, widest(vectors)))
         signs = _project(unit, self.dealings * self.cell_bits, SEED + 1) > 0
-        return to_arrays(signs.reshape(len(unit), self.dealings, self.cell_bits) @ (1 << np.arange(self.cell_bits)))
+        cells = signs.reshape(len(unit), self.dealings, self.cell_bits) @ (1 << np.arange(self.cell_bits))
+        places = Ragged(self.places_of(unit).ravel(), np.arange(len(unit) + 1) * self.projections)
+        return structs_of(cells=to_arrays(cells), places=places.to_binary())
+
+    def places_of(self, unit: np.ndarray) -> np.ndarray:
+        """Places in whole steps. Windows are rounded up, and clipping only brings places closer: no hit is lost."""
+        return np.floor(_project(unit, self.projections, SEED) * STEPS_PER_UNIT).clip(-128, 127).astype(np.int8)
+
+    def screen_tile(self, tile: pa.Table) -> pa.Table:
+        """``node`` and ``dealing`` of the tile's rows that are in a candidate pair, from their sketches alone."""
+        suspect = np.zeros(len(tile), bool)
+        for rows, columns, passed in self._candidates(tile):
+            suspect[rows[passed.any(axis=1)]] = suspect[columns[passed.any(axis=0)]] = True
+        return tile.select(["node", "dealing"]).filter(suspect)
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """For the tile's linked nodes: how many vectors each links with here, and a node that stands for its set."""
-        unit, cells = directions(padded_matrix(tile["vector"], widest(tile["vector"]))), to_matrix(tile["cells"])
-        nodes, copies, slices = (tile[name].to_numpy() for name in ("node", "copies", "slice"))
-        dealing, low, high = (tile[name][0].as_py() for name in ("dealing", "low", "high"))
+        unit = directions(padded_matrix(tile["vector"], widest(tile["vector"])))
+        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         links, labels = np.zeros(len(tile), np.int64), np.arange(len(tile))
-        sides = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-        for rows, columns, linked in self._colliding(unit, *sides):
+        for rows, columns, linked in self._candidates(tile):
             linked &= unit[rows] @ unit[columns].T >= self.min_cosine
-            for earlier in cells.T[:dealing]:
-                linked &= earlier[rows, None] != earlier[columns]
             links[rows] += linked @ copies[columns]
             links[columns] += copies[rows] @ linked
             left, right = np.nonzero(linked)
             labels = merge_labels(labels, rows[left], columns[right])
         return pa.table({"node": nodes, "links": links, "partner": nodes[labels]}).filter(links > 0)
 
-    def _colliding(self, unit: np.ndarray, queries: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    def _candidates(self, tile: pa.Table) -> Iterator[Block]:
+        """Rows, columns and the mask of their pairs that collide often enough and have not shared a cell before."""
+        places, earlier = Ragged.of(tile["places"], np.int8).values, Ragged.of(tile["earlier_cells"]).values
+        dealing, low, high = (tile[name][0].as_py() for name in ("dealing", "low", "high"))
+        sides = (np.flatnonzero(tile["slice"].to_numpy() == side) for side in (low, high))
+        for rows, columns, passed in self._colliding(places.reshape(len(tile), self.projections), *sides):
+            for cells in earlier.reshape(len(tile), dealing).T:
+                passed &= cells[rows, None] != cells[columns]
+            yield rows, columns, passed
+
+    def _colliding(self, steps: np.ndarray, queries: np.ndarray, others: np.ndarray) -> Iterator[Block]:
         """For a few queries at a time: rows, columns and the mask of their pairs that collide often enough."""
-        lines = _project(unit, self.projections, SEED).T
-        reach = WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.min_cosine)
+        lines = steps.T.astype(np.int16)
+        reach = math.ceil(WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.min_cosine) * STEPS_PER_UNIT)
         # Unsigned places wrap around below a window's start, so one comparison tests both of its ends.
         place = np.min_scalar_type(2 * len(others))
         places = lines[:, others].argsort(axis=1).argsort(axis=1).astype(place)
@@ -125,9 +154,13 @@ def near_duplicate_vectors(
     rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.when(usable, vector).alias("vector"))
     plan = CollisionPlan.calibrated(min_cosine, recall, projections, vectors.count() / cell_rows)
     nodes = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    nodes = settle(nodes.withColumn("cells", piecewise(plan.cells_of, "array<long>", "vector")))
+    sketch = piecewise(plan.sketch, "cells array<long>, places binary", "vector")
+    nodes = settle(nodes.withColumn("sketch", sketch).select("node", "copies", "vector", "sketch.*"))
 
-    tiles = _tiles(nodes, 2 * cell_rows)
+    sketches = nodes.select("node", "cells", "places", F.lit(list(range(plan.dealings))).alias("dealings"))
+    screened = _tiles(sketches, 2 * cell_rows).applyInArrow(lambda tile: plan.screen_tile(tile), _SUSPECTS)
+    suspects = settle(screened).groupBy("node").agg(F.collect_set("dealing").alias("dealings"))
+    tiles = _tiles(nodes.join(as_lookup(suspects), "node"), 2 * cell_rows)
     found = settle(tiles.applyInArrow(lambda tile: plan.link_tile(tile), "node long, links long, partner long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "partner"))
@@ -142,8 +175,9 @@ def near_duplicate_vectors(
 
 
 def _tiles(nodes: DataFrame, tile_rows: int) -> GroupedData:
-    """The cells of all dealings, with crowded ones cut into slices that meet pairwise."""
-    dealt = nodes.select("*", F.posexplode("cells").alias("dealing", "cell"))
+    """The cells of each node's ``dealings``, with crowded ones cut into slices that meet pairwise."""
+    cells = {"cell": F.col("cells")[F.col("dealing")], "earlier_cells": F.slice("cells", 1, F.col("dealing"))}
+    dealt = nodes.withColumn("dealing", F.explode("dealings")).withColumns(cells).drop("dealings", "cells")
     sizes = dealt.groupBy("dealing", "cell").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
     sized = dealt.join(as_lookup(sizes.where("slices > 1")), ["dealing", "cell"], "left").fillna({"slices": 1})
     tiled = in_tiles(sized, random_below(F.col("slices"), "node", "tile"), F.col("slices"))

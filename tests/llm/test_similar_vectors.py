@@ -42,7 +42,11 @@ def test_recall_holds_right_at_the_threshold_and_nothing_below_it_links(spark):
 def test_collision_counts_rule_out_unrelated_pairs():
     unit, rows = directions(np.random.default_rng(2).normal(size=(1000, 64))), np.arange(1000)
     plan = CollisionPlan.calibrated(0.95, 0.999, 32, 1)
-    assert sum(passed.sum() for _, _, passed in plan._colliding(unit, rows, rows)) < 50
+    assert sum(passed.sum() for _, _, passed in plan._colliding(plan.places_of(unit), rows, rows)) < 50
+
+
+def test_vectors_without_any_partner(spark):
+    assert grouped(spark, enumerate(np.eye(8).tolist())) == brute_force(np.eye(8))
 
 
 def test_odd_rows(spark):
