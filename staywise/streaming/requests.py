@@ -3,16 +3,24 @@
 Copies of a request are dropped by id, without a watermark: a request counts once, however late it
 comes. Called again with the same ``output``, each job resumes where it stopped. See ``runner.run`` for
 ``every``.
+
+A neighbour vote scores by joining with the labelled book, which a stream cannot do. Such a model is served by a
+feeder, which scores each micro-batch as a batch job and leaves the decisions in ``output/_votes`` for the stream.
+Its searches write checkpoints; ``spark.cleaner.referenceTracking.cleanCheckpoints`` frees them as it goes.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from staywise.models.base import ChurnModel
 from staywise.models.knn import NeighbourVote
 from staywise.models.store import serving_model
 from staywise.operators.features import engineer_features
 from staywise.operators.requests import complete, validate
-from staywise.operators.scoring import DECISION_COLUMNS, band_summary
+from staywise.operators.scoring import DECISION_COLUMNS, band_summary, decide
 from staywise.schema import PROFILE_TYPES
 from staywise.session import shuffle_tasks
 from staywise.sources import files, scratch
@@ -39,10 +47,12 @@ def stream_score_requests(
     """
     output = output or scratch.new_folder(spark, "output")
     outcome = "IF(accepted, 'scored', 'quarantine') AS outcome"
-    judged = _judged(spark, source, model, bytes_per_batch).selectExpr("*", outcome).drop("accepted")
+    judged, feeder = _judged(spark, source, output, "requests", model, bytes_per_batch)
+    judged = judged.selectExpr("*", outcome).drop("accepted")
     # The file sink logs what it has committed, so a batch that is replayed after a stop is not added twice.
     table = files.join(output, "requests.parquet")
-    run(output, "requests", judged.writeStream.format("parquet").partitionBy("outcome").option("path", table), every)
+    writer = judged.writeStream.format("parquet").partitionBy("outcome").option("path", table)
+    run(output, "requests", writer, every, feeder)
     written = spark.read.schema(judged.schema).parquet(table)
     return written.where("outcome = 'scored'").select(*_REQUEST, *DECISION_COLUMNS)
 
@@ -57,7 +67,8 @@ def stream_latest_risk(
 ) -> DataFrame:
     """Keep ``latest_risk`` current: per customer, the number of accepted requests and the latest one's score."""
     output = output or scratch.new_folder(spark, "output")
-    named = _judged(spark, source, model, bytes_per_batch, wanted="accepted AND customer_id != ''")
+    wanted = "accepted AND customer_id != ''"
+    named, feeder = _judged(spark, source, output, "latest_risk", model, bytes_per_batch, wanted)
     # Both aggregates are combined before the shuffle, so the account that agents experiment on is no hot key.
     customers = (
         named.groupBy("customer_id")
@@ -75,7 +86,7 @@ def stream_latest_risk(
         with scratch.cached(changed.coalesce(shuffle_tasks(spark))) as rows:
             upsert(rows.sparkSession, output, {"latest_risk": rows}, {"latest_risk": "customer_id"}, ["requests"])
 
-    run(output, "latest_risk", customers.writeStream.outputMode("update").foreachBatch(store), every)
+    run(output, "latest_risk", customers.writeStream.outputMode("update").foreachBatch(store), every, feeder)
     return read_or_empty(spark, output, "latest_risk", customers.schema)
 
 
@@ -90,29 +101,60 @@ def stream_daily_summary(
     """Keep ``daily_summary`` current: per UTC day, requests by risk band, rejects and revenue at risk."""
     output = output or scratch.new_folder(spark, "output")
     utc_day = "date_from_unix_date(CAST(floor(unix_seconds(requested_at) / 86400) AS int)) AS request_day"
-    judged = _judged(spark, source, model, bytes_per_batch)
+    judged, feeder = _judged(spark, source, output, "daily_summary", model, bytes_per_batch)
     days = judged.groupBy(F.expr(utc_day)).agg(*band_summary("NOT accepted"))
 
     def store(all_days: DataFrame, _batch_id: int) -> None:
         with publish(all_days.sparkSession, output) as release:
             release.write_table("daily_summary", all_days)
 
-    run(output, "daily_summary", days.writeStream.outputMode("complete").foreachBatch(store), every)
+    run(output, "daily_summary", days.writeStream.outputMode("complete").foreachBatch(store), every, feeder)
     return read_or_empty(spark, output, "daily_summary", days.schema)
 
 
 def _judged(
-    spark: SparkSession, source: str, model: str | None, bytes_per_batch: int, wanted: str = "true"
-) -> DataFrame:
-    """Each ``wanted`` request once, from one scan: with its decision if ``accepted``, else with its ``errors``."""
+    spark: SparkSession,
+    source: str,
+    output: str,
+    name: str,
+    model: str | None,
+    bytes_per_batch: int,
+    wanted: str = "true",
+) -> tuple[DataFrame, DataStreamWriter | None]:
+    """Each ``wanted`` request once, from one scan, as ``_with_decisions`` returns it; and the feeder, if it has one."""
     served = serving_model(spark, source, model, explained=False)
-    if isinstance(served.classifier, NeighbourVote):
-        raise ValueError("A neighbour vote scores by joining with the book and can only run in batch jobs.")
-    landed = validate(stream_table(spark, source, "score_requests", bytes_per_batch))
-    requests = landed.where(wanted).dropDuplicates(["request_id"])
+    landed = validate(stream_table(spark, source, "score_requests", bytes_per_batch)).where(wanted)
+    if not isinstance(served.classifier, NeighbourVote):
+        return _with_decisions(landed.dropDuplicates(["request_id"]), served.decide), None
+
+    def unscored(inputs: DataFrame) -> DataFrame:
+        return decide(inputs.withColumn("churn_probability", F.lit(0.0)), served.name, served.threshold_pct)
+
+    reader = spark.readStream.schema(_with_decisions(landed, unscored).schema)
+    # The braces make the path a glob, so the folder need not be there yet.
+    voted = reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(files.join(output, "_votes", f"{{{name}}}"))
+    return voted.dropDuplicates(["request_id"]), _feeder(landed, served, files.join(output, "_votes", name))
+
+
+def _feeder(landed: DataFrame, served: ChurnModel, folder: str) -> DataStreamWriter:
+    """Append the judged requests to ``folder``. A replayed batch adds copies, which the reading stream drops."""
+
+    def vote(inputs: DataFrame) -> DataFrame:
+        rejected = inputs.where("NOT accepted")
+        return served.decide(inputs.where("accepted")).unionByName(rejected, allowMissingColumns=True)
+
+    def append(batch: DataFrame, _batch_id: int) -> None:
+        with scratch.cached(batch.dropDuplicates(["request_id"])) as requests:
+            _with_decisions(requests, vote).write.mode("append").parquet(folder)
+
+    return landed.writeStream.foreachBatch(append)
+
+
+def _with_decisions(requests: DataFrame, decide_on: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Validated requests with their decision if ``accepted``, else with their ``errors`` and profile ``as_sent``."""
     # A rejected request passes the model as a blank profile, so that the stream need not branch and be read twice.
     blanked = {field: F.when(F.col("accepted"), F.col(field)) for field in PROFILE_TYPES}
     sent = {"as_sent": F.when(~F.col("accepted"), F.struct(*PROFILE_TYPES))}
     kept = (*_REQUEST, "accepted", "errors", "as_sent")
-    decided = served.decide(engineer_features(complete(requests.withColumns(sent | blanked)), kept))
+    decided = decide_on(engineer_features(complete(requests.withColumns(sent | blanked)), kept))
     return decided.selectExpr(*kept, *(f"IF(accepted, {name}, NULL) AS {name}" for name in DECISION_COLUMNS))

@@ -1,21 +1,33 @@
 """Starting streams so that they can be stopped and resumed."""
 
+from contextlib import ExitStack
+
 from pyspark.sql.streaming import DataStreamWriter
 
 from staywise.sources import files
 
 BYTES_PER_BATCH = 64 * 2**30
+POLL_SECONDS = 1
 
 
-def run(output: str, name: str, writer: DataStreamWriter, every: str | None) -> None:
+def run(
+    output: str, name: str, writer: DataStreamWriter, every: str | None, feeder: DataStreamWriter | None = None
+) -> None:
     """Run a stream, resuming from its progress in ``output/_progress/name``.
 
     Without ``every`` it processes what has landed and ends. With an interval such as '1 minute' it keeps
-    running until it is stopped.
+    running until it is stopped. A ``feeder`` is a stream that writes what this one reads. It runs first or,
+    with ``every``, alongside; then both end when either stops or fails.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=files.join(output, "_progress", name))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    writers = {f"{name}_feeder": feeder, name: writer} if feeder else {name: writer}
+    with ExitStack() as running:
+        queries = []
+        for progress, stream in writers.items():
+            query = stream.trigger(**trigger).start(checkpointLocation=files.join(output, "_progress", progress))
+            running.callback(query.stop)
+            queries.append(query)
+            if not every:
+                query.awaitTermination()
+        while not any(query.awaitTermination(POLL_SECONDS) for query in queries):
+            pass

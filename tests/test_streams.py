@@ -21,6 +21,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     extract_row,
+    forget_last_commit,
     keyed,
     land,
     land_deployed_model,
@@ -50,14 +51,6 @@ def whole(spark, small, tmp_path_factory):
     return awkward.build(tmp_path_factory.mktemp("whole"), small)
 
 
-def forget_last_commit(output: str) -> None:
-    """Make it look as if the job had died after writing its last batch but before recording that."""
-    for commits in Path(output).glob("_progress/*/commits"):
-        last = max(commits.glob("[0-9]*"), key=lambda path: int(path.name))
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
-
-
 def quarantine_of(spark, output: str):
     if has_table(spark, output, "requests"):
         return read_table(spark, output, "requests").where("outcome = 'quarantine'").select("*", "as_sent.*")
