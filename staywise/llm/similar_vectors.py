@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from staywise.functions.hashing import random_below
@@ -36,7 +36,12 @@ QUERIES_AT_ONCE = 128
 # A place on a line is one byte: so many steps per unit, which covers four standard deviations to either side.
 STEPS_PER_UNIT = 32
 
-_SUSPECTS = "node long, dealing int"
+# A cell with many more candidates than this is verified by several tasks even if it fits into one. Each slice costs
+# one more copy of its vectors, so beyond a few slices it is cut for its size only.
+CANDIDATES_PER_TILE = 1 << 15
+MAX_SLICES_FOR_WORK = 8
+
+_SCREENED = "node long, dealing int, candidates long"
 
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -78,11 +83,12 @@ class CollisionPlan:
         return np.floor(_project(unit, self.projections, SEED) * STEPS_PER_UNIT).clip(-128, 127).astype(np.int8)
 
     def screen_tile(self, tile: pa.Table) -> pa.Table:
-        """``node`` and ``dealing`` of the tile's rows that are in a candidate pair, from their sketches alone."""
-        suspect = np.zeros(len(tile), bool)
+        """From sketches alone: ``node``, ``dealing`` and the number of ``candidates`` of the rows that have any."""
+        candidates = np.zeros(len(tile), np.int64)
         for rows, columns, passed in self._candidates(tile):
-            suspect[rows[passed.any(axis=1)]] = suspect[columns[passed.any(axis=0)]] = True
-        return tile.select(["node", "dealing"]).filter(suspect)
+            candidates[rows] += passed.sum(axis=1)
+            candidates[columns] += passed.sum(axis=0)
+        return tile.select(["node", "dealing"]).append_column("candidates", [candidates]).filter(candidates > 0)
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """For the tile's linked nodes: how many vectors each links with here, and a node that stands for its set."""
@@ -157,10 +163,13 @@ def near_duplicate_vectors(
     sketch = piecewise(plan.sketch, "cells array<long>, places binary", "vector")
     nodes = settle(nodes.withColumn("sketch", sketch).select("node", "copies", "vector", "sketch.*"))
 
-    sketches = nodes.select("node", "cells", "places", F.lit(list(range(plan.dealings))).alias("dealings"))
-    screened = _tiles(sketches, 2 * cell_rows).applyInArrow(lambda tile: plan.screen_tile(tile), _SUSPECTS)
-    suspects = settle(screened).groupBy("node").agg(F.collect_set("dealing").alias("dealings"))
-    tiles = _tiles(nodes.join(as_lookup(suspects), "node"), 2 * cell_rows)
+    by_size = F.ceil(F.count("*") / (2 * cell_rows))
+    sketches = nodes.select("node", "cells", "places", F.explode(F.lit(list(range(plan.dealings)))).alias("dealing"))
+    screened = _tiles(sketches, by_size).applyInArrow(lambda tile: plan.screen_tile(tile), _SCREENED)
+    suspects = as_lookup(screened.groupBy("node", "dealing").agg(F.sum("candidates").alias("candidates")))
+
+    by_work = F.least(F.ceil(F.sqrt(F.sum("candidates") / CANDIDATES_PER_TILE)), F.lit(MAX_SLICES_FOR_WORK))
+    tiles = _tiles(settle(nodes.join(suspects, "node")), F.greatest(by_size, by_work))
     found = settle(tiles.applyInArrow(lambda tile: plan.link_tile(tile), "node long, links long, partner long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "partner"))
@@ -174,11 +183,11 @@ def near_duplicate_vectors(
     )
 
 
-def _tiles(nodes: DataFrame, tile_rows: int) -> GroupedData:
-    """The cells of each node's ``dealings``, with crowded ones cut into slices that meet pairwise."""
+def _tiles(nodes: DataFrame, slices: Column) -> GroupedData:
+    """The nodes by the cell of their ``dealing``. The aggregate ``slices`` cuts cells into parts that meet pairwise."""
     cells = {"cell": F.col("cells")[F.col("dealing")], "earlier_cells": F.slice("cells", 1, F.col("dealing"))}
-    dealt = nodes.withColumn("dealing", F.explode("dealings")).withColumns(cells).drop("dealings", "cells")
-    sizes = dealt.groupBy("dealing", "cell").agg(F.ceil(F.count("*") / tile_rows).alias("slices"))
+    dealt = nodes.withColumns(cells).drop("cells")
+    sizes = dealt.groupBy("dealing", "cell").agg(slices.alias("slices"))
     sized = dealt.join(as_lookup(sizes.where("slices > 1")), ["dealing", "cell"], "left").fillna({"slices": 1})
     tiled = in_tiles(sized, random_below(F.col("slices"), "node", "tile"), F.col("slices"))
     tile = "dealing", "cell", "low", "high"
