@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from staywise.operators import business
 from staywise.operators import warehouse as checks
 from staywise.operators.warehouse import Warehouse
-from staywise.session import in_parallel, local_frame
+from staywise.session import in_parallel, local_frame, with_runtime_defaults
 from staywise.sources.releases import Release, publish
 from staywise.sources.scratch import materialize
 
@@ -42,6 +42,7 @@ QUESTIONS = {
 }
 
 
+@with_runtime_defaults
 def business_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Answer all fifteen questions; publish a table for each and ``report.md``, and return the index.
 

@@ -16,7 +16,7 @@ from staywise.operators.features import engineer_features
 from staywise.operators.splits import split_of_fold
 from staywise.operators.warehouse import Warehouse
 from staywise.plans.profiling import DASHBOARD
-from staywise.session import in_parallel
+from staywise.session import in_parallel, with_runtime_defaults
 from staywise.settings import TEST_FOLD
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
@@ -45,6 +45,7 @@ def roc_curve(spark: SparkSession, source: str) -> DataFrame:
     return _test_roc_curve(_backtest(spark, source))
 
 
+@with_runtime_defaults
 def threshold_curve(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish each model's recall, precision and expected profit at the thresholds 0.05 to 0.95 as CSV."""
     curve = materialize(thresholds.threshold_curve(_backtest(spark, source)))
@@ -68,6 +69,7 @@ def risk_band_profile(spark: SparkSession, source: str) -> DataFrame:
     return thresholds.risk_band_profile(_backtest(spark, source))
 
 
+@with_runtime_defaults
 def model_comparison(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Rank the models by cross-validated ROC-AUC, shortlist two, and publish the comparison as CSV."""
     comparison = materialize(evaluation.compare_models(_backtest(spark, source)))
@@ -76,6 +78,7 @@ def model_comparison(spark: SparkSession, source: str, output: str | None = None
     return comparison
 
 
+@with_runtime_defaults
 def model_report(
     spark: SparkSession, source: str, output: str | None = None, dashboard: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from staywise.operators import profiling
 from staywise.operators.warehouse import Warehouse
 from staywise.plans.explanations import global_importance
-from staywise.session import in_parallel
+from staywise.session import in_parallel, with_runtime_defaults
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize, stage
 
@@ -27,6 +27,7 @@ _QUALITY_FIGURES = ("missing_total_charges", "missing_all_tenure_zero", "zero_te
 _DOCUMENT_TABLES = ("churn_by_category", "churn_by_addon_count", "target_correlation", "collinear_pairs")
 
 
+@with_runtime_defaults
 def eda_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Profile the book: publish ``eda_stats.json`` and the tables behind the charts; return the headline row.
 
@@ -55,6 +56,7 @@ def eda_report(spark: SparkSession, source: str, output: str | None = None) -> D
     return overview
 
 
+@with_runtime_defaults
 def dashboard_feed(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Publish ``dashboard_feed.json``: six headline figures, churn by contract and the model's top factors."""
     cells = materialize(_cells(spark, source))

@@ -19,7 +19,7 @@ from staywise.operators.reasons import FACTOR_COLUMNS, FACTOR_LIST
 from staywise.operators.scoring import DECISION_COLUMNS
 from staywise.operators.warehouse import Warehouse
 from staywise.schema import ADDONS, PROFILE_TYPES
-from staywise.session import local_frame
+from staywise.session import local_frame, with_runtime_defaults
 from staywise.sources.deliveries import read_batches
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
@@ -33,6 +33,7 @@ _BRIEFING = (
 )
 
 
+@with_runtime_defaults
 def score_book(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Publish every subscriber's churn probability, risk band, revenue at risk and recommended action."""
     decisions = _decide(spark, source, model, Warehouse.read(spark, source).spread().subscribers())
@@ -41,6 +42,7 @@ def score_book(spark: SparkSession, source: str, output: str | None = None, mode
     return book.drop(*_PUBLISHED_ONLY)
 
 
+@with_runtime_defaults
 def agent_briefings(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish every subscriber's risk, reasons and advice under each stored model, the forest and the linear one.
 
@@ -67,6 +69,7 @@ def playbook_evidence(spark: SparkSession, source: str) -> DataFrame:
     return scoring.playbook_evidence(engineer_features(Warehouse.read(spark, source).customer_360(), ["churn_flag"]))
 
 
+@with_runtime_defaults
 def call_list(spark: SparkSession, source: str, output: str | None = None, model: str | None = None) -> DataFrame:
     """Publish all flagged subscribers who haven't left yet, numbered by expected revenue loss."""
     calls = scoring.call_list(_flagged(spark, source, model))
@@ -87,6 +90,7 @@ def demo_profiles(spark: SparkSession, source: str, model: str | None = None) ->
     return drawn.selectExpr("risk_level", "churn_probability", "recommended_action", *profile)
 
 
+@with_runtime_defaults
 def validate_requests(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Accept or reject each logged request, naming the fields at fault; rejected ones go to ``quarantine``."""
     judged = requests.validate(read_table(spark, source, "score_requests"))
@@ -107,6 +111,7 @@ def repair_request_services(spark: SparkSession, source: str) -> DataFrame:
     return repaired.selectExpr("request_id", "multiple_lines", *ADDONS, "changed_fields").distinct()
 
 
+@with_runtime_defaults
 def parse_batch_payloads(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Unpack JSON batches into typed, validated entries; bad batches and entries go to ``quarantine``."""
     entries = _entries(spark, source)
@@ -122,6 +127,7 @@ def batch_summary(spark: SparkSession, source: str, model: str | None = None) ->
     return scoring.batch_summary(entries, decisions)
 
 
+@with_runtime_defaults
 def nightly_batch_scoring(
     spark: SparkSession, source: str, output: str | None = None, model: str | None = None, explain: bool = True
 ) -> DataFrame:

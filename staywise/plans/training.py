@@ -17,11 +17,12 @@ from staywise.operators import evaluation
 from staywise.operators.encoding import encode_book
 from staywise.operators.warehouse import Warehouse
 from staywise.operators.wording import Dictionary
-from staywise.session import in_parallel
+from staywise.session import in_parallel, with_runtime_defaults
 from staywise.sources.releases import publish
 from staywise.sources.scratch import materialize
 
 
+@with_runtime_defaults
 def train_logistic_regression(spark: SparkSession, source: str, output: str | None = None, c: float = 1.0) -> DataFrame:
     """Fit the class-weighted logistic baseline on the whole labelled book and score every subscriber."""
     matrix, encoder, sizes = encode_book(Warehouse.read(spark, source))
@@ -32,6 +33,7 @@ def train_logistic_regression(spark: SparkSession, source: str, output: str | No
     return classifier.score(matrix).select("customer_id", "churn_probability")
 
 
+@with_runtime_defaults
 def train_random_forest(
     spark: SparkSession,
     source: str,
@@ -45,6 +47,7 @@ def train_random_forest(
     return _train_and_test(spark, source, output, FOREST, settings)
 
 
+@with_runtime_defaults
 def train_boosted_trees(
     spark: SparkSession,
     source: str,
@@ -58,6 +61,7 @@ def train_boosted_trees(
     return _train_and_test(spark, source, output, BOOSTED, settings)
 
 
+@with_runtime_defaults
 def train_kernel_svm(
     spark: SparkSession, source: str, output: str | None = None, c: float = 1.0, landmark_rows: int = LANDMARKS
 ) -> DataFrame:
@@ -68,6 +72,7 @@ def train_kernel_svm(
     return _train_and_test(spark, source, output, SVM, {"c": c, "landmark_rows": landmark_rows})
 
 
+@with_runtime_defaults
 def knn_churn_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score the customers without a label by the vote of their exact 25 nearest labelled customers."""
     matrix = encode_book(Warehouse.read(spark, source)).rows

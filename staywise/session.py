@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from functools import wraps
+from typing import Concatenate, ParamSpec, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+P = ParamSpec("P")
 T = TypeVar("T")
 
 CONCURRENT_JOBS = 16
@@ -23,7 +25,7 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# These also apply to a session that the caller has built, unless the caller has set them.
+# A session that the caller has built gets these only while a job runs, and only where it has not set them.
 RUNTIME_DEFAULTS = {
     # Code generated for wide subscriber rows can pass the size that the JVM compiles, and then runs
     # interpreted. Beyond this size Spark generates it in small pieces instead.
@@ -39,18 +41,36 @@ RUNTIME_DEFAULTS = {
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("staywise").config(map=SESSION_DEFAULTS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_runtime_defaults(spark)
+    return spark
 
 
-def apply_runtime_defaults(spark: SparkSession) -> None:
-    """Set those ``RUNTIME_DEFAULTS`` that the session leaves open.
+def apply_runtime_defaults(spark: SparkSession) -> list[str]:
+    """Set those ``RUNTIME_DEFAULTS`` that the session leaves open, and return their names.
 
     A local session also gets one shuffle partition per core: streams open a state store for each.
     """
     local = {"spark.sql.shuffle.partitions": str(cores(spark))} if is_local(spark) else {}
-    for key, value in (RUNTIME_DEFAULTS | local).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    left_open = {key: value for key, value in (RUNTIME_DEFAULTS | local).items() if spark.conf.get(key, None) is None}
+    for key, value in left_open.items():
+        spark.conf.set(key, value)
+    return list(left_open)
+
+
+def with_runtime_defaults(job: Callable[Concatenate[SparkSession, P], T]) -> Callable[Concatenate[SparkSession, P], T]:
+    """Have a job run under ``apply_runtime_defaults`` and hand the session back as it was, also after a failure."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args: P.args, **kwargs: P.kwargs) -> T:
+        applied = apply_runtime_defaults(spark)
+        try:
+            return job(spark, *args, **kwargs)
+        finally:
+            for key in applied:
+                spark.conf.unset(key)
+
+    return run
 
 
 def in_parallel(spark: SparkSession, tasks: Iterable[Callable[[], T]]) -> list[T]:

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from staywise.schema import TABLE_SCHEMAS
-from staywise.session import apply_runtime_defaults
 from staywise.sources import files
 from staywise.sources.releases import find_current, split_release
 from staywise.sources.upserts import is_upserted, read_upserted
@@ -42,7 +41,6 @@ def read_tables(spark: SparkSession, source: str, *names: str, declared: bool =
 
     Unless ``declared``, a published table comes with all the columns that it was written with.
     """
-    apply_runtime_defaults(spark)
     now = find_current(spark, source)
 
     def read(name: str) -> DataFrame:
@@ -59,7 +57,6 @@ def read_tables(spark: SparkSession, source: str, *names: str, declared: bool =
 
 def stream_table(spark: SparkSession, source: str, name: str, max_bytes_per_batch: int) -> DataFrame:
     """A table whose files keep landing in ``source``, as a stream under its declared schema."""
-    apply_runtime_defaults(spark)
     # Spark streams only from folders unless the path is a glob; the braces admit a single file too.
     path = files.join(source, f"{{{name}.parquet}}")
     return spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes_per_batch).parquet(path)

@@ -22,7 +22,7 @@ from staywise.operators.features import engineer_features
 from staywise.operators.requests import complete, validate
 from staywise.operators.scoring import DECISION_COLUMNS, band_summary, decide
 from staywise.schema import PROFILE_TYPES
-from staywise.session import shuffle_tasks
+from staywise.session import shuffle_tasks, with_runtime_defaults
 from staywise.sources import files, scratch
 from staywise.sources.releases import publish
 from staywise.sources.tables import read_or_empty, stream_table
@@ -32,6 +32,7 @@ from staywise.streaming.runner import BYTES_PER_BATCH, run
 _REQUEST = ("request_id", "customer_id", "requested_at")
 
 
+@with_runtime_defaults
 def stream_score_requests(
     spark: SparkSession,
     source: str,
@@ -57,6 +58,7 @@ def stream_score_requests(
     return written.where("outcome = 'scored'").select(*_REQUEST, *DECISION_COLUMNS)
 
 
+@with_runtime_defaults
 def stream_latest_risk(
     spark: SparkSession,
     source: str,
@@ -90,6 +92,7 @@ def stream_latest_risk(
     return read_or_empty(spark, output, "latest_risk", customers.schema)
 
 
+@with_runtime_defaults
 def stream_daily_summary(
     spark: SparkSession,
     source: str,

@@ -14,7 +14,7 @@ from staywise.operators.maintenance import UPDATE_ORDER, deciding_updates
 from staywise.operators.ordering import first_per_key
 from staywise.operators.warehouse import CHILD_TABLES, Warehouse
 from staywise.schema import TABLE_SCHEMAS, VIEW_COLUMNS, WAREHOUSE_COLUMNS
-from staywise.session import local_frame
+from staywise.session import local_frame, with_runtime_defaults
 from staywise.sources import files, scratch
 from staywise.sources.releases import as_it_is_now, find_current, publish
 from staywise.sources.scratch import broadcast_if_small, cached
@@ -25,6 +25,7 @@ from staywise.streaming.runner import BYTES_PER_BATCH, run
 _FIGURES = ("customers", "churned", "mrr_at_risk")
 
 
+@with_runtime_defaults
 def stream_load_extract(
     spark: SparkSession,
     source: str,
@@ -56,6 +57,7 @@ def stream_load_extract(
     return Warehouse(versioned_once).join(*WAREHOUSE_COLUMNS).selectExpr(*VIEW_COLUMNS, "row_id", "delivered_at")
 
 
+@with_runtime_defaults
 def stream_churn_by_contract(
     spark: SparkSession,
     source: str,
