@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from staywise.functions.hashing import random_below
 from staywise.functions.matrices import to_arrays
 from staywise.llm.arrays import Ragged, piecewise, structs_of
+from staywise.llm.collisions import Block, Windows, trimmed
 from staywise.llm.components import connected_components, merge_labels
 from staywise.llm.staging import as_lookup, in_tiles, settle
 from staywise.llm.vectors import directions, is_finite, padded_matrix, widest
@@ -31,7 +32,7 @@ from staywise.settings import SEED
 
 # Half a window, in standard deviations of the projected distance of a pair that is right at the threshold.
 WINDOW_DEVIATIONS = 2.0
-QUERIES_AT_ONCE = 128
+QUERIES_AT_ONCE = 256
 
 # A place on a line is one byte: so many steps per unit, which covers four standard deviations to either side.
 STEPS_PER_UNIT = 32
@@ -43,8 +44,6 @@ MAX_SLICES_FOR_WORK = 8
 
 _SCREENED = "node long, dealing int, candidates long"
 
-Block = tuple[np.ndarray, np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class CollisionPlan:
@@ -108,30 +107,23 @@ class CollisionPlan:
         places, earlier = Ragged.of(tile["places"], np.int8).values, Ragged.of(tile["earlier_cells"]).values
         dealing, low, high = (tile[name][0].as_py() for name in ("dealing", "low", "high"))
         sides = (np.flatnonzero(tile["slice"].to_numpy() == side) for side in (low, high))
-        for rows, columns, passed in self._colliding(places.reshape(len(tile), self.projections), *sides):
+        for block in self._colliding(places.reshape(len(tile), self.projections), *sides):
+            rows, columns, passed = trimmed(*block)
             for cells in earlier.reshape(len(tile), dealing).T:
                 passed &= cells[rows, None] != cells[columns]
-            yield rows, columns, passed
+            yield trimmed(rows, columns, passed)
 
-    def _colliding(self, steps: np.ndarray, queries: np.ndarray, others: np.ndarray) -> Iterator[Block]:
+    def _colliding(self, places: np.ndarray, queries: np.ndarray, others: np.ndarray) -> Iterator[Block]:
         """For a few queries at a time: rows, columns and the mask of their pairs that collide often enough."""
-        lines = steps.T.astype(np.int16)
         reach = math.ceil(WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.min_cosine) * STEPS_PER_UNIT)
-        # Unsigned places wrap around below a window's start, so one comparison tests both of its ends.
-        place = np.min_scalar_type(2 * len(others))
-        places = lines[:, others].argsort(axis=1).argsort(axis=1).astype(place)
-        sorted_lines = list(zip(np.sort(lines[:, others], axis=1), lines[:, queries]))
-        starts = np.array([np.searchsorted(line, own - reach) for line, own in sorted_lines], place)
-        widths = np.array([np.searchsorted(line, own + reach, "right") for line, own in sorted_lines], place) - starts
+        windows = Windows.around(places[others], reach)
         same_side = np.array_equal(queries, others)
         for first in range(0, len(queries), QUERIES_AT_ONCE):
-            part, rest = slice(first, first + QUERIES_AT_ONCE), slice(first if same_side else 0, None)
-            counts = np.zeros((len(queries[part]), len(others[rest])), np.min_scalar_type(self.projections))
-            for line, start, width in zip(places[:, rest], starts[:, part], widths[:, part]):
-                counts += (line - start[:, None] < width[:, None]).view(np.uint8)
-            passed = np.triu(counts >= self.min_collisions, 1) if same_side else counts >= self.min_collisions
-            rows, columns = passed.any(axis=1), passed.any(axis=0)
-            yield queries[part][rows], others[rest][columns], passed[np.ix_(rows, columns)]
+            asking = queries[first : first + QUERIES_AT_ONCE]
+            among = first + len(asking) if same_side else len(others)
+            rows, columns, passed = windows.colliding(places[asking], self.min_collisions, among)
+            rows, columns = asking[rows], others[columns]
+            yield rows, columns, passed & (rows[:, None] > columns) if same_side else passed
 
 
 def near_duplicate_vectors(
