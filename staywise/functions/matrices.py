@@ -48,20 +48,21 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(np.matmul(*distance_factors(left, right)), 0)
 
 
-def over_features(spark: SparkSession, function: MatrixFunction, returns: str) -> Column:
-    """Apply a vectorised function to the ``features`` column; it yields a value or an array per row.
+def over_features(spark: SparkSession, function: Callable[..., np.ndarray], returns: str, *more: str) -> Column:
+    """Apply a vectorised function to ``features`` and any ``more`` columns; it yields a value or an array per row.
 
     The function carries a fitted model, whose size its settings bound, and is broadcast once rather
     than sent with every task.
     """
     shared = spark.sparkContext.broadcast(_ByValue(function))
 
-    def apply(features: pa.Array) -> pa.Array:
-        result = shared.value(to_matrix(features))
+    def apply(*columns: pa.Array) -> pa.Array:
+        inputs = (column.to_numpy() if pa.types.is_primitive(column.type) else to_matrix(column) for column in columns)
+        result = shared.value(*inputs)
         return to_arrays(result) if result.ndim == 2 else pa.array(result)
 
     # Otherwise Catalyst copies the call into every filter on its result and runs the model twice.
-    return F.arrow_udf(apply, returns).asNondeterministic()("features")
+    return F.arrow_udf(apply, returns).asNondeterministic()("features", *more)
 
 
 class _ByValue:

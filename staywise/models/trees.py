@@ -1,6 +1,9 @@
 """Scoring and explaining with a tree ensemble that is stored as a table with one row per tree."""
 
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -11,10 +14,13 @@ from pyspark.sql import functions as F
 from staywise.functions.matrices import over_features, sigmoid
 from staywise.operators.background import Background
 from staywise.sources.releases import Release
+from staywise.sources.scratch import materialize
 
-MAX_NODES = 20_000_000
 LEAF = -1
 
+# Trees are loaded and broadcast in groups of about this many nodes, or 200 MB.
+NODES_PER_GROUP = 5_000_000
+
 # Gauss-Legendre points and weights by their number; n of them suffice for a path with 2n features.
 _QUADRATURE = {count: np.polynomial.legendre.leggauss(count) for count in range(1, 33)}
 
@@ -87,9 +93,11 @@ class TreeEnsemble:
         A leaf has -1 for both children. No field may be null.
         """
         nodes = trees.agg(F.sum(F.size("nodes"))).first()[0] or 0
-        if not 0 < nodes <= MAX_NODES:
-            raise ValueError(f"An ensemble is broadcast and must have 1 to {MAX_NODES:,} nodes, not {nodes:,}.")
-        stored = trees.toArrow().sort_by("tree_id")["nodes"]
+        if not nodes:
+            raise ValueError("An ensemble must have at least one tree.")
+        parts = math.ceil(nodes / NODES_PER_GROUP)
+        fetched = [trees.where(F.pmod(F.xxhash64("tree_id"), parts) == part).toArrow() for part in range(parts)]
+        stored = pa.concat_tables(fetched).sort_by("tree_id")["nodes"]
         return cls(tuple(Tree(*(field.to_numpy() for field in tree.values.flatten())) for tree in stored), boosted)
 
     @classmethod
@@ -107,31 +115,86 @@ class TreeEnsemble:
     def _divisor(self) -> int:
         return 1 if self.boosted else len(self.trees)
 
+    @property
+    def _probability(self) -> "_Sum":
+        return _Sum("double", _add_leaves, self._divisor, sigmoid if self.boosted else np.asarray)
+
+    @property
+    def _impacts(self) -> "_Sum":
+        return _Sum("array<double>", _add_shapley_values, self._divisor, _without_noise)
+
     def probabilities(self, matrix: np.ndarray) -> np.ndarray:
-        columns = np.ascontiguousarray(matrix.T)
-        total = sum(tree.predict(columns) for tree in self.trees) / self._divisor
-        return sigmoid(total) if self.boosted else total
+        return self._probability.complete(self.trees, matrix)
 
     def shapley_values(self, matrix: np.ndarray) -> np.ndarray:
-        columns = np.ascontiguousarray(matrix.T)
-        impacts = np.zeros_like(columns)
-        for tree in self.trees:
-            tree.add_shapley_values(columns, impacts)
-        # Rounding noise must not give a sign to a zero or break a tie between interchangeable features.
-        return (impacts.T / self._divisor).round(13) + 0.0
+        return self._impacts.complete(self.trees, matrix)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("churn_probability", over_features(rows.sparkSession, self.probabilities, "double"))
+        return self._with_sums(rows, churn_probability=self._probability)
 
     def explain(self, rows: DataFrame, background: Background | None = None) -> DataFrame:
         """Trees need no background: their covers record the population they were fitted on."""
-        return rows.withColumns(
-            {
-                "churn_probability": over_features(rows.sparkSession, self.probabilities, "double"),
-                "impacts": over_features(rows.sparkSession, self.shapley_values, "array<double>"),
-                "base_value": F.lit(float(sum(tree.expected() for tree in self.trees)) / self._divisor),
-            }
-        )
+        base_value = float(sum(tree.expected() for tree in self.trees)) / self._divisor
+        explained = self._with_sums(rows, churn_probability=self._probability, impacts=self._impacts)
+        return explained.withColumn("base_value", F.lit(base_value))
+
+    def _with_sums(self, rows: DataFrame, **sums: "_Sum") -> DataFrame:
+        """Carry the sums through one group of trees after the other; the grouping changes no bit of them.
+
+        The rows are written between groups, so that a task holds one group only. A stream's task holds them all.
+        """
+        groups = self._groups()
+        for trees in groups:
+            is_first, is_last, columns = trees is groups[0], trees is groups[-1], {}
+            for name, total in sums.items():
+                step = partial(total.complete if is_last else total.add, trees)
+                columns[name] = over_features(rows.sparkSession, step, total.returns, *([] if is_first else [name]))
+            rows = rows.withColumns(columns)
+            if not (is_last or rows.isStreaming):
+                rows = materialize(rows)
+        return rows
+
+    def _groups(self) -> list[list[Tree]]:
+        """Consecutive trees with at most ``NODES_PER_GROUP`` nodes together; a larger tree is a group of its own."""
+        groups, room = [], 0
+        for tree in self.trees:
+            if len(tree.value) > room:
+                groups.append([])
+                room = NODES_PER_GROUP
+            groups[-1].append(tree)
+            room -= len(tree.value)
+        return groups
+
+
+@dataclass(frozen=True)
+class _Sum:
+    """A result that is added up over all trees, divided and finished."""
+
+    returns: str
+    add: Callable[..., np.ndarray]
+    divisor: int
+    finish: Callable[[np.ndarray], np.ndarray]
+
+    def complete(self, trees: Sequence[Tree], matrix: np.ndarray, earlier: np.ndarray | float = 0.0) -> np.ndarray:
+        return self.finish(self.add(trees, matrix, earlier) / self.divisor)
+
+
+def _add_leaves(trees: Sequence[Tree], matrix: np.ndarray, earlier: np.ndarray | float = 0.0) -> np.ndarray:
+    columns = np.ascontiguousarray(matrix.T)
+    return sum((tree.predict(columns) for tree in trees), earlier)
+
+
+def _add_shapley_values(trees: Sequence[Tree], matrix: np.ndarray, earlier: np.ndarray | float = 0.0) -> np.ndarray:
+    columns = np.ascontiguousarray(matrix.T)
+    impacts = np.full(columns.shape, np.transpose(earlier))
+    for tree in trees:
+        tree.add_shapley_values(columns, impacts)
+    return impacts.T
+
+
+def _without_noise(impacts: np.ndarray) -> np.ndarray:
+    """Rounding noise must not give a sign to a zero or break a tie between interchangeable features."""
+    return impacts.round(13) + 0.0
 
 
 def _leaf_shapley(shares: list[float], patterns: np.ndarray) -> np.ndarray:

@@ -1,13 +1,15 @@
 """The tree learners against hand-worked cases and a plain implementation of boosting."""
 
 import numpy as np
+import pytest
 
-from staywise.models import boosting, forest
+from staywise.models import boosting, forest, trees
 from staywise.models.base import TrainingSet
 from staywise.models.families import BOOSTED, FOREST
-from staywise.models.trees import LEAF
+from staywise.models.trees import LEAF, TreeEnsemble
 from staywise.operators.splits import ClassSizes
 from staywise.session import local_frame
+from staywise.sources.releases import publish
 
 
 def training_set(spark, matrix: np.ndarray, labels: np.ndarray, partitions: int = 2) -> TrainingSet:
@@ -93,3 +95,26 @@ def test_only_the_leaf_size_limits_an_open_forest_on_a_large_book(spark):
     training = training_set(spark, *noisy_book(40_000))
     fine, coarse = (forest.fit_forest(training, 1, None, rows, 1.0).trees[0] for rows in (1, 3))
     assert len(fine.value) > 1.3 * len(coarse.value) and depth_of(fine) > 16
+
+
+@pytest.mark.parametrize("boosted", [False, True])
+def test_an_ensemble_beyond_one_broadcast_is_loaded_and_applied_in_groups(spark, monkeypatch, tmp_path, boosted):
+    matrix, labels = noisy_book(200)
+    fitted = forest.fit_forest(training_set(spark, matrix, labels), trees=6, max_depth=2)
+    ensemble = TreeEnsemble(fitted.trees, boosted)
+    with publish(spark, str(tmp_path / "model")) as release:
+        ensemble.save(release)
+        rows = release.write_table("rows", local_frame(spark, enumerate(matrix), "row int, features array<double>"))
+
+    monkeypatch.setattr(trees, "NODES_PER_GROUP", 14)
+    loaded = TreeEnsemble.load(release)
+    assert len(loaded._groups()) > 1
+    explained = loaded.explain(rows).orderBy("row").collect()
+    assert [row.churn_probability for row in explained] == ensemble.probabilities(matrix).tolist()
+    assert [row.impacts for row in explained] == ensemble.shapley_values(matrix).tolist()
+
+    stream = loaded.score(spark.readStream.schema(rows.schema).parquet(release.path("rows.parquet")))
+    writer = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "progress"))
+    writer.start(str(tmp_path / "scores")).awaitTermination()
+    streamed = spark.read.parquet(str(tmp_path / "scores")).orderBy("row").collect()
+    assert [row.churn_probability for row in streamed] == ensemble.probabilities(matrix).tolist()
