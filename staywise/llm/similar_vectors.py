@@ -7,8 +7,9 @@ Counting needs both vectors in one task. So the vectors are dealt into cells of
 further projections, several times over, and a pair is handled in the first dealing that brings it together. The
 number of dealings and the collisions required both follow from the recall that is asked for.
 
-What is dealt is a sketch with one byte per line. A vector itself travels only to the cells in which its sketch has
-collided often enough with a new partner, so the cost of a dealing does not grow with the vectors' width.
+What is dealt is a sketch with one byte per line, and equal vectors are collapsed by a digest. A vector itself is read
+again, and shuffled, only if its sketch has collided often enough with another. So what is shuffled for all the other
+vectors does not grow with their width.
 """
 
 import math
@@ -147,25 +148,28 @@ def near_duplicate_vectors(
     and are kept. Missing components count as 0. A repeated row is one more copy of its vector. Other columns are
     ignored, and no rows give no rows.
     """
-    vector, has_id = F.col(vector_column), F.col(id_column).isNotNull()
-    usable = has_id & is_finite(vector) & F.exists(vector, lambda component: component != 0)
-    rows = vectors.select(F.col(id_column).cast("long").alias("vec_id"), F.when(usable, vector).alias("vector"))
+    rows = vectors.select(F.col(id_column).cast("long").alias("node"), F.col(vector_column).alias("vector"))
     plan = CollisionPlan.calibrated(min_cosine, recall, projections, vectors.count() / cell_rows)
-    nodes = rows.dropna().groupBy("vector").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
-    sketch = piecewise(plan.sketch, "cells array<long>, places binary", "vector")
-    nodes = settle(nodes.withColumn("sketch", sketch).select("node", "copies", "vector", "sketch.*"))
+    sketch = piecewise(plan.sketch, "cells array<long>, places binary", F.coalesce("vector", F.array()))
+    sketched = settle(_with_digests(rows).select("node", "digest", sketch.alias("sketch")))
+    equals = sketched.dropna().groupBy("digest")
+    nodes = equals.agg(F.min(F.struct("node", "sketch")).alias("first"), F.count("*").alias("copies"))
+    nodes = settle(nodes.select("digest", "copies", "first.node", "first.sketch.*"))
 
     by_size = F.ceil(F.count("*") / (2 * cell_rows))
     sketches = nodes.select("node", "cells", "places", F.explode(F.lit(list(range(plan.dealings)))).alias("dealing"))
     screened = _tiles(sketches, by_size).applyInArrow(lambda tile: plan.screen_tile(tile), _SCREENED)
     suspects = as_lookup(screened.groupBy("node", "dealing").agg(F.sum("candidates").alias("candidates")))
 
+    fetched = _with_digests(rows.join(suspects, "node", "semi")).dropDuplicates(["node", "digest"])
+    described = settle(fetched.join(nodes.join(suspects, "node"), ["node", "digest"]).drop("digest"))
     by_work = F.least(F.ceil(F.sqrt(F.sum("candidates") / CANDIDATES_PER_TILE)), F.lit(MAX_SLICES_FOR_WORK))
-    tiles = _tiles(settle(nodes.join(suspects, "node")), F.greatest(by_size, by_work))
+    tiles = _tiles(described, F.greatest(by_size, by_work))
     found = settle(tiles.applyInArrow(lambda tile: plan.link_tile(tile), "node long, links long, partner long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     components = connected_components(found.select("node", "partner"))
-    placed = rows.join(nodes.join(links, "node", "left").join(components, "node", "left"), "vector", "left")
+    linked = nodes.join(links, "node", "left").where("copies > 1 OR links > 0").join(components, "node", "left")
+    placed = sketched.select(F.col("node").alias("vec_id"), "digest").join(linked, "digest", "left")
     component = F.coalesce("component", "node", "vec_id")
     return placed.select(
         "vec_id",
@@ -175,6 +179,14 @@ def near_duplicate_vectors(
     )
 
 
+def _with_digests(rows: DataFrame) -> DataFrame:
+    """Add a 128-bit ``digest`` of the vector. For a row that links with nothing, both are null."""
+    vector = F.col("vector")
+    usable = F.col("node").isNotNull() & is_finite(vector) & F.exists(vector, lambda component: component != 0)
+    digest = F.struct(*(F.xxhash64(F.lit(half), vector).alias(half) for half in ("upper", "lower")))
+    return rows.withColumn("vector", F.when(usable, vector)).withColumn("digest", F.when(vector.isNotNull(), digest))
+
+
 def _tiles(nodes: DataFrame, slices: Column) -> GroupedData:
     """The nodes by the cell of their ``dealing``. The aggregate ``slices`` cuts cells into parts that meet pairwise."""
     cells = {"cell": F.col("cells")[F.col("dealing")], "earlier_cells": F.slice("cells", 1, F.col("dealing"))}

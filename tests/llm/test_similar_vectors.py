@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from staywise.llm import queries
 from staywise.llm.similar_vectors import CollisionPlan, near_duplicate_vectors
@@ -58,6 +59,14 @@ def test_odd_rows(spark):
     assert found == in_any_order([*expected, (None, 0, None, True)])
 
 
+def test_repeated_rows_count_as_copies_and_clashing_columns_are_ignored(spark, like_a_cluster):
+    rows = [(1, [1.0, 0.0])] * 3 + [(2, [1.0, 0.1]), (2, None), (3, [0.0, 1.0]), (4, [0.0, 1.0])]
+    clashing = dict.fromkeys(("node", "digest", "vector", "sketch", "copies"), F.lit("other"))
+    vectors = frame(spark, rows, "vec_id long, embedding array<float>").withColumns(clashing)
+    expected = [(1, 3, 1, True)] * 3 + [(2, 3, 1, False), (2, 0, 2, True), (3, 1, 3, True), (4, 1, 3, False)]
+    assert in_any_order(near_duplicate_vectors(vectors).collect()) == in_any_order(expected)
+
+
 def test_no_rows(spark):
     assert grouped(spark, []) == []
 
