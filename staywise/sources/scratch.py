@@ -1,7 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,19 +13,17 @@ from staywise.sources import files
 
 MAX_BROADCAST_ROWS = 100_000
 
-_setup_lock = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without the setting."""
     context = spark.sparkContext
-    with _setup_lock:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if context.getCheckpointDir() is None:
-            if not configured and not is_local(spark):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            context.setCheckpointDir(configured or _own_folder(spark))
-        return configured or context.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    # Threads that race here each set a usable folder. A lock could not be shipped with the models that call this.
+    if context.getCheckpointDir() is None:
+        if not configured and not is_local(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
+        context.setCheckpointDir(configured or _own_folder(spark))
+    return configured or context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
