@@ -123,8 +123,8 @@ def test_relabelling_the_warehouse_meanwhile_does_not_double_the_figures(spark,
     assert warehouse_streams.stream_churn_by_contract(spark, source, output).collect() == [("One year", 2, 1, 50, 50)]
 
 
-def test_requests_are_read_once_and_deduplicated_before_they_are_scored(spark, small):
-    judged = request_streams._judged(spark, small, None, 1 << 30)
+def test_requests_are_read_once_and_deduplicated_before_they_are_scored(spark, small, tmp_path):
+    judged, _ = request_streams._judged(spark, small, str(tmp_path), "requests", None, 1 << 30)
     steps = re.findall(r"^\(\d+\) (\w+)", plan_of(judged), re.MULTILINE)
     assert steps.count("StreamingRelation") == steps.count("ArrowEvalPython") == 1
     assert steps.index("StreamingDeduplicate") < steps.index("ArrowEvalPython")
