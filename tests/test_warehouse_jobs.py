@@ -12,7 +12,7 @@ from staywise.operators.warehouse import Warehouse
 from staywise.plans import business, evaluation, profiling, scoring, warehouse, warehouse_sql
 from staywise.schema import EXTRACT_FIELDS, WAREHOUSE_COLUMNS
 from staywise.sources.buckets import buckets_for
-from staywise.sources.releases import current, find_current
+from staywise.sources.releases import Release, current, find_current
 from staywise.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
@@ -234,3 +234,17 @@ def test_demo_profiles_score_as_advertised(spark, small, tmp_path):
     for row in scoring.score_book(spark, land_deployed_model(tmp_path, small)).collect():
         assert row.risk_level == row.customer_id
         assert row.churn_probability == profiles[row.risk_level]["churn_probability"]
+
+
+def test_merging_broadcasts_no_table_however_small_its_files_are(spark, tmp_path, monkeypatch):
+    source, plans, write = land_warehouse(tmp_path, [subscriber("a"), subscriber("b")]), [], Release.write_table
+    land(tmp_path, "subscriber_extract", [extract_row(1, "b", tenure="3"), extract_row(2, "c")])
+
+    def record(release, name, rows, *layout):
+        plans.append(plan_of(rows))
+        return write(release, name, rows, *layout)
+
+    monkeypatch.setattr(Release, "write_table", record)
+    merged = warehouse.merge_extract(spark, source)
+    assert {row.customer_id: row.change for row in merged.collect()} == {"a": "kept", "b": "updated", "c": "inserted"}
+    assert len(plans) == 6 and not any("Broadcast" in plan for plan in (*plans, plan_of(merged)))
