@@ -1,8 +1,9 @@
 """A support vector classifier with a radial kernel and calibrated probabilities.
 
 The kernel matrix of a book would be quadratic. Each row is instead described by its similarity to a
-fixed number of landmark rows (the Nystroem method; Williams and Seeger, 2001), and Spark ML's linear
-classifier is fitted to those descriptions.
+fixed number of landmark rows (the Nystroem method; Williams and Seeger, 2001), and a linear classifier is
+fitted to those descriptions. They are many times larger than the rows, so only a small book's are stored for
+Spark ML to fit. Of a large book, every pass works them out again, once for the model and all that calibrate it.
 """
 
 from dataclasses import asdict, dataclass, replace
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.matrices import in_chunks, over_features, sigmoid, squared_distances
 from staywise.models.base import TrainingSet, for_spark_ml
+from staywise.models.hinge import fit_hinge
 from staywise.operators.background import Background, sample_points
 from staywise.operators.shapley import explain_in_tasks
 from staywise.session import in_parallel
@@ -25,6 +27,9 @@ from staywise.sources.scratch import materialize
 LANDMARKS = 256
 TOLERANCE = 1e-3
 
+# Descriptions are stored up to this many entries, or 32 MB.
+MAX_STORED_ENTRIES = 4_000_000
+
 _FLATTEST_LINK = 1e-3
 
 
@@ -85,7 +90,31 @@ def fit_svm(
     strengths, directions = np.linalg.eigh(_similarities(landmarks, landmarks, gamma))
     independent = strengths > 1e-8 * strengths.max()
     whitening = directions[:, independent] / np.sqrt(strengths[independent])
+    fit = _fit_stored if training.sizes.total * whitening.shape[1] <= MAX_STORED_ENTRIES else _fit_in_passes
+    return fit(training, landmarks, gamma, whitening, c, calibrate)
+
+
+def _fit_in_passes(
+    training: TrainingSet, landmarks: np.ndarray, gamma: float, whitening: np.ndarray, c: float, calibrate: bool
+) -> KernelSvm:
+    rows, describe = training.balanced(), partial(_similarities, landmarks=landmarks, gamma=gamma)
+    folds = sorted(row.fold for row in rows.select("fold").distinct().collect()) if calibrate else []
+    coefficients, intercepts = fit_hinge(rows, describe, whitening, c, folds)
+    svm = KernelSvm(landmarks, gamma, coefficients[0], float(intercepts[0]))
+    if not calibrate:
+        return svm
 
+    def held_out_margins(matrix: np.ndarray, fold: np.ndarray) -> np.ndarray:
+        margins = in_chunks(lambda part: describe(part) @ coefficients.T, matrix, 512) + intercepts
+        return np.take_along_axis(margins, 1 + np.searchsorted(folds, fold)[:, None], axis=1)
+
+    margins = rows.withColumn("features", over_features(training.spark, held_out_margins, "array<double>", "fold"))
+    return _calibrated(svm, materialize(margins.select("features", "label", "weight")), training.sizes.total)
+
+
+def _fit_stored(
+    training: TrainingSet, landmarks: np.ndarray, gamma: float, whitening: np.ndarray, c: float, calibrate: bool
+) -> KernelSvm:
     def describe(rows: np.ndarray) -> np.ndarray:
         return _similarities(rows, landmarks, gamma) @ whitening
 
@@ -100,7 +129,9 @@ def fit_svm(
 
 
 def _similarities(rows: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
-    return np.exp(-gamma * squared_distances(rows, landmarks))
+    exponents = squared_distances(rows, landmarks)
+    exponents *= -gamma
+    return np.exp(exponents, out=exponents)
 
 
 def _fit_linear(lifted: DataFrame, loss_weight: float) -> LinearSVCModel:
