@@ -8,7 +8,7 @@ import numpy as np
 
 from staywise.models.base import TrainingSet
 from staywise.models.blocks import total
-from staywise.models.growing import Binned, Codes, Grove, Routes, binned, summable, uniform_draws
+from staywise.models.growing import TOP_LEVELS, Binned, Codes, Grove, Routes, binned, summable, uniform_draws
 from staywise.models.trees import Tree, TreeEnsemble
 from staywise.session import in_parallel
 from staywise.settings import SEED
@@ -18,12 +18,20 @@ TREES_PER_GROVE = 100
 # A level whose histogram could have more cells than this takes several passes.
 MAX_CELLS = 4_000_000
 
+# With this many of a block's rows per node, counting all columns in bundles is faster than picking the tried ones.
+ROWS_PER_FULL_HISTOGRAM = 200
+
 # A search fits many forests side by side. This bounds the histograms that are on their way at any time.
 _PASSES_IN_FLIGHT = threading.BoundedSemaphore(8)
 
 # A bootstrap sample holds a row a Poisson-distributed number of times; this is that distribution function.
 _POISSON = np.cumsum([1 / (math.e * math.factorial(times)) for times in range(15)])
 
+# A block's three counts fit side by side into the 53 bits of one double, so one scatter adds them all. These are
+# their places, and what a churner and a retained customer add when drawn so many times.
+_SHIFTS = np.array([[0], [19], [38]])
+_AMOUNTS = np.array([(times << shift) + ((times > 0) << 38) for times in range(16) for shift in (0, 19)], float)
+
 
 def fit_forest(
     training: TrainingSet,
@@ -88,13 +96,24 @@ def _count(
     place_of[nodes] = np.arange(len(nodes))
     for tree, first, size in zip(*np.unique(trees, return_index=True, return_counts=True)):
         draws = uniform_draws(keys, first_tree + int(tree))
-        drawn = np.flatnonzero(draws > _POISSON[0])
-        places = place_of[routes.leaves(tree, codes)[drawn]]
-        drawn, places = drawn[places >= 0], places[places >= 0]
+        times = np.zeros(len(keys), np.uint8)
+        for share in _POISSON[_POISSON < draws.max()]:
+            times += (draws > share).view(np.uint8)
+        leaves, own = routes.leaves(tree, codes), slice(first, first + size)
         low, high = starts[first, 0], ends[first + size - 1, -1]
-        cells = starts[places] + codes.matrix.take(drawn[:, None] * len(bins) + columns[places])
+        if routes.depth <= TOP_LEVELS and size * ROWS_PER_FULL_HISTOGRAM <= len(keys):
+            places = np.where(place_of < 0, size, place_of - first).take(leaves)
+            histogram = codes.histogram(places, size, _AMOUNTS.take(2 * times + ~is_churner))
+            origins = np.arange(size)[:, None] * bins.sum() + (np.cumsum(bins) - bins)[columns[own]]
+            cells = np.arange(low, high) + np.repeat(origins - starts[own], bins[columns[own]].ravel())
+            counts[:, low:high] = histogram.take(cells).astype(np.int64) >> _SHIFTS & 2**19 - 1
+            continue
+        places = place_of.take(leaves)
+        drawn = np.flatnonzero((times > 0) & (places >= 0))
+        places = places.take(drawn)
+        cells = starts.take(places, 0) + codes.matrix.take(drawn[:, None] * len(bins) + columns.take(places, 0))
         cells = (cells + (~is_churner[drawn, None] * (high - low) - low)).ravel()
-        times = np.repeat(np.searchsorted(_POISSON, draws[drawn]).astype(np.float64), columns.shape[1])
+        times = np.repeat(times.take(drawn).astype(np.float64), columns.shape[1])
         counts[:2, low:high] = np.bincount(cells, times, 2 * (high - low)).reshape(2, -1)
         counts[2, low:high] = np.bincount(cells, minlength=2 * (high - low)).reshape(2, -1).sum(axis=0)
     return counts.astype(np.min_scalar_type(counts.max()))

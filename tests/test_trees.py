@@ -118,3 +118,12 @@ def test_an_ensemble_beyond_one_broadcast_is_loaded_and_applied_in_groups(spark,
     writer.start(str(tmp_path / "scores")).awaitTermination()
     streamed = spark.read.parquet(str(tmp_path / "scores")).orderBy("row").collect()
     assert [row.churn_probability for row in streamed] == ensemble.probabilities(matrix).tolist()
+
+
+def test_counting_in_bundles_gives_the_forest_of_counting_the_tried_columns(spark, monkeypatch):
+    matrix, labels = noisy_book(600)
+    training, scores = training_set(spark, matrix, labels), []
+    for rows in (0, 10**6):
+        monkeypatch.setattr(forest, "ROWS_PER_FULL_HISTOGRAM", rows)
+        scores.append(forest.fit_forest(training, trees=5, max_depth=4).probabilities(matrix))
+    assert np.array_equal(*scores)
