@@ -6,6 +6,7 @@ import pytest
 from staywise.models import boosting, forest, trees
 from staywise.models.base import TrainingSet
 from staywise.models.families import BOOSTED, FOREST
+from staywise.models.growing import Codes, Grove, bundled
 from staywise.models.trees import LEAF, TreeEnsemble
 from staywise.operators.splits import ClassSizes
 from staywise.session import local_frame
@@ -127,3 +128,14 @@ def test_counting_in_bundles_gives_the_forest_of_counting_the_tried_columns(spar
         monkeypatch.setattr(forest, "ROWS_PER_FULL_HISTOGRAM", rows)
         scores.append(forest.fit_forest(training, trees=5, max_depth=4).probabilities(matrix))
     assert np.array_equal(*scores)
+
+
+def test_a_pass_is_sent_only_the_splits_above_its_nodes():
+    grove = Grove.planted(*(np.full(2, limit) for limit in (np.inf, 1, 0)))
+    for column in range(9):
+        count = len(grove.open)
+        grove.split(grove.open, np.full(count, column), np.zeros(count), *np.full((2, count, 3), 2))
+    routes, nodes = grove.routes_to(grove.open[[512, 700]])
+    bits = [(np.arange(512) >> shift & 1).astype(np.uint8) for shift in range(8, -1, -1)]
+    leaves = routes.leaves(0, Codes(bundled(bits), np.full(9, 2)))
+    assert len(routes.left) <= 37 and [list(np.flatnonzero(leaves == node)) for node in nodes] == [[0], [188]]
