@@ -139,3 +139,14 @@ def test_a_pass_is_sent_only_the_splits_above_its_nodes():
     bits = [(np.arange(512) >> shift & 1).astype(np.uint8) for shift in range(8, -1, -1)]
     leaves = routes.leaves(0, Codes(bundled(bits), np.full(9, 2)))
     assert len(routes.left) <= 37 and [list(np.flatnonzero(leaves == node)) for node in nodes] == [[0], [188]]
+
+
+def test_comparing_whole_columns_finds_the_leaves_of_following_each_row(monkeypatch):
+    chance, nodes = np.random.default_rng(0), np.arange(255)
+    children = (np.where(nodes < 127, 2 * nodes + side, LEAF) for side in (2, 1))
+    tree = trees.Tree(chance.integers(9, size=255), chance.normal(size=255).round(1), *children, nodes, nodes / 255)
+    columns, found = chance.normal(size=(9, 500)).round(1), []
+    for rows in (1, 10**6):
+        monkeypatch.setattr(trees, "ROWS_PER_COMPARED_NODE", rows)
+        found.append(tree.predict(columns))
+    assert np.array_equal(*found)
