@@ -1,5 +1,6 @@
 """Small stand-ins for the whole book, against which a customer's score is explained."""
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.matrices import over_features, squared_distances, to_matrix
 from staywise.operators.ordering import draw_sample
+from staywise.session import cores
 from staywise.settings import SEED
 
 SAMPLE_SIZE = 300
@@ -18,6 +20,9 @@ CENTRES = 25
 SETTLED_GAIN = 0.002
 MAX_REPAIRS = 100
 
+# KMeans caches a task's rows as one block of dense vectors; this many entries take about 150 MB.
+MAX_TASK_ENTRIES = 16_000_000
+
 
 class Background(NamedTuple):
     """A few matrix rows, with weights that sum to 1."""
@@ -74,6 +79,7 @@ def cluster(matrix: DataFrame, k: int = CENTRES) -> list[Cluster]:
     """
     if matrix.isEmpty():
         return []
+    matrix = _in_bounded_tasks(matrix.select("features"))
     vectors = matrix.select(array_to_vector("features").alias("features"))
     centres = np.array(KMeans(k=k, initSteps=3, maxIter=20, seed=SEED).fit(vectors).clusterCenters())
     for _ in range(MAX_REPAIRS):
@@ -87,6 +93,16 @@ def cluster(matrix: DataFrame, k: int = CENTRES) -> list[Cluster]:
     raise RuntimeError(f"k-means has not settled after {MAX_REPAIRS} further passes.")
 
 
+def _in_bounded_tasks(matrix: DataFrame) -> DataFrame:
+    """Deal the rows out anew if a partition holds too many. Partitions are sized before encoding widens their rows."""
+    tasks = matrix.groupBy(F.spark_partition_id()).agg(F.sum(F.size("features")).alias("entries"))
+    largest, entries = tasks.agg(F.max("entries"), F.sum("entries")).first()
+    if largest <= MAX_TASK_ENTRIES:
+        return matrix
+    # The deal is only nearly even, so it aims at half the bound.
+    return matrix.repartition(max(math.ceil(2 * entries / MAX_TASK_ENTRIES), cores(matrix.sparkSession)))
+
+
 def _measure(matrix: DataFrame, centres: np.ndarray) -> list[Row]:
     def assign(rows: np.ndarray) -> np.ndarray:
         nearest = squared_distances(rows, centres).argmin(axis=1)

@@ -197,3 +197,10 @@ def test_there_are_as_many_centres_as_distinct_rows_allow(spark, distinct):
     clusters = background.cluster(frame_of(spark, points))
     assert len(clusters) == min(distinct, 25)
     assert sum(cluster.customers for cluster in clusters) == len(points)
+
+
+def test_clustering_deals_out_a_partition_that_is_too_large(spark, monkeypatch):
+    monkeypatch.setattr(background, "MAX_TASK_ENTRIES", 600)
+    dealt = background._in_bounded_tasks(frame_of(spark, lumpy_points(1500)).coalesce(1))
+    sizes = [row["count"] for row in dealt.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()]
+    assert sum(sizes) == 1500 and max(sizes) <= 100
