@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark import Broadcast
 
-from staywise.models import forest, study, trees
+from staywise.models import boosting, forest, study, trees
 from staywise.models.families import KNN
 from staywise.sources.scratch import keep_only, materialize, shared_folder, short_lived_shuffles, stage
 from tests.test_trees import noisy_book, training_set
@@ -48,6 +48,22 @@ def test_a_group_of_trees_is_freed_once_its_sums_are_written(spark, monkeypatch)
     assert len(freed) == 2 and sorted(scores) == sorted(fitted.probabilities(matrix))
 
 
+def test_a_boosted_search_keeps_only_its_newest_checkpoint(spark, monkeypatch):
+    training, settings = training_set(spark, *noisy_book(100)), [{"trees": 8, "max_depth": 1}] * 2
+    before, held, total = stored_tables(spark), [], boosting.total
+
+    def counted(*given):
+        sums = total(*given)
+        held.append(len(stored_tables(spark) - before))
+        return sums
+
+    monkeypatch.setattr(boosting, "total", counted)
+    monkeypatch.setattr(boosting, "ROUNDS_PER_UPDATE", 1)
+    monkeypatch.setattr(boosting, "UPDATES_PER_CHECKPOINT", 1)
+    boosting.fit_boosted_together(training, settings)
+    assert (max(held), len(stored_tables(spark) - before)) == (2, 0)
+
+
 def test_shuffles_are_short_lived_only_within_the_block(spark):
     session = spark.newSession()
     before = session.conf.getAll
