@@ -1,23 +1,27 @@
 """The work inside one task of a neighbour search: a block of rows against one cell's cuts, boxes or points.
 
+Points come in parcels: rows that list many ``points`` of one ``cell``, with their ``size`` and bounding box.
 Distances are Euclidean for ``norm`` 2 and Manhattan for ``norm`` 1.
 """
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from staywise.functions.matrices import distance_factors, to_arrays, to_matrix, unpack_rows
+from staywise.functions.matrices import distance_factors, in_chunks, to_arrays, to_matrix, unpack_rows
 
 # Candidates are found with matrix products and then measured exactly; the margin covers the difference.
 _MARGIN = 1e-3
 _QUERIES_AT_ONCE = 64
+_UNPACKED_AT_ONCE = 16_384
 
 
 def choose_cuts(sample: pa.Table, cell_rows: int, fanout: int) -> pa.Table:
     """One row for the sample's cell. Its n-th cut moves a parent's rows above a value in one column to child n."""
-    drawn = unpack_rows(sample.sort_by("neighbour_id")["features"])
+    small_enough = max(len(sample) * cell_rows / sample["size"][0].as_py(), 1)
+    # No cut parts identical rows, so a crowd of them must not count as too full.
+    drawn = unpack_rows(_thinned(sample, int(small_enough)).sort_by("neighbour_id")["features"])
     drawn_child, parents, axes, values = np.zeros(len(drawn), np.int64), [], [], []
-    small_enough = max(len(drawn) * cell_rows / sample["size"][0].as_py(), 1)
     for child in range(1, fanout):
         fullest = np.bincount(drawn_child).argmax()
         members = drawn[drawn_child == fullest]
@@ -32,25 +36,33 @@ def choose_cuts(sample: pa.Table, cell_rows: int, fanout: int) -> pa.Table:
     return pa.table({"cell": sample["cell"][:1], **{name: to_arrays(row) for name, row in cuts.items()}})
 
 
-def split(block: pa.Table, cuts: pa.Table, fanout: int) -> pa.Table:
-    """Move a block's rows to the children of their cell."""
-    rows, (chosen,) = unpack_rows(block["features"]), cuts.to_pylist()
-    members, row_child = [np.arange(len(rows))], np.zeros(len(rows), np.int64)
-    for parent, axis, cut in zip(chosen["parents"], chosen["axes"], chosen["cuts"]):
-        above = rows[members[parent], axis] > cut
-        members.append(members[parent][above])
-        members[parent] = members[parent][~above]
-        row_child[members[-1]] = len(members) - 1
-    return _replace(block, "cell", block["cell"].to_numpy() * fanout + row_child)
+def split(points: pa.Table, cuts: dict, fanout: int, copies: int) -> pa.Table:
+    """Points of one cell as a parcel for each child. Of identical points, only the first ``copies`` ids stay."""
 
+    def children(packed: pa.ChunkedArray) -> np.ndarray:
+        rows = unpack_rows(packed)
+        members, row_child = [np.arange(len(rows))], np.zeros(len(rows), np.int64)
+        for parent, axis, cut in zip(cuts["parents"], cuts["axes"], cuts["cuts"]):
+            above = rows[members[parent], axis] > cut
+            members.append(members[parent][above])
+            members[parent] = members[parent][~above]
+            row_child[members[-1]] = len(members) - 1
+        return row_child
 
-def boxes_of(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """The number and the bounding box of a batch's points in each cell."""
-    batch = batch.sort_by("cell")
-    points = unpack_rows(batch["features"])
-    child, first, size = np.unique(batch["cell"].to_numpy(), return_index=True, return_counts=True)
-    low, high = (to_arrays(extreme.reduceat(points, first)) for extreme in (np.minimum, np.maximum))
-    return pa.record_batch({"child": child, "size": size, "low": low, "high": high})
+    points = _thinned(points.combine_chunks(), copies)
+    child_of = in_chunks(children, points["features"], _UNPACKED_AT_ONCE)
+    points = points.take(np.argsort(child_of, kind="stable"))
+    child, size = np.unique(child_of, return_counts=True)
+    bounds = np.append(0, np.cumsum(size))
+    boxes = (_box(points["features"][start:end]) for start, end in zip(bounds, bounds[1:]))
+    low, high = (to_arrays(np.array(side)) for side in zip(*boxes))
+    cell = cuts["cell"] * fanout + child
+    return pa.table({"points": _as_lists(points, bounds), "cell": cell, "size": size, "low": low, "high": high})
+
+
+def points_of(parcels: pa.Table) -> pa.Table:
+    """A row for each point in the parcels."""
+    return pa.Table.from_struct_array(pc.list_flatten(parcels["points"]))
 
 
 def route(queries: pa.Table, boxes: pa.Table, reach: float, k: int, norm: int) -> pa.Table:
@@ -68,9 +80,9 @@ def route(queries: pa.Table, boxes: pa.Table, reach: float, k: int, norm: int) -
     return _replace(_replace(queries, "clearance", clearance).take(query), "cell", boxes["child"].to_numpy()[box])
 
 
-def match(queries: pa.Table, cell: pa.Table, keep: list[str], k: int, norm: int, resolution: float) -> pa.Table:
+def match(queries: pa.Table, parcels: pa.Table, keep: list[str], k: int, norm: int, resolution: float) -> pa.Table:
     """Give each query the ``neighbours`` within its radius, the k nearest at most, and shrink the radius to them."""
-    cell = cell.sort_by("neighbour_id")
+    cell = _thinned(points_of(parcels), k).sort_by("neighbour_id")
     rows, points = unpack_rows(queries["features"]), unpack_rows(cell["features"])
     radius = queries["radius"].to_numpy().copy()
     # Between 0 and 1 the absolute and the squared difference agree, so only other columns need a loop.
@@ -91,12 +103,36 @@ def match(queries: pa.Table, cell: pa.Table, keep: list[str], k: int, norm: int,
         kept = order[np.arange(len(query)) - query.searchsorted(query) < k]
         found.append((start + query[kept], point[kept], distance[kept]))
     query, point, distance = map(np.concatenate, zip(*found))
-    nearest = cell.drop_columns(["features", "cell"]).take(point).append_column("distance", pa.array(distance))
-    entries = pa.StructArray.from_arrays([column.combine_chunks() for column in nearest.columns], nearest.column_names)
-    neighbours = pa.ListArray.from_arrays(query.searchsorted(np.arange(len(rows) + 1)).astype(np.int32), entries)
+    nearest = cell.drop_columns("features").take(point).append_column("distance", pa.array(distance))
+    neighbours = _as_lists(nearest, query.searchsorted(np.arange(len(rows) + 1)))
     return _replace(queries, "radius", radius).select(keep).append_column("neighbours", neighbours)
 
 
+def _thinned(points: pa.Table, copies: int) -> pa.Table:
+    """The points without those that equal so many ``copies`` with lower ids."""
+    kind = points["features"].combine_chunks().dictionary_encode().indices.to_numpy()
+    kept = np.bincount(kind)[kind] <= copies
+    if kept.all():
+        return points
+    crowds = pa.table({"kind": kind, "id": points["neighbour_id"], "row": np.arange(len(kind))}).filter(~kept)
+    rows = crowds.sort_by([("kind", "ascending"), ("id", "ascending")])["row"].to_numpy()
+    kept[rows] = np.arange(len(rows)) - kind[rows].searchsorted(kind[rows]) < copies
+    return points.filter(kept)
+
+
+def _box(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    low, high = np.inf, -np.inf
+    for start in range(0, len(packed), _UNPACKED_AT_ONCE):
+        rows = unpack_rows(pa.concat_arrays(packed[start : start + _UNPACKED_AT_ONCE].chunks))
+        low, high = np.minimum(low, rows.min(axis=0)), np.maximum(high, rows.max(axis=0))
+    return low, high
+
+
+def _as_lists(rows: pa.Table, bounds: np.ndarray) -> pa.ListArray:
+    entries = pa.StructArray.from_arrays([column.combine_chunks() for column in rows.columns], rows.column_names)
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), entries)
+
+
 def _best_cut(members: np.ndarray) -> tuple[int, float]:
     """The column whose cut at the mean separates the two halves most, over all columns together."""
     mean = members.mean(axis=0)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from staywise.functions.measures import churner_count, customer_count
 from staywise.functions.sqltext import double, listed, quoted
-from staywise.operators.features import engineer_features, exact_input
+from staywise.operators.features import engineer_features
 from staywise.operators.splits import ClassSizes
 from staywise.operators.warehouse import Warehouse
 from staywise.schema import FLAG_INPUTS, NUMERIC_INPUTS, TEXT_INPUTS
@@ -27,6 +27,11 @@ MAX_TEXT_VALUES = 1_000_000
 # An input with up to so many values is compared with each of them; one with more is looked up in a join.
 INLINE_VALUES = 64
 
+# In ten-thousandths an input has 14 digits. Products of its halves, summed over 2**16 rows, still fit a bigint.
+_UNITS = 10**4
+_HALF = 10**7
+_RUN_BITS = 16
+
 
 class MatrixColumn(NamedTuple):
     """A numeric input (``level`` is None) or the indicator of one value of a text input."""
@@ -152,17 +157,10 @@ class InputSummary:
     def of(cls, inputs: DataFrame) -> "InputSummary":
         """Summarise labelled model inputs; without a ``fold`` column they count as one fold."""
         rows = inputs if "fold" in inputs.columns else inputs.withColumn("fold", F.lit(1))
-        exact = [exact_input(name) for name in NUMERIC_INPUTS]
-        sums = rows.groupBy("fold").agg(
-            customer_count().alias("size"),
-            churner_count().alias("churners"),
-            F.expr(f"array({', '.join(f'sum({value})' for value in exact)}) AS totals"),
-            F.expr(f"array({', '.join(f'sum({value} * {value})' for value in exact)}) AS squares"),
-        )
         seen = rows.selectExpr("fold", f"posexplode(array({', '.join(TEXT_INPUTS)})) AS (place, level)")
         values = seen.groupBy("place", "level").agg(F.expr("bit_or(shiftleft(1L, fold)) AS folds"))
         complaint = "different text values, too many to give each a matrix column"
-        tasks = [sums.collect, partial(collect_bounded, values.dropna(), MAX_TEXT_VALUES, complaint)]
+        tasks = [_exact_sums(rows).collect, partial(collect_bounded, values.dropna(), MAX_TEXT_VALUES, complaint)]
         return cls(*in_parallel(inputs.sparkSession, tasks))
 
     def without_fold(self, fold: int) -> "InputSummary":
@@ -179,8 +177,8 @@ class InputSummary:
         size = max(self.class_sizes().total, 1)
         columns = []
         for place, name in enumerate(NUMERIC_INPUTS):
-            mean = sum(Fraction(row.totals[place]) for row in self.sums) / size
-            variance = sum(Fraction(row.squares[place]) for row in self.sums) / size - mean**2
+            mean = sum(Fraction(row.totals[place]) for row in self.sums) / (size * _UNITS)
+            variance = sum(Fraction(row.squares[place]) for row in self.sums) / (size * _UNITS**2) - mean**2
             columns.append(MatrixColumn(name, name, center=float(mean), spread=math.sqrt(variance) or 1.0))
         for place, name in enumerate(TEXT_INPUTS):
             levels = sorted({row.level for row in self.values if row.place == place})
@@ -209,6 +207,30 @@ def encode_book(warehouse: Warehouse) -> EncodedBook:
     return EncodedBook(rows, encoder, summary.class_sizes())
 
 
+def _exact_sums(rows: DataFrame) -> DataFrame:
+    """Per fold, the class sizes and the ``totals`` and ``squares`` of the numeric inputs in ten-thousandths.
+
+    Wide decimals are slow, so they only add up what runs of rows have summed as integers.
+    """
+    units = (f"CAST(rint({name} * {_UNITS}D) AS bigint) AS {name}" for name in NUMERIC_INPUTS)
+    runs = rows.selectExpr("fold", "churn_flag", f"monotonically_increasing_id() >> {_RUN_BITS} AS run", *units)
+    parts, totals, squares = [], [], []
+    for name in NUMERIC_INPUTS:
+        upper, lower = f"({name} DIV {_HALF})", f"({name} % {_HALF})"
+        terms = name, f"{upper} * {upper}", f"{upper} * {lower}", f"{lower} * {lower}"
+        parts += [F.expr(f"sum({term}) AS {name}_{place}") for place, term in enumerate(terms)]
+        total, high, mixed, low = (f"sum(CAST({name}_{place} AS decimal(28,0)))" for place in range(len(terms)))
+        totals.append(total)
+        squares.append(f"({high} * {_HALF} + 2 * {mixed}) * {_HALF} + {low}")
+    per_run = runs.groupBy("fold", "run").agg(customer_count().alias("size"), churner_count().alias("churners"), *parts)
+    return per_run.groupBy("fold").agg(
+        F.sum("size").alias("size"),
+        F.sum("churners").alias("churners"),
+        F.expr(f"array({', '.join(totals)}) AS totals"),
+        F.expr(f"array({', '.join(squares)}) AS squares"),
+    )
+
+
 def _column_named(name: str) -> MatrixColumn:
     if name in NUMERIC_INPUTS:
         return MatrixColumn(name, name)

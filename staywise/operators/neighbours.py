@@ -5,10 +5,11 @@ recorded. A query first meets its home cell, which gives it a radius that must c
 It is then sent only to those other cells whose boxes reach into that radius. Cells, boxes and queries
 all stay in DataFrames, and no task holds more than one cell and one block of queries.
 
-Rows travel as packed bytes, and a query's neighbours as one list. Only the lists of queries that had to
-leave home are shuffled.
+Rows travel as packed bytes, a cell's points in parcels of many, and a query's neighbours as one list. Only the
+lists of queries that had to leave home are shuffled.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -16,14 +17,13 @@ from functools import partial
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from staywise.functions.hashing import random_below, random_bits
+from staywise.functions.hashing import random_below
 from staywise.functions.matrices import pack_rows, to_matrix
 from staywise.operators import cells
-from staywise.operators.ordering import first_per_key
 from staywise.sources.scratch import broadcast_if_small, materialize, stage
 
 # Cells are cut to about CELL_ROWS points; another level is added while any has CELL_TOLERANCE times that.
@@ -32,6 +32,9 @@ CELL_TOLERANCE = 4
 FANOUT = 256
 BLOCK_ROWS = 8192
 
+# About so many packed points are sorted into parcels at a time.
+SPLIT_ROWS = 200_000
+
 # Steps per unit of distance in which neighbours are ordered: 6 decimals, or finer than a double can tell.
 SIX_DECIMALS = 1e6
 UNROUNDED = 2.0**100
@@ -44,29 +47,43 @@ Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Points with their ``cell``, and for each level the boxes of every ``cell``'s children."""
+    """Points in parcels (see ``cells``), and for each level the boxes of every ``cell``'s children."""
 
-    points: DataFrame
+    parcels: DataFrame
     levels: list[DataFrame]
     k: int
 
     @classmethod
     def build(cls, rows: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> "NeighbourIndex":
-        """Index rows of ``customer_id`` and ``features``; further columns come back with each neighbour."""
-        points = _reachable(_packed(rows), k).withColumnRenamed("customer_id", "neighbour_id")
-        points = materialize(points.selectExpr("*", "0L AS cell"))
-        largest = points.count()
-        sized, levels = points.withColumn("size", F.lit(largest)), []
-        cell_rows = max(cell_rows, 2 * (k + 1))
-        while largest > CELL_TOLERANCE * cell_rows:
-            if levels:
-                sized = points.join(broadcast_if_small(levels[-1].selectExpr("child AS cell", "size")), "cell")
-            sample = sized.where(random_below(F.col("size"), "neighbour_id", f"level {len(levels)}") < BLOCK_ROWS)
-            cuts, split = _cuts(sample, cell_rows), partial(cells.split, fanout=FANOUT)
-            points = materialize(_by_cell(points, cuts, split, points.schema, at_root=not levels))
-            levels.append(materialize(_bounding_boxes(points)))
-            largest = levels[-1].agg(F.max("size")).first()[0]
-        return cls(points, levels, k)
+        """Index rows of ``customer_id`` and ``features``; further columns come back with each neighbour.
+
+        Ties go to the lower id, so of identical rows only the first k + 1 can ever be anyone's neighbour. Every
+        level drops the others among the points that it sorts together, which shrinks a cell that cannot be cut.
+        """
+        rows, cell_rows = rows.withColumnRenamed("customer_id", "neighbour_id"), max(cell_rows, 2 * (k + 1))
+        split, size = partial(cells.split, fanout=FANOUT, copies=k + 1), rows.count()
+        if size <= CELL_TOLERANCE * cell_rows:
+            uncut = {"cell": 0, "parents": [], "axes": [], "cuts": []}
+            return cls(materialize(_first_parcels(rows, uncut, split)), [], k)
+
+        def split_further(block: pa.Table, cuts: pa.Table) -> pa.Table:
+            return split(cells.points_of(block), cuts.to_pylist()[0])
+
+        sample = _packed(_sample(rows.selectExpr("*", "0L AS cell", f"{size}L AS size"), 0))
+        (root,) = _cuts(sample, cell_rows).collect()
+        parcels = materialize(_first_parcels(rows.coalesce(math.ceil(size / BLOCK_ROWS)), root.asDict(), split))
+        levels = [materialize(_bounding_boxes(parcels))]
+        while levels[-1].agg(F.max("size")).first()[0] > CELL_TOLERANCE * cell_rows:
+            sized = _points(parcels).join(broadcast_if_small(levels[-1].selectExpr("child AS cell", "size")), "cell")
+            cuts, load = _cuts(_sample(sized, len(levels)), cell_rows), F.sum("size") / max(SPLIT_ROWS, cell_rows)
+            parcels = materialize(_by_cell(parcels, cuts, split_further, parcels.schema, at_root=False, load=load))
+            levels.append(materialize(_bounding_boxes(parcels)))
+        return cls(parcels, levels, k)
+
+    @property
+    def points(self) -> DataFrame:
+        """A row for each point, with its ``cell``."""
+        return _points(self.parcels)
 
     def search(
         self,
@@ -115,15 +132,43 @@ class NeighbourIndex:
         neighbour = StructType([*self.points.drop("features", "cell").schema]).add("distance", "double")
         schema = StructType([*queries.select(keep).schema, StructField("neighbours", ArrayType(neighbour))])
         routed = materialize(queries) if self.levels else queries
-        return _by_cell(routed, self.points, partial(kernel, keep=keep), schema, at_root=not self.levels)
+        return _by_cell(routed, self.parcels, partial(kernel, keep=keep), schema, at_root=not self.levels)
 
 
-def _packed(rows: DataFrame) -> DataFrame:
-    def pack(features: pa.Array) -> pa.Array:
-        return pack_rows(to_matrix(features))
+def _pack(features: pa.Array) -> pa.Array:
+    return pack_rows(to_matrix(features))
+
 
+def _packed(rows: DataFrame) -> DataFrame:
     # Otherwise Catalyst copies the call into every expression that reads its result.
-    return rows.withColumn("features", F.arrow_udf(pack, "binary").asNondeterministic()("features"))
+    return rows.withColumn("features", F.arrow_udf(_pack, "binary").asNondeterministic()("features"))
+
+
+def _points(parcels: DataFrame) -> DataFrame:
+    return parcels.selectExpr("inline(points)", "cell")
+
+
+def _sample(points: DataFrame, level: int) -> DataFrame:
+    """About ``BLOCK_ROWS`` points of each cell, to place its cuts; ``size`` is the number that the cell has."""
+    return points.where(random_below(F.col("size"), "neighbour_id", f"level {level}") < BLOCK_ROWS)
+
+
+def _first_parcels(rows: DataFrame, cuts: dict, split: Callable[[pa.Table, dict], pa.Table]) -> DataFrame:
+    """Pack the rows and sort them into the root's children, in the task that reads them."""
+
+    def parcel(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch.drop_columns("features").append_column("features", _pack(batch["features"])))
+            if sum(map(len, held)) >= SPLIT_ROWS:
+                yield from split(pa.Table.from_batches(held), cuts).to_batches()
+                held = []
+        if held:
+            yield from split(pa.Table.from_batches(held), cuts).to_batches()
+
+    point = StructType([*rows.drop("features").schema]).add("features", "binary")
+    label = StructType.fromDDL("cell long, size long, low array<double>, high array<double>")
+    return rows.mapInArrow(parcel, StructType([StructField("points", ArrayType(point)), *label]).toNullable())
 
 
 def _cuts(sample: DataFrame, cell_rows: int) -> DataFrame:
@@ -143,21 +188,15 @@ def _merged(lists: DataFrame, key: str, resolution: float) -> DataFrame:
     return lists.where("size(neighbours) > 0").groupBy(key).agg(F.sort_array(keyed)["found"].alias("neighbours"))
 
 
-def _reachable(rows: DataFrame, k: int) -> DataFrame:
-    """Ties go to the lower id, so of identical rows only the first k + 1 can ever be anyone's neighbour.
-
-    Rows are told apart by a 128-bit fingerprint, which sorts far faster than their bytes do.
-    """
-    fingerprint = {half: random_bits("features", half) for half in ("_upper", "_lower")}
-    return first_per_key(rows.withColumns(fingerprint), list(fingerprint), ["customer_id"], k + 1).drop(*fingerprint)
-
-
-def _by_cell(rows: DataFrame, partners: DataFrame, kernel: Kernel, schema: StructType, at_root: bool) -> DataFrame:
+def _by_cell(
+    rows: DataFrame, partners: DataFrame, kernel: Kernel, schema: StructType, at_root: bool, load: Column | None = None
+) -> DataFrame:
     """Run ``kernel`` on every block of a cell's rows together with that cell's partners.
 
     Partners are bounded: ``FANOUT`` cuts or boxes, or the points of a final cell.
     A cell gets as many blocks as its rows need, by a hash of their first column, so a popular cell is spread
-    over many tasks. At the root there is a single cell, whose partners are broadcast to save the shuffle.
+    over many tasks. ``load`` is that need, by default one block per ``BLOCK_ROWS`` rows.
+    At the root there is a single cell, whose partners are broadcast to save the shuffle.
     """
     if at_root:
         shared = rows.sparkSession.sparkContext.broadcast(partners.toArrow())
@@ -172,7 +211,8 @@ def _by_cell(rows: DataFrame, partners: DataFrame, kernel: Kernel, schema: Struc
     def against_cell(block: pa.Table, cell: pa.Table) -> pa.Table:
         return kernel(block.drop_columns("block"), cell.drop_columns("block"))
 
-    blocks = broadcast_if_small(rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")))
+    load = F.count("*") / BLOCK_ROWS if load is None else load
+    blocks = broadcast_if_small(rows.groupBy("cell").agg(F.ceil(load).alias("blocks")))
     block_of_row = random_below(F.col("blocks"), rows.columns[0], "block").alias("block")
     blocked = rows.join(blocks, "cell").select(*rows.columns, block_of_row)
     copied = partners.join(blocks, "cell").selectExpr(*partners.columns, "explode(sequence(0, blocks - 1)) AS block")
@@ -181,13 +221,8 @@ def _by_cell(rows: DataFrame, partners: DataFrame, kernel: Kernel, schema: Struc
     return groups.applyInArrow(against_cell, schema.toNullable())
 
 
-def _bounding_boxes(points: DataFrame) -> DataFrame:
-    def per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(cells.boxes_of, batches)
-
-    schema = "child long, size long, low array<double>, high array<double>"
-    parts = points.select("cell", "features").mapInArrow(per_batch, schema)
-    children = parts.groupBy("child").agg(
+def _bounding_boxes(parcels: DataFrame) -> DataFrame:
+    children = parcels.groupBy(F.col("cell").alias("child")).agg(
         F.sum("size").alias("size"),
         vector_to_array(Summarizer.min(array_to_vector("low"))).alias("low"),
         vector_to_array(Summarizer.max(array_to_vector("high"))).alias("high"),
