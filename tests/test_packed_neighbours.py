@@ -5,7 +5,10 @@ import pyarrow as pa
 import pytest
 
 from staywise.functions.matrices import pack_rows, unpack_rows
+from staywise.operators import cells
 from staywise.operators.neighbours import NeighbourIndex
+from staywise.operators.oversampling import synthesize_minority
+from staywise.operators.splits import ClassSizes
 from tests.support import plan_of
 from tests.test_neighbours import frame_of, lumpy_points
 
@@ -24,3 +27,20 @@ def test_points_are_packed_and_neighbours_are_shuffled_as_one_list_per_key(spark
     assert index.levels and index.points.selectExpr("max(length(features))").first()[0] <= 72
     found = index.search(rows.union(rows), "customer_id")
     assert "Window" not in plan_of(found) and found.count() == 3 * 300
+
+
+def test_synthetic_rows_are_made_from_packed_members_to_the_last_bit(spark):
+    points = lumpy_points(90)
+    made = synthesize_minority(frame_of(spark, points, churn_flag=[1] * 30 + [0] * 60), ClassSizes(30, 60))
+    rows = made.collect()
+    assert "zip_with" not in plan_of(made) and len(rows) == 30
+    for row in rows:
+        base, far = points[int(row.base_id)], points[int(row.neighbour_id)]
+        assert row.features == list(base + row.gap * (far - base))
+
+
+@pytest.mark.parametrize("points", [6, 255, 5000])
+def test_the_first_radius_holds_the_k_nearest_and_few_more(points):
+    distances = np.random.default_rng(0).random((50, points))
+    within = (distances <= cells._kth_at_most(distances, 6)[:, None]).sum(axis=1)
+    assert within.min() >= 6 and within.mean() < 7
